@@ -84,12 +84,11 @@ def cut_template(documents: pa.Array, gap_lists: pa.Array) -> pa.Array:
 def fill_template(template: Column, markup: Column) -> Column:
     """The document with each gap filled by the entry of the same index in the array `markup`."""
 
-    def filled(entries: Column) -> Column:
-        pieces = F.transform(template, lambda piece, at: F.when(at % 2 == 0, piece).otherwise(entries[piece.cast("int")]))
-        return F.array_join(pieces, "")
+    def filled(pieces: Column, entries: Column) -> Column:
+        return F.transform(pieces, lambda piece, at: F.when(at % 2 == 0, piece).otherwise(entries[piece.cast("int")]))
 
-    # Passing the array as a lambda argument computes it once, not once per gap.
-    return F.transform(F.array(markup), filled)[0]
+    # Passing the markup as a lambda argument computes it once, not once per gap.
+    return F.array_join(F.zip_with(F.array(template), F.array(markup), filled)[0], "")
 
 
 def escape(text: Column) -> Column:

@@ -54,7 +54,7 @@ def slug(text: Column) -> Column:
 
 
 def plain_decimal(value: Column) -> Column:
-    """The shortest decimal that reads back as the finite value, with no exponent: `0.0004`, `3.0`."""
+    """The shortest decimal that reads back as the finite value: `0.0004`, `3.0`. Zero has no sign."""
     size = F.abs(value)
     spellings = F.array(*(F.format_string(f"%.{decimals}e", size) for decimals in (14, 15, 16)))
     faithful = F.filter(spellings, lambda text: text.try_cast("double") == size)

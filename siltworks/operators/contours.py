@@ -35,7 +35,7 @@ def contour_pieces(triangles: DataFrame, field: str) -> DataFrame:
 
     def across(value: Column) -> list[Column]:
         """Where a level meets the long edge, and where it meets one of the other two."""
-        short = F.when(value < middle.value, _on_edge(low, middle, value)).otherwise(_on_edge(middle, high, value))
+        short = F.when(value <= middle.value, _on_edge(low, middle, value)).otherwise(_on_edge(middle, high, value))
         return [_on_edge(low, high, value), short]
 
     bottom, top = F.greatest(level, low.value), F.least(upper_level, high.value)

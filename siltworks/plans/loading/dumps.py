@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from siltworks.operators.rows import stack, upsert
 from siltworks.session import cached, side_by_side
+from siltworks.sinks.files import safe_name
 from siltworks.sinks.output import Output
 from siltworks.sources.archive import PARTICLE_STATE, Archive
 from siltworks.sources.dumps import (
@@ -25,6 +26,7 @@ from siltworks.sources.dumps import (
 VARIABLE_TABLES = {"positions": POSITION, "pressures": PRESSURE, "stresses": STRESS}
 RECORD_COLUMNS = ("run_id", "var_name", "timestep", "sim_time", "patch", "matl", "particle_id")
 RECORD_ORIGIN = ("dump_id", "line_no")
+RECORD_ORDER = ("timestep", *RECORD_ORIGIN)
 
 
 def ingest_particle_dumps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -48,12 +50,15 @@ def ingest_dumps(dumps: DataFrame, output: Output) -> DataFrame:
         edition.report("loaded", fresh.select("dump_id", "run_id", "var_name", "timestep", notice.alias("notice")))
         edition.report("quarantine", rejected_lines(lines))
         tables = {name: variable_records(lines, variable) for name, variable in VARIABLE_TABLES.items()}
-        scalars = lines.where(is_record() & ~is_known)
-        tables["scalars"] = scalars.select(*RECORD_ORIGIN, *RECORD_COLUMNS, F.get("readings", 0).alias("value"))
-        write = partial(edition.table_by_run, order=["timestep", *RECORD_ORIGIN], folders=["var_name"])
-        side_by_side(output.spark, *(partial(write, name, records) for name, records in tables.items()))
-
-    return stack(*(_one_value_per_row(output.read(name, rows.schema).select(*rows.columns)) for name, rows in tables.items()))
+        writes = [partial(edition.table_by_run, name, records, RECORD_ORDER) for name, records in tables.items()]
+        others = lines.where(is_record() & ~is_known)
+        tables["scalars"] = others.select(*RECORD_ORIGIN, *RECORD_COLUMNS, F.get("readings", 0).alias("value"))
+        by_variable = tables["scalars"].withColumn("variable", safe_name(F.col("var_name")))
+        writes.append(partial(edition.table_by_run, "scalars", by_variable, RECORD_ORDER, folders=["variable"]))
+        side_by_side(output.spark, *writes)
+
+    stored = [output.read(name, records.schema).select(*records.columns) for name, records in tables.items()]
+    return stack(*map(_one_value_per_row, stored))
 
 
 def _one_value_per_row(records: DataFrame) -> DataFrame:
