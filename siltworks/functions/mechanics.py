@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from siltworks.functions.numbers import normalize
-from siltworks.sources.archive import STRESS_COMPONENTS
+from siltworks.schema import STRESS_COMPONENTS
 
 WATER_UNIT_WEIGHT = 9810.0
 

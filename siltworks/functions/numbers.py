@@ -1,5 +1,6 @@
 """Strict number parsing, exact rounding and scaling."""
 
+from collections.abc import Iterable
 from functools import reduce
 from operator import and_
 
@@ -75,6 +76,11 @@ def normalize(
     return F.try_divide(high - value, span) if flip else F.try_divide(value - low, span) + offset
 
 
+def squared_distance(start: Iterable[Column], end: Iterable[Column]) -> Column:
+    """The square of the Euclidean distance between two places, given by their coordinates."""
+    return sum((a - b) * (a - b) for a, b in zip(start, end, strict=True))
+
+
 def interpolate(at: Column, x0: Column, y0: Column, x1: Column, y1: Column) -> Column:
     """The straight line through two points, read at `at`. At `x1` it is exactly `y1`."""
     return F.when(at == x1, y1).otherwise(y0 + F.try_divide((y1 - y0) * (at - x0), x1 - x0))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.functions.numbers import interpolate
+from siltworks.functions.structs import named_struct
 from siltworks.operators.rows import with_columns_once
 
 ROUND_STEPS = (1.0, 2.0, 2.5, 5.0, 10.0)
@@ -13,7 +14,7 @@ def round_step(low: Column, high: Column, n_levels: int) -> Column:
     """The round distance between levels that puts closest to `n_levels` of them into the range."""
     ideal = F.when(high > low, high / n_levels - low / n_levels).otherwise(F.greatest(F.abs(high), F.lit(1.0)))
     decade = F.pow(10.0, F.floor(F.log10(ideal)))
-    choices = [F.struct(F.abs(F.ln(step * decade / ideal)).alias("misfit"), (step * decade).alias("step")) for step in ROUND_STEPS]
+    choices = [named_struct(misfit=F.abs(F.ln(step * decade / ideal)), step=step * decade) for step in ROUND_STEPS]
     return F.least(*choices).step
 
 
@@ -24,7 +25,7 @@ def contour_pieces(triangles: DataFrame, field: str) -> DataFrame:
     `level` and `upper_level`. `size` is the length or the area, and `wkt` the shape as well-known
     text. Neighbouring triangles compute the very same point on their shared edge, so pieces meet.
     """
-    by_value = F.array_sort(F.transform("vertices", lambda vertex: F.struct(vertex[field].alias("value"), vertex.x, vertex.y)))
+    by_value = F.sort_array(F.transform("vertices", lambda at: named_struct(value=at[field], x=at.x, y=at.y)))
     low, middle, high = (F.col("corners")[corner] for corner in range(3))
     step, level, upper_level = F.col("step"), F.col("level"), F.col("upper_level")
     bands = (
@@ -39,32 +40,30 @@ def contour_pieces(triangles: DataFrame, field: str) -> DataFrame:
         return [_on_edge(low, high, value), short]
 
     bottom, top = F.greatest(level, low.value), F.least(upper_level, high.value)
-    within = [F.when(corner.value.between(bottom, top), _point(corner.x, corner.y)) for corner in (low, middle)]
+    within = [F.when(corner.value.between(bottom, top), corner.dropFields("value")) for corner in (low, middle)]
     outline = F.array(within[0], *across(bottom), within[1], *reversed(across(top)))
     shapes = with_columns_once(bands, segment=F.array(*across(level)), ring=F.array_distinct(F.array_compact(outline)))
 
     start, end, ring = F.col("segment")[0], F.col("segment")[1], F.col("ring")
     length = F.when(level > low.value, F.hypot(end.x - start.x, end.y - start.y))
-    line = _piece("line", F.lit(None), length, F.format_string("LINESTRING (%s)", _coordinates(F.col("segment"))))
-    polygon = F.format_string("POLYGON ((%s))", _coordinates(F.array_append(ring, F.get(ring, 0))))
-    band = _piece("band", upper_level, _convex_area(ring), polygon)
-    return shapes.select(*triangles.drop("step").columns, level, F.inline(F.array(line, band))).where(F.col("size") > 0)
+    line = _piece("line", F.lit(None), length, F.col("segment"))
+    band = _piece("band", upper_level, _convex_area(ring), F.concat(ring, F.slice(ring, 1, 1)))
+    pieces = shapes.select(*triangles.drop("step").columns, level, F.inline(F.array(line, band)))
+    return pieces.where(F.col("size") > 0).withColumn("wkt", _well_known_text()).drop("points")
 
 
-def _piece(kind: str, upper_level: Column, size: Column, wkt: Column) -> Column:
-    return F.struct(upper_level.alias("upper_level"), F.lit(kind).alias("kind"), size.alias("size"), wkt.alias("wkt"))
-
-
-def _point(x: Column, y: Column) -> Column:
-    return F.struct(x.alias("x"), y.alias("y"))
+def _piece(kind: str, upper_level: Column, size: Column, points: Column) -> Column:
+    return named_struct(kind=kind, upper_level=upper_level, size=size, points=points)
 
 
 def _on_edge(start: Column, end: Column, value: Column) -> Column:
-    return _point(*(interpolate(value, start.value, start[axis], end.value, end[axis]) for axis in "xy"))
+    return named_struct(**{axis: interpolate(value, start.value, start[axis], end.value, end[axis]) for axis in "xy"})
 
 
-def _coordinates(points: Column) -> Column:
-    return F.array_join(F.transform(points, lambda point: F.concat_ws(" ", point.x, point.y)), ", ")
+def _well_known_text() -> Column:
+    listed = F.array_join(F.transform("points", lambda point: F.concat_ws(" ", point.x, point.y)), ", ")
+    line, polygon = F.concat(F.lit("LINESTRING ("), listed, F.lit(")")), F.concat(F.lit("POLYGON (("), listed, F.lit("))"))
+    return F.when(F.col("kind") == "line", line).otherwise(polygon)
 
 
 def _convex_area(ring: Column) -> Column:

@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.functions.mechanics import Beam
-from siltworks.functions.numbers import is_finite, quotient
+from siltworks.functions.numbers import is_finite, quotient, squared_distance
+from siltworks.operators.lookup import Lookup
 from siltworks.operators.rows import first_per_key
-from siltworks.sources.archive import AXES, SNAPSHOT, Archive
+from siltworks.schema import AXES, SNAPSHOT
+from siltworks.sources.archive import Archive
 
+PLANE = ("x", "y")
 PARTICLES_PER_SECTION_SLICE = 50_000
 
 
 class InitialGeometry:
-    """Where the particles of `runs` started.
+    """Where the particles of `runs` started, in the columns `x0`, `y0` and `z0`.
 
     A run that goes on from another takes its geometry from that run, its source; any other run is
     its own source. The geometry is the source's first indexed snapshot. Many runs may share one
@@ -22,29 +25,29 @@ class InitialGeometry:
     """
 
     def __init__(self, archive: Archive, runs: DataFrame):
-        self._archive = archive
         self._runs = runs.select("run_id", "setup", F.coalesce("init_run_id", "run_id").alias("source_id"))
+        self._positions = starting_positions(archive, self._runs.select(F.col("source_id").alias("run_id")))
 
     def particles(self, axes: Sequence[str] = AXES) -> DataFrame:
-        """`run_id`, `particle_id` and `x0`, `y0`, ... of the particles that are finite on `axes`."""
+        """The particles of each run whose place is finite on `axes`."""
         return self._for_runs(self._placed(axes).distinct())
 
     def midline(self, beam: Beam) -> DataFrame:
         """For each run and distinct `x0`, the particle closest to the beam's mid-line."""
         closest = [F.abs(beam.above_midline(F.col("y0"))), "particle_id"]
-        return self._for_runs(first_per_key(self._placed("xy"), ["source_id", "x0"], closest))
+        return self._for_runs(first_per_key(self._placed(PLANE), ["source_id", "x0"], closest))
 
     def tip(self, beam: Beam) -> DataFrame:
         """For each run, the mid-line particle at the free end."""
         outermost = [-F.col("x0"), F.abs(beam.above_midline(F.col("y0"))), "particle_id"]
-        return self._for_runs(first_per_key(self._placed("xy"), ["source_id"], outermost))
+        return self._for_runs(first_per_key(self._placed(PLANE), ["source_id"], outermost))
 
     def sections(self, slice_size: int = PARTICLES_PER_SECTION_SLICE) -> DataFrame:
         """The particles with the `section_size` of their `x0`, and a `section_slice` that follows `y0`.
 
-        A section has a single slice unless it holds more than `slice_size` particles.
+        A section has a single slice unless it holds at least `slice_size` particles.
         """
-        placed = self._placed("xy").distinct()
+        placed = self._placed(PLANE).distinct()
         extents = placed.groupBy("source_id", "x0").agg(
             F.count("*").alias("section_size"), F.min("y0").alias("bottom"), F.max("y0").alias("top")
         )
@@ -58,24 +61,17 @@ class InitialGeometry:
 
         A rig has a fixed handful of gauges, so each particle is measured against all of them.
         """
-        watched = self._runs.select("source_id", "setup").distinct().join(gauges.select("gauge_id", "setup", *AXES), "setup")
-        offsets = [F.col(f"{axis}0") - F.col(axis) for axis in AXES]
-        measured = (
-            self._placed(AXES)
-            .join(watched, "source_id")
-            .withColumn("squared_distance", sum(offset * offset for offset in offsets))
-            .drop(*AXES)
-        )
-        closest = first_per_key(measured, ["source_id", "setup", "gauge_id"], ["squared_distance", "particle_id"])
-        return closest.join(self._runs, ["source_id", "setup"]).drop("source_id", "setup")
+        watched = self._runs.join(gauges, "setup")
+        places = Lookup(watched.select("source_id", "gauge_id", *AXES).distinct(), ["source_id"])
+        distance = squared_distance([F.col(f"{axis}0") for axis in AXES], map(F.col, AXES))
+        measured = places.attach(self._placed(AXES)).withColumn("squared_distance", distance).drop(*AXES)
+        key = ["source_id", "gauge_id"]
+        closest = first_per_key(measured, key, ["squared_distance", "particle_id"])
+        return closest.join(watched.select(*key, "run_id"), key).drop("source_id")
 
     def _placed(self, axes: Sequence[str]) -> DataFrame:
-        sources = self._runs.select(F.col("source_id").alias("run_id"))
-        return (
-            starting_positions(self._archive, sources)
-            .where(is_finite(*axes))
-            .select(F.col("run_id").alias("source_id"), "particle_id", *(F.col(axis).alias(f"{axis}0") for axis in axes))
-        )
+        place = [F.col(axis).alias(f"{axis}0") for axis in axes]
+        return self._positions.where(is_finite(*axes)).select(F.col("run_id").alias("source_id"), "particle_id", *place)
 
     def _for_runs(self, per_source: DataFrame) -> DataFrame:
         return per_source.join(self._runs.drop("setup"), "source_id").drop("source_id")
@@ -83,6 +79,5 @@ class InitialGeometry:
 
 def starting_positions(archive: Archive, runs: DataFrame) -> DataFrame:
     """The stored positions of `runs` at their own first indexed snapshot, copies included."""
-    index = archive.table("timesteps").join(runs, "run_id", "semi")
-    starts = index.groupBy("run_id").agg(F.min("sim_time").alias("sim_time"))
-    return archive.table("positions").join(starts, list(SNAPSHOT))
+    starts = archive.table("timesteps").groupBy("run_id").agg(F.min("sim_time").alias("sim_time"))
+    return Lookup(starts.join(runs, "run_id", "semi"), SNAPSHOT).restrict(archive.table("positions"))

@@ -6,8 +6,11 @@ window runs over one summary row per slice, and a join hands each slice what the
 into it. The result equals that of the plain window.
 """
 
-from collections.abc import Callable, Sequence
+import sys
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,9 +23,9 @@ SLICES_PER_DOUBLING = 4096
 IDS_PER_SLICE = 65536
 
 
-def time_slices(time: Column) -> Column:
-    """Slices of simulated time, each about 0.02% wide, whatever the time scale of the run."""
-    return F.floor(F.log2(F.greatest(time, F.lit(1e-300))) * SLICES_PER_DOUBLING)
+def time_slices() -> Column:
+    """Slices of `sim_time`, each about 0.02% wide, whatever the time scale of the run."""
+    return F.floor(F.log2(F.greatest("sim_time", F.lit(sys.float_info.min))) * SLICES_PER_DOUBLING)
 
 
 def id_slices(number: Column) -> Column:
@@ -98,7 +101,10 @@ def scan_groups(
         rows = rows.withColumn(SLICE, slices)
 
     slice_key = [*keys, SLICE]
-    summaries = rows.groupBy(*slice_key).agg(*(scan.carried_out(name, order).alias(name) for name, scan in scans.items()))
+    # The join below implies this filter. Stating it keeps both of its inputs alike, so they share a shuffle.
+    rows = rows.where(reduce(and_, (F.col(name).isNotNull() for name in slice_key)))
+    carried_out = [scan.carried_out(name, order).alias(name) for name, scan in scans.items()]
+    summaries = rows.groupBy(*slice_key).agg(*carried_out)
     carried = F.struct(*(scan.within(name, keys, [SLICE]).alias(name) for name, scan in scans.items()))
     return (
         rows.withColumns({name: scan.within(name, slice_key, order) for name, scan in scans.items()})

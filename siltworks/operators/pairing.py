@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from siltworks.functions.numbers import is_finite
 from siltworks.operators.rows import stack
-from siltworks.sources.archive import PAIR_KEY, PARTICLE_STATE
+from siltworks.schema import PAIR_KEY, PARTICLE_STATE
 
 
 def distinct_states(particles: DataFrame) -> DataFrame:
     """One row per snapshot and particle. Repeated rows are copies, so any of them will do."""
-    return particles.dropDuplicates(list(PARTICLE_STATE))
+    return particles.dropDuplicates(PARTICLE_STATE)
 
 
 def finite_readings(pressures: DataFrame) -> DataFrame:
@@ -36,12 +36,9 @@ def align_variables(**tables: DataFrame) -> DataFrame:
     )
 
 
-def pair(positions: DataFrame, pressures: DataFrame, within: DataFrame | None = None) -> DataFrame:
-    """The particles found in both tables, once each, with their place and pore pressure.
-
-    `within` lists the runs or snapshots to keep, by columns that the particle tables also have.
-    """
-    if within is not None:
-        positions, pressures = (table.join(within, within.columns, "semi") for table in (positions, pressures))
+def pair(positions: DataFrame, pressures: DataFrame, runs: DataFrame | None = None) -> DataFrame:
+    """The particles found in both tables, once each, with place and pore pressure; optionally of `runs` only."""
+    if runs is not None:
+        positions, pressures = (table.join(runs, "run_id", "semi") for table in (positions, pressures))
     aligned = align_variables(position=positions, pressure=pressures)
     return aligned.where(F.col("has_position") & F.col("has_pressure")).drop("has_position", "has_pressure")

@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from siltworks.functions.structs import named_struct
 from siltworks.functions.text import raw_lines, without_suffix
 from siltworks.session import task_count
 
@@ -15,6 +17,11 @@ def stack(*parts: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that it drops out of unions and joins."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The row of each key that comes first in `order`. Each task reduces its share before the shuffle."""
     return _one_per_key(rows, keys, order, F.min_by)
@@ -47,6 +54,14 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
     return sides.withColumn("merged", F.coalesce("new", "old"))
 
 
+def expanded(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join that was exploded or parsed from something much smaller.
+
+    Spark would estimate it by that source and might broadcast it, however large it has become.
+    """
+    return rows.hint("merge")
+
+
 def count_out(rows: DataFrame, count: Column, name: str, block: int = 1024) -> DataFrame:
     """Repeat each row `count` times, numbered from 0 in column `name`.
 
@@ -64,7 +79,7 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     The optimizer pushes a filter below a projection by copying the projected expressions into it,
     once per use. It cannot do so through a generator.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+    return rows.select("*", F.inline(F.array(named_struct(**columns))))
 
 
 def split_lines(texts: DataFrame, body: str = "body") -> DataFrame:

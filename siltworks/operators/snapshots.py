@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.functions.numbers import quotient
+from siltworks.operators.lookup import Lookup
 from siltworks.operators.ordered import count_after, count_before, first_after, scan_groups, time_slices, total_before
 from siltworks.operators.pairing import distinct_states
-from siltworks.operators.rows import first_per_key, stack
-from siltworks.sources.archive import SNAPSHOT
+from siltworks.operators.rows import expanded, first_per_key, stack
+from siltworks.schema import PARTICLE, PARTICLE_STATE, SNAPSHOT
+
+INDEX_ORDER = ["sim_time", "timestep"]
 
 
 def count_snapshots(index: DataFrame) -> DataFrame:
@@ -20,20 +23,15 @@ def count_snapshots(index: DataFrame) -> DataFrame:
 def number_snapshots(index: DataFrame) -> DataFrame:
     """The distinct index rows with `snapshot_no`, from 0 in time order, and the run's `n_snapshots`."""
     numbered = scan_groups(
-        index.distinct(),
-        ["run_id"],
-        ["sim_time", "timestep"],
-        time_slices(F.col("sim_time")),
-        snapshot_no=count_before(),
-        n_later=count_after(),
+        index.distinct(), ["run_id"], INDEX_ORDER, time_slices(), snapshot_no=count_before(), n_later=count_after()
     )
     return numbered.withColumn("n_snapshots", F.col("snapshot_no") + 1 + F.col("n_later")).drop("n_later")
 
 
-def number_stored_times(particles: DataFrame) -> DataFrame:
+def number_stored_times(particles: DataFrame) -> Lookup:
     """The snapshots that a particle table has, indexed or not, with their `step` from 0 in each run."""
     times = particles.select(*SNAPSHOT).distinct()
-    return scan_groups(times, ["run_id"], ["sim_time"], time_slices(F.col("sim_time")), step=count_before())
+    return Lookup(scan_groups(times, ["run_id"], ["sim_time"], time_slices(), step=count_before()), SNAPSHOT)
 
 
 def every_nth(numbered: DataFrame, stride: int) -> DataFrame:
@@ -57,25 +55,23 @@ def evenly_spaced(numbered: DataFrame, n_samples: int) -> DataFrame:
 
 def rows_of_snapshots(particles: DataFrame, kept: DataFrame) -> DataFrame:
     """The distinct particle rows of the kept, numbered snapshots. Of two at one time, the first counts."""
-    return distinct_states(particles.join(first_per_key(kept, SNAPSHOT, ["snapshot_no"]), list(SNAPSHOT)))
+    return distinct_states(Lookup(first_per_key(kept, SNAPSHOT, ["snapshot_no"]), SNAPSHOT).attach(particles))
 
 
-def at_standard_times(runs: DataFrame, index: DataFrame, times: Sequence[float]) -> DataFrame:
+def at_standard_times(runs: DataFrame, index: DataFrame, times: Sequence[float]) -> Lookup:
     """For each run and `wanted_time`, the first indexed `sim_time` at or after it, or null.
 
     With a fixed list of times this is a single aggregate over the index.
     """
     time = F.col("sim_time")
     found = F.array(*(F.min(F.when(time >= wanted, time)) for wanted in times))
-    choices = [
-        F.struct(F.lit(float(wanted)).alias("wanted_time"), F.col("found")[place].alias("sim_time"))
-        for place, wanted in enumerate(times)
-    ]
-    return (
+    choices = (
         runs.select("run_id")
         .join(index.groupBy("run_id").agg(found.alias("found")), "run_id", "left")
-        .select("run_id", F.inline(F.array(*choices)))
+        .select("*", F.posexplode(F.lit([float(wanted) for wanted in times])).alias("place", "wanted_time"))
+        .select("run_id", "wanted_time", F.get("found", "place").alias("sim_time"))
     )
+    return Lookup(choices, SNAPSHOT)
 
 
 def at_requested_times(requests: DataFrame, index: DataFrame) -> DataFrame:
@@ -86,36 +82,32 @@ def at_requested_times(requests: DataFrame, index: DataFrame) -> DataFrame:
     time line per run, so no request is ever compared with every snapshot.
     """
     # A request has no timestep, and nulls sort first: it comes before a snapshot at its very time.
-    timeline = stack(
-        requests.select("run_id", F.col("wanted_time").alias("sim_time")), index.select("run_id", "sim_time", "timestep")
-    ).distinct()
+    timeline = stack(requests.select("run_id", F.col("wanted_time").alias("sim_time")), index).distinct()
     is_snapshot = F.col("timestep").isNotNull()
     scanned = scan_groups(
         timeline,
         ["run_id"],
-        ["sim_time", "timestep"],
-        time_slices(F.col("sim_time")),
+        INDEX_ORDER,
+        time_slices(),
         snapshot_no=total_before(is_snapshot.cast("int")),
         following=first_after(F.when(is_snapshot, F.struct("timestep", "sim_time"))),
     )
     answers = scanned.where(~is_snapshot).select(
         "run_id", F.col("sim_time").alias("wanted_time"), "snapshot_no", "following.*"
     )
-    return requests.join(answers, ["run_id", "wanted_time"])
+    return expanded(requests).join(answers, ["run_id", "wanted_time"])
 
 
-def stored_snapshots(chosen: DataFrame, particles: DataFrame) -> DataFrame:
-    """The chosen snapshots of which the particle table has any row, once each."""
-    return particles.select(*SNAPSHOT).distinct().join(chosen, list(SNAPSHOT), "semi")
+def absent_snapshots(chosen: Lookup, **tables: DataFrame) -> DataFrame:
+    """The choices that cannot be served, with `absent_from` naming the index or the particle table."""
+    is_indexed = F.col("sim_time").isNotNull()
+    absent = {"timesteps": chosen.rows.where(~is_indexed)}
+    for name, table in tables.items():
+        absent[name] = chosen.rows.where(is_indexed).join(table.select(*SNAPSHOT).distinct(), SNAPSHOT, "anti")
+    return stack(*(choices.withColumn("absent_from", F.lit(name)) for name, choices in absent.items()))
 
 
-def absent_snapshots(chosen: DataFrame, **tables: DataFrame) -> DataFrame:
-    """The choices that cannot be served, with `absent_from` naming the index or the particle table."""
-    indexed = chosen.where(F.col("sim_time").isNotNull())
-    return stack(
-        chosen.where(F.col("sim_time").isNull()).withColumn("absent_from", F.lit("timesteps")),
-        *(
-            indexed.join(table.select(*SNAPSHOT).distinct(), list(SNAPSHOT), "anti").withColumn("absent_from", F.lit(name))
-            for name, table in tables.items()
-        ),
-    )
+def absent_particles(expected: DataFrame, snapshots: DataFrame, usable: Column) -> DataFrame:
+    """The `expected` particles of each run that have no `usable` row in one of its few `snapshots`."""
+    due = expected.select(*PARTICLE).join(snapshots.select(*SNAPSHOT).distinct(), "run_id")
+    return due.join(snapshots.where(usable), PARTICLE_STATE, "anti")

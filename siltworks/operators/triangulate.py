@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from siltworks.operators.delaunay import delaunay
 from siltworks.operators.rows import first_per_key, stack
+from siltworks.schema import SNAPSHOT
 from siltworks.session import checkpointed, task_count
-from siltworks.sources.archive import SNAPSHOT
 
 POINTS_PER_TILE = 10_000
 TILE_GROWTH = 8
@@ -35,7 +35,7 @@ def triangulate(particles: DataFrame, points_per_tile: int = POINTS_PER_TILE) ->
     tiled_passes = tilings.agg(F.max("passes_left")).first()[0] or 0
 
     # A piece is a single point or a triangle. At the start, each point is a part of its own.
-    pieces = points.join(tilings, list(SNAPSHOT), "left").select(
+    pieces = points.join(tilings, SNAPSHOT, "left").select(
         *SNAPSHOT,
         F.array(F.struct(*points.drop(*SNAPSHOT).columns)).alias("vertices"),
         F.col("particle_id").alias("part"),
@@ -64,7 +64,7 @@ def _tilings(points: DataFrame, points_per_tile: int) -> DataFrame:
     width, height = (2 * (quartile[1] - quartile[0]) for quartile in quartiles)
     size = F.greatest(F.sqrt(width * height / n_tiles), width / n_tiles, height / n_tiles, F.lit(ROUNDING))
     return checkpointed(
-        points.join(large, list(SNAPSHOT))
+        points.join(large, SNAPSHOT)
         .groupBy(*SNAPSHOT, n_tiles)
         .agg(
             F.pow(2.0, F.floor(F.log2(size))).alias("tile_size"),

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from siltworks.operators.geometry import InitialGeometry
+from siltworks.operators.geometry import PLANE, InitialGeometry
 from siltworks.operators.pairing import finite_readings
 from siltworks.operators.rows import stack
 from siltworks.operators.snapshots import number_stored_times
+from siltworks.schema import SNAPSHOT
 from siltworks.session import checkpointed
-from siltworks.sources.archive import SNAPSHOT, Archive
+from siltworks.sources.archive import Archive
 from siltworks.sources.dumps import POSITION, PRESSURE
 from siltworks.sources.listings import variable_lines
 from siltworks.sources.specs import saved_variables, with_spec_values
@@ -35,13 +36,12 @@ def missing_particles(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     archive = Archive(spark, data_dir)
     pressures = archive.table("pressures")
-    snapshots = checkpointed(number_stored_times(pressures))
+    snapshots = number_stored_times(pressures)
 
     step = F.col("step")
     track = Window.partitionBy("run_id", "particle_id").orderBy(step)
     attendance = (
-        finite_readings(pressures)
-        .join(snapshots, list(SNAPSHOT))
+        snapshots.attach(finite_readings(pressures))
         .select("run_id", "particle_id", step)
         .distinct()
         .withColumn("expected", F.lag(step, default=-1).over(track) + 1)
@@ -57,8 +57,8 @@ def missing_particles(spark: SparkSession, data_dir: str) -> DataFrame:
     n_steps, gone_from = F.col("n_steps"), F.zeroifnull("gone_from")
     absences = (
         InitialGeometry(archive, archive.table("runs"))
-        .particles("xy")
-        .join(snapshots.groupBy("run_id").agg(F.count("*").alias("n_steps")), "run_id")
+        .particles(PLANE)
+        .join(snapshots.rows.groupBy("run_id").agg(F.count("*").alias("n_steps")), "run_id")
         .join(attendance, ["run_id", "particle_id"], "left")
         .select(
             "run_id",
@@ -71,7 +71,7 @@ def missing_particles(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("n_missing") > 0)
     )
     for end in ("first", "last"):
-        timed = snapshots.withColumnsRenamed({"step": f"{end}_step", "sim_time": f"{end}_missing"})
+        timed = snapshots.rows.withColumnsRenamed({"step": f"{end}_step", "sim_time": f"{end}_missing"})
         absences = absences.join(timed, ["run_id", f"{end}_step"])
     return absences.select("run_id", "particle_id", "n_missing", "first_missing", "last_missing", "comes_back")
 

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.functions.numbers import is_finite
+from siltworks.operators.lookup import Lookup
 from siltworks.operators.rows import stack
-from siltworks.sources.archive import AXES, PARTICLE_STATE, SNAPSHOT, Archive
+from siltworks.schema import AXES, PARTICLE_STATE, SNAPSHOT
+from siltworks.sources.archive import Archive
 from siltworks.sources.dumps import is_record, parse_dumps
 
 
@@ -44,7 +46,8 @@ def divergence_onset(spark: SparkSession, data_dir: str) -> DataFrame:
     time, onset = F.col("sim_time"), F.col("onset_time")
     # One row per particle at the onset, and one with a null id for everything earlier.
     particles = (
-        states.join(onsets, "run_id")
+        Lookup(onsets, ["run_id"])
+        .attach(states)
         .where(time <= onset)
         .groupBy("run_id", onset, F.when(time == onset, F.col("particle_id")).alias("particle_id"))
         .agg(F.max("bad").alias("bad"), F.max(F.when(time < onset, time)).alias("clean_time"))

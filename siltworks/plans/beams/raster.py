@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from siltworks.operators.pairing import finite_readings, pair
 from siltworks.operators.regions import label_regions
 from siltworks.operators.snapshots import number_stored_times
-from siltworks.sources.archive import SNAPSHOT, Archive
+from siltworks.schema import SNAPSHOT
+from siltworks.sources.archive import Archive
 
 # The window of the contour figures; lower bounds are inside it, upper bounds are not.
 WINDOW = {"x": (0.0, 1.2), "y": (-0.9, 0.1)}
@@ -41,10 +42,9 @@ def high_pressure_zones(spark: SparkSession, data_dir: str, threshold: float = H
         _in_cells(archive, finite_readings(pressures).where(size >= threshold))
         .groupBy(*SNAPSHOT, F.signum("pore_pressure").cast("int").alias("pressure_sign"), "cell_x", "cell_y")
         .agg(F.max(size).alias("peak"))
-        .join(number_stored_times(pressures), list(SNAPSHOT))
     )
     zones = (
-        label_regions(cells, ["run_id", "pressure_sign"])
+        label_regions(number_stored_times(pressures).attach(cells), ["run_id", "pressure_sign"])
         .groupBy("region")
         .agg(
             F.min("sim_time").alias("first_time"),
@@ -63,5 +63,5 @@ def _in_cells(archive: Archive, readings: DataFrame) -> DataFrame:
     positions = archive.table("positions")
     for axis, (low, high) in WINDOW.items():
         positions = positions.where((F.col(axis) >= low) & (F.col(axis) < high))
-    particles = pair(positions, readings, archive.runs("beam").select("run_id"))
+    particles = pair(positions, readings, archive.runs("beam"))
     return particles.withColumns({f"cell_{axis}": F.floor(F.col(axis) * CELLS_PER_METRE).cast("int") for axis in WINDOW})

@@ -9,9 +9,10 @@ from siltworks.functions.text import raw_lines
 from siltworks.operators.ordered import scan_groups, total_before
 from siltworks.operators.rows import split_lines
 from siltworks.plans.series import Series
+from siltworks.schema import PAIR_KEY, SNAPSHOT
 from siltworks.session import checkpointed
 from siltworks.sinks.output import Output
-from siltworks.sources.archive import PAIR_KEY, SNAPSHOT, Archive
+from siltworks.sources.archive import Archive
 from siltworks.sources.dumps import POSITION, PRESSURE, parse_dumps, variable_records
 
 
@@ -26,7 +27,7 @@ def scatter_from_dumps(spark: SparkSession, data_dir: str, out_dir: str | None =
         records = variable_records(parse_dumps(archive.documents("dumps")), var_name)
         return records.where(is_finite(component)).select(*PAIR_KEY, component).distinct()
 
-    matches = values_of(POSITION, "y").join(values_of(PRESSURE, "pore_pressure"), list(PAIR_KEY))
+    matches = values_of(POSITION, "y").join(values_of(PRESSURE, "pore_pressure"), PAIR_KEY)
     points = matches.select(*SNAPSHOT, "y", "pore_pressure").distinct().withColumn("pressure_norm", column_pressure())
     return Series(points, order=["sim_time", "y", "pore_pressure"]).store(Output(spark, out_dir), archive.table("dumps"))
 

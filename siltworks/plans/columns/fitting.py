@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from siltworks.functions.mechanics import column_depth, column_pressure, drainage_modes, remaining_pressure
+from siltworks.operators.lookup import Lookup
 from siltworks.operators.statistics import error_summary
 from siltworks.plans.columns.drainage import column_particles
+from siltworks.schema import SNAPSHOT
 from siltworks.session import checkpointed
-from siltworks.sources.archive import SNAPSHOT, Archive
+from siltworks.sources.archive import Archive
 
 LEAST_COEFFICIENT, GREATEST_COEFFICIENT = 0.05, 20.0
 TRIALS = chebyshev.chebpts1(64)
@@ -43,7 +45,7 @@ def fit_consolidation_coefficient(spark: SparkSession, data_dir: str) -> DataFra
         .select("run_id", _best_coefficient(F.col("trials.error")).alias("coefficient"))
     )
     residual = F.col("share") - remaining_pressure(F.col("coefficient") * F.col("sim_time"), F.col("depth"))
-    fits = error_summary(points.join(coefficients, "run_id"), ["run_id", "coefficient"], residual)
+    fits = error_summary(Lookup(coefficients, ["run_id"]).attach(points), ["run_id", "coefficient"], residual)
     return fits.select("run_id", "n_points", "rmse", "coefficient")
 
 

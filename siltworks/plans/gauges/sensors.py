@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from siltworks.functions.numbers import interpolate, is_finite
 from siltworks.operators.geometry import InitialGeometry
+from siltworks.operators.lookup import Lookup
 from siltworks.operators.ordered import last_before, scan_groups, time_slices
 from siltworks.operators.pairing import finite_readings
 from siltworks.operators.statistics import error_summary
 from siltworks.plans.particles.states import invariants
-from siltworks.session import checkpointed
-from siltworks.sources.archive import AXES, Archive
+from siltworks.schema import AXES, PARTICLE
+from siltworks.sources.archive import Archive
 
 SENSOR = ("gauge_id", "run_id", "particle_id")
 
@@ -61,6 +62,6 @@ def _nearest(archive: Archive) -> DataFrame:
 
 def _history(archive: Archive, particles: DataFrame, *values: str) -> DataFrame:
     """The values of the sensors' particles over time, with those of the `previous` time as a struct."""
-    rows = particles.join(_nearest(archive), ["run_id", "particle_id"]).select(*SENSOR, "sim_time", *values)
-    previous = last_before(F.struct("sim_time", *values))
-    return scan_groups(checkpointed(rows.distinct()), SENSOR, ["sim_time"], time_slices(F.col("sim_time")), previous=previous)
+    sensors = Lookup(_nearest(archive).select(*SENSOR), PARTICLE)
+    rows = sensors.attach(particles).select(*SENSOR, "sim_time", *values).distinct()
+    return scan_groups(rows, SENSOR, ["sim_time"], time_slices(), previous=last_before(F.struct("sim_time", *values)))

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.operators.rows import stack, upsert
+from siltworks.schema import PARTICLE_STATE
 from siltworks.session import cached, side_by_side
 from siltworks.sinks.files import safe_name
 from siltworks.sinks.output import Output
-from siltworks.sources.archive import PARTICLE_STATE, Archive
+from siltworks.sources.archive import Archive
 from siltworks.sources.dumps import (
     POSITION,
     PRESSURE,

@@ -46,7 +46,7 @@ def _train(examples: DataFrame) -> LogisticRegressionModel:
     # stays between 0 and 1 even if the logs show only one outcome, or none.
     average = examples.agg(*(F.zeroifnull(F.avg(name)).alias(name) for name in INPUTS))
     smoothed = stack(examples, average.withColumn("label", F.explode(F.lit([0.0, 1.0]))))
-    return LogisticRegression(regParam=1e-3, tol=1e-4).fit(_with_inputs(smoothed))
+    return LogisticRegression(regParam=1e-3, tol=1e-4).fit(_with_inputs(smoothed.hint("rebalance")))
 
 
 def _with_inputs(specs: DataFrame) -> DataFrame:

@@ -14,9 +14,10 @@ from siltworks.functions.mechanics import column_pressure
 from siltworks.operators.pairing import distinct_states, finite_readings
 from siltworks.operators.statistics import describe
 from siltworks.plans.models.features import clamp, spec_features
+from siltworks.schema import SNAPSHOT
 from siltworks.session import checkpointed
 from siltworks.sinks.output import Output
-from siltworks.sources.archive import SNAPSHOT, Archive
+from siltworks.sources.archive import Archive
 
 HOLD_OUT_EVERY = 5
 KNOTS_PER_DECADE = 4

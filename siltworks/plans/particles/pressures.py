@@ -9,8 +9,9 @@ from siltworks.operators.pairing import distinct_states, finite_readings
 from siltworks.operators.rows import stack
 from siltworks.operators.snapshots import count_snapshots, evenly_spaced, number_snapshots, rows_of_snapshots
 from siltworks.operators.statistics import describe
+from siltworks.schema import PARTICLE_STATE, SNAPSHOT
 from siltworks.sinks.output import Output
-from siltworks.sources.archive import PARTICLE_STATE, SNAPSHOT, Archive
+from siltworks.sources.archive import Archive
 
 # The rank of a contour level is off by at most one part in this many.
 LEVEL_ACCURACY = 1000

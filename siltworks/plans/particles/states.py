@@ -4,14 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siltworks.functions.mechanics import deviatoric_stress, mean_stress
-from siltworks.functions.numbers import is_finite
+from siltworks.functions.numbers import is_finite, squared_distance
 from siltworks.operators.geometry import InitialGeometry
+from siltworks.operators.lookup import Lookup
 from siltworks.operators.ordered import count_before, scan_groups
-from siltworks.operators.pairing import align_variables, distinct_states, finite_readings, pair
+from siltworks.operators.pairing import align_variables, distinct_states, finite_readings
 from siltworks.operators.rows import stack
 from siltworks.operators.snapshots import every_nth, number_snapshots, rows_of_snapshots
+from siltworks.schema import AXES, PAIR_KEY, PARTICLE, PARTICLE_STATE, SNAPSHOT, STRESS_COMPONENTS
 from siltworks.sinks.output import Output
-from siltworks.sources.archive import AXES, PAIR_KEY, PARTICLE_STATE, SNAPSHOT, STRESS_COMPONENTS, Archive
+from siltworks.sources.archive import Archive
 
 # A sketch of 2**14 registers has a standard error of 0.8%.
 CENSUS_SKETCH_BITS = 14
@@ -46,14 +48,13 @@ def thin_positions_every_nth(spark: SparkSession, data_dir: str, out_dir: str |
 def particle_displacements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each particle got from its initial place, at most and in the end, and its track's length."""
     archive = Archive(spark, data_dir)
-    particle = ["run_id", "particle_id"]
-    track = Window.partitionBy(*particle).orderBy("sim_time")
+    track = Window.partitionBy(*PARTICLE).orderBy("sim_time")
     points = distinct_states(archive.table("positions").where(is_finite(*AXES)))
     return (
         points.withColumn("step", _distance_to([F.lag(axis).over(track) for axis in AXES]))
-        .join(InitialGeometry(archive, archive.table("runs")).particles(), particle)
+        .join(InitialGeometry(archive, archive.table("runs")).particles(), PARTICLE)
         .withColumn("displacement", _distance_to([F.col(f"{axis}0") for axis in AXES]))
-        .groupBy(*particle)
+        .groupBy(*PARTICLE)
         .agg(
             F.count("*").alias("n_points"),
             F.max("sim_time").alias("last_time"),
@@ -65,8 +66,7 @@ def particle_displacements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _distance_to(place: list[Column]) -> Column:
-    offsets = [F.col(axis) - coordinate for axis, coordinate in zip(AXES, place)]
-    return F.sqrt(sum(offset * offset for offset in offsets))
+    return F.sqrt(squared_distance(map(F.col, AXES), place))
 
 
 def invariants(stresses: DataFrame) -> DataFrame:
@@ -80,7 +80,8 @@ def stress_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     stresses = archive.table("stresses")
     # Few runs save stresses, so most pressures can be dropped before the particles are matched.
-    pressures = finite_readings(archive.table("pressures")).join(stresses.select("run_id").distinct(), "run_id", "semi")
+    stressed = Lookup(stresses.select(*SNAPSHOT).distinct(), SNAPSHOT)
+    pressures = stressed.restrict(finite_readings(archive.table("pressures")))
     aligned = align_variables(stress=invariants(stresses), pressure=pressures)
     return aligned.where("has_stress").select(*PARTICLE_STATE, "p_mean", "q_dev", "pore_pressure")
 
@@ -98,7 +99,8 @@ def line_probe(
     """
     archive = Archive(spark, data_dir)
     inside = F.col("x").between(*x) & F.col("y").between(*y) & F.col("z").between(*z)
-    points = pair(archive.table("positions").where(inside), finite_readings(archive.table("pressures")))
+    probed = Lookup(distinct_states(archive.table("positions").where(inside)), PAIR_KEY)
+    points = distinct_states(probed.attach(finite_readings(archive.table("pressures"))))
     numbered = scan_groups(points.drop("patch", "matl"), SNAPSHOT, ["y", "particle_id"], n_below=count_before())
     return numbered.select(*PARTICLE_STATE, (F.col("n_below") + 1).alias("point_no"), *AXES, "pore_pressure")
 

@@ -1,18 +1,20 @@
 """Comparing the pore pressures of two runs, particle by particle."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.functions.text import number_list
-from siltworks.operators.pairing import distinct_states, finite_readings
+from siltworks.operators.lookup import Lookup
+from siltworks.operators.pairing import finite_readings
 from siltworks.operators.snapshots import at_requested_times
 from siltworks.operators.statistics import error_summary
 from siltworks.plans.requests.naming import as_path, run_paths
+from siltworks.schema import SNAPSHOT
 from siltworks.session import checkpointed
 from siltworks.sources.archive import Archive
 
 SIDES = ("base", "other")
-COMPARISON = ("request_id", "base_run_id", "other_run_id", "wanted_time")
+COMPARISON = ["request_id", "base_run_id", "other_run_id", "wanted_time"]
 SNAPSHOT_PAIR = ["base_run_id", "base_time", "other_run_id", "other_time"]
 
 
@@ -23,18 +25,18 @@ def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     archive = Archive(spark, data_dir)
     comparisons = checkpointed(_comparisons(archive))
-    readings = distinct_states(finite_readings(archive.table("pressures")))
-    base, other = (
-        readings.select("particle_id", "run_id", "sim_time", "pore_pressure").toDF("particle_id", f"{side}_run_id", f"{side}_time", side)
-        for side in SIDES
+    snapshots = [
+        F.struct(F.col(f"{side}_run_id").alias("run_id"), F.col(f"{side}_time").alias("sim_time")) for side in SIDES
+    ]
+    pairs = comparisons.select(*SNAPSHOT_PAIR).distinct().select("*", F.inline(F.array(*snapshots)))
+    differences = (
+        Lookup(pairs, SNAPSHOT)
+        .attach(finite_readings(archive.table("pressures")))
+        .groupBy(*SNAPSHOT_PAIR, "particle_id")
+        .agg((_of_side("other", "pore_pressure") - _of_side("base", "pore_pressure")).alias("difference"))
+        .where(F.col("difference").isNotNull())
     )
-    matched = (
-        comparisons.select(*SNAPSHOT_PAIR)
-        .distinct()
-        .join(base, ["base_run_id", "base_time"])
-        .join(other, ["other_run_id", "other_time", "particle_id"])
-    )
-    return comparisons.join(error_summary(matched, SNAPSHOT_PAIR, F.col("other") - F.col("base")), SNAPSHOT_PAIR).select(
+    return comparisons.join(error_summary(differences, SNAPSHOT_PAIR, F.col("difference")), SNAPSHOT_PAIR).select(
         *COMPARISON,
         "base_time",
         "other_time",
@@ -55,5 +57,10 @@ def _comparisons(archive: Archive) -> DataFrame:
         .withColumn("wanted_time", F.explode(number_list(F.col("time_list"))))
         .select(*COMPARISON, F.explode(F.array("base_run_id", "other_run_id")).alias("run_id"))
     )
-    times = [F.max(F.when(F.col("run_id") == F.col(f"{side}_run_id"), F.col("sim_time"))).alias(f"{side}_time") for side in SIDES]
+    times = [_of_side(side, "sim_time").alias(f"{side}_time") for side in SIDES]
     return at_requested_times(wanted, archive.table("timesteps")).groupBy(*COMPARISON).agg(*times).dropna()
+
+
+def _of_side(side: str, column: str) -> Column:
+    """Aggregate: the value of `column` in the row that belongs to the base run or to the other run."""
+    return F.max(F.when(F.col("run_id") == F.col(f"{side}_run_id"), F.col(column)))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltworks.operators.rows import first_per_key
+from siltworks.operators.rows import expanded, first_per_key
 from siltworks.plans.specs.contents import spec_nodes
 from siltworks.session import checkpointed
 from siltworks.sources.archive import Archive
@@ -30,7 +30,8 @@ def suite_spec_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = F.filter(F.map_values(aligned), lambda node: ~node.base_value.eqNullSafe(node.new_value))
     kind = F.when(F.col("base_value").isNull(), "added").when(F.col("new_value").isNull(), "removed").otherwise("changed")
     return (
-        files.join(bases, "folder")
+        expanded(files)
+        .join(bases, "folder")
         .select("spec_id", "base_spec_id", F.inline(changes))
         .select("spec_id", "node_path", "base_spec_id", kind.alias("change_kind"), "base_value", "new_value")
     )

@@ -3,18 +3,33 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from siltworks.functions.mechanics import LAB_BEAM, Beam, column_depth, column_pressure, consolidation_coefficient, remaining_pressure
+from siltworks.functions.mechanics import (
+    LAB_BEAM,
+    Beam,
+    column_depth,
+    column_pressure,
+    consolidation_coefficient,
+    remaining_pressure,
+)
 from siltworks.functions.numbers import interpolate, to_number
 from siltworks.operators.geometry import InitialGeometry
+from siltworks.operators.lookup import Lookup
 from siltworks.operators.ordered import first_after, last_before, scan_groups, time_slices
 from siltworks.operators.pairing import distinct_states, finite_readings
 from siltworks.operators.snapshots import at_standard_times
 from siltworks.operators.statistics import root_mean_square
 from siltworks.plans.beams.deflection import displaced
 from siltworks.plans.columns.drainage import column_particles
-from siltworks.session import checkpointed
-from siltworks.sources.archive import SNAPSHOT, Archive
-from siltworks.sources.specs import first_element, first_number, first_positive, grid_cells, load_points, with_spec_values
+from siltworks.schema import PARTICLE, SNAPSHOT
+from siltworks.sources.archive import Archive
+from siltworks.sources.specs import (
+    first_element,
+    first_number,
+    first_positive,
+    grid_cells,
+    load_points,
+    with_spec_values,
+)
 
 DAMPING_TAG = "artificial_damping_coeff"
 DRAINAGE_TAGS = ("permeability", "bulk_modulus", "shear_modulus")
@@ -82,8 +97,10 @@ def beam_tip_oscillation(spark: SparkSession, data_dir: str, beam: Beam = LAB_BE
     archive = Archive(spark, data_dir)
     runs = archive.runs("beam")
     time, deflection = F.col("sim_time"), F.col("deflection")
-    tips = checkpointed(displaced(InitialGeometry(archive, runs).tip(beam), archive.table("positions")))
-    points = scan_groups(tips, ["run_id"], ["sim_time"], time_slices(time), before=last_before(deflection), after=first_after(deflection))
+    tips = displaced(Lookup(InitialGeometry(archive, runs).tip(beam), PARTICLE), archive.table("positions"))
+    points = scan_groups(
+        tips, PARTICLE, ["sim_time"], time_slices(), before=last_before(deflection), after=first_after(deflection)
+    )
     trough_time = F.when((deflection < F.col("before")) & (deflection < F.col("after")), time)
     swings = points.groupBy("run_id", "particle_id").agg(
         F.min(deflection).alias("lowest"),
@@ -103,7 +120,7 @@ def sweep_sensitivity(spark: SparkSession, data_dir: str, at_time: float = 0.2)
     archive = Archive(spark, data_dir)
     runs = archive.table("runs")
     chosen = at_standard_times(runs, archive.table("timesteps"), [at_time])
-    readings = distinct_states(finite_readings(archive.table("pressures")).join(chosen, list(SNAPSHOT), "semi"))
+    readings = distinct_states(chosen.restrict(finite_readings(archive.table("pressures"))))
     responses = readings.groupBy("run_id").agg(F.avg(F.abs("pore_pressure")).alias("response"))
     low, high = F.min("setting"), F.max("setting")
     return (

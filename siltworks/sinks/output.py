@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from siltworks.operators.rows import no_rows
 from siltworks.session import shared_folder, task_count
 from siltworks.sinks.files import write_files
 from siltworks.sinks.folders import Folder
@@ -60,8 +61,12 @@ class Edition:
         return rows.sparkSession.read.schema(rows.schema).parquet(self.path(name)).select(*rows.columns)
 
     def table_by_run(self, name: str, rows: DataFrame, order: Sequence[str], folders: Sequence[str] = ()) -> DataFrame:
-        """Write a table from which `Output.read_run` gets one run without touching the others."""
-        return self.table(name, _with_run_block(rows), ["run_id", *order], [*folders, "run_block"]).drop("run_block")
+        """Write a table from which `Output.read_run` gets one run without reading the others.
+
+        `order` sorts the rows of a run. If it is empty, the rows go to their folders without a shuffle.
+        """
+        full_order = ["run_id", *order] if order else []
+        return self.table(name, _with_run_block(rows), full_order, [*folders, "run_block"]).drop("run_block")
 
     def report(self, name: str, rows: DataFrame) -> None:
         """Write a Parquet table of findings, such as rejected input or absent snapshots."""
@@ -201,7 +206,7 @@ class Output:
         if paths:
             rows = self.spark.read.load(paths, file_format, schema, basePath=f"{self.folder}/{name}", **options)
         elif schema is not None:
-            rows = self.spark.createDataFrame([], schema).limit(0)
+            rows = no_rows(self.spark, schema)
         else:
             raise FileNotFoundError(f"{self.folder} has no committed table {name!r}.")
         # Without a single file, Spark finds no partition column to add.

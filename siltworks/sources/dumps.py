@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from siltworks.functions.numbers import INFINITY, to_integer, to_number
 from siltworks.functions.text import tokens
 from siltworks.operators.rows import last_per_key, split_lines, with_columns_once
-from siltworks.sources.archive import AXES, PAIR_KEY, PARTICLE_STATE, STRESS_COMPONENTS
+from siltworks.schema import AXES, PAIR_KEY, PARTICLE_STATE, STRESS_COMPONENTS
 
 HEADER_LINES = 2
 KEY_FIELDS = 4
@@ -26,8 +26,8 @@ EXTRACTION_ORDER = ("extracted_at", "dump_id", "line_no")
 def component_names(var_name: Column) -> Column:
     """The names of a variable's values. A single value goes by the name of the variable."""
     return (
-        F.when(var_name == POSITION, F.lit(list(AXES)))
-        .when(var_name == STRESS, F.lit(list(STRESS_COMPONENTS)))
+        F.when(var_name == POSITION, F.lit(AXES))
+        .when(var_name == STRESS, F.lit(STRESS_COMPONENTS))
         .otherwise(F.array(var_name))
     )
 

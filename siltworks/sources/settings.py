@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from siltworks.sources.archive import SCHEMAS
+from siltworks.schema import SCHEMAS
 
 
 def read_settings_files(spark: SparkSession, path: str, spec_id: int) -> DataFrame:

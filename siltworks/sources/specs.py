@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from siltworks.functions.markup import parse_xml
 from siltworks.functions.numbers import INTEGER, positive_or_null, to_number
 from siltworks.functions.paths import is_input_file
+from siltworks.functions.structs import let
 from siltworks.functions.text import WHITE_SPACE
 from siltworks.operators.rows import with_columns_once
 from siltworks.sources.archive import Archive
@@ -38,11 +39,16 @@ def readable_specs(specs: DataFrame, within: Collection[str] | None = None) -> D
     return parse_specs(specs, within).where(F.col("error").isNull()).drop("error")
 
 
-def with_spec_values(runs: DataFrame, archive: Archive, within: Collection[str], how: str = "inner", **values: Column) -> DataFrame:
-    """Add values from each run's spec. Runs without a readable one drop out, unless `how` is `left`."""
-    specs = readable_specs(archive.documents("specs"), within)
+def with_spec_values(
+    rows: DataFrame, archive: Archive, within: Collection[str], how: str = "inner", **values: Column
+) -> DataFrame:
+    """Add values from the spec that each row names in `spec_id`. Each needed spec is parsed once.
+
+    Rows without a readable spec drop out, unless `how` is `left`.
+    """
+    specs = readable_specs(archive.documents("specs").join(rows, "spec_id", "semi"), within)
     found = with_columns_once(specs.select("spec_id", "elements"), **values).drop("elements")
-    return runs.join(found, "spec_id", how)
+    return rows.join(found, "spec_id", how)
 
 
 def elements_named(tag: Column | str) -> Column:
@@ -113,7 +119,7 @@ def peak_load() -> Column:
         loads = F.filter(elements_named("load"), lambda load: load.node_path.startswith(curve.node_path))
         return F.array_max(F.transform(loads, lambda load: F.abs(to_number(load.val))))
 
-    return F.get(F.transform(F.slice(elements_named("load_curve"), 1, 1), peak), 0)
+    return let(first_element("load_curve"), peak)
 
 
 def grid_cells() -> Column:

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from siltworks.functions.numbers import is_finite
 from siltworks.operators.pairing import finite_readings
 from siltworks.operators.rows import stack
+from siltworks.schema import AXES, PAIR_KEY, PARTICLE_STATE, SNAPSHOT
 from siltworks.session import cached, side_by_side
 from siltworks.sinks.keyed import KeyedTable
 from siltworks.sinks.output import Output
-from siltworks.sources.archive import AXES, PAIR_KEY, PARTICLE_STATE, SNAPSHOT, Archive
+from siltworks.sources.archive import Archive
 from siltworks.sources.dumps import EXTRACTION_ORDER, POSITION, newest_records, parse_dumps, rejected_lines
 from siltworks.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -56,7 +57,7 @@ def peak_pressure_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     def store(batch: DataFrame) -> None:
         earlier = output.read_runs("arrivals", batch.select(*SNAPSHOT), batch.schema)
         with output.append() as edition:
-            edition.in_background(lambda: edition.table_by_run("arrivals", batch, ["sim_time"]))
+            edition.in_background(lambda: edition.table_by_run("arrivals", batch, order=[]))
             peaks.upsert(_snapshot_peaks(stack(batch, earlier)))
 
     run_stream(arrivals, store, output, pace)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from siltworks.functions.elastica import elastica_shape
-from siltworks.plans.beams.deflection import analytic_beam_curves, large_deflection_curves
+from siltworks.plans.beams.theory import analytic_beam_curves, large_deflection_curves
 from tests.support import plain
 from tests.support.comparison import assert_same_rows, rows_of
 

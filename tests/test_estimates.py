@@ -1,6 +1,5 @@
 """Jobs whose answers are fitted, sketched or learnt, held to their error bounds."""
 
-from random import Random
 from statistics import fmean, median
 
 import numpy as np
