@@ -18,7 +18,10 @@ def trim(text: Column) -> Column:
 
 def tokens(text: Column) -> Column:
     """The pieces between runs of white space. Blank text has none."""
-    return F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE}]+"), 0)
+    # Splitting at a single character needs no regular expression.
+    for character in WHITE_SPACE.replace(" ", ""):
+        text = F.replace(text, F.lit(character), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def number_list(text: Column) -> Column:

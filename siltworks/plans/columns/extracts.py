@@ -55,5 +55,5 @@ def paste_extracts(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         .select("run_id", "line_no", F.concat_ws("\t", "left", F.coalesce("right", F.lit(""))).alias("pasted"))
     )
     with Output(spark, out_dir).replace_runs(dumps) as edition:
-        edition.lines("pasted.dat", pasted, "pasted", order=["line_no"])
+        edition.lines("pasted.dat", pasted, F.col("pasted"), order=["line_no"])
     return pasted

@@ -1,11 +1,15 @@
-"""Writing one file per row, under an exact name, for programs that do not read tables."""
+"""Writing text files under exact names, for programs that do not read tables."""
 
 import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,28 +30,53 @@ def safe_name(name: Column) -> Column:
     return F.when(unsafe, F.concat_ws("-", F.md5(name), readable_part)).otherwise(name)
 
 
-def write_files(files: DataFrame, folder: str) -> int:
-    """Write the `content` of each row to its relative `path` as UTF-8, and return how many there were.
+def write_files(files: DataFrame, folder: str) -> None:
+    """Write the `content` of each row to its relative `path` as UTF-8. Paths must be distinct."""
+    dealt = files.select("path", "content").repartition(task_count(files.sparkSession), "path")
+    _write_pieces(dealt.sortWithinPartitions("path"), folder)
 
-    Tasks write their own rows. Paths must be distinct; a repeated task then only writes the same
-    bytes to the same names again.
+
+def write_run_texts(rows: DataFrame, line: Column, order: Sequence[str], folder: str, header: str = "") -> None:
+    """Write one `line` per row to `run_id=<id>/part-<n>.dat`, each file starting with `header`.
+
+    A run's lines follow `order`. A long run is shared among tasks and continues in its next part.
+    """
+    lines = rows.select("run_id", *order, F.concat(line, F.lit("\n")).alias("content"))
+    ranged = lines.repartitionByRange(task_count(rows.sparkSession), "run_id", *order)
+    part = F.lpad(F.spark_partition_id(), 7, "0")
+    path = F.concat(F.lit("run_id="), "run_id", F.lit("/part-"), part, F.lit(".dat"))
+    _write_pieces(ranged.sortWithinPartitions("run_id", *order).select(path.alias("path"), "content"), folder, header)
+
+
+def _write_pieces(pieces: DataFrame, folder: str, header: str = "") -> None:
+    """Write the `content` of consecutive rows with one `path` to that file.
+
+    Each task writes its own files. A file gets its name only once it is whole, so an attempt that is
+    lost or repeated cannot damage what another has written.
     """
-    spark = files.sparkSession
     # Arrow knows Hadoop's S3 connectors under one scheme.
-    uri = re.sub(r"\As3[an]:", "s3:", Folder(spark, folder).uri)
+    uri = re.sub(r"\As3[an]:", "s3:", Folder(pieces.sparkSession, folder).uri)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = fs.FileSystem.from_uri(uri)
-        current_parent = None
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                target = posixpath.join(root, path)
-                if posixpath.dirname(target) != current_parent:
-                    current_parent = posixpath.dirname(target)
-                    file_system.create_dir(current_parent)
-                with file_system.open_output_stream(target, compression=None) as file:
-                    file.write(content.as_buffer())
-            yield pa.record_batch({"n_files": [batch.num_rows]})
-
-    dealt = files.select("path", "content").repartition(task_count(spark), "path").sortWithinPartitions("path")
-    return dealt.mapInArrow(write, "n_files bigint").agg(F.sum("n_files")).first()[0] or 0
+        draft_name = f".attempt-{TaskContext.get().taskAttemptId()}"
+        for path, texts in groupby(_joined_by_path(batches), itemgetter(0)):
+            target = posixpath.join(root, path)
+            draft = posixpath.join(posixpath.dirname(target), draft_name)
+            file_system.create_dir(posixpath.dirname(target))
+            with file_system.open_output_stream(draft) as file:
+                file.write(header.encode())
+                for _, text in texts:
+                    file.write(text.as_buffer())
+            file_system.move(draft, target)
+        return iter(())
+
+    pieces.mapInArrow(write, pieces.schema).write.format("noop").mode("append").save()
+
+
+def _joined_by_path(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Scalar]]:
+    """The path and the joined content of each stretch of rows within a batch that share a path."""
+    for batch in batches:
+        paths, content = pc.run_end_encode(batch["path"]), batch["content"]
+        stretches = pa.ListArray.from_arrays([0, *paths.run_ends.to_pylist()], content)
+        yield from zip(paths.values.to_pylist(), pc.binary_join(stretches, pa.scalar("", content.type)))

@@ -16,13 +16,13 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siltworks.operators.rows import no_rows
-from siltworks.session import shared_folder, task_count
-from siltworks.sinks.files import write_files
+from siltworks.session import shared_folder
+from siltworks.sinks.files import write_files, write_run_texts
 from siltworks.sinks.folders import Folder
 
 STARTED, WHOLE, PARTIAL = "started", "whole", "partial"
@@ -30,7 +30,6 @@ STARTED, WHOLE, PARTIAL = "started", "whole", "partial"
 # Tables kept by run share one folder among 2**RUN_BLOCK_BITS consecutive run ids.
 RUN_BLOCK_BITS = 12
 REPLACED_RUNS = "replaced_runs"
-DAT_OPTIONS = {"sep": "\t", "header": "true", "extension": "dat"}
 
 
 class Edition:
@@ -73,14 +72,14 @@ class Edition:
         self.in_background(lambda: rows.write.parquet(self.path(name)))
 
     def dat(self, name: str, rows: DataFrame, order: Sequence[str]) -> None:
-        """Write tab-separated `.dat` text, a folder per run. A long run continues in the next file."""
-        writer = _in_run_order(rows, order).write.partitionBy("run_id").options(**DAT_OPTIONS)
-        self.in_background(lambda: writer.csv(self.path(name)))
+        """Write columns of numbers as tab-separated `.dat` text with a header line, in a folder per run."""
+        columns = rows.drop("run_id").columns
+        line = F.concat_ws("\t", *(F.coalesce(F.col(column).cast("string"), F.lit("")) for column in columns))
+        self.lines(name, rows, line, order, header="\t".join(columns) + "\n")
 
-    def lines(self, name: str, rows: DataFrame, text: str, order: Sequence[str]) -> None:
-        """Write the column `text` verbatim, one line per row, in a folder per run."""
-        writer = _in_run_order(rows, order).select("run_id", text).write.partitionBy("run_id")
-        self.in_background(lambda: writer.text(self.path(name)))
+    def lines(self, name: str, rows: DataFrame, line: Column, order: Sequence[str], header: str = "") -> None:
+        """Write one `line` per row verbatim as `.dat` text, in a folder per run."""
+        self.in_background(lambda: write_run_texts(rows, line, order, self.path(name), header))
 
     def files(self, name: str, files: DataFrame) -> None:
         """Write the `content` of each row as a file at its relative `path`."""
@@ -100,11 +99,6 @@ def _with_run_block(rows: DataFrame) -> DataFrame:
     return rows.withColumn("run_block", F.shiftright("run_id", RUN_BLOCK_BITS))
 
 
-def _in_run_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    ranged = rows.repartitionByRange(task_count(rows.sparkSession), "run_id", *order)
-    return ranged.sortWithinPartitions("run_id", *order)
-
-
 class Output:
     """Writes and reads the editions under `folder`; by default a new folder in the shared one."""
 
@@ -192,7 +186,7 @@ class Output:
 
     def read_dat(self, name: str, schema: StructType | str) -> DataFrame:
         """The current rows of a table of `.dat` text."""
-        return self._current(self._load(name, "csv", schema, **DAT_OPTIONS))
+        return self._current(self._load(name, "csv", schema, sep="\t", header="true"))
 
     def _current(self, rows: DataFrame) -> DataFrame:
         if "run_id" not in rows.columns or not self._paths(REPLACED_RUNS):

@@ -7,13 +7,18 @@ patch, the material, the particle id, and then the components of the variable.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.functions.numbers import INFINITY, to_integer, to_number
+from siltworks.functions.numbers import INFINITY, INTEGER, to_integer, to_number
+from siltworks.functions.structs import named_struct
 from siltworks.functions.text import tokens
 from siltworks.operators.rows import last_per_key, split_lines, with_columns_once
 from siltworks.schema import AXES, PAIR_KEY, PARTICLE_STATE, STRESS_COMPONENTS
 
 HEADER_LINES = 2
-KEY_FIELDS = 4
+ID_FIELDS = {"patch": "int", "matl": "int", "particle_id": "bigint"}
+
+# Nearly all lines hold only decimals that are too short to overflow. One match then checks them all.
+SHORT_NUMBER = r"-?\d{1,99}+(?:\.\d*+)?+(?:[eE][+-]?\d\d?)?+"
+PLAIN_RECORD = rf"\A[ \t]*+{SHORT_NUMBER}(?:[ \t]++{INTEGER}){{3}}+(?:[ \t]++{SHORT_NUMBER})++[ \t]*+\z"
 
 # The simulator's names of the variables whose columns are known. Any other has one value.
 POSITION, PRESSURE, STRESS = "p.x", "p.porepressure", "p.stress"
@@ -39,23 +44,39 @@ def parse_dumps(dumps: DataFrame) -> DataFrame:
     the `reason` for its rejection and keeps its text in `line`.
     """
     lines = split_lines(dumps).where(F.col("line_no") > HEADER_LINES)
-    fields = F.col("fields")
-    typed = with_columns_once(
-        with_columns_once(lines, fields=tokens(F.col("line"))).where(F.size(fields) > 0),
-        sim_time=to_number(F.get(fields, 0)),
-        patch=to_integer(F.get(fields, 1), "int"),
-        matl=to_integer(F.get(fields, 2), "int"),
-        particle_id=to_integer(F.get(fields, 3)),
-        readings=F.transform(F.slice(fields, KEY_FIELDS + 1, F.size(fields)), _to_reading),
-    )
+    line, fields = F.col("line"), F.col("fields")
+    record = F.when(line.rlike(PLAIN_RECORD), _cast_fields(fields)).otherwise(_checked_fields(fields))
+    non_blank = with_columns_once(lines, fields=tokens(line)).where(F.size(fields) > 0)
+    typed = with_columns_once(non_blank, record=record).select(*lines.columns, "record.*")
     reason = (
         F.when(F.size("readings") != F.size(component_names(F.col("var_name"))), "wrong_field_count")
         .when(F.col("sim_time").isNull(), "bad_time")
         .when(F.col("patch").isNull() | F.col("matl").isNull() | F.col("particle_id").isNull(), "bad_id")
         .when(F.exists("readings", lambda reading: reading.isNull()), "bad_value")
     )
-    judged = typed.drop("fields").withColumn("reason", reason)
-    return judged.withColumn("line", F.when(~is_record(), F.col("line")))
+    return typed.withColumn("reason", reason).withColumn("line", F.when(~is_record(), line))
+
+
+def _cast_fields(fields: Column) -> Column:
+    """The typed fields of a plain record. An id is null if it is too large."""
+    return named_struct(
+        sim_time=fields[0].cast("double") + 0.0,
+        **{name: fields[place].try_cast(width) for place, (name, width) in enumerate(ID_FIELDS.items(), 1)},
+        readings=_value_fields(fields).cast("array<double>"),
+    )
+
+
+def _checked_fields(fields: Column) -> Column:
+    """The typed fields of any line, each of them null if it is missing or misspelt."""
+    return named_struct(
+        sim_time=to_number(fields[0]),
+        **{name: to_integer(F.get(fields, place), width) for place, (name, width) in enumerate(ID_FIELDS.items(), 1)},
+        readings=F.transform(_value_fields(fields), _to_reading),
+    )
+
+
+def _value_fields(fields: Column) -> Column:
+    return F.slice(fields, len(ID_FIELDS) + 2, F.size(fields))
 
 
 def _to_reading(field: Column) -> Column:
