@@ -16,6 +16,8 @@ COLUMN_LOAD = -1e4
 OEDOMETER_LOAD = 1e4
 
 SERIES_TERMS = 25
+MODES_PER_CHECK = 5
+DECAY_BELOW_ROUNDING = 45.0
 
 
 @dataclass(frozen=True)
@@ -99,9 +101,16 @@ def remaining_pressure(time_factor: Column, depth: Column, terms: int = SERIES_T
 
     The series is cut after `terms` modes, so very early values ripple and may exceed 1.
     """
-    series = sum(
-        amplitude * F.cos(wave * depth) * F.exp(-wave * wave * time_factor) for amplitude, wave in drainage_modes(terms)
-    )
+
+    def summed(modes: list[tuple[float, float]]) -> Column:
+        return sum(amplitude * F.cos(wave * depth) * F.exp(-wave * wave * time_factor) for amplitude, wave in modes)
+
+    modes = drainage_modes(terms)
+    series = summed(modes[:MODES_PER_CHECK])
+    for first in range(MODES_PER_CHECK, terms, MODES_PER_CHECK):
+        # Modes that have died away beside the first one cannot change the sum, and are not computed.
+        lifetime = DECAY_BELOW_ROUNDING / (modes[first][1] ** 2 - modes[0][1] ** 2)
+        series += F.when(time_factor < lifetime, summed(modes[first : first + MODES_PER_CHECK])).otherwise(0.0)
     return F.when(depth == 1, 0.0).otherwise(series)
 
 

@@ -1,13 +1,17 @@
 """Contour lines and filled bands of a field that is linear on each triangle of a mesh."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.functions.numbers import interpolate
 from siltworks.functions.structs import named_struct
-from siltworks.operators.rows import with_columns_once
 
 ROUND_STEPS = (1.0, 2.0, 2.5, 5.0, 10.0)
+# The corners of a triangle by their value. A cut starts on the edge from the lowest to the highest.
+CORNERS = ("low", "middle", "high")
+CUT_ENDS = ("bottom_start", "bottom_end", "top_start", "top_end")
 
 
 def round_step(low: Column, high: Column, n_levels: int) -> Column:
@@ -18,6 +22,27 @@ def round_step(low: Column, high: Column, n_levels: int) -> Column:
     return F.least(*choices).step
 
 
+class Point(NamedTuple):
+    """A place in a triangle, and the value of the field there."""
+
+    value: Column
+    x: Column
+    y: Column
+
+    @classmethod
+    def named(cls, name: str) -> "Point":
+        """The point that `as_columns` stored under this name."""
+        return cls(*(F.col(f"{name}_{part}") for part in cls._fields))
+
+    def as_columns(self, name: str) -> dict[str, Column]:
+        """Three plain columns. With structs, the generated code grows too large for the JVM to compile."""
+        return {f"{name}_{part}": column for part, column in self._asdict().items()}
+
+    def as_text(self) -> Column:
+        """The place as in well-known text."""
+        return F.concat_ws(" ", self.x, self.y)
+
+
 def contour_pieces(triangles: DataFrame, field: str) -> DataFrame:
     """Cut each triangle at the multiples of its `step`, where `field` is a value of its `vertices`.
 
@@ -25,49 +50,73 @@ def contour_pieces(triangles: DataFrame, field: str) -> DataFrame:
     `level` and `upper_level`. `size` is the length or the area, and `wkt` the shape as well-known
     text. Neighbouring triangles compute the very same point on their shared edge, so pieces meet.
     """
-    by_value = F.sort_array(F.transform("vertices", lambda at: named_struct(value=at[field], x=at.x, y=at.y)))
-    low, middle, high = (F.col("corners")[corner] for corner in range(3))
-    step, level, upper_level = F.col("step"), F.col("level"), F.col("upper_level")
-    bands = (
-        with_columns_once(triangles, corners=by_value)
-        .withColumn("band", F.explode(F.sequence(F.floor(low.value / step), F.floor(high.value / step))))
-        .withColumns({"level": F.col("band") * step, "upper_level": (F.col("band") + 1) * step})
+    low, middle, high = map(Point.named, CORNERS)
+    bottom_start, bottom_end, top_start, top_end = map(Point.named, CUT_ENDS)
+    bottom, top, level = bottom_start.value, top_start.value, F.col("level")
+
+    def if_in_band(corner: Point, otherwise: Point) -> Column:
+        return F.when(corner.value.between(bottom, top), corner.as_text()).otherwise(otherwise.as_text())
+
+    segment = [bottom_start.as_text(), bottom_end.as_text()]
+    outline = [if_in_band(low, bottom_start), *segment, if_in_band(middle, bottom_end)]
+    ring = F.array_distinct(F.array(*outline, top_end.as_text(), top_start.as_text()))
+    share = F.when(low.value == high.value, 1.0).otherwise(_share_below(top) - _share_below(bottom))
+    length = F.hypot(bottom_end.x - bottom_start.x, bottom_end.y - bottom_start.y)
+    line = F.concat(F.lit("LINESTRING ("), F.concat_ws(", ", *segment), F.lit(")"))
+    polygon = F.concat(F.lit("POLYGON (("), F.concat_ws(", ", "ring", F.col("ring")[0]), F.lit("))"))
+
+    kinds = F.when(level > low.value, F.lit(["line", "band"])).otherwise(F.lit(["band"]))
+    is_line = F.col("kind") == "line"
+    return (
+        _bands(triangles, field)
+        .withColumn("ring", ring)
+        .withColumn("kind", F.explode(kinds))
+        .select(
+            *triangles.drop("step").columns,
+            "kind",
+            level,
+            F.when(~is_line, F.col("upper_level")).alias("upper_level"),
+            F.when(is_line, length).otherwise(F.col("area") * share).alias("size"),
+            F.when(is_line, line).otherwise(polygon).alias("wkt"),
+        )
+        .where(F.col("size") > 0)
     )
 
-    def across(value: Column) -> list[Column]:
-        """Where a level meets the long edge, and where it meets one of the other two."""
-        short = F.when(value <= middle.value, _on_edge(low, middle, value)).otherwise(_on_edge(middle, high, value))
-        return [_on_edge(low, high, value), short]
-
-    bottom, top = F.greatest(level, low.value), F.least(upper_level, high.value)
-    within = [F.when(corner.value.between(bottom, top), corner.dropFields("value")) for corner in (low, middle)]
-    outline = F.array(within[0], *across(bottom), within[1], *reversed(across(top)))
-    shapes = with_columns_once(bands, segment=F.array(*across(level)), ring=F.array_distinct(F.array_compact(outline)))
-
-    start, end, ring = F.col("segment")[0], F.col("segment")[1], F.col("ring")
-    length = F.when(level > low.value, F.hypot(end.x - start.x, end.y - start.y))
-    line = _piece("line", F.lit(None), length, F.col("segment"))
-    band = _piece("band", upper_level, _convex_area(ring), F.concat(ring, F.slice(ring, 1, 1)))
-    pieces = shapes.select(*triangles.drop("step").columns, level, F.inline(F.array(line, band)))
-    return pieces.where(F.col("size") > 0).withColumn("wkt", _well_known_text()).drop("points")
 
-
-def _piece(kind: str, upper_level: Column, size: Column, points: Column) -> Column:
-    return named_struct(kind=kind, upper_level=upper_level, size=size, points=points)
+def _bands(triangles: DataFrame, field: str) -> DataFrame:
+    """Each triangle once per band that it touches, with its corners and the ends of the band's two cuts."""
+    vertices = [F.col("vertices")[corner] for corner in range(3)]
+    by_value = F.sort_array(F.array(*(named_struct(value=at[field], x=at.x, y=at.y) for at in vertices)))
+    corners = {}
+    for place, name in enumerate(CORNERS):
+        corners |= Point(*(F.col("by_value")[place][part] for part in Point._fields)).as_columns(name)
+
+    low, middle, high = map(Point.named, CORNERS)
+    cuts = {}
+    for side, value in ("bottom", F.greatest("level", low.value)), ("top", F.least("upper_level", high.value)):
+        either_edge = zip(_on_edge(low, middle, value), _on_edge(middle, high, value))
+        end = Point(*(F.when(value <= middle.value, below).otherwise(above) for below, above in either_edge))
+        cuts |= _on_edge(low, high, value).as_columns(f"{side}_start") | end.as_columns(f"{side}_end")
+
+    step, band = F.col("step"), F.col("band")
+    return (
+        triangles.withColumn("by_value", by_value)
+        .withColumns(corners)
+        .withColumn("band", F.explode(F.sequence(F.floor(low.value / step), F.floor(high.value / step))))
+        .withColumns({"level": band * step, "upper_level": (band + 1) * step})
+        .withColumns(cuts)
+    )
 
 
-def _on_edge(start: Column, end: Column, value: Column) -> Column:
-    return named_struct(**{axis: interpolate(value, start.value, start[axis], end.value, end[axis]) for axis in "xy"})
+def _on_edge(start: Point, end: Point, value: Column) -> Point:
+    return Point(value, *(interpolate(value, start.value, a, end.value, b) for a, b in zip(start[1:], end[1:])))
 
 
-def _well_known_text() -> Column:
-    listed = F.array_join(F.transform("points", lambda point: F.concat_ws(" ", point.x, point.y)), ", ")
-    line, polygon = F.concat(F.lit("LINESTRING ("), listed, F.lit(")")), F.concat(F.lit("POLYGON (("), listed, F.lit("))"))
-    return F.when(F.col("kind") == "line", line).otherwise(polygon)
+def _share_below(value: Column) -> Column:
+    """The share of a triangle's area in which the field is below the value."""
+    low, middle, high = (Point.named(name).value for name in CORNERS)
 
+    def cut_off(tip: Column, far: Column) -> Column:
+        return F.zeroifnull(F.try_divide(value - tip, middle - tip) * F.try_divide(value - tip, far - tip))
 
-def _convex_area(ring: Column) -> Column:
-    """The area of a convex polygon of up to five corners, as a fan of triangles."""
-    hub, *rim = (F.get(ring, corner) for corner in range(5))
-    fan = [(p.x - hub.x) * (q.y - hub.y) - (p.y - hub.y) * (q.x - hub.x) for p, q in zip(rim, rim[1:])]
-    return F.abs(sum(F.zeroifnull(part) for part in fan)) / 2
+    return F.when(value <= middle, cut_off(low, high)).otherwise(1 - cut_off(high, low))

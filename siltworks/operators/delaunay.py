@@ -1,111 +1,113 @@
-"""Delaunay triangulation of the points of one tile, by Bowyer-Watson insertion.
+"""Delaunay triangulation of a batch of tiles, as array operations.
 
-The geometric tests are exact, and ties between points on one circle are broken by the points'
-order. Two tiles therefore always agree about points that they share.
+The points of each tile are joined into a path from left to right, the pockets on both sides of the
+path are filled with triangles, and edges are then flipped until every circumcircle is empty (Lawson,
+"Software for C1 Surface Interpolation", 1977). The geometric tests are exact, and ties between points
+on one circle are broken by the points' order, so two tiles always agree about points that they share.
+
+A mesh is two arrays over half-edges: the point that each starts from, and the next half-edge of the
+triangle on its left. The two halves of an edge differ in the last bit of their numbers.
 """
 
-from collections.abc import Sequence
-from fractions import Fraction
-from math import isqrt
+from collections.abc import Callable
 
-Point = tuple[float, float]
+import numpy as np
+from numpy.typing import ArrayLike
 
-# The third corner of the imaginary triangle that lies outside each edge of the hull.
-OUTSIDE = -1
+NO_TRIANGLE = -1
 # A determinant this small, next to its terms, may owe its sign to rounding and is redone exactly.
 DOUBTFUL, UNDERFLOW = 1e-14, 1e-280
 
 
-def delaunay(points: Sequence[Point]) -> tuple[list[tuple[int, int, int]], set[int]]:
-    """The triangles of distinct points, as ascending indexes, and the indexes on the convex hull."""
-    order = _insertion_order(points)
-    third = next((index for index in order[2:] if _turn(points[order[0]], points[order[1]], points[index])), None)
-    if third is None:
-        return [], set(order)
-    a, b = order[:2] if _turn(points[order[0]], points[order[1]], points[third]) > 0 else order[1::-1]
-
-    # For each directed edge, the corner that completes the counter-clockwise triangle on its left.
-    apex = {}
-    for u, v, w in (a, b, third), (b, a, OUTSIDE), (third, b, OUTSIDE), (a, third, OUTSIDE):
-        apex[u, v], apex[v, w], apex[w, u] = w, u, v
-
-    for new in order[2:]:
-        if new == third:
-            continue
-        u, v, w = _locate(points, apex, a, b, points[new])
-        del apex[u, v], apex[v, w], apex[w, u]
-        rim = [(u, v), (v, w), (w, u)]
-        while rim:
-            u, v = rim.pop()
-            w = apex[v, u]
-            if _must_yield(points, v, u, w, new):
-                del apex[v, u], apex[u, w], apex[w, v]
-                rim += (u, w), (w, v)
-            else:
-                apex[u, v], apex[v, new], apex[new, u] = new, u, v
-                if u != OUTSIDE and v != OUTSIDE:
-                    a, b = u, v
-
-    triangles = [(u, min(v, w), max(v, w)) for (u, v), w in apex.items() if OUTSIDE < u < v and u < w]
-    return triangles, {u for u, v in apex if v == OUTSIDE}
-
-
-def _insertion_order(points: Sequence[Point]) -> list[int]:
-    """A winding path through the points, walked coarsely first: each insertion is near and small."""
-    by_x = sorted(range(len(points)), key=points.__getitem__)
-    width = 2 * isqrt(len(points)) + 1
-    path = []
-    for strip, start in enumerate(range(0, len(points), width)):
-        path += sorted(by_x[start : start + width], key=lambda index: points[index][1], reverse=strip % 2 == 1)
-    return list(dict.fromkeys(path[::49] + path[::7] + path))
-
-
-def _locate(points: Sequence[Point], apex: dict, a: int, b: int, target: Point) -> tuple[int, int, int]:
-    """Walk from an inner edge to the triangle that holds the target, or out across the hull."""
-    if _turn(points[a], points[b], target) < 0:
-        a, b = b, a
-    while (c := apex[a, b]) != OUTSIDE:
-        if _turn(points[b], points[c], target) < 0:
-            a = c
-        elif _turn(points[c], points[a], target) < 0:
-            b = c
-        else:
-            break
-    return a, b, c
-
-
-def _must_yield(points: Sequence[Point], a: int, b: int, c: int, new: int) -> bool:
-    """Whether the new point lies in the triangle's circumcircle, or beyond or on a hull edge."""
-    if OUTSIDE in (a, b, c):
-        start, end = (points[index] for index in ((b, c) if a == OUTSIDE else (c, a) if b == OUTSIDE else (a, b)))
-        side = _turn(start, end, points[new])
-        return side > 0 or (side == 0 and min(start, end) < points[new] < max(start, end))
-    inside = _in_circle(points[a], points[b], points[c], points[new])
-    if inside != 0:
-        return inside > 0
-    # All four are on one circle. The last of them counts as lying just outside that of the others.
-    last = max(a, b, c)
-    return new < last and _turn(*(points[new if index == last else index] for index in (a, b, c))) > 0
-
-
-def _turn(a: Point, b: Point, c: Point) -> float | Fraction:
-    """Positive if the points turn left, negative if right, zero if they are on one line."""
-    left, right = (b[0] - a[0]) * (c[1] - a[1]), (b[1] - a[1]) * (c[0] - a[0])
-    if type(left) is Fraction or abs(left - right) > DOUBTFUL * (abs(left) + abs(right)) + UNDERFLOW:
-        return left - right
-    return _turn(*_exactly(a, b, c))
-
-
-def _in_circle(a: Point, b: Point, c: Point, d: Point) -> float | Fraction:
-    """Positive if `d` is inside the circle through a counter-clockwise triangle, zero if on it."""
-    x, y = d
-    ax, ay, bx, by, cx, cy = a[0] - x, a[1] - y, b[0] - x, b[1] - y, c[0] - x, c[1] - y
+def delaunay(places: ArrayLike, tiles: ArrayLike = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The triangles of each tile's distinct places, as ascending indexes, and the indexes on the hulls."""
+    places = np.asarray(places, float).reshape(-1, 2).T.copy()
+    start, following = _any_triangulation(places, np.broadcast_to(tiles, places.shape[1]))
+    _flip_until_delaunay(places, start, following)
+
+    edges = np.flatnonzero(following != NO_TRIANGLE)
+    corners = start[np.column_stack([edges, following[edges], following[following[edges]]])]
+    inner = np.zeros(places.shape[1], bool)
+    inner[start] = True
+    inner[start[following == NO_TRIANGLE]] = False
+    return np.sort(corners[corners.argmin(axis=1) == 0]), np.flatnonzero(~inner)
+
+
+def _any_triangulation(places: np.ndarray, tiles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Walk along each path in both directions and cut off its left turns, many at a time."""
+    path = np.lexsort((places[1], places[0], tiles))
+    links = np.column_stack([path[:-1], path[1:]])[tiles[path[:-1]] == tiles[path[1:]]]
+    start, following, n_halves = np.resize(links, 6 * len(path)), np.full(6 * len(path), NO_TRIANGLE), links.size
+
+    for rim in np.arange(0, links.size, 2), np.arange(links.size - 1, 0, -2):
+        is_new = np.ones(len(rim), bool)
+        while is_new.any():
+            at = np.flatnonzero(is_new[:-1] | is_new[1:])
+            at = at[start[rim[at] ^ 1] == start[rim[at + 1]]]
+            at = at[_sign(_turn, places, start[[rim[at], rim[at + 1], rim[at + 1] ^ 1]]) > 0]
+            # Neighbouring turns share an edge, so only one of them can be cut off now.
+            at = at[(at % 2 == 0) | ~(np.isin(at - 1, at) | np.isin(at + 1, at))]
+
+            closing = n_halves + 2 * np.arange(len(at))
+            start[closing], start[closing ^ 1] = start[rim[at + 1] ^ 1], start[rim[at]]
+            _link(following, rim[at], rim[at + 1], closing)
+            rim[at] = closing ^ 1
+            rim = np.delete(rim, at + 1)
+            is_new, n_halves = rim >= n_halves, n_halves + 2 * len(at)
+    return start[:n_halves], following[:n_halves]
+
+
+def _flip_until_delaunay(places: np.ndarray, start: np.ndarray, following: np.ndarray) -> None:
+    """Flip, in place, the edges whose two triangles reach into each other's circumcircle."""
+    edges = np.arange(0, len(start), 2)
+    precedence, claims = np.random.default_rng(0).permutation(len(edges)) + 1, np.zeros(len(edges), int)
+    while len(edges):
+        edges = edges[(following[edges] != NO_TRIANGLE) & (following[edges ^ 1] != NO_TRIANGLE)]
+        left, right = following[edges], following[edges ^ 1]
+        sides = np.array([left, following[left], right, following[right]])
+        corners = start[sides]
+        inside = _sign(_in_circle, places, corners)
+        # Of four points on one circle, the last counts as lying just outside that of the others.
+        wrong = np.where(inside == 0, corners.argmax(axis=0) % 2 == 0, inside > 0)
+        edges, sides = edges[wrong], sides[:, wrong]
+
+        # Of the wrong edges of one triangle, only one can be flipped now.
+        claims[edges // 2] = precedence[edges // 2]
+        first = claims[edges // 2] > claims[sides // 2].max(axis=0)
+        claims[edges // 2] = 0
+        flipped, sides = edges[first], sides[:, first]
+        start[flipped], start[flipped ^ 1] = start[sides[3]], start[sides[1]]
+        _link(following, flipped, sides[1], sides[2])
+        _link(following, flipped ^ 1, sides[3], sides[0])
+        suspects = np.sort(np.append(edges[~first], sides & ~1))
+        edges = suspects[np.diff(suspects, prepend=-1) > 0]
+
+
+def _link(following: np.ndarray, first: np.ndarray, second: np.ndarray, third: np.ndarray) -> None:
+    following[first], following[second], following[third] = second, third, first
+
+
+def _sign(determinant: Callable, places: np.ndarray, corners: np.ndarray) -> np.ndarray:
+    """The exact sign of a determinant for each column of `corners`."""
+    points = places.take(corners, axis=1)
+    with np.errstate(all="ignore"):
+        value, size = determinant(*points)
+        doubtful = ~(np.abs(value) > DOUBTFUL * size + UNDERFLOW)
+    if doubtful.any():
+        fractions, exponents = np.frexp(points[..., doubtful])
+        integers = np.ldexp(fractions, 53).astype(np.int64).astype(object) << (exponents - exponents.min(axis=(0, 1)))
+        value[doubtful] = np.sign(determinant(*integers)[0])
+    return np.sign(value)
+
+
+def _turn(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positive if three points turn left, and the size of the terms."""
+    left, right = (x[1] - x[0]) * (y[2] - y[0]), (y[1] - y[0]) * (x[2] - x[0])
+    return left - right, abs(left) + abs(right)
+
+
+def _in_circle(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positive if the fourth point is inside the circle of a left turn, and the size of the terms."""
+    (ax, bx, cx), (ay, by, cy) = x[:3] - x[3], y[:3] - y[3]
     aa, bb, cc = ax * ax + ay * ay, bx * bx + by * by, cx * cx + cy * cy
-    volume = aa * (bx * cy - by * cx) + bb * (cx * ay - cy * ax) + cc * (ax * by - ay * bx)
-    if type(volume) is Fraction or abs(volume) > DOUBTFUL * (aa * bb + bb * cc + cc * aa) + UNDERFLOW:
-        return volume
-    return _in_circle(*_exactly(a, b, c, d))
-
-
-def _exactly(*points: Point) -> list[tuple[Fraction, Fraction]]:
-    return [(Fraction(x), Fraction(y)) for x, y in points]
+    return aa * (bx * cy - by * cx) + bb * (cx * ay - cy * ax) + cc * (ax * by - ay * bx), aa * bb + bb * cc + cc * aa

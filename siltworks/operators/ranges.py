@@ -5,6 +5,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siltworks.functions.bits import highest_bit
+
 
 def aggregate_ranges(
     ranges: DataFrame, series: DataFrame, keys: Sequence[str], merges: Mapping[str, Callable[[str], Column]]
@@ -38,7 +40,7 @@ def aggregate_ranges(
 
 def _levels(length: Column) -> Column:
     """The exponents of the block sizes that fit into `length`."""
-    return F.sequence(F.lit(0), F.length(F.bin(length)) - 1)
+    return F.sequence(F.lit(0), highest_bit(length))
 
 
 def _block_of(place: Column) -> Column:

@@ -1,6 +1,6 @@
 """Small relational steps: one row per key, upserts, rows from a count and lines from a text."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,9 +32,12 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return _one_per_key(rows, keys, order, F.max_by)
 
 
-def _one_per_key(rows, keys, order, pick) -> DataFrame:
-    others = F.struct(*(name for name in rows.columns if name not in keys))
-    return rows.groupBy(*keys).agg(pick(others, F.struct(*order)).alias("_row")).select(*keys, "_row.*")
+def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], pick: Callable) -> DataFrame:
+    others, groups = rows.drop(*keys).columns, rows.groupBy(*keys)
+    if len(order) == 1:
+        # Without structs, Spark aggregates numbers in a hash table and sorts nothing.
+        return groups.agg(*(pick(name, order[0]).alias(name) for name in others))
+    return groups.agg(pick(F.struct(*others), F.struct(*order)).alias("_row")).select(*keys, "_row.*")
 
 
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

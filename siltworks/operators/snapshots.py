@@ -107,6 +107,11 @@ def absent_snapshots(chosen: Lookup, **tables: DataFrame) -> DataFrame:
     return stack(*(choices.withColumn("absent_from", F.lit(name)) for name, choices in absent.items()))
 
 
+def unpaired_snapshots(chosen: Lookup, aligned: DataFrame) -> DataFrame:
+    """The `absent_snapshots` of positions and pressures that have been read and aligned already."""
+    return absent_snapshots(chosen, positions=aligned.where("has_position"), pressures=aligned.where("has_pressure"))
+
+
 def absent_particles(expected: DataFrame, snapshots: DataFrame, usable: Column) -> DataFrame:
     """The `expected` particles of each run that have no `usable` row in one of its few `snapshots`."""
     due = expected.select(*PARTICLE).join(snapshots.select(*SNAPSHOT).distinct(), "run_id")

@@ -7,6 +7,8 @@ until a last pass closes what is left. The method is that of Funke and Sanders,
 Delaunay Triangulations in Shared and Distributed Memory" (2017).
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,7 +20,8 @@ from siltworks.operators.rows import first_per_key, stack
 from siltworks.schema import SNAPSHOT
 from siltworks.session import checkpointed, task_count
 
-POINTS_PER_TILE = 10_000
+TILE = [*SNAPSHOT, "centre_x", "centre_y"]
+POINTS_PER_TILE = 30_000
 TILE_GROWTH = 8
 ROUNDING = 2.0**-51
 
@@ -39,6 +42,7 @@ def triangulate(particles: DataFrame, points_per_tile: int = POINTS_PER_TILE) ->
         *SNAPSHOT,
         F.array(F.struct(*points.drop(*SNAPSHOT).columns)).alias("vertices"),
         F.col("particle_id").alias("part"),
+        F.lit(0.0).alias("area"),
         F.lit(False).alias("settled"),
         "tile_size",
         F.zeroifnull("passes_left").alias("passes_left"),
@@ -49,7 +53,7 @@ def triangulate(particles: DataFrame, points_per_tile: int = POINTS_PER_TILE) ->
         settled.append(merged.where("settled"))
         coarser = {"tile_size": F.col("tile_size") * TILE_GROWTH, "passes_left": F.col("passes_left") - 1}
         pieces = merged.where(~F.col("settled")).withColumns(coarser)
-    return _with_area(stack(*settled, _merge_tiles(pieces)).select(*SNAPSHOT, "vertices"))
+    return stack(*settled, _merge_tiles(pieces)).where(F.col("area") > 0).select(*SNAPSHOT, "vertices", "area")
 
 
 def _tilings(points: DataFrame, points_per_tile: int) -> DataFrame:
@@ -74,59 +78,87 @@ def _tilings(points: DataFrame, points_per_tile: int) -> DataFrame:
 
 
 def _merge_tiles(pieces: DataFrame) -> DataFrame:
-    size = F.col("tile_size")
-    centres = {f"centre_{axis}": (F.floor(F.col("vertices")[0][axis] / size) + 0.5) * size for axis in "xy"}
-    tiled = pieces.withColumns({name: F.when(F.col("passes_left") > 0, centre) for name, centre in centres.items()})
-    tile = [*SNAPSHOT, *centres]
-    return tiled.repartition(task_count(pieces.sparkSession), *tile).groupBy(*tile).applyInArrow(_merge_tile, tiled.schema)
-
-
-def _merge_tile(pieces: pa.Table) -> pa.Table:
-    """Triangulate the seams of the parts that make up one tile, and return the tile's own pieces."""
-    lists = pieces["vertices"].combine_chunks()
-    vertices, owners = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
-    ids, firsts, indexes = np.unique(vertices.field("particle_id"), return_index=True, return_inverse=True)
-    vertices, parts = vertices.take(firsts), pieces["part"].take(owners[firsts]).to_pylist()
+    """Bring the pieces of each tile together and merge them. The last pass has one tile per snapshot."""
+    size, corner = F.col("tile_size"), F.col("vertices")[0]
+    for axis in "xy":
+        centre = (F.floor(corner[axis] / size) + 0.5) * size
+        pieces = pieces.withColumn(f"centre_{axis}", F.when(F.col("passes_left") > 0, centre).otherwise(0.0))
+    by_tile = pieces.repartition(task_count(pieces.sparkSession), *TILE).sortWithinPartitions(*TILE)
+    return by_tile.mapInArrow(lambda batches: map(_merge_batch, _whole_tiles(batches)), pieces.schema)
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches that end where a tile ends."""
+    held = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        last_tile = np.flatnonzero(_opens_tile(rows))[-1]
+        if last_tile:
+            yield rows.slice(0, last_tile)
+        held = [rows.slice(last_tile)]
+    yield from held
+
+
+def _opens_tile(pieces: pa.RecordBatch) -> np.ndarray:
+    """True for each piece that is not in the tile of the piece before."""
+    keys = [pieces[name].to_numpy() for name in TILE]
+    return np.append(True, np.any([key[1:] != key[:-1] for key in keys], axis=0))
+
+
+def _merge_batch(pieces: pa.RecordBatch) -> pa.RecordBatch:
+    """Triangulate the seams of the parts that make up each tile, and return the tiles' own pieces."""
+    lists = pieces["vertices"]
+    corners, owners = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
+    tiles = np.cumsum(_opens_tile(pieces))[owners]
+    ids = corners.field("particle_id").to_numpy()
+    _, firsts, indexes = np.unique(_as_records(np.column_stack([tiles, ids])), return_index=True, return_inverse=True)
+    vertices, tiles, ids = corners.take(firsts), tiles[firsts], ids[firsts]
+    homes = pieces.drop_columns("vertices").take(owners[firsts])
     places = np.column_stack([vertices.field("x"), vertices.field("y")])
-    triangles, hull = delaunay(list(map(tuple, places.tolist())))
+    triangles, hull = delaunay(places, tiles)
 
     # A triangle within one part is real only if that part left it open; any other spans settled ground.
-    of_triangle = pc.list_value_length(lists).to_numpy()[owners] == 3
-    left_open = set(map(tuple, indexes[of_triangle].reshape(-1, 3).tolist()))
-    kept = [(a, b, c) for a, b, c in triangles if not parts[a] == parts[b] == parts[c] or (a, b, c) in left_open]
-
-    tile = pieces.drop_columns("vertices").slice(0, 1).to_pylist()[0]
-    settled = [True] * len(kept)
-    if tile["passes_left"] > 0:
-        corners = places[np.array(kept, dtype=int).reshape(-1, 3)]
-        settled = _circle_inside(corners, [tile["centre_x"], tile["centre_y"]], tile["tile_size"]) + [False] * len(hull)
-        kept += [(index,) for index in hull]
-
-    members = pa.array(kept, pa.list_(pa.int64()))
-    changed = {
-        "vertices": pa.ListArray.from_arrays(members.offsets, vertices.take(members.values), type=lists.type),
-        "part": np.full(len(kept), ids[0]),
-        "settled": settled,
+    parts = homes["part"].to_numpy()[triangles]
+    is_real = (parts != parts[:, :1]).any(axis=1)
+    left_open = indexes[pc.list_value_length(lists).to_numpy()[owners] == 3].reshape(-1, 3)
+    is_real[~is_real] = np.isin(_as_records(triangles[~is_real]), _as_records(left_open))
+    triangles = triangles[is_real]
+
+    is_last_pass = homes["passes_left"].to_numpy() <= 0
+    hull = hull[~is_last_pass[hull]]
+    settled = is_last_pass[triangles[:, 0]] | _circle_inside(places[triangles], homes.take(triangles[:, 0]))
+    anchors = np.append(triangles[:, 0], hull)
+    offsets = np.cumsum(np.repeat([0, 3, 1], [1, len(triangles), len(hull)]))
+    merged = {
+        **dict(zip(homes.column_names, homes.take(anchors).columns)),
+        "vertices": pa.ListArray.from_arrays(offsets, vertices.take(np.append(triangles, hull)), type=lists.type),
+        "part": ids[np.searchsorted(tiles, tiles[anchors])],
+        "area": np.append(_areas(places[triangles]), np.zeros(len(hull))),
+        "settled": np.append(settled, np.zeros(len(hull), bool)),
     }
-    repeated = pieces.take(np.zeros(len(kept), dtype=int))
-    return pa.table({name: changed.get(name, repeated[name]) for name in pieces.column_names}, schema=pieces.schema)
+    return pa.record_batch(merged, schema=pieces.schema)
+
+
+def _as_records(rows: np.ndarray) -> np.ndarray:
+    """Each row of integers as one value that sorts and compares like the row."""
+    # With the sign bit turned over, big-endian bytes are in the order of the numbers.
+    return (rows ^ np.iinfo(np.int64).min).astype(">i8", order="C").view(f"V{8 * rows.shape[1]}").ravel()
 
 
-def _circle_inside(corners: np.ndarray, centre: list[float], size: float) -> list[bool]:
-    """Which circumcircles lie safely inside the tile. In doubt the answer is no, which costs only time."""
+def _circle_inside(corners: np.ndarray, tiles: pa.RecordBatch) -> np.ndarray:
+    """Which circumcircles lie safely inside their tile. In doubt the answer is no, which costs only time."""
+    centres, sizes = np.column_stack([tiles["centre_x"], tiles["centre_y"]]), np.asarray(tiles["tile_size"])
     with np.errstate(all="ignore"):
         (bx, by), (cx, cy) = (corners[:, 1] - corners[:, 0]).T, (corners[:, 2] - corners[:, 0]).T
         bb, cc, cross = bx * bx + by * by, cx * cx + cy * cy, 2 * (bx * cy - by * cx)
         to_centre = np.column_stack([cy * bb - by * cc, bx * cc - cx * bb]) / cross[:, None]
-        reach = np.abs(corners[:, 0] - centre + to_centre).max(axis=1) + np.hypot(*to_centre.T)
-        return ((reach < 0.4999 * size) & (np.abs(cross) > 1e-8 * (bb + cc))).tolist()
+        reach = np.abs(corners[:, 0] - centres + to_centre).max(axis=1) + np.hypot(*to_centre.T)
+        return (reach < 0.4999 * sizes) & (np.abs(cross) > 1e-8 * (bb + cc))
 
 
-def _with_area(triangles: DataFrame) -> DataFrame:
-    a, b, c = (F.col("vertices")[corner] for corner in range(3))
-
-    def shoelace_terms(one: str, other: str) -> list[Column]:
-        return [p[one] * (q[other] - r[other]) for p, q, r in ((a, b, c), (b, c, a), (c, a, b))]
-
-    noise = ROUNDING * sum(F.abs(term) for term in shoelace_terms("x", "y") + shoelace_terms("y", "x"))
-    return triangles.withColumn("area", F.abs(sum(shoelace_terms("x", "y"))) / 2).where(F.col("area") > noise)
+def _areas(corners: np.ndarray) -> np.ndarray:
+    """The area of each triangle; 0 if rounding its corners could account for all of it."""
+    with np.errstate(all="ignore"):
+        terms = corners * (np.roll(corners, -1, axis=1) - np.roll(corners, 1, axis=1))[..., ::-1]
+        areas = np.abs(terms[..., 0].sum(axis=1)) / 2
+        return np.where(areas > ROUNDING * np.abs(terms).sum(axis=(1, 2)), areas, 0.0)

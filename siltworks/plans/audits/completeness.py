@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from siltworks.functions.bits import highest_bit, lowest_bit, single_bit
 from siltworks.operators.geometry import PLANE, InitialGeometry
 from siltworks.operators.pairing import finite_readings
 from siltworks.operators.rows import stack
 from siltworks.operators.snapshots import number_stored_times
-from siltworks.schema import SNAPSHOT
+from siltworks.schema import PARTICLE, SNAPSHOT
 from siltworks.session import checkpointed
 from siltworks.sources.archive import Archive
 from siltworks.sources.dumps import POSITION, PRESSURE
 from siltworks.sources.listings import variable_lines
 from siltworks.sources.specs import saved_variables, with_spec_values
 
+STEPS_PER_WORD = 63
+
 
 def missing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots that the index, the positions or the pressures lack although another of them has them."""
@@ -37,29 +40,14 @@ def missing_particles(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     pressures = archive.table("pressures")
     snapshots = number_stored_times(pressures)
-
-    step = F.col("step")
-    track = Window.partitionBy("run_id", "particle_id").orderBy(step)
-    attendance = (
-        snapshots.attach(finite_readings(pressures))
-        .select("run_id", "particle_id", step)
-        .distinct()
-        .withColumn("expected", F.lag(step, default=-1).over(track) + 1)
-        .groupBy("run_id", "particle_id")
-        .agg(
-            F.count("*").alias("n_seen"),
-            (F.max(step) + 1).alias("gone_from"),
-            F.min(F.when(step > F.col("expected"), F.col("expected"))).alias("first_gap"),
-            F.max(F.when(step > F.col("expected"), step - 1)).alias("last_gap"),
-        )
-    )
+    attendance = _attendance(snapshots.attach(finite_readings(pressures)))
 
     n_steps, gone_from = F.col("n_steps"), F.zeroifnull("gone_from")
     absences = (
         InitialGeometry(archive, archive.table("runs"))
         .particles(PLANE)
         .join(snapshots.rows.groupBy("run_id").agg(F.count("*").alias("n_steps")), "run_id")
-        .join(attendance, ["run_id", "particle_id"], "left")
+        .join(attendance, PARTICLE, "left")
         .select(
             "run_id",
             "particle_id",
@@ -76,6 +64,31 @@ def missing_particles(spark: SparkSession, data_dir: str) -> DataFrame:
     return absences.select("run_id", "particle_id", "n_missing", "first_missing", "last_missing", "comes_back")
 
 
+def _attendance(sightings: DataFrame) -> DataFrame:
+    """Per particle: `n_seen`, the step it is `gone_from`, and its `first_gap` and `last_gap` before that.
+
+    The steps are noted as the bits of words, so a task passes on about one row per particle.
+    """
+    step, base, first, last = F.col("step"), F.col("base"), F.col("first"), F.col("last")
+    words = sightings.groupBy(*PARTICLE, (step - step % STEPS_PER_WORD).alias("base")).agg(
+        F.bit_or(single_bit(step % STEPS_PER_WORD)).alias("seen"), F.min(step).alias("first"), F.max(step).alias("last")
+    )
+    between = single_bit(last - base) - single_bit(first - base)
+    words = words.withColumns(
+        {
+            "holes": F.nullifzero(between.bitwiseAND(F.bitwise_not("seen"))),
+            "due": F.lag(last, default=-1).over(Window.partitionBy(*PARTICLE).orderBy(base)) + 1,
+        }
+    )
+    holes, due = F.col("holes"), F.col("due")
+    return words.groupBy(*PARTICLE).agg(
+        F.sum(F.bit_count("seen")).alias("n_seen"),
+        (F.max(last) + 1).alias("gone_from"),
+        F.min(F.least(F.when(first > due, due), base + lowest_bit(holes))).alias("first_gap"),
+        F.max(F.greatest(F.when(first > due, first - 1), base + highest_bit(holes))).alias("last_gap"),
+    )
+
+
 def saved_variable_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variables that a run's spec asks for but its listings lack, and the other way round.
 

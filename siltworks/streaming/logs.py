@@ -7,6 +7,7 @@ whatever order, a line arrives. No stream has to remember individual lines to dr
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siltworks.functions.bits import single_bit
 from siltworks.functions.logs import is_warning, percent_done, time_marks
 from siltworks.operators.ordered import id_slices, last_before, scan_groups
 from siltworks.plans.runs.progress import end_times, marked_lines, seconds_between
@@ -38,7 +39,7 @@ def log_rate_stream(spark: SparkSession, data_dir: str, out_dir: str | None = No
     The state notes the lines seen as bits, 64 line numbers to a word.
     """
     lines = Archive(spark, data_dir).stream("log_lines", pace.files_per_batch)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("line_no").bitwiseAND(63).cast("int"))
+    bit = single_bit(F.col("line_no").bitwiseAND(63))
     words = (
         lines.withColumn("marks", time_marks(F.col("message")))
         .groupBy("run_id", F.window("logged_at", "1 hour"), F.shiftright("line_no", 6).alias("word"))

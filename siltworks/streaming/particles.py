@@ -11,7 +11,7 @@ from siltworks.functions.numbers import is_finite
 from siltworks.operators.pairing import finite_readings
 from siltworks.operators.rows import stack
 from siltworks.schema import AXES, PAIR_KEY, PARTICLE_STATE, SNAPSHOT
-from siltworks.session import cached, side_by_side
+from siltworks.session import cached, side_by_side, task_count
 from siltworks.sinks.keyed import KeyedTable
 from siltworks.sinks.output import Output
 from siltworks.sources.archive import Archive
@@ -26,7 +26,7 @@ def ingest_positions_stream(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     output = Output(spark, out_dir)
     dumps = Archive(spark, data_dir).stream("dumps", pace.files_per_batch).where(F.col("var_name") == POSITION)
-    lines = parse_dumps(dumps)
+    lines = parse_dumps(dumps.repartition(task_count(spark), "dump_id"))
     positions = KeyedTable(output.part("positions"), newest_records(lines, POSITION).schema, PARTICLE_STATE, EXTRACTION_ORDER)
     quarantine = KeyedTable(output.part("quarantine"), rejected_lines(lines).schema, ["dump_id", "line_no"])
 
