@@ -8,15 +8,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from siltworks.jobs import all_jobs
+from siltworks.operators.snapshots import Selector
 from siltworks.plans.loading.dumps import ingest_dumps
+from siltworks.plans.loading.farm import import_farm
+from siltworks.plans.particles.states import particle_history
 from siltworks.plans.requests.serving import RECIPES, plot
 from siltworks.plans.series import MissingParticleError
 from siltworks.plans.specs.contents import catalog_specs
 from siltworks.plans.sweeps.generation import generate
 from siltworks.plans.sweeps.variants import EXPANSIONS
+from siltworks.schema import SETUPS
 from siltworks.session import build_session
 from siltworks.sinks.output import Output
 from siltworks.sources.archive import Archive
+from siltworks.sources.farm import Farm
 from siltworks.sources.files import read_dump_files, read_spec_files
 from siltworks.sources.settings import read_settings_files
 
@@ -56,9 +61,20 @@ def _parser() -> argparse.ArgumentParser:
     series.add_argument("paths", nargs="+", help="paths of runs or of suite folders")
     series.add_argument("--data", required=True, help="folder of the archive's tables")
     series.add_argument("--times", type=float, nargs="+", help="simulated times, in place of the recipe's own")
+    series.add_argument("--every", type=int, metavar="N", help="every Nth snapshot and the last; goes before times")
+    series.add_argument("--samples", type=int, metavar="N", help="about N snapshots; goes before both")
     series.add_argument("--init", help="path of the run that holds the undeformed geometry")
     series.add_argument("--strict", action="store_true", help="stop if a particle is missing")
 
+    particle = add("particle", _particle)
+    particle.add_argument("run_id", type=int)
+    particle.add_argument("particle_id", type=int)
+    particle.add_argument("--data", required=True, help="folder of the archive's tables")
+
+    farm = add("import", _import)
+    farm.add_argument("folder", help="holds the suite folders, at any depth")
+    farm.add_argument("--setup", choices=SETUPS, help="the laboratory setup that all these runs model")
+
     suite = add("generate", _generate)
     suite.add_argument("spec", help="the base input file")
     suite.add_argument("settings", help="a YAML settings file, or a folder of them")
@@ -93,10 +109,26 @@ def _job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 def _plot(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Write the series of one figure as .dat text."""
     archive, output = Archive(spark, arguments.data), Output(spark, arguments.out)
-    options = {"times": arguments.times, "init_path": arguments.init, "strict": arguments.strict}
+    options = {"init_path": arguments.init, "strict": arguments.strict}
+    if (selector := Selector(arguments.times, arguments.every, arguments.samples)) != Selector():
+        options["selector"] = selector
     return plot(archive, arguments.recipe, arguments.paths, output, **options)
 
 
+def _particle(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Write the history of one particle as .dat text."""
+    history = particle_history(Archive(spark, arguments.data), arguments.run_id, arguments.particle_id)
+    with Output(spark, arguments.out).replace() as edition:
+        stored = edition.table("history", history)
+        edition.dat("dat", stored, order=["sim_time"])
+    return stored
+
+
+def _import(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Build a new archive, in the output folder, from the files in a farm's suite folders."""
+    return import_farm(Farm(spark, arguments.folder), Archive(spark, arguments.out), arguments.setup)
+
+
 def _generate(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Generate a suite, or one edited input file, from a base file and its settings."""
     specs = read_spec_files(spark, arguments.spec)

@@ -49,7 +49,8 @@ def _slopes(arc: np.ndarray, loads: np.ndarray) -> np.ndarray:
     slope = np.full(weight.shape, np.pi / 2)
     for _ in range(NEWTON_STEPS):
         spring = weight * np.sin(slope)
-        slope = _solve_tridiagonal((inward + outward)[:, None] + spring, outward, weight * np.cos(slope) + spring * slope)
+        diagonal = (inward + outward)[:, None] + spring
+        slope = _solve_tridiagonal(diagonal, outward, weight * np.cos(slope) + spring * slope)
     return np.vstack([np.zeros_like(loads), slope])
 
 

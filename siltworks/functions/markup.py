@@ -93,8 +93,8 @@ def fill_template(template: Column, markup: Column) -> Column:
 
 def escape(text: Column) -> Column:
     """Text made safe as the value of an element or of an attribute."""
-    for character, reference in ESCAPES.items():
-        text = F.replace(text, F.lit(character), F.lit(reference))
+    for character, entity in ESCAPES.items():
+        text = F.replace(text, F.lit(character), F.lit(entity))
     return F.regexp_replace(text, FORBIDDEN_CHARACTERS, "\N{REPLACEMENT CHARACTER}")
 
 

@@ -16,6 +16,16 @@ def join_path(folder: Column | str, name: Column | str) -> Column:
     return F.concat(folder, F.lit("/"), name)
 
 
+def parent_folder(path: Column) -> Column:
+    """The path less its last piece."""
+    return F.regexp_replace(path, r"/[^/]*\z", "")
+
+
+def last_name(path: Column) -> Column:
+    """The last piece of a path."""
+    return F.substring_index(path, "/", -1)
+
+
 def is_input_file(file_name: Column) -> Column:
     """True for simulator inputs, but not for backups such as `a.ups~` or `a.ups.bak`."""
     return file_name.endswith(INPUT_SUFFIX)

@@ -18,6 +18,7 @@ def all_jobs() -> dict[str, Job]:
     for package in plans, streaming:
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+                parameters = list(inspect.signature(function).parameters)
+                if not name.startswith("_") and parameters[:2] == ["spark", "data_dir"]:
                     jobs[name] = function
     return jobs

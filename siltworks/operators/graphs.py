@@ -78,7 +78,8 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
     moved = F.when(F.col("lower") == F.col("least"), F.col("node")).otherwise(F.col("lower"))
-    return links.join(_least_neighbours(links), "node").select(moved.alias("node"), F.col("least").alias("lower")).distinct()
+    with_least = links.join(_least_neighbours(links), "node")
+    return with_least.select(moved.alias("node"), F.col("least").alias("lower")).distinct()
 
 
 def _is_star_forest(links: DataFrame) -> bool:

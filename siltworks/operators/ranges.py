@@ -34,7 +34,8 @@ def aggregate_ranges(
     # A block at either end is needed if the block of twice its size would reach outside the range.
     first, last = _block_of(F.col("start") - 1) + 1, _block_of(F.col("stop")) - 1
     ends = F.array_compact(F.array(F.when(first % 2 == 1, first), F.when(last % 2 == 0, last)))
-    needed = spans.withColumn("level", F.explode(_levels(length))).where(first <= last).withColumn("block", F.explode(ends))
+    by_level = spans.withColumn("level", F.explode(_levels(length)))
+    needed = by_level.where(first <= last).withColumn("block", F.explode(ends))
     return needed.join(blocks, [*keys, "level", "block"]).groupBy(*bounds).agg(*merged)
 
 

@@ -28,7 +28,8 @@ def label_regions(cells: DataFrame, keys: Sequence[str], steps_per_block: int =
     blocks = blocked.repartition(task_count(cells.sparkSession), *keys, "block").groupBy(*keys, "block")
     flooded = checkpointed(blocks.applyInArrow(_flood, flooded_schema).withColumn("seed", F.struct(*keys, "seed.*")))
 
-    merged = connected_components(flooded.where(on_seam).select(F.col("seed").alias("a"), F.struct(*keys, *CELL).alias("b")))
+    seam_links = flooded.where(on_seam).select(F.col("seed").alias("a"), F.struct(*keys, *CELL).alias("b"))
+    merged = connected_components(seam_links)
     own_cells = flooded.where(F.col("block") == block).join(merged, F.col("seed") == F.col("node"), "left")
     return own_cells.select(*cells.columns, F.coalesce("component", "seed").alias("region"))
 

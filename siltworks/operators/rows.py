@@ -17,6 +17,11 @@ def stack(*parts: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
+def stack_labelled(label: str, **parts: DataFrame) -> DataFrame:
+    """All rows of the parts, with the name of each row's part in the column `label`."""
+    return stack(*(part.withColumn(label, F.lit(name)) for name, part in parts.items()))
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that it drops out of unions and joins."""
     return spark.createDataFrame([], schema).limit(0)
@@ -50,7 +55,8 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
     is_new = F.col("_is_new")
 
     def side(rows_of_side: Column) -> Column:
-        return F.when(F.max(rows_of_side), F.struct(*(F.max(F.when(rows_of_side, F.col(name))).alias(name) for name in values)))
+        row = named_struct(**{name: F.max(F.when(rows_of_side, F.col(name))) for name in values})
+        return F.when(F.max(rows_of_side), row)
 
     both = stack(stored.withColumn("_is_new", F.lit(False)), changes.withColumn("_is_new", F.lit(True)))
     sides = both.groupBy(*keys).agg(side(~is_new).alias("old"), side(is_new).alias("new"))
@@ -73,7 +79,8 @@ def count_out(rows: DataFrame, count: Column, name: str, block: int = 1024) -> D
     starts = F.sequence(F.lit(0).cast("bigint"), F.col("_count") - 1, F.lit(block))
     blocks = rows.withColumn("_count", count).where(F.col("_count") > 0).withColumn("_start", F.explode(starts))
     numbers = F.sequence("_start", F.least(F.col("_start") + block, F.col("_count")) - 1)
-    return blocks.repartition(task_count(rows.sparkSession)).withColumn(name, F.explode(numbers)).drop("_count", "_start")
+    dealt = blocks.repartition(task_count(rows.sparkSession))
+    return dealt.withColumn(name, F.explode(numbers)).drop("_count", "_start")
 
 
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:

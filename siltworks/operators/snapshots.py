@@ -1,6 +1,7 @@
 """Choosing snapshots from the timestep index: by time, by stride or by sample count."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from siltworks.functions.numbers import quotient
 from siltworks.operators.lookup import Lookup
 from siltworks.operators.ordered import count_after, count_before, first_after, scan_groups, time_slices, total_before
 from siltworks.operators.pairing import distinct_states
-from siltworks.operators.rows import expanded, first_per_key, stack
+from siltworks.operators.rows import expanded, first_per_key, stack, stack_labelled
 from siltworks.schema import PARTICLE, PARTICLE_STATE, SNAPSHOT
 
 INDEX_ORDER = ["sim_time", "timestep"]
@@ -74,6 +75,25 @@ def at_standard_times(runs: DataFrame, index: DataFrame, times: Sequence[float])
     return Lookup(choices, SNAPSHOT)
 
 
+@dataclass(frozen=True)
+class Selector:
+    """Which snapshots of a run to take. A sample count goes before a stride, and a stride before times."""
+
+    times: Sequence[float] | None = None
+    every_n: int | None = None
+    n_samples: int | None = None
+
+    def choose(self, runs: DataFrame, index: DataFrame) -> Lookup:
+        """The `wanted_time` and `sim_time` of each choice. They differ only where times were asked for."""
+        if self.n_samples is None and self.every_n is None:
+            if not self.times:
+                raise ValueError("A selector needs times, a stride or a sample count.")
+            return at_standard_times(runs, index, self.times)
+        numbered = number_snapshots(index.join(runs, "run_id", "semi"))
+        kept = every_nth(numbered, self.every_n) if self.n_samples is None else evenly_spaced(numbered, self.n_samples)
+        return Lookup(kept.select("run_id", F.col("sim_time").alias("wanted_time"), "sim_time").distinct(), SNAPSHOT)
+
+
 def at_requested_times(requests: DataFrame, index: DataFrame) -> DataFrame:
     """As-of join: give each row the first snapshot of its `run_id` at or after its `wanted_time`.
 
@@ -104,7 +124,7 @@ def absent_snapshots(chosen: Lookup, **tables: DataFrame) -> DataFrame:
     absent = {"timesteps": chosen.rows.where(~is_indexed)}
     for name, table in tables.items():
         absent[name] = chosen.rows.where(is_indexed).join(table.select(*SNAPSHOT).distinct(), SNAPSHOT, "anti")
-    return stack(*(choices.withColumn("absent_from", F.lit(name)) for name, choices in absent.items()))
+    return stack_labelled("absent_from", **absent)
 
 
 def unpaired_snapshots(chosen: Lookup, aligned: DataFrame) -> DataFrame:

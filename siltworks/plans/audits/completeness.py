@@ -103,8 +103,10 @@ def saved_variable_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     requested = audited.select("run_id", F.explode("requested").alias("var_name"))
     not_written = requested.join(tracked, ["run_id", "var_name"], "anti")
-    not_requested = tracked.join(audited, "run_id").where(~F.array_contains("requested", F.col("var_name"))).drop("requested")
+    is_requested = F.array_contains("requested", F.col("var_name"))
+    not_requested = tracked.join(audited, "run_id").where(~is_requested).drop("requested")
+    is_plotted = F.col("var_name").isin(POSITION, PRESSURE)
     return stack(
-        not_written.withColumns({"problem": F.lit("not_written"), "blocks_plots": F.col("var_name").isin(POSITION, PRESSURE)}),
+        not_written.withColumns({"problem": F.lit("not_written"), "blocks_plots": is_plotted}),
         not_requested.withColumns({"problem": F.lit("not_requested"), "blocks_plots": F.lit(False)}),
     )

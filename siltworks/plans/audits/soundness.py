@@ -22,7 +22,11 @@ def variable_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             archive.table("pressures").select(*PARTICLE_STATE, home.alias("pressure_home")),
         )
         .groupBy(*PARTICLE_STATE)
-        .agg(F.count("*").alias("n_rows"), F.max("position_home").alias("position"), F.max("pressure_home").alias("pressure"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.max("position_home").alias("position"),
+            F.max("pressure_home").alias("pressure"),
+        )
     )
     position, pressure = F.col("position"), F.col("pressure")
     return particles.groupBy(*SNAPSHOT).agg(
@@ -67,13 +71,14 @@ def dump_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     archive = Archive(spark, data_dir)
     state = F.when(is_record(), F.struct("sim_time", "particle_id"))
+    all_finite = is_finite(F.array_min("readings"), F.array_max("readings"))
     counts = (
         parse_dumps(archive.documents("dumps"))
         .groupBy("dump_id")
         .agg(
             F.count_if(is_record()).alias("n_records"),
             F.count("reason").alias("n_rejected"),
-            F.count_if(is_record() & ~is_finite(F.array_min("readings"), F.array_max("readings"))).alias("n_non_finite"),
+            F.count_if(is_record() & ~all_finite).alias("n_non_finite"),
             (F.count_if(is_record()) - F.count_distinct(state)).alias("n_repeated"),
         )
     )

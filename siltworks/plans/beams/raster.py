@@ -53,9 +53,8 @@ def high_pressure_zones(spark: SparkSession, data_dir: str, threshold: float = H
             F.max("peak").alias("peak"),
         )
     )
-    return zones.select(
-        "region.run_id", "region.pressure_sign", "first_time", "region.cell_x", "region.cell_y", "last_time", "n_nodes", "peak"
-    )
+    origin = "region.run_id", "region.pressure_sign", "first_time", "region.cell_x", "region.cell_y"
+    return zones.select(*origin, "last_time", "n_nodes", "peak")
 
 
 def _in_cells(archive: Archive, readings: DataFrame) -> DataFrame:
@@ -64,4 +63,5 @@ def _in_cells(archive: Archive, readings: DataFrame) -> DataFrame:
     for axis, (low, high) in WINDOW.items():
         positions = positions.where((F.col(axis) >= low) & (F.col(axis) < high))
     particles = pair(positions, readings, archive.runs("beam"))
-    return particles.withColumns({f"cell_{axis}": F.floor(F.col(axis) * CELLS_PER_METRE).cast("int") for axis in WINDOW})
+    cell = {f"cell_{axis}": F.floor(F.col(axis) * CELLS_PER_METRE).cast("int") for axis in WINDOW}
+    return particles.withColumns(cell)

@@ -1,17 +1,5 @@
--- uses: finite_pressures, drainage_modes
-WITH levels AS (
-    SELECT run_id, y, min(particle_id) AS particle_id
-    FROM positions
-    JOIN (SELECT run_id, min(sim_time) AS sim_time FROM timesteps GROUP BY ALL) USING (run_id, sim_time)
-    JOIN runs USING (run_id)
-    WHERE setup = 'oedometer' AND isfinite(y)
-    GROUP BY ALL
-), taken AS (
-    SELECT run_id, particle_id, printf('%.6f', y)::DOUBLE AS depth, count(*) OVER (PARTITION BY run_id) AS n
-    FROM levels
-    QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY particle_id) - 1 IN (n // 2, n - 1)
-)
+-- uses: sampled_particles, finite_pressures, drainage_modes
 SELECT run_id, particle_id, sim_time, depth, pore_pressure / 10000 AS pressure_norm,
        sum(amplitude * cos(wave * depth) * exp(-wave * wave * sim_time)) AS analytic
-FROM taken JOIN finite_pressures USING (run_id, particle_id), drainage_modes
+FROM sampled_particles JOIN finite_pressures USING (run_id, particle_id), drainage_modes
 GROUP BY ALL

@@ -7,51 +7,62 @@ from siltworks.functions.mechanics import column_pressure
 from siltworks.functions.numbers import is_finite
 from siltworks.functions.text import raw_lines
 from siltworks.operators.ordered import scan_groups, total_before
-from siltworks.operators.rows import split_lines
+from siltworks.operators.rows import expanded, split_lines
 from siltworks.plans.series import Series
 from siltworks.schema import PAIR_KEY, SNAPSHOT
 from siltworks.session import checkpointed
 from siltworks.sinks.output import Output
 from siltworks.sources.archive import Archive
-from siltworks.sources.dumps import POSITION, PRESSURE, parse_dumps, variable_records
+from siltworks.sources.dumps import POSITION, PRESSURE, VARIABLE_COLUMNS, parse_dumps, variable_records
+
+VARIABLE_OF_COMPONENT = {name: variable for variable, names in VARIABLE_COLUMNS.items() for name in names}
 
 
 def scatter_from_dumps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The distinct points of normalised pressure against height in the extracted files, also as text.
+    """The distinct points of normalised pressure against height in the extracted files, also as text."""
+    archive = Archive(spark, data_dir)
+    points = scatter(archive.documents("dumps"), "y", "pore_pressure").withColumn("pressure_norm", column_pressure())
+    series = Series(points, order=["sim_time", "y", "pore_pressure"])
+    return series.store(Output(spark, out_dir), runs=archive.table("dumps"))
+
+
+def scatter(dumps: DataFrame, first: str, second: str) -> DataFrame:
+    """Per snapshot, the distinct finite values that particles have in two components, like `y` and `sigma22`.
 
     A particle that was extracted several times with different values shows with all of them.
     """
-    archive = Archive(spark, data_dir)
 
-    def values_of(var_name: str, component: str) -> DataFrame:
-        records = variable_records(parse_dumps(archive.documents("dumps")), var_name)
+    def values_of(component: str) -> DataFrame:
+        records = variable_records(parse_dumps(dumps), VARIABLE_OF_COMPONENT[component])
         return records.where(is_finite(component)).select(*PAIR_KEY, component).distinct()
 
-    matches = values_of(POSITION, "y").join(values_of(PRESSURE, "pore_pressure"), PAIR_KEY)
-    points = matches.select(*SNAPSHOT, "y", "pore_pressure").distinct().withColumn("pressure_norm", column_pressure())
-    return Series(points, order=["sim_time", "y", "pore_pressure"]).store(Output(spark, out_dir), archive.table("dumps"))
+    matches = values_of(first).join(values_of(second), PAIR_KEY)
+    return matches.select(*SNAPSHOT, first, second).distinct()
 
 
-def paste_extracts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each run's pressure text beside its position text, line by line, kept as text in `pasted.dat`.
+def paste_extracts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, left: str = PRESSURE, right: str = POSITION
+) -> DataFrame:
+    """The texts of two variables of each run side by side, line by line, kept as text in `pasted.dat`.
 
     Lines are matched by their place alone, and those that do not start with a digit are dropped.
     A line's place is its number in its file plus the line counts of the earlier files, so the lines
     of a run never have to be sorted together.
     """
-    dumps = Archive(spark, data_dir).documents("dumps").where(F.col("var_name").isin(PRESSURE, POSITION))
-    sizes = dumps.select("run_id", "var_name", "timestep", "dump_id", F.size(raw_lines(F.col("body"))).alias("n_lines"))
-    offsets = scan_groups(sizes, ["run_id", "var_name"], ["timestep", "dump_id"], offset=total_before(F.col("n_lines")))
+    dumps = Archive(spark, data_dir).documents("dumps").where(F.col("var_name").isin(left, right))
+    text, order = ["run_id", "var_name"], ["timestep", "dump_id"]
+    sizes = dumps.select(*text, *order, F.size(raw_lines(F.col("body"))).alias("n_lines"))
+    offsets = scan_groups(sizes, text, order, offset=total_before(F.col("n_lines")))
     lines = split_lines(dumps.join(offsets.select("dump_id", "offset"), "dump_id"))
+    lines = lines.withColumn("line_no", F.col("offset") + F.col("line_no"))
 
     def side(var_name: str, name: str) -> DataFrame:
-        place = F.col("offset") + F.col("line_no")
-        return lines.where(F.col("var_name") == var_name).select("run_id", place.alias("line_no"), F.col("line").alias(name))
+        return lines.where(F.col("var_name") == var_name).select("run_id", "line_no", F.col("line").alias(name))
 
     pasted = checkpointed(
-        side(PRESSURE, "left")
+        side(left, "left")
         .where(F.col("left").rlike(r"\A[0-9]"))
-        .join(side(POSITION, "right"), ["run_id", "line_no"], "left")
+        .join(expanded(side(right, "right")), ["run_id", "line_no"], "left")
         .select("run_id", "line_no", F.concat_ws("\t", "left", F.coalesce("right", F.lit(""))).alias("pasted"))
     )
     with Output(spark, out_dir).replace_runs(dumps) as edition:

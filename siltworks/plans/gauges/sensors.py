@@ -1,6 +1,6 @@
 """Each sensor of a rig is represented, in every run of its setup, by the particle that started nearest."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.functions.numbers import interpolate, is_finite
@@ -47,15 +47,19 @@ def gauge_misfit(spark: SparkSession, data_dir: str) -> DataFrame:
     time, previous = F.col("sim_time"), F.col("previous")
     usable = F.filter("readings", lambda reading: is_finite(reading.at_time, reading.pressure))
     gauges = archive.table("gauges").select("gauge_id", F.array_distinct(usable).alias("readings"))
-    in_step = F.filter(
-        "readings", lambda reading: (reading.at_time == time) | ((reading.at_time > previous.sim_time) & (reading.at_time < time))
-    )
+    in_step = F.filter("readings", lambda reading: _falls_into_step(reading.at_time))
     steps = _history(archive, finite_readings(archive.table("pressures")), "pore_pressure").join(gauges, "gauge_id")
     simulated = interpolate(F.col("at_time"), previous.sim_time, previous.pore_pressure, time, F.col("pore_pressure"))
     errors = error_summary(steps.select("*", F.inline(in_step)), SENSOR, simulated - F.col("pressure"))
     return errors.select(*SENSOR, F.col("n_points").alias("n_readings"), "bias", "rmse")
 
 
+def _falls_into_step(moment: Column) -> Column:
+    """True from just after the previous time up to this one. A history's first step is only its own time."""
+    time = F.col("sim_time")
+    return (moment == time) | ((moment > F.col("previous.sim_time")) & (moment < time))
+
+
 def _nearest(archive: Archive) -> DataFrame:
     return InitialGeometry(archive, archive.table("runs")).nearest(archive.table("gauges"))
 

@@ -12,10 +12,9 @@ from siltworks.sinks.files import safe_name
 from siltworks.sinks.output import Output
 from siltworks.sources.archive import Archive
 from siltworks.sources.dumps import (
-    POSITION,
     PRESSURE,
-    STRESS,
     VARIABLE_COLUMNS,
+    VARIABLE_TABLES,
     component_names,
     is_record,
     newest_records,
@@ -24,7 +23,6 @@ from siltworks.sources.dumps import (
     variable_records,
 )
 
-VARIABLE_TABLES = {"positions": POSITION, "pressures": PRESSURE, "stresses": STRESS}
 RECORD_COLUMNS = ("run_id", "var_name", "timestep", "sim_time", "patch", "matl", "particle_id")
 RECORD_ORIGIN = ("dump_id", "line_no")
 RECORD_ORDER = ("timestep", *RECORD_ORIGIN)

@@ -8,7 +8,7 @@ from siltworks.operators.snapshots import number_snapshots
 from siltworks.sinks.output import Output
 from siltworks.sources.archive import Archive
 from siltworks.sources.dumps import VARIABLE_COLUMNS
-from siltworks.sources.listings import LISTING_ORDER, timestep_lines, variable_lines
+from siltworks.sources.listings import LISTING_ORDER, index_entries, timestep_lines, variable_lines
 
 
 def load_timestep_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -21,7 +21,7 @@ def load_timestep_index(spark: SparkSession, data_dir: str, out_dir: str | None
     key = ["run_id", "timestep"]
     lines = timestep_lines(archive.table("listings"))
     reason = F.when(F.col("timestep").isNull(), "bad_timestep").when(F.col("sim_time").isNull(), "bad_time")
-    entries = last_per_key(lines.where(reason.isNull()).drop("line"), key, LISTING_ORDER)
+    entries = index_entries(lines)
 
     origin = F.when(F.col("old").isNull(), "inserted").when(F.col("old") != F.col("new"), "updated").otherwise("kept")
     merged = upsert(archive.table("timesteps"), entries, key).select(*key, "merged.sim_time", origin.alias("origin"))

@@ -26,10 +26,13 @@ def crash_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
     archive = Archive(spark, data_dir)
     ended = log_outcomes(archive).where(F.col("crashed") | F.col("completed"))
     outcomes = archive.table("runs").join(ended, "run_id").groupBy("spec_id").agg(F.max("crashed").alias("crashed"))
-    split = F.when(F.col("crashed").isNull(), "unlabelled").when(F.col("spec_id") % HOLD_OUT_EVERY == 0, "test").otherwise("train")
-    specs = checkpointed(spec_features(input_files(archive)).join(outcomes, "spec_id", "left").withColumn("split", split))
+    held_out = F.col("spec_id") % HOLD_OUT_EVERY == 0
+    split = F.when(F.col("crashed").isNull(), "unlabelled").when(held_out, "test").otherwise("train")
+    labelled = spec_features(input_files(archive)).join(outcomes, "spec_id", "left")
+    specs = checkpointed(labelled.withColumn("split", split))
 
-    model = _train(specs.where(F.col("split") == "train").select(*INPUTS, F.col("crashed").cast("double").alias("label")))
+    training = specs.where(F.col("split") == "train")
+    model = _train(training.select(*INPUTS, F.col("crashed").cast("double").alias("label")))
     with Output(spark, out_dir).replace() as edition:
         model.save(edition.path("model"))
     return _with_risk(specs, model).select("spec_id", "crashed", "split", "risk")

@@ -8,7 +8,13 @@ from siltworks.operators.rows import with_columns_once
 from siltworks.sources.specs import first_number, first_positive, grid_cells, peak_load, readable_specs
 
 # A soft, saturated soil. These values stand in where a spec gives no positive number.
-TYPICAL_SETTINGS = {"permeability": 1e-3, "bulk_modulus": 5e6, "shear_modulus": 4e6, "density": 2000.0, "delt_max": 1e-4}
+TYPICAL_SETTINGS = {
+    "permeability": 1e-3,
+    "bulk_modulus": 5e6,
+    "shear_modulus": 4e6,
+    "density": 2000.0,
+    "delt_max": 1e-4,
+}
 TYPICAL_CELLS = 10
 
 
@@ -36,6 +42,5 @@ def spec_features(specs: DataFrame) -> DataFrame:
         # The cells of a unit body that a pressure wave crosses in one step.
         "log_courant": F.col("delt_max") * wave_speed * F.col("cells"),
     }
-    return settings.select(
-        "spec_id", "damping", "load_share", *(clamp(F.log10(value), -12.0, 12.0).alias(name) for name, value in logarithms.items())
-    )
+    scales = [clamp(F.log10(value), -12.0, 12.0).alias(name) for name, value in logarithms.items()]
+    return settings.select("spec_id", "damping", "load_share", *scales)

@@ -7,7 +7,7 @@ equations are summed in one pass over the examples.
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.functions.mechanics import column_pressure
@@ -33,7 +33,8 @@ def consolidation_surrogate(spark: SparkSession, data_dir: str, out_dir: str | N
     archive = Archive(spark, data_dir)
     runs = archive.runs("column").select("run_id", "spec_id")
     readings = finite_readings(archive.table("pressures")).where(F.col("sim_time") > 0).join(runs, "run_id", "semi")
-    medians = describe(distinct_states(readings), SNAPSHOT, column_pressure()).select(*SNAPSHOT, F.col("median").alias("actual"))
+    summaries = describe(distinct_states(readings), SNAPSHOT, column_pressure())
+    medians = summaries.select(*SNAPSHOT, F.col("median").alias("actual"))
     features = spec_features(archive.documents("specs").join(runs, "spec_id", "semi"))
     examples = _with_inputs(checkpointed(medians.join(runs.join(features, "spec_id"), "run_id")))
 
@@ -59,5 +60,8 @@ def predict_remaining_pressure(specs: DataFrame, times: list[float], model_outpu
 def _with_inputs(cases: DataFrame) -> DataFrame:
     """Each input falls from the load to zero as its knot is approached, so the curve ends level."""
     log_time_factor = F.col("log_coefficient") + clamp(F.log10("sim_time"), -24.0, 24.0)
-    ramps = F.transform(F.lit(KNOTS), lambda knot: F.col("load_share") * clamp((knot - log_time_factor) * KNOTS_PER_DECADE, 0.0, 1.0))
-    return cases.withColumn("features", array_to_vector(ramps))
+
+    def ramp(knot: Column) -> Column:
+        return F.col("load_share") * clamp((knot - log_time_factor) * KNOTS_PER_DECADE, 0.0, 1.0)
+
+    return cases.withColumn("features", array_to_vector(F.transform(F.lit(KNOTS), ramp)))

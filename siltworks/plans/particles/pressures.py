@@ -49,7 +49,9 @@ def normalize_pressures(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sample_pressure_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_samples: int = 5) -> DataFrame:
+def sample_pressure_snapshots(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_samples: int = 5
+) -> DataFrame:
     """The pressures of about `n_samples` evenly spaced snapshots of each run.
 
     Runs with fewer indexed snapshots than that give no rows and are reported in `short_runs`.
@@ -67,9 +69,10 @@ def approx_contour_levels(spark: SparkSession, data_dir: str, n_levels: int = 6)
     """Contour levels that split all pressures of a run into bands of about equal population."""
     readings = distinct_states(finite_readings(Archive(spark, data_dir).table("pressures")))
     shares = [level / (n_levels + 1) for level in range(1, n_levels + 1)]
+    levels = F.percentile_approx("pore_pressure", shares, LEVEL_ACCURACY)
     return (
         readings.groupBy("run_id")
-        .agg(F.count("*").alias("n_values"), F.percentile_approx("pore_pressure", shares, LEVEL_ACCURACY).alias("levels"))
+        .agg(F.count("*").alias("n_values"), levels.alias("levels"))
         .select("run_id", "n_values", F.posexplode("levels").alias("place", "level_value"))
         .select("run_id", (F.col("place") + 1).alias("level_no"), "n_values", "level_value")
     )

@@ -35,7 +35,16 @@ def particle_state_table(spark: SparkSession, data_dir: str, out_dir: str | None
         return edition.table_by_run("states", states, order=["sim_time", "particle_id"])
 
 
-def thin_positions_every_nth(spark: SparkSession, data_dir: str, out_dir: str | None = None, stride: int = 3) -> DataFrame:
+def particle_history(archive: Archive, run_id: int, particle_id: int) -> DataFrame:
+    """All that is stored of one particle, by time. The two ids reach the scans as filters."""
+    is_wanted = (F.col("run_id") == run_id) & (F.col("particle_id") == particle_id)
+    tables = {name: archive.table(name).where(is_wanted) for name in ("positions", "pressures", "stresses")}
+    return align_variables(**tables).select(*PAIR_KEY, *AXES, "pore_pressure", *STRESS_COMPONENTS).orderBy("sim_time")
+
+
+def thin_positions_every_nth(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stride: int = 3
+) -> DataFrame:
     """The positions of every `stride`-th snapshot and of each run's last, kept by run as `positions`."""
     archive = Archive(spark, data_dir)
     index = archive.table("timesteps")

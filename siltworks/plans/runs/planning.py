@@ -40,7 +40,8 @@ def discover_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def init_run_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each run, the run at the start of its chain of initial runs, or why there is none."""
-    links = Archive(spark, data_dir).table("runs").select(F.col("run_id").alias("node"), F.col("init_run_id").alias("parent"))
+    runs = Archive(spark, data_dir).table("runs")
+    links = runs.select(F.col("run_id").alias("node"), F.col("init_run_id").alias("parent"))
     return follow_chains(links).select(
         F.col("node").alias("run_id"), "status", F.col("root").alias("root_run_id"), F.col("hops").cast("int")
     )

@@ -28,7 +28,8 @@ def suite_spec_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda path, old, new: F.struct(path.alias("node_path"), old.alias("base_value"), new.alias("new_value")),
     )
     changes = F.filter(F.map_values(aligned), lambda node: ~node.base_value.eqNullSafe(node.new_value))
-    kind = F.when(F.col("base_value").isNull(), "added").when(F.col("new_value").isNull(), "removed").otherwise("changed")
+    is_new, is_gone = F.col("base_value").isNull(), F.col("new_value").isNull()
+    kind = F.when(is_new, "added").when(is_gone, "removed").otherwise("changed")
     return (
         expanded(files)
         .join(bases, "folder")

@@ -75,10 +75,10 @@ def spec_nodes() -> Column:
         )
 
     def nodes_of(element: Column) -> Column:
-        attributes = F.transform(
-            F.map_entries(element.attributes),
-            lambda entry: node(element, F.concat(element.node_path, F.lit("/@"), entry.key), entry.key, trim(entry.value)),
-        )
+        def attribute(entry: Column) -> Column:
+            return node(element, F.concat(element.node_path, F.lit("/@"), entry.key), entry.key, trim(entry.value))
+
+        attributes = F.transform(F.map_entries(element.attributes), attribute)
         own = node(element, element.node_path, F.lit(None).cast("string"), element.val)
         return F.when(is_leaf(element), F.concat(F.array(own), attributes)).otherwise(attributes)
 
@@ -122,7 +122,9 @@ def material_parameter_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
         .dropna()
     )
     keys = ["model_type", "param"]
-    variety = values.groupBy(*keys).agg(F.count_distinct("spec_id").alias("n_specs"), F.count_distinct("value").alias("n_distinct"))
+    variety = values.groupBy(*keys).agg(
+        F.count_distinct("spec_id").alias("n_specs"), F.count_distinct("value").alias("n_distinct")
+    )
     return (
         describe(values, keys, F.col("value"))
         .join(variety, keys)

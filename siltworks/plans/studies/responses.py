@@ -12,6 +12,7 @@ from siltworks.functions.mechanics import (
     remaining_pressure,
 )
 from siltworks.functions.numbers import interpolate, to_number
+from siltworks.functions.structs import first_match, last_match, let, named_struct
 from siltworks.operators.geometry import InitialGeometry
 from siltworks.operators.lookup import Lookup
 from siltworks.operators.ordered import first_after, last_before, scan_groups, time_slices
@@ -40,12 +41,13 @@ def load_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's peak pore pressure beside the load that the run's spec applies at that moment."""
     archive = Archive(spark, data_dir)
     runs = with_spec_values(archive.table("runs"), archive, ["load_curve"], curve=_load_history())
-    peaks = finite_readings(archive.table("pressures")).groupBy(*SNAPSHOT).agg(F.max(F.abs("pore_pressure")).alias("peak_pressure"))
+    readings = finite_readings(archive.table("pressures"))
+    peaks = readings.groupBy(*SNAPSHOT).agg(F.max(F.abs("pore_pressure")).alias("peak_pressure"))
 
     time, before, after = F.col("sim_time"), F.col("before"), F.col("after")
     bracket = {
-        "before": F.try_element_at(F.filter("curve", lambda point: point.time < time), F.lit(-1)),
-        "after": F.get(F.filter("curve", lambda point: point.time >= time), 0),
+        "before": last_match("curve", lambda point: point.time < time),
+        "after": first_match("curve", lambda point: point.time >= time),
     }
     load = F.coalesce(interpolate(time, before.time, before.load, after.time, after.load), before.load, after.load)
     return (
@@ -60,14 +62,14 @@ def _load_history() -> Column:
     """The numeric points of the first load curve by `time`; of equal times, the last in the document."""
 
     def numeric(point: Column, place: Column) -> Column:
-        return F.struct(to_number(point.at_time).alias("time"), place.alias("place"), to_number(point.load_value).alias("load"))
+        return named_struct(time=to_number(point.at_time), place=place, load=to_number(point.load_value))
 
     def last_of_each_time(points: Column) -> Column:
         return F.filter(points, lambda point, place: ~point.time.eqNullSafe(F.get(points, place + 1).time))
 
     points = F.transform(load_points(first_element("load_curve")), numeric)
     ordered = F.sort_array(F.filter(points, lambda point: point.time.isNotNull() & point.load.isNotNull()))
-    return F.transform(F.array(ordered), last_of_each_time)[0]
+    return let(ordered, last_of_each_time)
 
 
 def mesh_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +80,8 @@ def mesh_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     columns = archive.runs("column")
     coefficient = consolidation_coefficient(*map(first_positive, DRAINAGE_TAGS))
-    runs = with_spec_values(columns, archive, [*DRAINAGE_TAGS, "resolution"], coefficient=coefficient, cells=grid_cells()[1])
+    tags = [*DRAINAGE_TAGS, "resolution"]
+    runs = with_spec_values(columns, archive, tags, coefficient=coefficient, cells=grid_cells()[1])
     residual = column_pressure() - remaining_pressure(F.col("sim_time") * F.col("coefficient"), column_depth())
     meshes = (
         column_particles(archive, columns, plausible_only=True)
@@ -109,7 +112,9 @@ def beam_tip_oscillation(spark: SparkSession, data_dir: str, beam: Beam = LAB_BE
         F.try_divide(F.max(trough_time) - F.min(trough_time), F.count(trough_time) - 1).alias("mean_period"),
     )
     damped = with_spec_values(runs, archive, [DAMPING_TAG], "left", damping=first_number(DAMPING_TAG))
-    return swings.join(damped, "run_id").select("run_id", "particle_id", "damping", "lowest", "final_deflection", "n_troughs", "mean_period")
+    return swings.join(damped, "run_id").select(
+        *PARTICLE, "damping", "lowest", "final_deflection", "n_troughs", "mean_period"
+    )
 
 
 def sweep_sensitivity(spark: SparkSession, data_dir: str, at_time: float = 0.2) -> DataFrame:

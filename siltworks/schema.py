@@ -7,6 +7,9 @@ PARTICLE_STATE = [*SNAPSHOT, "particle_id"]
 # Rows of two particle tables describe the same particle if they agree in these columns.
 PAIR_KEY = [*PARTICLE_STATE, "patch", "matl"]
 
+# The laboratory experiments that runs model.
+SETUPS = ("beam", "column", "oedometer")
+
 AXES = ["x", "y", "z"]
 STRESS_COMPONENTS = [f"sigma{row}{column}" for row in "123" for column in "123"]
 

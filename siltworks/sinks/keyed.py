@@ -18,7 +18,9 @@ class KeyedTable:
     Writing the same rows again, as a stream does after a failure, therefore changes nothing.
     """
 
-    def __init__(self, output: Output, schema: StructType, keys: Sequence[str], newest_by: Sequence[str] = ("edition",)):
+    def __init__(
+        self, output: Output, schema: StructType, keys: Sequence[str], newest_by: Sequence[str] = ("edition",)
+    ):
         self._output = output
         self._schema = schema
         self._keys = keys

@@ -160,7 +160,8 @@ class Output:
     def superseded(self) -> list[int]:
         """The editions that no reader uses any more: replaced ones, and abandoned attempts."""
         current = self.editions()
-        return [number for number in self._marked(STARTED) if number < max(current, default=0) and number not in current]
+        newest = max(current, default=0)
+        return [number for number in self._marked(STARTED) if number < newest and number not in current]
 
     def _marked(self, *kinds: str) -> list[int]:
         markers = (name.partition(".") for name in self._markers.names())
@@ -193,7 +194,8 @@ class Output:
             return rows
         replaced = self._load(REPLACED_RUNS, "parquet", "run_id bigint")
         latest = replaced.groupBy(F.col("run_id").alias("replaced_id")).agg(F.max("edition").alias("replaced_in"))
-        return rows.join(latest, (F.col("run_id") == F.col("replaced_id")) & (F.col("edition") < F.col("replaced_in")), "anti")
+        is_stale = (F.col("run_id") == F.col("replaced_id")) & (F.col("edition") < F.col("replaced_in"))
+        return rows.join(latest, is_stale, "anti")
 
     def _load(self, name: str, file_format: str, schema: StructType | str | None, **options: str) -> DataFrame:
         paths = self._paths(name)

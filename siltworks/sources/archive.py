@@ -15,9 +15,13 @@ class Archive:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
+    def path(self, name: str) -> str:
+        """Where the table lies."""
+        return f"{self.folder}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
         """The table as stored, repeated rows included."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def documents(self, name: str) -> DataFrame:
         """A table whose rows are costly to parse, dealt out to all cores if it has too few files."""

@@ -7,7 +7,7 @@ readers, these pass over files of zero bytes and over names that start with `.`
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltworks.functions.paths import INPUT_SUFFIX
+from siltworks.functions.paths import INPUT_SUFFIX, last_name, parent_folder
 from siltworks.operators.ordered import count_before, scan_groups
 
 FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
@@ -15,22 +15,42 @@ FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content
 
 def read_spec_files(spark: SparkSession, path: str) -> DataFrame:
     """One input file, or those directly in a folder, as `specs`. A subfolder is a suite of its own."""
-    files = spark.read.load(str(path), "binaryFile", pathGlobFilter=f"*{INPUT_SUFFIX}")
+    return as_specs(spark.read.load(str(path), "binaryFile", pathGlobFilter=f"*{INPUT_SUFFIX}"))
+
+
+def read_dump_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Extracted text under `run_id=<id>/var_name=<name>/timestep=<step>/` as `dumps`."""
+    columns = f"{FILE_COLUMNS}, run_id bigint, var_name string, timestep int"
+    return as_dumps(spark.read.load(str(folder), "binaryFile", columns))
+
+
+def read_listing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive tool's output under `run_id=<id>/kind=<timesteps or variables>/` as `listings`."""
+    return as_listings(spark.read.load(str(folder), "binaryFile", f"{FILE_COLUMNS}, run_id bigint, kind string"))
+
+
+def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Logs under `run_id=<id>/` as `log_lines`."""
+    lines = spark.read.load(str(folder), "text", "value string, run_id bigint")
+    return as_log_lines(lines.withColumn("place", place_in_files()))
+
+
+def as_specs(files: DataFrame) -> DataFrame:
+    """Binary files as `specs`."""
     return files.select(
         F.xxhash64("path").alias("spec_id"),
-        F.regexp_replace("path", "/[^/]*$", "").alias("folder"),
-        F.substring_index("path", "/", -1).alias("file_name"),
+        parent_folder(F.col("path")).alias("folder"),
+        last_name(F.col("path")).alias("file_name"),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").alias("xml_bytes"),
     )
 
 
-def read_dump_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Extracted text under `run_id=<id>/var_name=<name>/timestep=<step>/` as `dumps`.
+def as_dumps(files: DataFrame) -> DataFrame:
+    """Binary files with a `run_id`, `var_name` and `timestep` as `dumps`.
 
     A file that is extracted again under the same name counts as a new dump.
     """
-    files = spark.read.load(str(folder), "binaryFile", f"{FILE_COLUMNS}, run_id bigint, var_name string, timestep int")
     return files.select(
         F.xxhash64("path", "modificationTime").alias("dump_id"),
         "run_id",
@@ -41,9 +61,8 @@ def read_dump_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_listing_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The archive tool's output under `run_id=<id>/kind=<timesteps or variables>/` as `listings`."""
-    files = spark.read.load(str(folder), "binaryFile", f"{FILE_COLUMNS}, run_id bigint, kind string")
+def as_listings(files: DataFrame) -> DataFrame:
+    """Binary files with a `run_id` and a `kind` as `listings`."""
     return files.select(
         F.xxhash64("path", "modificationTime").alias("listing_id"),
         "run_id",
@@ -53,15 +72,17 @@ def read_listing_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Logs under `run_id=<id>/` as `log_lines`, numbered through a run's files in name order.
+def place_in_files() -> Column:
+    """For lines that were just read as text, a value that follows the files' names and the lines' order."""
+    return F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+
+
+def as_log_lines(lines: DataFrame) -> DataFrame:
+    """Lines of text with a `run_id` as `log_lines`, numbered by their `place`.
 
     A long log is read in blocks by many tasks. Plain logs have no clock, so `logged_at` is null.
     """
-    lines = spark.read.load(str(folder), "text", "value string, run_id bigint").select(
-        "run_id", "value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("place")
-    )
-    return scan_groups(lines, ["run_id"], ["file_path", "file_block_start", "place"], n_before=count_before()).select(
+    return scan_groups(lines, ["run_id"], ["place"], n_before=count_before()).select(
         "run_id",
         (F.col("n_before") + 1).alias("line_no"),
         F.lit(None).cast("timestamp").alias("logged_at"),

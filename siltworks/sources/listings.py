@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from siltworks.functions.numbers import to_integer, to_number
 from siltworks.functions.text import trim
-from siltworks.operators.rows import split_lines, with_columns_once
+from siltworks.operators.rows import last_per_key, split_lines, with_columns_once
 
 # The line formats of the two listings, as in `12: 0.35` and `p.x: ParticleVariable<Point>`.
 TIMESTEP_LINE = r"(?s)(\d+): (.*)"
@@ -24,6 +24,12 @@ def timestep_lines(listings: DataFrame) -> DataFrame:
     )
 
 
+def index_entries(lines: DataFrame) -> DataFrame:
+    """Of the usable timestep lines, the last one for each run and timestep."""
+    usable = lines.drop("line").dropna(subset=["timestep", "sim_time"])
+    return last_per_key(usable, ["run_id", "timestep"], LISTING_ORDER).drop(*LISTING_ORDER)
+
+
 def variable_lines(listings: DataFrame) -> DataFrame:
     """The lines that declare a particle or grid variable: `var_name`, `var_class` and `var_type`."""
     groups = enumerate(("var_name", "var_class", "var_type"), start=1)

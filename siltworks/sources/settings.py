@@ -53,8 +53,8 @@ def _as_json(content: bytes) -> str:
     if isinstance(entries.get("load_curve"), dict):
         entries["load_curve"] = entries["load_curve"]["middle_time"]
     elif "load_curve" in entries and sweep["combine_dir"] is None:
-        points = entries.pop("load_curve")
-        sweep["load_curve"] = [{"at_time": _spelt(point["time"]), "load_value": _spelt(point["load"])} for point in points]
+        points = [(point["time"], point["load"]) for point in entries.pop("load_curve")]
+        sweep["load_curve"] = [{"at_time": _spelt(time), "load_value": _spelt(load)} for time, load in points]
 
     def values(entry: str | list) -> list[str]:
         is_choice = sweep["combine_dir"] is not None and isinstance(entry, list)

@@ -20,7 +20,9 @@ from siltworks.streaming.runner import CATCH_UP, Pace, run_stream
 STALL_SECONDS = 1800
 
 
-def run_progress_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def run_progress_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep each run's progress current: the time in its last marked line, against its spec's end time."""
     archive = Archive(spark, data_dir)
     latest = (
@@ -62,7 +64,9 @@ def log_rate_stream(spark: SparkSession, data_dir: str, out_dir: str | None = No
     )
 
 
-def run_stalls_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def run_stalls_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """The stretches of over half an hour in which a run printed nothing.
 
     No stall fits inside one half-hour window, so the stream keeps only the first and last line of
@@ -75,10 +79,13 @@ def run_stalls_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
         .agg(F.min("logged_at").alias("first_at"), F.max("logged_at").alias("last_at"))
     )
     windows = _keep_current(activity, ["run_id", "window"], Output(spark, out_dir), pace)
-    gaps = scan_groups(windows, ["run_id"], ["first_at"], id_slices(F.unix_seconds("first_at")), silent_from=last_before(F.col("last_at")))
-    silence = seconds_between("silent_from", "first_at")
-    stalls = gaps.where(silence > STALL_SECONDS)
-    return stalls.select("run_id", "silent_from", F.col("first_at").alias("silent_until"), silence.alias("silent_seconds"))
+    slices = id_slices(F.unix_seconds("first_at"))
+    return (
+        scan_groups(windows, ["run_id"], ["first_at"], slices, silent_from=last_before(F.col("last_at")))
+        .select("run_id", "silent_from", F.col("first_at").alias("silent_until"))
+        .withColumn("silent_seconds", seconds_between("silent_from", "silent_until"))
+        .where(F.col("silent_seconds") > STALL_SECONDS)
+    )
 
 
 def _keep_current(updates: DataFrame, keys: list[str], output: Output, pace: Pace) -> DataFrame:

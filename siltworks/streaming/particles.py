@@ -19,7 +19,9 @@ from siltworks.sources.dumps import EXTRACTION_ORDER, POSITION, newest_records,
 from siltworks.streaming.runner import CATCH_UP, Pace, run_stream
 
 
-def ingest_positions_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def ingest_positions_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Load position files as they arrive into `positions`, and lines that are no records into `quarantine`.
 
     The record that was extracted last holds, so an older file that arrives late changes nothing.
@@ -27,7 +29,8 @@ def ingest_positions_stream(spark: SparkSession, data_dir: str, out_dir: str | N
     output = Output(spark, out_dir)
     dumps = Archive(spark, data_dir).stream("dumps", pace.files_per_batch).where(F.col("var_name") == POSITION)
     lines = parse_dumps(dumps.repartition(task_count(spark), "dump_id"))
-    positions = KeyedTable(output.part("positions"), newest_records(lines, POSITION).schema, PARTICLE_STATE, EXTRACTION_ORDER)
+    record_schema = newest_records(lines, POSITION).schema
+    positions = KeyedTable(output.part("positions"), record_schema, PARTICLE_STATE, EXTRACTION_ORDER)
     quarantine = KeyedTable(output.part("quarantine"), rejected_lines(lines).schema, ["dump_id", "line_no"])
 
     def store(batch: DataFrame) -> None:
@@ -42,7 +45,9 @@ def ingest_positions_stream(spark: SparkSession, data_dir: str, out_dir: str | N
     return positions.read().select(*PAIR_KEY, *AXES, "dump_id")
 
 
-def peak_pressure_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def peak_pressure_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Pair positions and pressures however far apart they arrive, and keep each snapshot's peak in `peaks`.
 
     Both streams are appended to `arrivals`. Each batch then pairs anew just the snapshots it touches.
@@ -68,4 +73,5 @@ def _snapshot_peaks(arrivals: DataFrame) -> DataFrame:
     values = ["x", "y", "pore_pressure"]
     pairs = arrivals.groupBy(*PAIR_KEY).agg(*(F.max(name).alias(name) for name in values)).dropna()
     peak = F.min_by(F.struct("particle_id", *values), F.struct(-F.abs("pore_pressure"), "particle_id"))
-    return pairs.groupBy(*SNAPSHOT).agg(F.count("*").alias("n_pairs"), peak.alias("peak")).select(*SNAPSHOT, "n_pairs", "peak.*")
+    snapshots = pairs.groupBy(*SNAPSHOT).agg(F.count("*").alias("n_pairs"), peak.alias("peak"))
+    return snapshots.select(*SNAPSHOT, "n_pairs", "peak.*")

@@ -17,7 +17,9 @@ def _records(**fields: pa.DataType) -> pa.DataType:
 
 
 COLUMNS = {
-    "runs": dict(run_id=LONG, folder=TEXT, dir_name=TEXT, setup=TEXT, spec_id=LONG, init_run_id=LONG, started_at=MOMENT),
+    "runs": dict(
+        run_id=LONG, folder=TEXT, dir_name=TEXT, setup=TEXT, spec_id=LONG, init_run_id=LONG, started_at=MOMENT
+    ),
     "timesteps": dict(run_id=LONG, timestep=INT, sim_time=REAL),
     "positions": PARTICLE | PLACE,
     "pressures": PARTICLE | {"pore_pressure": REAL},

@@ -22,7 +22,9 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
     actual = rows_of(actual) if isinstance(actual, DataFrame) else actual
     actual, expected = (sorted((tuple(map(_plain, row)) for row in rows), key=_order) for rows in (actual, expected))
     for found, wanted in zip(actual, expected):
-        if found != wanted and not (len(found) == len(wanted) and all(_close(*pair, tolerance) for pair in zip(found, wanted))):
+        if found != wanted and not (
+            len(found) == len(wanted) and all(_close(*pair, tolerance) for pair in zip(found, wanted))
+        ):
             raise AssertionError(f"{len(actual)} rows against {len(expected)}; found\n{found}\nbut expected\n{wanted}")
     assert len(actual) == len(expected)
 

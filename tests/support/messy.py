@@ -12,7 +12,9 @@ from tests.support.archives import at
 RUN_IDS = range(-2, 34)
 SPEC_IDS = range(1, 41)
 FOLDERS = ["/farm/clay", "/farm/v1.2/sand", "/farm/old.uda.d", "/farm/émile", "/farm/clay/sub"]
-TIMES = [0.0, 0.0005, 0.001, 0.0125, 0.02, 0.05, 0.0625, 0.13, 0.14, 0.2, 0.20001, 0.25, 0.3, 0.6, 1.0, 1.0005, 1.2, 12.0]
+TIMES = [
+    0.0, 0.0005, 0.001, 0.0125, 0.02, 0.05, 0.0625, 0.13, 0.14, 0.2, 0.20001, 0.25, 0.3, 0.6, 1.0, 1.0005, 1.2, 12.0
+]
 HEIGHTS = {
     "beam": [-0.3, -0.2, -0.1, -0.0],
     "column": [-1.0, -0.75, -0.7, -0.3, 0.0],
@@ -61,7 +63,9 @@ class Chance(Random):
 
     def body(self, lines):
         ending = self.mostly("\n", "\r\n", "\r\r\n", share=0.3)
-        return self.mostly(ending.join(lines) + self.mostly(ending, "", "\n\n", "\r", share=0.4), None, "", "\n", share=0.1)
+        return self.mostly(
+            ending.join(lines) + self.mostly(ending, "", "\n\n", "\r", share=0.4), None, "", "\n", share=0.1
+        )
 
 
 def _runs(chance):
@@ -84,7 +88,9 @@ def _add_snapshots(chance, run_id, setup, tables):
     ids = [2**53 + number for number in Random(0).sample(range(len(places)), len(places))]
     constant = chance.random() < 0.1
     for step, time in enumerate(chance.sample(TIMES, chance.mostly(len(TIMES) - 4, 1, 3, 6, share=0.3))):
-        tables["timesteps"] += [(run_id, 10 * step + twin, time) for twin in range(chance.mostly(1, 0, 2, 3, share=0.3))]
+        tables["timesteps"] += [
+            (run_id, 10 * step + twin, time) for twin in range(chance.mostly(1, 0, 2, 3, share=0.3))
+        ]
         lost = chance.mostly(None, "positions", "pressures")
         for particle_id, (x, y, z) in zip(ids, places):
             sag = chance.choice([0.0, 0.0, 0.05, 0.125, chance.random() / 9]) if time > 0.001 else 0.0
@@ -101,7 +107,18 @@ def _add_snapshots(chance, run_id, setup, tables):
 
 
 def _log(chance, run_id):
-    odd = [None, "", "WARNING slow", " FATAL", "Time=3e", "time=1", "Time=1e999", "Time=007", "Time=0.5 Time=2e-", "Time=.5"]
+    odd = [
+        None,
+        "",
+        "WARNING slow",
+        " FATAL",
+        "Time=3e",
+        "time=1",
+        "Time=1e999",
+        "Time=007",
+        "Time=0.5 Time=2e-",
+        "Time=.5",
+    ]
     lines, line_no, clock = [], -3, 0.0
     for _ in range(chance.mostly(40, 0, 1, 4)):
         line_no += chance.mostly(1, 2, 64, 70_000, share=0.3)
@@ -123,31 +140,47 @@ def _dump(chance, dump_id):
             chance.mostly(str(2**53 + chance.randint(0, 4)), str(2**63), str(-(2**63)), "1e3", share=0.05),
         ]
         count = {"p.x": 3, "p.stress": 9}.get(var_name, 1) + chance.mostly(0, -1, 1, share=0.1)
-        fields += [chance.mostly(chance.choice(NUMBERS), "-nan", "+inf", "-inf", *NOT_NUMBERS, share=0.08) for _ in range(count)]
+        fields += [
+            chance.mostly(chance.choice(NUMBERS), "-nan", "+inf", "-inf", *NOT_NUMBERS, share=0.08)
+            for _ in range(count)
+        ]
         line = chance.mostly("", " ", "\t") + chance.mostly(" ", "\t", "   ", " \r", "\f", share=0.3).join(fields)
         lines.append(chance.mostly(line, "", " \t", 'WARNING "cut"', line[:9]))
     return dump_id, chance.randint(0, 3), var_name, chance.randint(0, 3), at(chance.randint(0, 3)), chance.body(lines)
 
 
 def _listing(chance, listing_id):
-    entries = [f"{chance.mostly(10 * step, 2**31, '007', '-5')}: {chance.choice(NUMBERS[:8] + NOT_NUMBERS[:4])}" for step in range(9)]
+    entries = [
+        f"{chance.mostly(10 * step, 2**31, '007', '-5')}: {chance.choice(NUMBERS[:8] + NOT_NUMBERS[:4])}"
+        for step in range(9)
+    ]
     entries += ["At 12: 30: 1", "  20:  0.25 ", "30:0.5", "40: ", "50: 0.5 "]
-    variables = ["p.x: ParticleVariable<Point>", "  p.x: NCVariable<a<b>>", "g.mass: NCVariable<double>", "P.X: NCVariable<a>"]
+    variables = [
+        "p.x: ParticleVariable<Point>", "  p.x: NCVariable<a<b>>", "g.mass: NCVariable<double>", "P.X: NCVariable<a>"
+    ]
     variables += ["temp.a b: ParticleVariable<>", "p.porepressure: ParticleVariable<double", "p. : NCVariable<\r>"]
     kind = chance.mostly(chance.choice(["timesteps", "variables"]), "other")
-    return listing_id, chance.choice(RUN_IDS), kind, at(chance.randint(0, 2)), chance.body(chance.some(entries + variables, 16))
+    return listing_id, chance.choice(RUN_IDS), kind, at(chance.randint(0, 2)), chance.body(
+        chance.some(entries + variables, 16)
+    )
 
 
 def _specs(chance):
     specs = []
     for spec_id in SPEC_IDS:
         # Several specs come from one seed, and then differ only in their names and their encoding.
-        text = _spec_text(Chance(chance.mostly(chance.random(), 1, 2, share=0.3)), chance.choice(["Côte 1", "base", " a&amp;b "]))
+        text = _spec_text(
+            Chance(chance.mostly(chance.random(), 1, 2, share=0.3)), chance.choice(["Côte 1", "base", " a&amp;b "])
+        )
         encoding = chance.choice(["UTF-8", "iso-8859-1"])
         content = f"<?xml version='1.0' encoding='{encoding}'?>\n{text}".encode(encoding)
-        content = chance.mostly(content, text.encode(), b"\xef\xbb\xbf" + text.encode(), content.replace(b"\n", b"\r\n"), share=0.4)
+        content = chance.mostly(
+            content, text.encode(), b"\xef\xbb\xbf" + text.encode(), content.replace(b"\n", b"\r\n"), share=0.4
+        )
         content = chance.mostly(content, None, b"", content[:200], b"notes", text.encode("utf-16"), b"<a>\xe9</a>")
-        file_name = chance.choice(["a", "b", "a-v1", "é", "Z.ups", "\U0001f600", "Ａ"]) + chance.mostly(".ups", ".UPS", ".ups~")
+        file_name = (
+            chance.choice(["a", "b", "a-v1", "é", "Z.ups", "\U0001f600", "Ａ"]) + chance.mostly(".ups", ".UPS", ".ups~")
+        )
         specs.append((spec_id, chance.choice(FOLDERS), file_name, at(), content))
     return specs
 
@@ -165,10 +198,21 @@ def _spec_text(chance, title):
         return f"<material>{element('density', '1600', '2000', '1750.5')}{element('permeability', '1e-3', '.002')}{model}</material>"
 
     def curve():
-        points = [element("time", "0", "0.05", "0.25", "1") + element("load", "0", "-1e4", "5e4") for _ in range(chance.randint(1, 4))]
-        return "<load_curve><id>1</id>" + "".join(f"<time_point>{point}</time_point>" for point in points) + "</load_curve>"
-
-    saves = ['<save label="p.x"/>', "<save label='p.porepressure'/>", '<save label=" g.mass"/>', "<save/>", "<!-- <save label='p.a'/> -->"]
+        points = [
+            element("time", "0", "0.05", "0.25", "1") + element("load", "0", "-1e4", "5e4")
+            for _ in range(chance.randint(1, 4))
+        ]
+        return "<load_curve><id>1</id>" + "".join(
+            f"<time_point>{point}</time_point>" for point in points
+        ) + "</load_curve>"
+
+    saves = [
+        '<save label="p.x"/>',
+        "<save label='p.porepressure'/>",
+        '<save label=" g.mass"/>',
+        "<save/>",
+        "<!-- <save label='p.a'/> -->",
+    ]
     parts = [
         chance.mostly(f"<Meta><title>{title}</title></Meta>", ""),
         "<!-- <hidden>1</hidden> -->",
@@ -178,7 +222,9 @@ def _spec_text(chance, title):
         element("artificial_damping_coeff", "0", "0.5", "2"),
         *(material() for _ in range(chance.mostly(1, 0, 2, 3, share=0.4))),
         *(curve() for _ in range(chance.mostly(1, 0, 2, 2, share=0.4))),
-        element("resolution", "[3, 14, 1]", "[3,7,1]", "[ 3 , 28 , 1 ]", "[3, 7, 1]", "[0, 5, 1]", "[1, 2147483648, 1]"),
+        element(
+            "resolution", "[3, 14, 1]", "[3,7,1]", "[ 3 , 28 , 1 ]", "[3, 7, 1]", "[0, 5, 1]", "[1, 2147483648, 1]"
+        ),
         "<lab:note lab:by=' me '>&#233;</lab:note>",
     ]
     return "<problem_spec>" + "\n".join(parts) + "</problem_spec>"
@@ -203,7 +249,9 @@ def _sweep(chance, sweep_id):
 def _request(chance, request_id, runs):
     def entry():
         _, folder, name, *_ = chance.choice(runs)
-        return chance.mostly(f"{folder}/{name}" + chance.mostly("", "/"), folder, folder + "/", folder + "//", "/gone", None)
+        return chance.mostly(
+            f"{folder}/{name}" + chance.mostly("", "/"), folder, folder + "/", folder + "//", "/gone", None
+        )
 
     recipes = ["consolidation", "consolidation_time", "porepressure_momentum", "beam.deflection", "beam.contour"]
     times = [chance.mostly(number, *NOT_NUMBERS) for number in chance.some(NUMBERS, 6)]
@@ -221,6 +269,10 @@ def _request(chance, request_id, runs):
 
 
 def _gauge(chance, gauge_id):
-    readings = [(chance.mostly(chance.choice(TIMES + [0.1, 0.7, 99.0]), None, nan), chance.spoilt(-4e3)) for _ in range(12)]
+    readings = [
+        (chance.mostly(chance.choice(TIMES + [0.1, 0.7, 99.0]), None, nan), chance.spoilt(-4e3)) for _ in range(12)
+    ]
     readings = chance.mostly([*readings, None, (0.0, 0.0), (-0.0, -0.0)], None, [])
-    return gauge_id, ["beam", "column", "oedometer"][gauge_id % 3], 0.4, chance.choice([-0.15, 0.5, -0.9]), 0.01, readings
+    return (
+        gauge_id, ["beam", "column", "oedometer"][gauge_id % 3], 0.4, chance.choice([-0.15, 0.5, -0.9]), 0.01, readings
+    )

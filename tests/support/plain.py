@@ -33,7 +33,9 @@ def grouped(items: Iterable, key: Callable) -> dict:
 def consolidation(time_factor: float, depth: float) -> float:
     odd_numbers = enumerate(range(1, 50, 2))
     return sum(
-        4 / math.pi * (-1) ** j / n * math.cos(n * math.pi * depth / 2) * math.exp(-((n * math.pi) ** 2) * time_factor / 4)
+        4 / math.pi * (-1) ** j / n * math.cos(n * math.pi * depth / 2) * math.exp(
+            -((n * math.pi) ** 2) * time_factor / 4
+        )
         for j, n in odd_numbers
     )
 
@@ -77,14 +79,18 @@ class Node:
     def outline(self, ignoring=()):
         """Everything but layout, as nested tuples."""
         value = None if self.tag in ignoring else self.value
-        return self.tag, tuple(sorted(self.attributes.items())), value, tuple(child.outline(ignoring) for child in self.children)
+        return self.tag, tuple(sorted(self.attributes.items())), value, tuple(
+            child.outline(ignoring) for child in self.children
+        )
 
 
 def parse(content: bytes | str | None) -> Node | None:
     """The root of a readable document, else None."""
     try:
         if not isinstance(content, str):
-            content = (content or b"").decode("latin-1" if re.match(rb"(?i)<\?xml[^>]*iso-8859-1", content or b"") else "utf-8")
+            content = (content or b"").decode(
+                "latin-1" if re.match(rb"(?i)<\?xml[^>]*iso-8859-1", content or b"") else "utf-8"
+            )
         return Node(expatbuilder.parseString(content, namespaces=False).documentElement)
     except (ExpatError, UnicodeDecodeError):
         return None

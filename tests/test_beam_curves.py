@@ -35,7 +35,9 @@ def spectral_shape(load):
         right = -weight * (np.cos(slope) + slope * np.sin(slope))
         system[0], system[-1], right[0], right[-1] = values[0], first[-1], 0, 0
         slope = values @ np.linalg.solve(system, right)
-    integrals = cheb.chebint(np.linalg.solve(values, np.column_stack([np.cos(slope), -np.sin(slope)])), lbnd=-1, scl=0.5)
+    integrals = cheb.chebint(
+        np.linalg.solve(values, np.column_stack([np.cos(slope), -np.sin(slope)])), lbnd=-1, scl=0.5
+    )
     return cheb.chebval(np.arange(1, 21) / 10 - 1, integrals).T
 
 
@@ -45,7 +47,14 @@ def shape_under(spark, load):
 
 def test_small_deflection_uses_the_stiffness_and_load_of_each_spec(spark, archive):
     expected = [
-        (run_id, n, modulus, load, n / 100, -load / (24 * modulus * 0.000225) * (n / 100) ** 2 * (6 - n / 25 + (n / 100) ** 2))
+        (
+            run_id,
+            n,
+            modulus,
+            load,
+            n / 100,
+            -load / (24 * modulus * 0.000225) * (n / 100) ** 2 * (6 - n / 25 + (n / 100) ** 2),
+        )
         for run_id, modulus, load in loaded_beams(archive)
         for n in range(100)
     ]
@@ -59,7 +68,9 @@ def test_large_deflection_agrees_with_a_spectral_solution(spark, archive):
     assert found.keys() == {run_id for run_id, _, _ in beams}
     for run_id, modulus, load in beams:
         assert [row[1] for row in found[run_id]] == list(range(1, 21))
-        np.testing.assert_allclose([row[2:] for row in found[run_id]], spectral_shape(load / (modulus * 0.000225)), rtol=3e-4, atol=1e-12)
+        np.testing.assert_allclose(
+            [row[2:] for row in found[run_id]], spectral_shape(load / (modulus * 0.000225)), rtol=3e-4, atol=1e-12
+        )
 
 
 @pytest.mark.parametrize("load", [0.3, 12.0, 900.0, 1e5])

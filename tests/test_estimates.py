@@ -25,7 +25,9 @@ def fit_error(points, coefficient):
 
 
 def new_specs(spark, tag, values):
-    documents = [(place, f"<problem_spec><{tag}>{value}</{tag}></problem_spec>".encode()) for place, value in enumerate(values)]
+    documents = [
+        (place, f"<problem_spec><{tag}>{value}</{tag}></problem_spec>".encode()) for place, value in enumerate(values)
+    ]
     return spark.createDataFrame(documents, "spec_id bigint, xml_bytes binary")
 
 
@@ -34,7 +36,9 @@ def test_no_coefficient_on_a_fine_grid_fits_better(spark, archive):
     for run in plain.runs(archive).values():
         if run.setup == "column" and (points := plain.plausible_column_points(archive, run.run_id)):
             fit = fits.pop(run.run_id)
-            rivals = np.clip([*np.geomspace(0.05, 20, 120), fit.coefficient * 0.9999, fit.coefficient * 1.0001], 0.05, 20)
+            rivals = np.clip(
+                [*np.geomspace(0.05, 20, 120), fit.coefficient * 0.9999, fit.coefficient * 1.0001], 0.05, 20
+            )
             assert fit.n_points == len(points) and 0.05 <= fit.coefficient <= 20
             assert fit.rmse == pytest.approx(fit_error(points, fit.coefficient), rel=1e-9)
             assert fit.rmse <= min(fit_error(points, rival) for rival in rivals) + 1e-12
@@ -82,7 +86,11 @@ def test_surrogate_scores_every_held_out_snapshot(spark, archive):
     expected = []
     for run in plain.runs(archive).values():
         if run.setup == "column" and run.root and run.run_id % 5 == 0:
-            rows = [row for row in plain.by_run(archive, "pressures")[run.run_id] if row.sim_time > 0 and plain.finite(row.pore_pressure)]
+            rows = [
+                row
+                for row in plain.by_run(archive, "pressures")[run.run_id]
+                if row.sim_time > 0 and plain.finite(row.pore_pressure)
+            ]
             for time, snapshot in plain.grouped(rows, lambda row: row.sim_time).items():
                 expected.append((run.run_id, time, median(row.pore_pressure / -1e4 for row in snapshot)))
     scored = rows_of(consolidation_surrogate(spark, archive))
@@ -93,7 +101,9 @@ def test_surrogate_scores_every_held_out_snapshot(spark, archive):
 def test_surrogate_is_five_times_better_than_any_constant_and_can_be_reused(spark, sample_archives, out_dir):
     scored = consolidation_surrogate(spark, str(sample_archives / "sf0.1"), out_dir).collect()
     best_constant = median(row.actual for row in scored)
-    assert fmean(abs(row.actual - row.predicted) for row in scored) < fmean(abs(row.actual - best_constant) for row in scored) / 5
+    assert fmean(
+        abs(row.actual - row.predicted) for row in scored
+    ) < fmean(abs(row.actual - best_constant) for row in scored) / 5
 
     specs = new_specs(spark, "permeability", [2e-4, 5e-3])
     tight, loose = predict_remaining_pressure(specs, [0.2], Output(spark, out_dir)).orderBy("spec_id").collect()
@@ -116,9 +126,13 @@ def test_crash_labels_and_splits(spark, archive):
     for spec in plain.input_files(archive):
         own_runs = [run for run in plain.runs(archive).values() if run.spec_id == spec.spec_id]
         messages = [line.message or "" for run in own_runs for line in plain.by_run(archive, "log_lines")[run.run_id]]
-        crashed = any(message.startswith("FATAL") for message in messages) or (False if "Run complete" in messages else None)
+        crashed = (
+            any(message.startswith("FATAL") for message in messages) or (False if "Run complete" in messages else None)
+        )
         if spec.root:
-            expected.append((spec.spec_id, crashed, "unlabelled" if crashed is None else "train" if spec.spec_id % 5 else "test"))
+            expected.append(
+                (spec.spec_id, crashed, "unlabelled" if crashed is None else "train" if spec.spec_id % 5 else "test")
+            )
     scored = rows_of(crash_risk_model(spark, archive))
     assert_same_rows([row[:3] for row in scored], expected)
     assert all(0 <= row[3] <= 1 for row in scored)
@@ -128,13 +142,19 @@ def test_crash_risk_ranks_held_out_files_and_can_be_reused(spark, sample_archive
     data_dir = str(sample_archives / "sf0.1")
     scored = crash_risk_model(spark, data_dir, out_dir)
     risks = plain.grouped(scored.where("split = 'test'").collect(), lambda row: row.crashed)
-    assert fmean((bad.risk > good.risk) + (bad.risk == good.risk) / 2 for bad in risks[True] for good in risks[False]) > 0.8
+    assert fmean(
+        (bad.risk > good.risk) + (bad.risk == good.risk) / 2 for bad in risks[True] for good in risks[False]
+    ) > 0.8
 
-    again = predict_crash_risk(Archive(spark, data_dir).table("specs").join(scored, "spec_id", "semi"), Output(spark, out_dir))
+    again = predict_crash_risk(
+        Archive(spark, data_dir).table("specs").join(scored, "spec_id", "semi"), Output(spark, out_dir)
+    )
     assert_same_rows(again, rows_of(scored.select("spec_id", "risk")))
 
 
-@pytest.mark.parametrize(("ending", "low", "high"), [(None, 0.49, 0.51), ("Run complete", 0.01, 0.4), ("FATAL made up", 0.6, 0.99)])
+@pytest.mark.parametrize(
+    ("ending", "low", "high"), [(None, 0.49, 0.51), ("Run complete", 0.01, 0.4), ("FATAL made up", 0.6, 0.99)]
+)
 def test_crash_risk_with_one_outcome_or_none(spark, make_archive, ending, low, high):
     archive = make_archive(
         specs=[(n, "/f", "a.ups", at(), b"<problem_spec/>") for n in (1, 2, 3)],

@@ -3,10 +3,13 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from siltworks.cli import main
 from siltworks.jobs import all_jobs
+from siltworks.plans.runs.progress import run_progress
 from siltworks.sinks.output import Output
+from siltworks.sources.archive import Archive
 from siltworks.sources.files import read_listing_files, read_log_files
 from siltworks.sources.listings import variable_lines
 from tests.support import plain
@@ -86,7 +89,9 @@ def test_generate_writes_a_single_edit_from_yaml(put, output, capsys):
     settings = "delt_min: 1e-8\nfriction: 3\nload_curve: [{time: 0.5, load: -80}]\nmaterial_model: !material {type: soft, G: 5e6}"
     main(["generate", put("base.ups", SPEC), put("s.yaml", settings), "--out", output.folder])
     root = generated(output)["Cote.ups"]
-    assert [root.text(tag) for tag in ("delt_min", "id", "time", "load", "G", "kappa")] == ["1e-08", "4", "0.5", "-80", "5000000.0", None]
+    assert [
+        root.text(tag) for tag in ("delt_min", "id", "time", "load", "G", "kappa")
+    ] == ["1e-08", "4", "0.5", "-80", "5000000.0", None]
     assert root.first("constitutive_model").attributes == {"type": "soft"}
     assert "friction|unknown_tag" in capsys.readouterr().out
 
@@ -101,7 +106,10 @@ def test_catalog_reads_a_folder_without_its_subfolders(put, output):
 
 def test_ingest_reads_only_new_files_of_a_folder(put, tmp_path, output):
     for timestep in 1, 2:
-        put(f"run_id=7/var_name=p.porepressure/timestep={timestep}/all.txt", b"caf\xe9\nh\r\n0.%d 0 0 5 -80\r\n" % timestep)
+        put(
+            f"run_id=7/var_name=p.porepressure/timestep={timestep}/all.txt",
+            b"caf\xe9\nh\r\n0.%d 0 0 5 -80\r\n" % timestep,
+        )
         main(["ingest", str(tmp_path / "in"), "--out", output.folder])
     loaded = output.read("pressures").select("run_id", "timestep", "sim_time", "pore_pressure", "edition")
     assert_same_rows(loaded, [(7, 1, 0.1, -80.0, 1), (7, 2, 0.2, -80.0, 2)])
@@ -121,3 +129,55 @@ def test_log_lines_are_numbered_across_blocks_and_files(spark, put, tmp_path):
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     lines = read_log_files(session, tmp_path / "in").drop("logged_at")
     assert_same_rows(lines, [(8, 1, "Time=1"), *((7, n, f"Time={n}") for n in range(1, 2002))])
+
+
+def test_particle_writes_all_that_is_stored_of_one_particle(make_archive, output):
+    tables = small_run(1, "column")
+    tables["pressures"] = [row for row in tables["pressures"] if row[1] == 0.0] * 2
+    main(["particle", "1", "10", "--data", make_archive(**tables), "--out", output.folder])
+    history = output.read("history").select("sim_time", "y", "pore_pressure", "sigma11")
+    assert_same_rows(history, [(0.0, -0.05, -5000.0, None), (0.1, -0.06, None, None)])
+    text = max(Path(output.latest("dat")).glob("run_id=1/*.dat")).read_text()
+    header, *_, last = (line.split("\t") for line in text.splitlines())
+    assert dict(zip(header, last, strict=True))["pore_pressure"] == ""
+
+
+def test_a_farm_is_imported_and_then_plotted_and_watched(spark, put, tmp_path, output):
+    suite = "2025/côte 50%+"
+    put(f"{suite}/cote.ups", SPEC.replace(b"<density>", b"<maxTime>2</maxTime><density>"))
+    put(f"{suite}/cote.log", "Time=0.25\nTime=0.5\n")
+    put(f"{suite}/cote.uda.000/timesteps.txt", "Timesteps:\n0: 0.0\n40: 0.1\n")
+    put(f"{suite}/cote.uda.000/p.x.40.dat", "h\nh\n0.1 0 0 7 0.5 -0.25 0\n")
+    put(f"{suite}/cote.uda.000/p.porepressure.40.dat", "h\nh\n0.1 0 0 7 -2500\n")
+    put(f"{suite}/cote.uda.000/p.x.notes.dat", "h\nh\n0.1 0 0 8 0 0 0\n")
+    put(f"{suite}/cote.uda.001/index.xml", "<index/>")
+    put(f"{suite}/cuda/timesteps.txt", "0: 0.0\n")
+    put("orphan.log", "Time=9\n")
+    archive = Archive(spark, tmp_path / "archive")
+    command = ["import", str(tmp_path / "in"), "--setup", "column", "--out", archive.folder]
+    main(command)
+
+    runs = archive.table("runs")
+    named = runs.join(archive.table("specs"), ["spec_id", "folder"]).select("dir_name", "file_name", "setup")
+    assert_same_rows(named, [("cote.uda.000", "cote.ups", "column"), ("cote.uda.001", "cote.ups", "column")])
+    progress = run_progress(spark, archive.folder).join(runs, "run_id")
+    assert_same_rows(progress.select("dir_name", "percent_done"), [("cote.uda.001", 25.0)])
+    assert archive.table("positions").count() == 1 and archive.table("gauges").isEmpty()
+
+    main(
+        [
+            "plot",
+            "consolidation",
+            str(tmp_path / "in" / suite),
+            "--every",
+            "5",
+            "--data",
+            archive.folder,
+            "--out",
+            output.folder,
+        ]
+    )
+    assert_same_rows(output.read("points").select("sim_time", "pressure_norm", "depth_norm"), [(0.1, 0.25, 0.75)])
+    assert_same_rows(output.read("absent_snapshots").select("sim_time"), [(0.0,), (0.0,)])
+    with pytest.raises(AnalysisException, match="already exists"):
+        main(command)

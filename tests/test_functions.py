@@ -27,7 +27,9 @@ def apply(spark):
 
 
 EXAMPLES = {
-    to_number: {"5e6": 5e6, "+.5": 0.5, "1.": 1.0, " 1": None, "1\n": None, "1e999": None, "nan": None, "1d": None, "": None},
+    to_number: {
+        "5e6": 5e6, "+.5": 0.5, "1.": 1.0, " 1": None, "1\n": None, "1e999": None, "nan": None, "1d": None, "": None
+    },
     to_integer: {"+007": 7, str(2**63 - 1): 2**63 - 1, str(2**63): None, "1.0": None, None: None},
     number_list: {" 0.1\t0.2 soon 0.1\r\n": [0.1, 0.2, 0.1], "": [], None: None},
     raw_lines: {"a\r\nb\n": ["a\r", "b"], "a\n\n": ["a", ""], "\n": [""], "": [], None: []},
@@ -65,13 +67,19 @@ def test_normalize(apply, value, scale, expected):
 def test_rounding_agrees_with_python_on_and_around_ties(apply, decimals):
     random = Random(decimals)
     ties = [(random.randint(-(10**size), 10**size) + 0.5) / 10**decimals for size in range(17) for _ in range(100)]
-    values = [*ties, *(math.nextafter(tie, side) for tie in ties for side in (0, math.inf)), 0.0625, 5e-324, 1.7e308, math.inf]
-    assert apply(lambda column: round_exact(column, decimals), values, "double") == [round(value, decimals) for value in values]
+    values = [
+        *ties, *(math.nextafter(tie, side) for tie in ties for side in (0, math.inf)), 0.0625, 5e-324, 1.7e308, math.inf
+    ]
+    assert apply(
+        lambda column: round_exact(column, decimals), values, "double"
+    ) == [round(value, decimals) for value in values]
 
 
 def test_plain_decimals_are_the_shortest_that_read_back(apply):
     random = Random(3)
-    values = [float(f"{random.uniform(-9, 9):.{random.randint(0, 14)}f}e{random.randint(-30, 30)}") for _ in range(3000)]
+    values = [
+        float(f"{random.uniform(-9, 9):.{random.randint(0, 14)}f}e{random.randint(-30, 30)}") for _ in range(3000)
+    ]
     values += [0.0, -0.0, 3.0, 0.001, 0.002, 1e7, 2e23, 0.1 + 0.2, *(random.uniform(0, 100) for _ in range(2000))]
     expected = [np.format_float_positional(value, trim="0") if value else "0.0" for value in values]
     assert apply(plain_decimal, values, "double") == expected
@@ -85,7 +93,9 @@ def test_progress_may_pass_the_end_but_the_bar_does_not(apply):
 
 
 def test_consolidation_series_from_undrained_to_drained(apply):
-    cases = [(time, depth) for time in (0.0, 1e-5, 0.003, 0.01, 0.2, 1.0, 9.0, 500.0) for depth in (0.0, 0.3, 0.999, 1.4)]
+    cases = [
+        (time, depth) for time in (0.0, 1e-5, 0.003, 0.01, 0.2, 1.0, 9.0, 500.0) for depth in (0.0, 0.3, 0.999, 1.4)
+    ]
     found = apply(lambda case: remaining_pressure(case[0], case[1]), [*map(list, cases), [0.1, 1.0]], "array<double>")
     assert found[:-1] == pytest.approx([plain.consolidation(*case) for case in cases], rel=1e-10, abs=1e-300)
     assert found[-1] == 0
@@ -107,7 +117,13 @@ def test_names_from_the_data_cannot_leave_their_folder(apply):
 def test_documents_are_read_in_their_declared_encoding(apply):
     latin = "<?xml version='1.0' encoding='Iso-8859-1'?><a>é</a>"
     # The broken documents are made up for the test.
-    broken = ["<a>é</a>".encode("latin-1"), "<a/>".encode("utf-16-le"), latin.replace("Iso-8859-1", "rot13").encode(), b"<a>", None]
+    broken = [
+        "<a>é</a>".encode("latin-1"),
+        "<a/>".encode("utf-16-le"),
+        latin.replace("Iso-8859-1", "rot13").encode(),
+        b"<a>",
+        None,
+    ]
     parsed = apply(parse_xml, [latin.encode("latin-1"), "<a>é</a>".encode(), *broken], "binary")
     assert [document.elements[0].val for document in parsed[:2]] == ["é", "é"]
     assert all(document.elements is None and document.error for document in parsed[2:])
@@ -115,7 +131,9 @@ def test_documents_are_read_in_their_declared_encoding(apply):
 
 def test_external_entities_are_not_fetched(apply, tmp_path):
     (tmp_path / "other.txt").write_text("elsewhere")
-    document = f'<!DOCTYPE a [<!ENTITY far SYSTEM "file://{tmp_path}/other.txt"><!ENTITY near "here">]><a>&near;&far;</a>'
+    document = (
+        f'<!DOCTYPE a [<!ENTITY far SYSTEM "file://{tmp_path}/other.txt"><!ENTITY near "here">]><a>&near;&far;</a>'
+    )
     assert apply(parse_xml, [document.encode()], "binary")[0].elements[0].val == "here"
 
 

@@ -69,7 +69,9 @@ def test_one_run_is_read_from_its_own_folder(spark, output):
 
 
 def test_text_of_a_long_run_continues_in_order_through_several_files(spark, output):
-    points = spark.range(3000).select((F.col("id") < 5).cast("bigint").alias("run_id"), (F.col("id") * 7 % 3000).alias("value"))
+    points = spark.range(3000).select(
+        (F.col("id") < 5).cast("bigint").alias("run_id"), (F.col("id") * 7 % 3000).alias("value")
+    )
     with output.replace() as edition:
         edition.dat("dat", points, ["value"])
     texts = [path.read_text().splitlines() for path in sorted(Path(output.latest("dat")).glob("run_id=0/*.dat"))]

@@ -64,14 +64,23 @@ def test_a_rerun_replaces_its_own_runs_and_keeps_the_others(spark, tmp_path, out
     job(spark, write_archive(tmp_path / "first", **small_run(2, "column", pressure=-2000.0)), output.folder)
     rerun = job(spark, write_archive(tmp_path / "second", **small_run(2, "column", pressure=-2500.0)), output.folder)
     size = rerun.count()
-    assert_same_rows(output.read(table).groupBy("run_id", "pore_pressure").count(), [(1, -1000.0, size), (2, -2500.0, size)])
+    assert_same_rows(
+        output.read(table).groupBy("run_id", "pore_pressure").count(), [(1, -1000.0, size), (2, -2500.0, size)]
+    )
 
 
 def test_ingestion_quarantines_reports_and_loads_each_file_once(spark, make_archive, output):
     # The damaged lines are made up for the test.
     archive = make_archive(
         dumps=[
-            (1, 7, "p.x", 0, at(), "h\nh\n0.5 0 0 9007199254740993 1 2 3\n\nWARNING cut\n0.5 0 0 2 1 x 3\nnan 0 0 2 1 2 3\n"),
+            (
+                1,
+                7,
+                "p.x",
+                0,
+                at(),
+                "h\nh\n0.5 0 0 9007199254740993 1 2 3\n\nWARNING cut\n0.5 0 0 2 1 x 3\nnan 0 0 2 1 2 3\n",
+            ),
             (2, 7, "p.x", 1, at(), None),
             (3, 7, "p.volume", 0, at(), "h\nh\n0.5 0 0 1 8\n0.5 0.0 0 1 8"),
         ]
@@ -79,9 +88,13 @@ def test_ingestion_quarantines_reports_and_loads_each_file_once(spark, make_arch
     ingest_particle_dumps(spark, archive, output.folder)
     make_archive(dumps=[(4, 8, "p.porepressure", 0, at(), "h\nh\n0.5 0 0 1 -inf")])
     for _ in range(2):
-        assert assert_matches_statement(ingest_particle_dumps(spark, archive, output.folder), ingest_particle_dumps, archive) == 5
+        assert assert_matches_statement(
+            ingest_particle_dumps(spark, archive, output.folder), ingest_particle_dumps, archive
+        ) == 5
 
-    assert_same_rows(output.read_run("positions", 7).select("timestep", "particle_id", "x", "y", "z"), [(0, 2**53 + 1, 1, 2, 3)])
+    assert_same_rows(
+        output.read_run("positions", 7).select("timestep", "particle_id", "x", "y", "z"), [(0, 2**53 + 1, 1, 2, 3)]
+    )
     assert_same_rows(
         output.read("loaded").select("dump_id", "notice", "edition"),
         [(1, None, 1), (2, "failed_extraction", 1), (3, "unknown_variable", 1), (4, None, 2)],
@@ -105,7 +118,11 @@ def test_merging_again_changes_no_value(spark, make_archive, tmp_path, output):
 
 
 def test_unusable_index_lines_are_quarantined(spark, make_archive, output):
-    load_timestep_index(spark, make_archive(listings=[(1, 7, "timesteps", at(), "banner\n1: 0.5\n2: soon\n9999999999: 1")]), output.folder)
+    load_timestep_index(
+        spark,
+        make_archive(listings=[(1, 7, "timesteps", at(), "banner\n1: 0.5\n2: soon\n9999999999: 1")]),
+        output.folder,
+    )
     assert_same_rows(output.read("quarantine").select("line_no", "reason"), [(3, "bad_time"), (4, "bad_timestep")])
     assert_same_rows(output.read("timesteps").select("timestep", "sim_time"), [(1, 0.5)])
 
@@ -114,7 +131,9 @@ def test_pasted_text_is_written_verbatim_in_line_order(spark, messy_archive, out
     pasted = sorted(rows_of(paste_extracts(spark, messy_archive, output.folder)))
     for run_id in {row[0] for row in pasted}:
         files = sorted(Path(output.latest("pasted.dat"), f"run_id={run_id}").glob("part-*"))
-        assert b"".join(path.read_bytes() for path in files).decode() == "".join(f"{row[2]}\n" for row in pasted if row[0] == run_id)
+        assert b"".join(path.read_bytes() for path in files).decode() == "".join(
+            f"{row[2]}\n" for row in pasted if row[0] == run_id
+        )
 
 
 def test_selections_report_what_they_cannot_serve(spark, make_archive, output):
@@ -122,14 +141,21 @@ def test_selections_report_what_they_cannot_serve(spark, make_archive, output):
     selectors = [("0.1 soon",), (), (None, 0), (None, 1, 0), (None, None, 3), (None, 0, 2)]
     archive = make_archive(
         **small_run(1, "column"),
-        plot_requests=[(number, "consolidation", path, False, None, *selector) for number, selector in enumerate(selectors)],
+        plot_requests=[
+            (number, "consolidation", path, False, None, *selector) for number, selector in enumerate(selectors)
+        ],
     )
     select_snapshots_by_time(spark, archive, output.folder)
     assert_same_rows(output.read("bad_tokens").select("request_id", "token_no", "token"), [(0, 2, "soon")])
     resolve_snapshot_selectors(spark, archive, output.folder)
     assert_same_rows(
         output.read("problems").select("request_id", "run_id", "problem"),
-        [(1, None, "no_selector"), (2, None, "bad_stride"), (3, None, "bad_sample_count"), (4, 1, "more_samples_than_snapshots")],
+        [
+            (1, None, "no_selector"),
+            (2, None, "bad_stride"),
+            (3, None, "bad_sample_count"),
+            (4, 1, "more_samples_than_snapshots"),
+        ],
     )
     sample_pressure_snapshots(spark, archive, output.folder)
     assert_same_rows(output.read("short_runs").select("run_id", "n_snapshots"), [(1, 2)])
@@ -137,7 +163,9 @@ def test_selections_report_what_they_cannot_serve(spark, make_archive, output):
 
 def test_serving_resumes_after_a_failed_recipe_without_doubling_anything(spark, make_archive, output, monkeypatch):
     make_archive(**small_run(1, "beam"))
-    requests = [(1, "consolidation", ["/farm/run1.uda"]), (2, "beam.deflection", ["/farm/"]), (3, "consolidation", ["/a", "/b"])]
+    requests = [
+        (1, "consolidation", ["/farm/run1.uda"]), (2, "beam.deflection", ["/farm/"]), (3, "consolidation", ["/a", "/b"])
+    ]
     archive = make_archive(**small_run(2, "beam"), plot_requests=requests)
 
     def failing_recipe(archive, runs):
@@ -149,10 +177,16 @@ def test_serving_resumes_after_a_failed_recipe_without_doubling_anything(spark,
 
     make_archive(plot_requests=[(4, "consolidation", ["/farm"])])
     for _ in range(2):
-        assert assert_matches_statement(serve_plot_requests(spark, archive, output.folder), serve_plot_requests, archive) == 5
+        assert assert_matches_statement(
+            serve_plot_requests(spark, archive, output.folder), serve_plot_requests, archive
+        ) == 5
     isochrones = output.part("consolidation")
-    assert_same_rows(isochrones.read("manifest").select("request_id", "run_id", "edition"), [(1, 1, 1), (4, 1, 2), (4, 2, 2)])
+    assert_same_rows(
+        isochrones.read("manifest").select("request_id", "run_id", "edition"), [(1, 1, 1), (4, 1, 2), (4, 2, 2)]
+    )
     assert_same_rows(isochrones.read("points").groupBy("run_id", "edition").count(), [(1, 1, 3), (2, 2, 3)])
     deflections = beam_deflection(spark, archive)
     assert_same_rows(output.part("beam.deflection").read("points").select(*deflections.columns), rows_of(deflections))
-    assert_same_rows(output.read("rejected").select("request_id", "reason", "unknown_paths"), [(3, "bad_path", ["/a", "/b"])])
+    assert_same_rows(
+        output.read("rejected").select("request_id", "reason", "unknown_paths"), [(3, "bad_path", ["/a", "/b"])]
+    )

@@ -27,7 +27,9 @@ STREAMED_TABLES = {
 
 
 @pytest.mark.parametrize("job", STREAMED_TABLES)
-def test_shuffled_arrivals_and_a_crash_after_a_write_change_nothing(spark, tmp_path, make_archive, out_dir, monkeypatch, job):
+def test_shuffled_arrivals_and_a_crash_after_a_write_change_nothing(
+    spark, tmp_path, make_archive, out_dir, monkeypatch, job
+):
     tables = messy_tables(seed=7)
     expected = rows_of(job(spark, write_archive(tmp_path / "whole", **tables)))
     arriving = {name: Random(3).sample(tables[name], len(tables[name])) for name in STREAMED_TABLES[job]}
@@ -53,9 +55,13 @@ def test_shuffled_arrivals_and_a_crash_after_a_write_change_nothing(spark, tmp_p
 
 def test_late_lines_split_and_remove_stalls(spark, make_archive, out_dir):
     archive = make_archive(log_lines=[(1, 1, at(0)), (1, 2, at(3600)), (1, 3, at(9000))])
-    assert_same_rows(run_stalls_stream(spark, archive, out_dir), [(1, at(0), at(3600), 3600), (1, at(3600), at(9000), 5400)])
+    assert_same_rows(
+        run_stalls_stream(spark, archive, out_dir), [(1, at(0), at(3600), 3600), (1, at(3600), at(9000), 5400)]
+    )
     make_archive(log_lines=[(1, 4, at(1800)), (1, 5, at(6000))])
-    assert_same_rows(run_stalls_stream(spark, archive, out_dir), [(1, at(3600), at(6000), 2400), (1, at(6000), at(9000), 3000)])
+    assert_same_rows(
+        run_stalls_stream(spark, archive, out_dir), [(1, at(3600), at(6000), 2400), (1, at(6000), at(9000), 3000)]
+    )
 
 
 def test_streamed_lines_that_are_no_records_are_quarantined(spark, messy_archive, out_dir):
