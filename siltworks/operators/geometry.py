@@ -16,33 +16,49 @@ PLANE = ("x", "y")
 PARTICLES_PER_SECTION_SLICE = 50_000
 
 
+class Picks:
+    """Particles picked from the geometry of each `source_id`, for the runs that start from it."""
+
+    def __init__(self, particles: DataFrame, runs: DataFrame):
+        self._particles = Lookup(particles, ["source_id", "particle_id"])
+        self._sources = runs.select("run_id", "source_id")
+
+    def per_run(self) -> DataFrame:
+        """The picks once for every run."""
+        return self._particles.rows.join(self._sources, "source_id").drop("source_id")
+
+    def attach(self, table: DataFrame) -> DataFrame:
+        """The rows of a particle table that belong to picks of their run, with the picks' columns."""
+        return self._particles.attach(table.join(self._sources, "run_id")).drop("source_id")
+
+
 class InitialGeometry:
     """Where the particles of `runs` started, in the columns `x0`, `y0` and `z0`.
 
     A run that goes on from another takes its geometry from that run, its source; any other run is
     its own source. The geometry is the source's first indexed snapshot. Many runs may share one
-    source, so particles are picked once per source and only the picks are handed to the runs.
+    source, so particles are picked once per source, and the runs' rows are matched against those.
     """
 
     def __init__(self, archive: Archive, runs: DataFrame):
         self._runs = runs.select("run_id", "setup", F.coalesce("init_run_id", "run_id").alias("source_id"))
         self._positions = starting_positions(archive, self._runs.select(F.col("source_id").alias("run_id")))
 
-    def particles(self, axes: Sequence[str] = AXES) -> DataFrame:
+    def particles(self, axes: Sequence[str] = AXES) -> Picks:
         """The particles of each run whose place is finite on `axes`."""
-        return self._for_runs(self._placed(axes).distinct())
+        return Picks(self._placed(axes).distinct(), self._runs)
 
-    def midline(self, beam: Beam) -> DataFrame:
+    def midline(self, beam: Beam) -> Picks:
         """For each run and distinct `x0`, the particle closest to the beam's mid-line."""
         closest = [F.abs(beam.above_midline(F.col("y0"))), "particle_id"]
-        return self._for_runs(first_per_key(self._placed(PLANE), ["source_id", "x0"], closest))
+        return Picks(first_per_key(self._placed(PLANE), ["source_id", "x0"], closest), self._runs)
 
-    def tip(self, beam: Beam) -> DataFrame:
+    def tip(self, beam: Beam) -> Picks:
         """For each run, the mid-line particle at the free end."""
         outermost = [-F.col("x0"), F.abs(beam.above_midline(F.col("y0"))), "particle_id"]
-        return self._for_runs(first_per_key(self._placed(PLANE), ["source_id"], outermost))
+        return Picks(first_per_key(self._placed(PLANE), ["source_id"], outermost), self._runs)
 
-    def sections(self, slice_size: int = PARTICLES_PER_SECTION_SLICE) -> DataFrame:
+    def sections(self, slice_size: int = PARTICLES_PER_SECTION_SLICE) -> Picks:
         """The particles with the `section_size` of their `x0`, and a `section_slice` that follows `y0`.
 
         A section has a single slice unless it holds at least `slice_size` particles.
@@ -54,7 +70,7 @@ class InitialGeometry:
         height_share = F.zeroifnull(F.try_divide(F.col("y0") - F.col("bottom"), F.col("top") - F.col("bottom")))
         section_slice = F.floor(height_share * quotient(F.col("section_size"), slice_size))
         sized = placed.join(extents, ["source_id", "x0"]).withColumn("section_slice", section_slice)
-        return self._for_runs(sized.drop("bottom", "top"))
+        return Picks(sized.drop("bottom", "top"), self._runs)
 
     def nearest(self, gauges: DataFrame) -> DataFrame:
         """For each run and gauge of its setup, the closest particle and its `squared_distance`.
@@ -73,9 +89,6 @@ class InitialGeometry:
         place = [F.col(axis).alias(f"{axis}0") for axis in axes]
         return self._positions.where(is_finite(*axes)).select(F.col("run_id").alias("source_id"), "particle_id", *place)
 
-    def _for_runs(self, per_source: DataFrame) -> DataFrame:
-        return per_source.join(self._runs.drop("setup"), "source_id").drop("source_id")
-
 
 def starting_positions(archive: Archive, runs: DataFrame) -> DataFrame:
     """The stored positions of `runs` at their own first indexed snapshot, copies included."""

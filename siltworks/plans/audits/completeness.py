@@ -44,8 +44,9 @@ def missing_particles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     n_steps, gone_from = F.col("n_steps"), F.zeroifnull("gone_from")
     absences = (
-        InitialGeometry(archive, archive.table("runs"))
+        InitialGeometry(archive, archive.table("runs").join(snapshots.rows, "run_id", "semi"))
         .particles(PLANE)
+        .per_run()
         .join(snapshots.rows.groupBy("run_id").agg(F.count("*").alias("n_steps")), "run_id")
         .join(attendance, PARTICLE, "left")
         .select(

@@ -59,9 +59,10 @@ def particle_displacements(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     track = Window.partitionBy(*PARTICLE).orderBy("sim_time")
     points = distinct_states(archive.table("positions").where(is_finite(*AXES)))
+    steps = points.withColumn("step", _distance_to([F.lag(axis).over(track) for axis in AXES]))
+    origins = InitialGeometry(archive, archive.table("runs")).particles()
     return (
-        points.withColumn("step", _distance_to([F.lag(axis).over(track) for axis in AXES]))
-        .join(InitialGeometry(archive, archive.table("runs")).particles(), PARTICLE)
+        origins.attach(steps)
         .withColumn("displacement", _distance_to([F.col(f"{axis}0") for axis in AXES]))
         .groupBy(*PARTICLE)
         .agg(

@@ -1,21 +1,23 @@
 """Comparing the pore pressures of two runs, particle by particle."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.functions.text import number_list
 from siltworks.operators.lookup import Lookup
-from siltworks.operators.pairing import finite_readings
+from siltworks.operators.pairing import distinct_states, finite_readings
+from siltworks.operators.rows import expanded, stack
 from siltworks.operators.snapshots import at_requested_times
 from siltworks.operators.statistics import error_summary
 from siltworks.plans.requests.naming import as_path, run_paths
-from siltworks.schema import SNAPSHOT
+from siltworks.schema import PARTICLE_STATE, SNAPSHOT
 from siltworks.session import checkpointed
 from siltworks.sources.archive import Archive
 
-SIDES = ("base", "other")
+# The columns that name the snapshot on each side of a comparison.
+SIDES = {"base": ["base_run_id", "base_time"], "other": ["other_run_id", "other_time"]}
 COMPARISON = ["request_id", "base_run_id", "other_run_id", "wanted_time"]
-SNAPSHOT_PAIR = ["base_run_id", "base_time", "other_run_id", "other_time"]
+SNAPSHOT_PAIR = [*SIDES["base"], *SIDES["other"]]
 
 
 def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,17 +27,7 @@ def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     archive = Archive(spark, data_dir)
     comparisons = checkpointed(_comparisons(archive))
-    snapshots = [
-        F.struct(F.col(f"{side}_run_id").alias("run_id"), F.col(f"{side}_time").alias("sim_time")) for side in SIDES
-    ]
-    pairs = comparisons.select(*SNAPSHOT_PAIR).distinct().select("*", F.inline(F.array(*snapshots)))
-    differences = (
-        Lookup(pairs, SNAPSHOT)
-        .attach(finite_readings(archive.table("pressures")))
-        .groupBy(*SNAPSHOT_PAIR, "particle_id")
-        .agg((_of_side("other", "pore_pressure") - _of_side("base", "pore_pressure")).alias("difference"))
-        .where(F.col("difference").isNotNull())
-    )
+    differences = _differences(comparisons.select(*SNAPSHOT_PAIR).distinct(), archive.table("pressures"))
     return comparisons.join(error_summary(differences, SNAPSHOT_PAIR, F.col("difference")), SNAPSHOT_PAIR).select(
         *COMPARISON,
         "base_time",
@@ -46,6 +38,29 @@ def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _differences(pairs: DataFrame, pressures: DataFrame) -> DataFrame:
+    """The size of the `difference` in pressure of each particle that both snapshots of a pair have.
+
+    The particles of the smaller snapshot are looked up in the larger, so a large run that is compared
+    with many others is not copied for each of them.
+    """
+    needed = stack(*(pairs.select(*snapshot).toDF(*SNAPSHOT) for snapshot in SIDES.values())).distinct()
+    readings = Lookup(needed, SNAPSHOT).restrict(finite_readings(pressures))
+    readings = checkpointed(distinct_states(readings).select(*PARTICLE_STATE, "pore_pressure"))
+
+    sizes = readings.groupBy(*SNAPSHOT).agg(F.struct(F.count("*"), *SNAPSHOT).alias("size"))
+    for side, snapshot in SIDES.items():
+        pairs = pairs.join(sizes.toDF(*snapshot, side), snapshot)
+    by_size = pairs.withColumns({"smaller": F.least(*SIDES), "larger": F.greatest(*SIDES)})
+    probes = (
+        by_size.select(*SNAPSHOT_PAIR, "smaller.run_id", "smaller.sim_time", "larger")
+        .join(readings, SNAPSHOT)
+        .select(*SNAPSHOT_PAIR, "larger.run_id", "larger.sim_time", "particle_id", F.col("pore_pressure").alias("own"))
+    )
+    matches = expanded(probes).join(readings, PARTICLE_STATE)
+    return matches.withColumn("difference", F.abs(F.col("pore_pressure") - F.col("own")))
+
+
 def _comparisons(archive: Archive) -> DataFrame:
     """Per request, two different runs and wanted time, the time of the snapshot chosen in each run."""
     requests = archive.table("plot_requests").where("do_compare")
@@ -57,10 +72,7 @@ def _comparisons(archive: Archive) -> DataFrame:
         .withColumn("wanted_time", F.explode(number_list(F.col("time_list"))))
         .select(*COMPARISON, F.explode(F.array("base_run_id", "other_run_id")).alias("run_id"))
     )
-    times = [_of_side(side, "sim_time").alias(f"{side}_time") for side in SIDES]
+    times = [
+        F.max(F.when(F.col("run_id") == F.col(run), F.col("sim_time"))).alias(time) for run, time in SIDES.values()
+    ]
     return at_requested_times(wanted, archive.table("timesteps")).groupBy(*COMPARISON).agg(*times).dropna()
-
-
-def _of_side(side: str, column: str) -> Column:
-    """Aggregate: the value of `column` in the row that belongs to the base run or to the other run."""
-    return F.max(F.when(F.col("run_id") == F.col(f"{side}_run_id"), F.col(column)))

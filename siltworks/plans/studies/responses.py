@@ -14,7 +14,6 @@ from siltworks.functions.mechanics import (
 from siltworks.functions.numbers import interpolate, to_number
 from siltworks.functions.structs import first_match, last_match, let, named_struct
 from siltworks.operators.geometry import InitialGeometry
-from siltworks.operators.lookup import Lookup
 from siltworks.operators.ordered import first_after, last_before, scan_groups, time_slices
 from siltworks.operators.pairing import distinct_states, finite_readings
 from siltworks.operators.snapshots import at_standard_times
@@ -100,7 +99,7 @@ def beam_tip_oscillation(spark: SparkSession, data_dir: str, beam: Beam = LAB_BE
     archive = Archive(spark, data_dir)
     runs = archive.runs("beam")
     time, deflection = F.col("sim_time"), F.col("deflection")
-    tips = displaced(Lookup(InitialGeometry(archive, runs).tip(beam), PARTICLE), archive.table("positions"))
+    tips = displaced(InitialGeometry(archive, runs).tip(beam), archive.table("positions"))
     points = scan_groups(
         tips, PARTICLE, ["sim_time"], time_slices(), before=last_before(deflection), after=first_after(deflection)
     )

@@ -160,9 +160,8 @@ def _listing(chance, listing_id):
     ]
     variables += ["temp.a b: ParticleVariable<>", "p.porepressure: ParticleVariable<double", "p. : NCVariable<\r>"]
     kind = chance.mostly(chance.choice(["timesteps", "variables"]), "other")
-    return listing_id, chance.choice(RUN_IDS), kind, at(chance.randint(0, 2)), chance.body(
-        chance.some(entries + variables, 16)
-    )
+    run_id, listed_at = chance.choice(RUN_IDS), at(chance.randint(0, 2))
+    return listing_id, run_id, kind, listed_at, chance.body(chance.some(entries + variables, 16))
 
 
 def _specs(chance):
@@ -195,16 +194,20 @@ def _spec_text(chance, title):
         moduli = element("bulk_modulus", "5e6", "5000000", "3.3e6", "90") + element("shear_modulus", "4e6", "1.5e6")
         model = f"<constitutive_model {chance.choice(['type=%r' % 'elastic', 'v=%r type=%r' % ('1', 'clay')])}>{moduli}"
         model = chance.mostly(model + "</constitutive_model>", "<constitutive_model/>", "")
-        return f"<material>{element('density', '1600', '2000', '1750.5')}{element('permeability', '1e-3', '.002')}{model}</material>"
+        soil = element("density", "1600", "2000", "1750.5") + element("permeability", "1e-3", ".002")
+        return f"<material>{soil}{model}</material>"
 
     def curve():
         points = [
             element("time", "0", "0.05", "0.25", "1") + element("load", "0", "-1e4", "5e4")
             for _ in range(chance.randint(1, 4))
         ]
-        return "<load_curve><id>1</id>" + "".join(
-            f"<time_point>{point}</time_point>" for point in points
-        ) + "</load_curve>"
+        history = "".join(f"<time_point>{point}</time_point>" for point in points)
+        return f"<load_curve><id>1</id>{history}</load_curve>"
+
+    def stepping():
+        end, longest_step = element("maxTime", "1.2", "0.8", "40"), element("delt_max", "1e-4", "0.002")
+        return f"<Time>{end}{longest_step}{element('delt_min', '2e-9')}</Time>"
 
     saves = [
         '<save label="p.x"/>',
@@ -216,7 +219,7 @@ def _spec_text(chance, title):
     parts = [
         chance.mostly(f"<Meta><title>{title}</title></Meta>", ""),
         "<!-- <hidden>1</hidden> -->",
-        f"<Time>{element('maxTime', '1.2', '0.8', '40')}{element('delt_max', '1e-4', '0.002')}{element('delt_min', '2e-9')}</Time>",
+        stepping(),
         element("max_Timesteps", "5000", "1e3", str(2**63)),
         f"<DataArchiver>{element('filebase', 'out.uda')}{''.join(chance.some(saves, 5))}</DataArchiver>",
         element("artificial_damping_coeff", "0", "0.5", "2"),

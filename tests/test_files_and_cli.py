@@ -86,7 +86,12 @@ def test_generate_writes_a_suite_from_yaml(put, output):
 
 
 def test_generate_writes_a_single_edit_from_yaml(put, output, capsys):
-    settings = "delt_min: 1e-8\nfriction: 3\nload_curve: [{time: 0.5, load: -80}]\nmaterial_model: !material {type: soft, G: 5e6}"
+    settings = """
+        delt_min: 1e-8
+        friction: 3
+        load_curve: [{time: 0.5, load: -80}]
+        material_model: !material {type: soft, G: 5e6}
+    """
     main(["generate", put("base.ups", SPEC), put("s.yaml", settings), "--out", output.folder])
     root = generated(output)["Cote.ups"]
     assert [
