@@ -7,7 +7,7 @@ into it. The result equals that of the plain window.
 """
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -95,20 +95,33 @@ def scan_groups(
     costly input from being computed twice.
     """
     rows = rows.withColumns({name: scan.value for name, scan in scans.items()})
+    slice_key = [*keys, SLICE]
     if slices is None:
-        rows = checkpointed(rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
+        ranges = checkpointed(rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
+        # Hashing the slices would put several of them into one task.
+        rows = ranges.repartitionById(max(ranges.rdd.getNumPartitions(), 1), SLICE)
+        # Only the first and the last group of a range can go on in another, so this is two rows per task at most.
+        carried = F.broadcast(_carried_in(ranges, keys, order, scans))
     else:
-        rows = rows.withColumn(SLICE, slices)
-
-    slice_key = [*keys, SLICE]
-    # The join below implies this filter. Stating it keeps both of its inputs alike, so they share a shuffle.
-    rows = rows.where(reduce(and_, (F.col(name).isNotNull() for name in slice_key)))
-    carried_out = [scan.carried_out(name, order).alias(name) for name, scan in scans.items()]
-    summaries = rows.groupBy(*slice_key).agg(*carried_out)
-    carried = F.struct(*(scan.within(name, keys, [SLICE]).alias(name) for name, scan in scans.items()))
+        # The join below implies this filter. Stating it keeps both of its inputs alike, so they share a shuffle.
+        rows = rows.withColumn(SLICE, slices).where(reduce(and_, (F.col(name).isNotNull() for name in slice_key)))
+        carried = _carried_in(rows, keys, order, scans)
     return (
         rows.withColumns({name: scan.within(name, slice_key, order) for name, scan in scans.items()})
-        .join(summaries.select(*slice_key, carried.alias("_carried")), slice_key)
+        .join(carried, slice_key, "left")
         .withColumns({name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()})
         .drop(SLICE, "_carried")
     )
+
+
+def _carried_in(rows: DataFrame, keys: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]) -> DataFrame:
+    """For each slice of a group that has several, what the others carry into it, as the struct `_carried`."""
+    carried_out = [scan.carried_out(name, order).alias(name) for name, scan in scans.items()]
+    carried_in = F.struct(*(scan.within(name, keys, [SLICE]).alias(name) for name, scan in scans.items()))
+    return (
+        rows.groupBy(*keys, SLICE)
+        .agg(*carried_out)
+        .select(*keys, SLICE, carried_in.alias("_carried"), F.count("*").over(Window.partitionBy(*keys)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .drop("_n")
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from siltworks.functions.mechanics import column_pressure
 from siltworks.functions.numbers import is_finite
 from siltworks.functions.text import raw_lines
+from siltworks.operators.lookup import Lookup
 from siltworks.operators.ordered import scan_groups, total_before
 from siltworks.operators.rows import expanded, split_lines
 from siltworks.plans.series import Series
@@ -36,7 +37,7 @@ def scatter(dumps: DataFrame, first: str, second: str) -> DataFrame:
         records = variable_records(parse_dumps(dumps), VARIABLE_OF_COMPONENT[component])
         return records.where(is_finite(component)).select(*PAIR_KEY, component).distinct()
 
-    matches = values_of(first).join(values_of(second), PAIR_KEY)
+    matches = values_of(first).join(expanded(values_of(second)), PAIR_KEY)
     return matches.select(*SNAPSHOT, first, second).distinct()
 
 
@@ -53,7 +54,7 @@ def paste_extracts(
     text, order = ["run_id", "var_name"], ["timestep", "dump_id"]
     sizes = dumps.select(*text, *order, F.size(raw_lines(F.col("body"))).alias("n_lines"))
     offsets = scan_groups(sizes, text, order, offset=total_before(F.col("n_lines")))
-    lines = split_lines(dumps.join(offsets.select("dump_id", "offset"), "dump_id"))
+    lines = split_lines(Lookup(offsets.select("dump_id", "offset"), ["dump_id"]).attach(dumps))
     lines = lines.withColumn("line_no", F.col("offset") + F.col("line_no"))
 
     def side(var_name: str, name: str) -> DataFrame:
