@@ -10,6 +10,7 @@ from siltworks.functions.numbers import is_finite, quotient, squared_distance
 from siltworks.operators.lookup import Lookup
 from siltworks.operators.rows import first_per_key
 from siltworks.schema import AXES, SNAPSHOT
+from siltworks.session import side_by_side
 from siltworks.sources.archive import Archive
 
 PLANE = ("x", "y")
@@ -20,16 +21,19 @@ class Picks:
     """Particles picked from the geometry of each `source_id`, for the runs that start from it."""
 
     def __init__(self, particles: DataFrame, runs: DataFrame):
-        self._particles = Lookup(particles, ["source_id", "particle_id"])
-        self._sources = runs.select("run_id", "source_id")
+        self._particles, self._sources = side_by_side(
+            runs.sparkSession,
+            lambda: Lookup(particles, ["source_id", "particle_id"]),
+            lambda: Lookup(runs.select("run_id", "source_id"), ["run_id"]),
+        )
 
     def per_run(self) -> DataFrame:
         """The picks once for every run."""
-        return self._particles.rows.join(self._sources, "source_id").drop("source_id")
+        return self._particles.rows.join(self._sources.rows, "source_id").drop("source_id")
 
     def attach(self, table: DataFrame) -> DataFrame:
         """The rows of a particle table that belong to picks of their run, with the picks' columns."""
-        return self._particles.attach(table.join(self._sources, "run_id")).drop("source_id")
+        return self._particles.attach(self._sources.attach(table)).drop("source_id")
 
 
 class InitialGeometry:

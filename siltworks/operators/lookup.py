@@ -7,7 +7,7 @@ from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType
+from pyspark.sql.types import BooleanType, NumericType, StringType, StructField
 
 from siltworks.session import checkpointed
 
@@ -22,32 +22,28 @@ class Lookup:
     """Rows that select from larger tables by `keys`: chosen snapshots, say, or mid-line particles.
 
     Spark estimates such rows by the tables they came from, and so would shuffle a whole particle
-    table to meet a few of them. Here they are computed once and counted. If they fit
+    table to meet a few of them. Here they are computed once and measured. If they fit
     `spark.siltworks.broadcastBytes` they are broadcast; if not, they take an ordinary shuffle join.
     Either way their keys become a filter, with which the scan skips files and row groups.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        if not all(isinstance(field.dataType, NumericType | BooleanType) for field in rows.schema):
-            raise TypeError(f"A row count bounds only columns of fixed width, not {rows.schema.simpleString()}.")
+        row_bytes = sum(map(_value_bytes, rows.schema))
         self.rows = checkpointed(rows)
         self.keys = list(keys)
         bounds = [F.array(F.min(key), F.max(key)) for key in keys]
-        self.n_rows, *self._bounds = self.rows.agg(F.count("*"), *bounds).first()
+        self.n_rows, n_bytes, *self._bounds = self.rows.agg(F.count("*"), F.sum(row_bytes), *bounds).first()
+        limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        self._build_side = F.broadcast(self.rows) if (n_bytes or 0) <= limit else self.rows.hint("merge")
         self._scan_filter = self._key_filter()
 
     def attach(self, table: DataFrame) -> DataFrame:
         """The rows of `table` that have a match, once per match and with its columns."""
-        return table.where(self._scan_filter).join(self._build_side(), self.keys)
+        return table.where(self._scan_filter).join(self._build_side, self.keys)
 
     def restrict(self, table: DataFrame) -> DataFrame:
         """The rows of `table` that have a match."""
-        return table.where(self._scan_filter).join(self._build_side(), self.keys, "semi")
-
-    def _build_side(self) -> DataFrame:
-        limit = int(self.rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        size = self.n_rows * len(self.rows.columns) * BYTES_PER_VALUE
-        return F.broadcast(self.rows) if size <= limit else self.rows.hint("merge")
+        return table.where(self._scan_filter).join(self._build_side, self.keys, "semi")
 
     def _key_filter(self) -> Column:
         spans = {key: [bounds] for key, bounds in zip(self.keys, self._bounds)}
@@ -57,7 +53,15 @@ class Lookup:
         return reduce(and_, (reduce(or_, (_between(key, *span) for span in spans[key])) for key in self.keys))
 
 
-def _between(key: str, low: float | None, high: float | None) -> Column:
+def _value_bytes(field: StructField) -> Column:
+    if isinstance(field.dataType, StringType):
+        return F.zeroifnull(F.octet_length(field.name)) + BYTES_PER_VALUE
+    if isinstance(field.dataType, NumericType | BooleanType):
+        return F.lit(BYTES_PER_VALUE)
+    raise TypeError(f"A lookup measures only text and columns of fixed width, not {field.simpleString()}.")
+
+
+def _between(key: str, low: float | str | None, high: float | str | None) -> Column:
     if isinstance(low, float):
         # Parquet, unlike Spark, sorts minus zero below zero.
         low, high = low - sys.float_info.min, high + sys.float_info.min

@@ -6,7 +6,6 @@ window runs over one summary row per slice, and a join hands each slice what the
 into it. The result equals that of the plain window.
 """
 
-import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -19,15 +18,9 @@ from siltworks.functions.numbers import quotient
 from siltworks.session import checkpointed
 
 SLICE = "_slice"
-SLICES_PER_DOUBLING = 4096
 IDS_PER_SLICE = 65536
 
 
-def time_slices() -> Column:
-    """Slices of `sim_time`, each about 0.02% wide, whatever the time scale of the run."""
-    return F.floor(F.log2(F.greatest("sim_time", F.lit(sys.float_info.min))) * SLICES_PER_DOUBLING)
-
-
 def id_slices(number: Column) -> Column:
     """Slices of an integer order. Where it is unique, a slice holds at most `IDS_PER_SLICE` rows."""
     return quotient(number, IDS_PER_SLICE)
@@ -96,10 +89,15 @@ def scan_groups(
     """
     rows = rows.withColumns({name: scan.value for name, scan in scans.items()})
     slice_key = [*keys, SLICE]
+    in_slice = {name: scan.within(name, slice_key, order) for name, scan in scans.items()}
     if slices is None:
         ranges = checkpointed(rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
+        n_ranges = ranges.rdd.getNumPartitions()
+        if n_ranges <= 1:
+            whole = {name: scan.combine(in_slice[name], F.lit(None)) for name, scan in scans.items()}
+            return ranges.withColumns(whole).drop(SLICE)
         # Hashing the slices would put several of them into one task.
-        rows = ranges.repartitionById(max(ranges.rdd.getNumPartitions(), 1), SLICE)
+        rows = ranges.repartitionById(n_ranges, SLICE)
         # Only the first and the last group of a range can go on in another, so this is two rows per task at most.
         carried = F.broadcast(_carried_in(ranges, keys, order, scans))
     else:
@@ -107,7 +105,7 @@ def scan_groups(
         rows = rows.withColumn(SLICE, slices).where(reduce(and_, (F.col(name).isNotNull() for name in slice_key)))
         carried = _carried_in(rows, keys, order, scans)
     return (
-        rows.withColumns({name: scan.within(name, slice_key, order) for name, scan in scans.items()})
+        rows.withColumns(in_slice)
         .join(carried, slice_key, "left")
         .withColumns({name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()})
         .drop(SLICE, "_carried")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.functions.numbers import is_finite
+from siltworks.operators.lookup import Lookup
 from siltworks.operators.rows import stack
 from siltworks.schema import PAIR_KEY, PARTICLE_STATE
 
@@ -18,27 +19,28 @@ def finite_readings(pressures: DataFrame) -> DataFrame:
     return pressures.where(is_finite("pore_pressure"))
 
 
-def align_variables(**tables: DataFrame) -> DataFrame:
-    """Full natural join of particle tables, one row per particle, with a `has_<name>` flag for each.
+def rows_of_runs(particles: DataFrame, runs: DataFrame) -> DataFrame:
+    """The particle rows that belong to one of the distinct `runs`."""
+    return Lookup(runs.select("run_id"), ["run_id"]).attach(particles)
+
+
+def align_variables(runs: DataFrame | None = None, **tables: DataFrame) -> DataFrame:
+    """Full natural join of particle tables, optionally of `runs` only, with a `has_<name>` flag for each.
 
     It is written as one aggregation over the stacked tables: a single shuffle removes the copies and
     matches the rest, nothing is sorted, and copies are merged before they leave their task.
     """
     values = [name for table in tables.values() for name in table.columns if name not in PAIR_KEY]
-    flagged = [table.withColumn(f"has_{name}", F.lit(True)) for name, table in tables.items()]
-    return (
-        stack(*flagged)
-        .groupBy(*PAIR_KEY)
-        .agg(
-            *(F.max(name).alias(name) for name in values),
-            *(F.max(f"has_{name}").isNotNull().alias(f"has_{name}") for name in tables),
-        )
+    rows = stack(*(table.withColumn(f"has_{name}", F.lit(True)) for name, table in tables.items()))
+    if runs is not None:
+        rows = rows_of_runs(rows, runs)
+    return rows.groupBy(*PAIR_KEY).agg(
+        *(F.max(name).alias(name) for name in values),
+        *(F.max(f"has_{name}").isNotNull().alias(f"has_{name}") for name in tables),
     )
 
 
 def pair(positions: DataFrame, pressures: DataFrame, runs: DataFrame | None = None) -> DataFrame:
     """The particles found in both tables, once each, with place and pore pressure; optionally of `runs` only."""
-    if runs is not None:
-        positions, pressures = (table.join(runs, "run_id", "semi") for table in (positions, pressures))
-    aligned = align_variables(position=positions, pressure=pressures)
+    aligned = align_variables(runs, position=positions, pressure=pressures)
     return aligned.where(F.col("has_position") & F.col("has_pressure")).drop("has_position", "has_pressure")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from siltworks.functions.numbers import quotient
 from siltworks.operators.lookup import Lookup
-from siltworks.operators.ordered import count_after, count_before, first_after, scan_groups, time_slices, total_before
+from siltworks.operators.ordered import count_after, count_before, first_after, scan_groups, total_before
 from siltworks.operators.pairing import distinct_states
 from siltworks.operators.rows import expanded, first_per_key, stack, stack_labelled
 from siltworks.schema import PARTICLE, PARTICLE_STATE, SNAPSHOT
@@ -23,16 +23,14 @@ def count_snapshots(index: DataFrame) -> DataFrame:
 
 def number_snapshots(index: DataFrame) -> DataFrame:
     """The distinct index rows with `snapshot_no`, from 0 in time order, and the run's `n_snapshots`."""
-    numbered = scan_groups(
-        index.distinct(), ["run_id"], INDEX_ORDER, time_slices(), snapshot_no=count_before(), n_later=count_after()
-    )
+    numbered = scan_groups(index.distinct(), ["run_id"], INDEX_ORDER, snapshot_no=count_before(), n_later=count_after())
     return numbered.withColumn("n_snapshots", F.col("snapshot_no") + 1 + F.col("n_later")).drop("n_later")
 
 
 def number_stored_times(particles: DataFrame) -> Lookup:
     """The snapshots that a particle table has, indexed or not, with their `step` from 0 in each run."""
     times = particles.select(*SNAPSHOT).distinct()
-    return Lookup(scan_groups(times, ["run_id"], ["sim_time"], time_slices(), step=count_before()), SNAPSHOT)
+    return Lookup(scan_groups(times, ["run_id"], ["sim_time"], step=count_before()), SNAPSHOT)
 
 
 def every_nth(numbered: DataFrame, stride: int) -> DataFrame:
@@ -108,7 +106,6 @@ def at_requested_times(requests: DataFrame, index: DataFrame) -> DataFrame:
         timeline,
         ["run_id"],
         INDEX_ORDER,
-        time_slices(),
         snapshot_no=total_before(is_snapshot.cast("int")),
         following=first_after(F.when(is_snapshot, F.struct("timestep", "sim_time"))),
     )
@@ -135,4 +132,6 @@ def unpaired_snapshots(chosen: Lookup, aligned: DataFrame) -> DataFrame:
 def absent_particles(expected: DataFrame, snapshots: DataFrame, usable: Column) -> DataFrame:
     """The `expected` particles of each run that have no `usable` row in one of its few `snapshots`."""
     due = expected.select(*PARTICLE).join(snapshots.select(*SNAPSHOT).distinct(), "run_id")
-    return due.join(snapshots.where(usable), PARTICLE_STATE, "anti")
+    found = snapshots.where(usable).select(*PARTICLE_STATE, F.lit(True).alias("found"))
+    particles = stack(due, found).groupBy(*PARTICLE_STATE).agg(F.max("found").alias("found"))
+    return particles.where(F.col("found").isNull()).drop("found")

@@ -6,51 +6,51 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltworks.functions.numbers import INFINITY
+from siltworks.operators.lookup import Lookup
+from siltworks.operators.rows import stack
+from siltworks.session import checkpointed
 
 
 def describe(rows: DataFrame, keys: Sequence[str], value: Column, accuracy: int = 10_000) -> DataFrame:
     """Per group: `n_rows`, and `n_values`, `low`, `high`, `mean` and the exact `median` of the values.
 
-    Values are finite or null; keys are not null. A mergeable sketch first brackets the middle of
-    each group. All values below the bracket then collapse into one row, and so do those above it,
-    which leaves about 4 / `accuracy` of a large group to be sorted. The sketch decides only how
-    much is sorted, never the result.
+    Values are finite or null; keys are not null. One pass builds a mergeable sketch of each group. Its
+    ranks are off by one part in `accuracy` at most, which in a small group is not at all. In a large
+    group the sketch only brackets the middle, and a second pass looks inside that bracket.
     """
     values = rows.select(*keys, value.alias("value"))
-    value = F.col("value")
-    margin = 2 / accuracy
-    sketch = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy)
-    brackets = values.groupBy(*keys).agg(sketch[0].alias("floor"), sketch[1].alias("ceiling"))
-
-    place = F.when(value < F.col("floor"), -INFINITY).when(value > F.col("ceiling"), INFINITY).otherwise(value)
-    places = (
-        values.join(brackets, list(keys))
-        .groupBy(*keys, place.alias("place"))
-        .agg(
+    shares = [0.5 + offset / accuracy for offset in (-2, 0, 0.5, 2)]
+    summaries = checkpointed(
+        values.groupBy(*keys).agg(
             F.count("*").alias("n_rows"),
-            F.count(value).alias("n_values"),
-            F.min(value).alias("low"),
-            F.max(value).alias("high"),
-            F.sum(value).alias("total"),
+            F.count("value").alias("n_values"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+            F.avg("value").alias("mean"),
+            F.percentile_approx("value", shares, accuracy).alias("sketch"),
         )
     )
+    floor, lower_middle, upper_middle, ceiling = (F.col("sketch")[place] for place in range(len(shares)))
+    is_large = F.col("n_values") >= accuracy / 2
+    described = summaries.where(~is_large).withColumn("median", lower_middle / 2 + upper_middle / 2)
+    if not (large := summaries.where(is_large)).isEmpty():
+        brackets = Lookup(large.select(*keys, floor.alias("floor"), ceiling.alias("ceiling")), keys)
+        described = stack(described, large.join(_medians_within(brackets, values), list(keys)))
+    return described.drop("sketch")
 
-    group = Window.partitionBy(*keys)
-    surplus = 2 * F.sum("n_values").over(group.orderBy("place")) - F.sum("n_values").over(group)
-    lower_middle = F.min(F.when(F.col("surplus") >= 0, F.col("low")))
-    upper_middle = F.min(F.when(F.col("surplus") > 0, F.col("low")))
-    return (
-        places.withColumn("surplus", surplus)
-        .groupBy(*keys)
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum("n_values").alias("n_values"),
-            F.min("low").alias("low"),
-            F.max("high").alias("high"),
-            F.try_divide(F.sum("total"), F.sum("n_values")).alias("mean"),
-            (lower_middle / 2 + upper_middle / 2).alias("median"),
-        )
-    )
+
+def _medians_within(brackets: Lookup, values: DataFrame) -> DataFrame:
+    """Sort only the distinct values inside each bracket. All below it count as one row, as do all above."""
+    value = F.col("value")
+    place = F.when(value < F.col("floor"), -INFINITY).when(value > F.col("ceiling"), INFINITY).otherwise(value)
+    places = brackets.attach(values).groupBy(*brackets.keys, place.alias("place")).agg(F.count(value).alias("n"))
+
+    group = Window.partitionBy(*brackets.keys)
+    surplus = 2 * F.sum("n").over(group.orderBy("place")) - F.sum("n").over(group)
+    lower_middle = F.min(F.when(F.col("surplus") >= 0, F.col("place")))
+    upper_middle = F.min(F.when(F.col("surplus") > 0, F.col("place")))
+    ranked = places.withColumn("surplus", surplus)
+    return ranked.groupBy(*brackets.keys).agg((lower_middle / 2 + upper_middle / 2).alias("median"))
 
 
 def root_mean_square(value: Column) -> Column:

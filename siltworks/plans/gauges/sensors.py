@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from siltworks.functions.numbers import interpolate, is_finite
 from siltworks.operators.geometry import InitialGeometry
 from siltworks.operators.lookup import Lookup
-from siltworks.operators.ordered import last_before, scan_groups, time_slices
+from siltworks.operators.ordered import last_before, scan_groups
 from siltworks.operators.pairing import finite_readings
 from siltworks.operators.statistics import error_summary
 from siltworks.plans.particles.states import invariants
@@ -68,4 +68,4 @@ def _history(archive: Archive, particles: DataFrame, *values: str) -> DataFrame:
     """The values of the sensors' particles over time, with those of the `previous` time as a struct."""
     sensors = Lookup(_nearest(archive).select(*SENSOR), PARTICLE)
     rows = sensors.attach(particles).select(*SENSOR, "sim_time", *values).distinct()
-    return scan_groups(rows, SENSOR, ["sim_time"], time_slices(), previous=last_before(F.struct("sim_time", *values)))
+    return scan_groups(rows, SENSOR, ["sim_time"], previous=last_before(F.struct("sim_time", *values)))

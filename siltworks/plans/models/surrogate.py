@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.functions.mechanics import column_pressure
-from siltworks.operators.pairing import distinct_states, finite_readings
+from siltworks.operators.pairing import distinct_states, finite_readings, rows_of_runs
 from siltworks.operators.statistics import describe
 from siltworks.plans.models.features import clamp, spec_features
 from siltworks.schema import SNAPSHOT
@@ -32,7 +32,7 @@ def consolidation_surrogate(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     archive = Archive(spark, data_dir)
     runs = archive.runs("column").select("run_id", "spec_id")
-    readings = finite_readings(archive.table("pressures")).where(F.col("sim_time") > 0).join(runs, "run_id", "semi")
+    readings = rows_of_runs(finite_readings(archive.table("pressures")).where(F.col("sim_time") > 0), runs)
     summaries = describe(distinct_states(readings), SNAPSHOT, column_pressure())
     medians = summaries.select(*SNAPSHOT, F.col("median").alias("actual"))
     features = spec_features(archive.documents("specs").join(runs, "spec_id", "semi"))

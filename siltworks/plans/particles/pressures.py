@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from siltworks.functions.numbers import finite_or_null, interpolate, normalize, round_exact
 from siltworks.functions.text import time_label
+from siltworks.operators.lookup import Lookup
 from siltworks.operators.pairing import distinct_states, finite_readings
 from siltworks.operators.rows import stack
 from siltworks.operators.snapshots import count_snapshots, evenly_spaced, number_snapshots, rows_of_snapshots
@@ -38,8 +39,8 @@ def normalize_pressures(spark: SparkSession, data_dir: str) -> DataFrame:
     ranges = readings.groupBy("run_id").agg(F.min("pore_pressure").alias("low"), F.max("pore_pressure").alias("high"))
     scale = F.col("pore_pressure"), F.col("low"), F.col("high")
     return (
-        distinct_states(readings)
-        .join(ranges, "run_id")
+        Lookup(ranges, ["run_id"])
+        .attach(distinct_states(readings))
         .select(
             *PARTICLE_STATE,
             normalize(*scale).alias("plain"),
@@ -61,7 +62,7 @@ def sample_pressure_snapshots(
     with Output(spark, out_dir).replace() as edition:
         sizes = count_snapshots(stack(index, pressures.select("run_id")))
         edition.report("short_runs", sizes.where(F.col("n_snapshots") < n_samples))
-    sampled = rows_of_snapshots(pressures, evenly_spaced(number_snapshots(index), n_samples))
+        sampled = rows_of_snapshots(pressures, evenly_spaced(number_snapshots(index), n_samples))
     return sampled.select(*PARTICLE_STATE, "snapshot_no", "stride", "pore_pressure")
 
 

@@ -51,12 +51,14 @@ def _differences(pairs: DataFrame, pressures: DataFrame) -> DataFrame:
     sizes = readings.groupBy(*SNAPSHOT).agg(F.struct(F.count("*"), *SNAPSHOT).alias("size"))
     for side, snapshot in SIDES.items():
         pairs = pairs.join(sizes.toDF(*snapshot, side), snapshot)
-    by_size = pairs.withColumns({"smaller": F.least(*SIDES), "larger": F.greatest(*SIDES)})
-    probes = (
-        by_size.select(*SNAPSHOT_PAIR, "smaller.run_id", "smaller.sim_time", "larger")
-        .join(readings, SNAPSHOT)
-        .select(*SNAPSHOT_PAIR, "larger.run_id", "larger.sim_time", "particle_id", F.col("pore_pressure").alias("own"))
+    smaller, larger = F.least(*SIDES), F.greatest(*SIDES)
+    by_size = pairs.select(
+        *SNAPSHOT_PAIR,
+        *(smaller[name].alias(name) for name in SNAPSHOT),
+        *(larger[name].alias(f"larger_{name}") for name in SNAPSHOT),
     )
+    probes = Lookup(by_size, SNAPSHOT).attach(readings.withColumnRenamed("pore_pressure", "own"))
+    probes = probes.withColumns({name: F.col(f"larger_{name}") for name in SNAPSHOT})
     matches = expanded(probes).join(readings, PARTICLE_STATE)
     return matches.withColumn("difference", F.abs(F.col("pore_pressure") - F.col("own")))
 

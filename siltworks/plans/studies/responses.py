@@ -14,7 +14,8 @@ from siltworks.functions.mechanics import (
 from siltworks.functions.numbers import interpolate, to_number
 from siltworks.functions.structs import first_match, last_match, let, named_struct
 from siltworks.operators.geometry import InitialGeometry
-from siltworks.operators.ordered import first_after, last_before, scan_groups, time_slices
+from siltworks.operators.lookup import Lookup
+from siltworks.operators.ordered import first_after, last_before, scan_groups
 from siltworks.operators.pairing import distinct_states, finite_readings
 from siltworks.operators.snapshots import at_standard_times
 from siltworks.operators.statistics import root_mean_square
@@ -83,8 +84,8 @@ def mesh_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = with_spec_values(columns, archive, tags, coefficient=coefficient, cells=grid_cells()[1])
     residual = column_pressure() - remaining_pressure(F.col("sim_time") * F.col("coefficient"), column_depth())
     meshes = (
-        column_particles(archive, columns, plausible_only=True)
-        .join(runs.dropna(subset=["coefficient", "cells"]), "run_id")
+        Lookup(runs.select("run_id", "folder", "cells", "coefficient").dropna(), ["run_id"])
+        .attach(column_particles(archive, columns, plausible_only=True))
         .select("folder", "cells", "run_id", residual.alias("residual"))
         .groupBy("folder", "cells")
         .agg(F.count_distinct("run_id").alias("n_runs"), root_mean_square(F.col("residual")).alias("rmse"))
@@ -100,9 +101,7 @@ def beam_tip_oscillation(spark: SparkSession, data_dir: str, beam: Beam = LAB_BE
     runs = archive.runs("beam")
     time, deflection = F.col("sim_time"), F.col("deflection")
     tips = displaced(InitialGeometry(archive, runs).tip(beam), archive.table("positions"))
-    points = scan_groups(
-        tips, PARTICLE, ["sim_time"], time_slices(), before=last_before(deflection), after=first_after(deflection)
-    )
+    points = scan_groups(tips, PARTICLE, ["sim_time"], before=last_before(deflection), after=first_after(deflection))
     trough_time = F.when((deflection < F.col("before")) & (deflection < F.col("after")), time)
     swings = points.groupBy("run_id", "particle_id").agg(
         F.min(deflection).alias("lowest"),

@@ -15,9 +15,14 @@ T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# A join on run_id is usually followed by an aggregate that could reuse its partitioning. Spark
-# then leaves a hot run in one task, unless it may pay one more shuffle to split it.
-SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+# What the plans rely on to spread a hot run. These can also be set in a running session.
+SKEW_SETTINGS = {
+    # A join on run_id is often followed by an aggregate that could reuse its partitioning. Spark then
+    # leaves a hot run in one task, unless it may pay one more shuffle to split it.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A union of such joins must not pass their partitioning on. Spark 4.1 may plan on it and not keep it.
+    "spark.sql.unionOutputPartitioning": "false",
+}
 
 SESSION_SETTINGS = {
     **SKEW_SETTINGS,

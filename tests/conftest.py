@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from siltworks.operators.lookup import BROADCAST_BYTES_SETTING
 from siltworks.session import build_session
 from tests.support.archives import write_archive
 from tests.support.messy import messy_tables
@@ -27,6 +28,16 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def as_if_large(spark):
+    """A session that plans as if no table were small: it broadcasts nothing and merges no partitions."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES_SETTING, "0")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_archives() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -5,13 +5,15 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from siltworks.operators.lookup import BROADCAST_BYTES_SETTING, Lookup
+from siltworks.operators.lookup import BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES, Lookup
 from siltworks.operators.ordered import count_before, scan_groups
 from siltworks.plans.audits.completeness import missing_particles
 from siltworks.plans.beams.sections import pore_pressure_momentum
+from siltworks.plans.columns.drainage import degree_of_consolidation
 from siltworks.plans.columns.isochrones import consolidation_overlay
 from siltworks.plans.gauges.sensors import gauge_misfit
 from siltworks.plans.particles.states import particle_history
+from siltworks.plans.requests.comparison import compare_runs
 from siltworks.plans.runs.progress import log_tail
 from siltworks.schema import SNAPSHOT
 from siltworks.sources.archive import Archive
@@ -28,16 +30,6 @@ def plan_of(capsys):
     return explained
 
 
-@pytest.fixture
-def without_broadcasts(spark):
-    """A session that plans as if no table were small."""
-    session = spark.newSession()
-    session.conf.set(BROADCAST_BYTES_SETTING, "0")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    return session
-
-
 @pytest.mark.parametrize(("limit", "join"), [(800, "BroadcastHashJoin"), (799, "SortMergeJoin")])
 def test_a_lookup_is_broadcast_only_within_its_limit(spark, plan_of, limit, join):
     session = spark.newSession()
@@ -59,9 +51,11 @@ def test_a_lookup_filters_the_scan_without_losing_minus_zero(spark, make_archive
     assert_same_rows(matches.select("pore_pressure"), [(5.0,)])
 
 
-def test_a_lookup_refuses_columns_that_a_row_count_does_not_bound(spark):
+def test_a_lookup_measures_text_and_refuses_what_it_cannot_measure(spark, plan_of):
+    long_note = spark.range(1).withColumn("note", F.repeat(F.col("id").cast("string"), DEFAULT_BROADCAST_BYTES))
+    assert "Broadcast" not in plan_of(Lookup(long_note, ["id"]).attach(spark.range(10)))
     with pytest.raises(TypeError, match="fixed width"):
-        Lookup(spark.range(1).withColumn("note", F.lit("text")), ["id"])
+        Lookup(spark.range(1).withColumn("notes", F.lit(["text"])), ["id"])
 
 
 def test_one_particle_is_picked_in_the_scans(spark, make_archive, plan_of):
@@ -69,13 +63,13 @@ def test_one_particle_is_picked_in_the_scans(spark, make_archive, plan_of):
     assert plan.count("EqualTo(particle_id,10)") == 3
 
 
-@pytest.mark.parametrize("job", [pore_pressure_momentum, consolidation_overlay, gauge_misfit])
-def test_results_are_the_same_when_nothing_can_be_broadcast(without_broadcasts, messy_archive, job):
-    assert assert_matches_statement(job(without_broadcasts, messy_archive), job, messy_archive) > 0
+@pytest.mark.parametrize("job", [pore_pressure_momentum, consolidation_overlay, degree_of_consolidation, gauge_misfit])
+def test_results_are_the_same_when_nothing_can_be_broadcast(as_if_large, messy_archive, job):
+    assert assert_matches_statement(job(as_if_large, messy_archive), job, messy_archive) > 0
 
 
-def test_numbering_a_hot_group_is_shared_among_tasks(without_broadcasts):
-    rows = without_broadcasts.range(9000).withColumn("key", F.lit(1))
+def test_numbering_a_hot_group_is_shared_among_tasks(as_if_large):
+    rows = as_if_large.range(9000).withColumn("key", F.lit(1))
     numbered = scan_groups(rows, ["key"], ["id"], number=count_before()).where(F.col("number") == F.col("id"))
     shares = [row["count"] for row in numbered.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(shares) == 9000 and max(shares) < 4500
@@ -107,3 +101,15 @@ def test_absences_are_found_across_the_words_of_a_long_run(spark, make_archive):
     assert (
         assert_matches_statement(missing_particles(spark, archive), missing_particles, archive) == len(attendance) - 1
     )
+
+
+def test_a_large_run_is_compared_with_many_small_ones_from_either_side(spark, make_archive):
+    sizes = {0: 500, 1: 3, 2: 7, 3: 500}
+    paths = [[f"/farm/{base}.uda", f"/farm/{other}.uda"] for base in sizes for other in sizes]
+    archive = make_archive(
+        runs=[(run, "/farm", f"{run}.uda") for run in sizes],
+        timesteps=[(run, 0, 0.5) for run in sizes],
+        pressures=[(run, 0.5, 0, 0, run + n, float(run * n)) for run, size in sizes.items() for n in range(size)] * 2,
+        plot_requests=[(number, None, pair, True, None, "0.1") for number, pair in enumerate(paths)],
+    )
+    assert assert_matches_statement(compare_runs(spark, archive), compare_runs, archive) == 12
