@@ -74,7 +74,6 @@ def _comparisons(archive: Archive) -> DataFrame:
         .withColumn("wanted_time", F.explode(number_list(F.col("time_list"))))
         .select(*COMPARISON, F.explode(F.array("base_run_id", "other_run_id")).alias("run_id"))
     )
-    times = [
-        F.max(F.when(F.col("run_id") == F.col(run), F.col("sim_time"))).alias(time) for run, time in SIDES.values()
-    ]
+    run_id, sim_time = map(F.col, SNAPSHOT)
+    times = [F.max(F.when(run_id == F.col(run), sim_time)).alias(time) for run, time in SIDES.values()]
     return at_requested_times(wanted, archive.table("timesteps")).groupBy(*COMPARISON).agg(*times).dropna()

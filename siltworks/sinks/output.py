@@ -10,6 +10,7 @@ started again, and all tables of an edition appear at once. Nothing is overwritt
 `Output.superseded` tells a retention rule what is safe to expire.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -25,6 +26,8 @@ from siltworks.session import shared_folder
 from siltworks.sinks.files import write_files, write_run_texts
 from siltworks.sinks.folders import Folder
 
+LOGGER = logging.getLogger(__name__)
+
 STARTED, WHOLE, PARTIAL = "started", "whole", "partial"
 
 # Tables kept by run share one folder among 2**RUN_BLOCK_BITS consecutive run ids.
@@ -151,6 +154,7 @@ class Output:
             yield edition
             edition.wait()
         self._markers.create_marker(f"{number}.{kind}")
+        LOGGER.info("Committed edition %d in %s", number, self.folder)
 
     def editions(self) -> list[int]:
         """The editions that make up the tables now, oldest first."""

@@ -16,6 +16,7 @@ from siltworks.plans.particles.states import particle_history
 from siltworks.plans.requests.comparison import compare_runs
 from siltworks.plans.runs.progress import log_tail
 from siltworks.schema import SNAPSHOT
+from siltworks.session import SKEW_SETTINGS
 from siltworks.sources.archive import Archive
 from tests.support.archives import small_run
 from tests.support.comparison import assert_matches_statement, assert_same_rows
@@ -113,3 +114,12 @@ def test_a_large_run_is_compared_with_many_small_ones_from_either_side(spark, ma
         plot_requests=[(number, None, pair, True, None, "0.1") for number, pair in enumerate(paths)],
     )
     assert assert_matches_statement(compare_runs(spark, archive), compare_runs, archive) == 12
+
+
+def test_opening_an_archive_enables_skew_handling_unless_told_otherwise(spark, make_archive):
+    session = spark.newSession()
+    unset, overruled = SKEW_SETTINGS
+    session.conf.unset(unset)
+    session.conf.set(overruled, "true")
+    Archive(session, make_archive())
+    assert [session.conf.get(unset), session.conf.get(overruled)] == [SKEW_SETTINGS[unset], "true"]
