@@ -6,6 +6,7 @@ into them, is decided in Spark.
 """
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Collection
 from xml.etree import ElementTree
@@ -169,6 +170,8 @@ def _cut(data: bytes, gaps: list[dict]) -> list[str]:
             node.text = mark
             for child in node:
                 child.tail = None
+    # ElementTree writes recursively, and one deeply nested file must not fail the job.
+    sys.setrecursionlimit(max(sys.getrecursionlimit(), 2 * len(nodes)))
     return (DECLARATION + ElementTree.tostring(root, "unicode").replace("\r", ESCAPES["\r"]) + "\n").split(GAP)
 
 

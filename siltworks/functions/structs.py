@@ -11,11 +11,6 @@ def named_struct(**fields: object) -> Column:
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
 
-def first_match(items: Column | str, condition: Callable[[Column], Column]) -> Column:
-    """The first item of an array that meets the condition, or null."""
-    return F.get(F.filter(items, condition), 0)
-
-
 def last_match(items: Column | str, condition: Callable[[Column], Column]) -> Column:
     """The last item of an array that meets the condition, or null."""
     return F.try_element_at(F.filter(items, condition), F.lit(-1))

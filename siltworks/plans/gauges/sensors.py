@@ -1,9 +1,10 @@
 """Each sensor of a rig is represented, in every run of its setup, by the particle that started nearest."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltworks.functions.numbers import interpolate, is_finite
+from siltworks.functions.numbers import is_finite
+from siltworks.operators.curves import read_curves
 from siltworks.operators.geometry import InitialGeometry
 from siltworks.operators.lookup import Lookup
 from siltworks.operators.ordered import last_before, scan_groups
@@ -25,7 +26,8 @@ def nearest_particles(spark: SparkSession, data_dir: str) -> DataFrame:
 def gauge_stress_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stress path at each gauge: the invariants p and q over time, and their change at each step."""
     archive = Archive(spark, data_dir)
-    return _history(archive, invariants(archive.table("stresses")), "p_mean", "q_dev").select(
+    history = _history(_sensors(archive), invariants(archive.table("stresses")), "p_mean", "q_dev")
+    return scan_groups(history, SENSOR, ["sim_time"], previous=last_before(F.struct("p_mean", "q_dev"))).select(
         "gauge_id",
         "run_id",
         "sim_time",
@@ -40,32 +42,26 @@ def gauge_stress_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def gauge_misfit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bias and error of each run against the pressures that each gauge measured.
 
-    The simulated history is interpolated at the times of the readings and never extrapolated. Every
-    step of the history picks up the readings that fall into it.
+    The simulated history is interpolated at the times of the readings and never extrapolated.
     """
     archive = Archive(spark, data_dir)
-    time, previous = F.col("sim_time"), F.col("previous")
-    usable = F.filter("readings", lambda reading: is_finite(reading.at_time, reading.pressure))
-    gauges = archive.table("gauges").select("gauge_id", F.array_distinct(usable).alias("readings"))
-    in_step = F.filter("readings", lambda reading: _falls_into_step(reading.at_time))
-    steps = _history(archive, finite_readings(archive.table("pressures")), "pore_pressure").join(gauges, "gauge_id")
-    simulated = interpolate(F.col("at_time"), previous.sim_time, previous.pore_pressure, time, F.col("pore_pressure"))
-    errors = error_summary(steps.select("*", F.inline(in_step)), SENSOR, simulated - F.col("pressure"))
+    sensors = _sensors(archive)
+    readings = archive.table("gauges").select("gauge_id", F.inline("readings")).where(is_finite("at_time", "pressure"))
+    measured = sensors.rows.join(readings.distinct().withColumnRenamed("at_time", "sim_time"), "gauge_id")
+    history = _history(sensors, finite_readings(archive.table("pressures")), "pore_pressure")
+    compared = read_curves(measured, history, SENSOR, "pore_pressure").where(F.col("pore_pressure").isNotNull())
+    errors = error_summary(compared, SENSOR, F.col("pore_pressure") - F.col("pressure"))
     return errors.select(*SENSOR, F.col("n_points").alias("n_readings"), "bias", "rmse")
 
 
-def _falls_into_step(moment: Column) -> Column:
-    """True from just after the previous time up to this one. A history's first step is only its own time."""
-    time = F.col("sim_time")
-    return (moment == time) | ((moment > F.col("previous.sim_time")) & (moment < time))
-
-
 def _nearest(archive: Archive) -> DataFrame:
     return InitialGeometry(archive, archive.table("runs")).nearest(archive.table("gauges"))
 
 
-def _history(archive: Archive, particles: DataFrame, *values: str) -> DataFrame:
-    """The values of the sensors' particles over time, with those of the `previous` time as a struct."""
-    sensors = Lookup(_nearest(archive).select(*SENSOR), PARTICLE)
-    rows = sensors.attach(particles).select(*SENSOR, "sim_time", *values).distinct()
-    return scan_groups(rows, SENSOR, ["sim_time"], previous=last_before(F.struct("sim_time", *values)))
+def _sensors(archive: Archive) -> Lookup:
+    return Lookup(_nearest(archive).select(*SENSOR), PARTICLE)
+
+
+def _history(sensors: Lookup, particles: DataFrame, *values: str) -> DataFrame:
+    """The values of the sensors' particles, once per time."""
+    return sensors.attach(particles).select(*SENSOR, "sim_time", *values).distinct()

@@ -1,6 +1,6 @@
 """How results respond to settings: the load, the mesh, the damping and the material parameters."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siltworks.functions.mechanics import (
@@ -11,12 +11,13 @@ from siltworks.functions.mechanics import (
     consolidation_coefficient,
     remaining_pressure,
 )
-from siltworks.functions.numbers import interpolate, to_number
-from siltworks.functions.structs import first_match, last_match, let, named_struct
+from siltworks.functions.numbers import to_number
+from siltworks.operators.curves import read_curves
 from siltworks.operators.geometry import InitialGeometry
 from siltworks.operators.lookup import Lookup
 from siltworks.operators.ordered import first_after, last_before, scan_groups
 from siltworks.operators.pairing import distinct_states, finite_readings
+from siltworks.operators.rows import last_per_key
 from siltworks.operators.snapshots import at_standard_times
 from siltworks.operators.statistics import root_mean_square
 from siltworks.plans.beams.deflection import displaced
@@ -40,36 +41,26 @@ STUDIED_TAGS = ("density", *DRAINAGE_TAGS, DAMPING_TAG, "delt_max")
 def load_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's peak pore pressure beside the load that the run's spec applies at that moment."""
     archive = Archive(spark, data_dir)
-    runs = with_spec_values(archive.table("runs"), archive, ["load_curve"], curve=_load_history())
     readings = finite_readings(archive.table("pressures"))
     peaks = readings.groupBy(*SNAPSHOT).agg(F.max(F.abs("pore_pressure")).alias("peak_pressure"))
-
-    time, before, after = F.col("sim_time"), F.col("before"), F.col("after")
-    bracket = {
-        "before": last_match("curve", lambda point: point.time < time),
-        "after": first_match("curve", lambda point: point.time >= time),
-    }
-    load = F.coalesce(interpolate(time, before.time, before.load, after.time, after.load), before.load, after.load)
+    snapshots = peaks.join(archive.table("runs").select("run_id", "spec_id").dropna(), "run_id")
     return (
-        peaks.join(runs.where(F.size("curve") > 0), "run_id")
-        .withColumns(bracket)
-        .select(*SNAPSHOT, load.alias("applied_load"), "peak_pressure")
+        read_curves(snapshots, _load_histories(archive), ["spec_id"], "applied_load", hold_ends=True)
+        .select(*SNAPSHOT, "applied_load", "peak_pressure")
+        .where(F.col("applied_load").isNotNull())
         .withColumn("pressure_ratio", F.try_divide("peak_pressure", F.abs("applied_load")))
     )
 
 
-def _load_history() -> Column:
-    """The numeric points of the first load curve by `time`; of equal times, the last in the document."""
-
-    def numeric(point: Column, place: Column) -> Column:
-        return named_struct(time=to_number(point.at_time), place=place, load=to_number(point.load_value))
-
-    def last_of_each_time(points: Column) -> Column:
-        return F.filter(points, lambda point, place: ~point.time.eqNullSafe(F.get(points, place + 1).time))
-
-    points = F.transform(load_points(first_element("load_curve")), numeric)
-    ordered = F.sort_array(F.filter(points, lambda point: point.time.isNotNull() & point.load.isNotNull()))
-    return let(ordered, last_of_each_time)
+def _load_histories(archive: Archive) -> DataFrame:
+    """The numeric points of the first load curve of each spec; of equal times, the last in the document."""
+    time, load = to_number(F.col("point.at_time")), to_number(F.col("point.load_value"))
+    points = (
+        readable_specs(archive.documents("specs"), ["load_curve"])
+        .select("spec_id", F.posexplode(load_points(first_element("load_curve"))).alias("place", "point"))
+        .select("spec_id", "place", time.alias("sim_time"), load.alias("applied_load"))
+    )
+    return last_per_key(points.dropna(), ["spec_id", "sim_time"], ["place"])
 
 
 def mesh_convergence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ from siltworks.functions.text import trim
 from siltworks.operators.rows import last_per_key, split_lines, with_columns_once
 
 # The line formats of the two listings, as in `12: 0.35` and `p.x: ParticleVariable<Point>`.
-TIMESTEP_LINE = r"(?s)(\d+): (.*)"
-VARIABLE_LINE = r"(?s)([pg]\..+): (Particle|NC)Variable<(.*)>"
+# Each opens by ruling out starts that cannot give the first match, so a long line takes linear time.
+TIMESTEP_LINE = r"(?s)(?<!\d)(\d+): (.*)"
+VARIABLE_LINE = r"(?s)\A(?>.*?(?=[pg]\.))([pg]\..+): (Particle|NC)Variable<(.*)>"
 
 # Of two lines about the same thing, the one that is later in this order holds.
 LISTING_ORDER = ("listed_at", "listing_id", "line_no")

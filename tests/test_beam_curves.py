@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from siltworks.functions.elastica import elastica_shape
-from siltworks.plans.beams.theory import analytic_beam_curves, large_deflection_curves
+from siltworks.plans.beams.deflection import beam_deflection
+from siltworks.plans.beams.theory import analytic_beam_curves, beam_deflection_overlay, large_deflection_curves
 from tests.support import plain
 from tests.support.comparison import assert_same_rows, rows_of
 
@@ -73,6 +74,19 @@ def test_large_deflection_agrees_with_a_spectral_solution(spark, archive):
         )
 
 
+def test_the_overlay_holds_the_simulated_and_both_theoretical_shapes(spark, messy_archive):
+    simulated = beam_deflection(spark, messy_archive).collect()
+    expected = [(row.run_id, "simulated", row.sim_time, row.x0, row.x, row.deflection) for row in simulated]
+    for run_id, modulus, load in loaded_beams(messy_archive):
+        factor = load / (modulus * 0.000225)
+        for x in np.arange(100) / 100:
+            expected.append((run_id, "small_deflection", None, x, x, -factor / 24 * x * x * (6 - 4 * x + x * x)))
+        for station, place in enumerate(spectral_shape(factor), 1):
+            expected.append((run_id, "large_deflection", None, station / 20, *place))
+    assert len({row[1] for row in expected}) == 3
+    assert_same_rows(beam_deflection_overlay(spark, messy_archive), expected, tolerance=3e-4)
+
+
 @pytest.mark.parametrize("load", [0.3, 12.0, 900.0, 1e5])
 def test_shape_is_accurate_from_light_to_crushing_loads(spark, load):
     np.testing.assert_allclose(shape_under(spark, load), spectral_shape(load), rtol=3e-4)

@@ -6,7 +6,7 @@ import pytest
 
 from siltworks.plans.beams.deflection import beam_deflection
 from siltworks.plans.beams.sections import pore_pressure_momentum
-from siltworks.plans.columns.extracts import paste_extracts
+from siltworks.plans.columns.extracts import paste_extracts, scatter
 from siltworks.plans.columns.isochrones import consolidation_isochrones
 from siltworks.plans.loading.dumps import ingest_particle_dumps, merge_pressure_dumps
 from siltworks.plans.loading.listings import load_timestep_index
@@ -17,6 +17,7 @@ from siltworks.plans.requests.selection import resolve_snapshot_selectors, selec
 from siltworks.plans.requests.serving import serve_plot_requests
 from siltworks.plans.series import MissingParticleError
 from siltworks.sinks.output import Output
+from siltworks.sources.archive import Archive
 from tests.support.archives import at, small_run, write_archive
 from tests.support.comparison import assert_matches_statement, assert_same_rows, rows_of
 
@@ -190,3 +191,13 @@ def test_serving_resumes_after_a_failed_recipe_without_doubling_anything(spark,
     assert_same_rows(
         output.read("rejected").select("request_id", "reason", "unknown_paths"), [(3, "bad_path", ["/a", "/b"])]
     )
+
+
+def test_any_two_variables_can_be_scattered_or_pasted(spark, make_archive):
+    position, stress = "0.5 0 0 1 0.1 0.2 0.3", "0.5 0 0 1 11 12 13 21 22 23 31 32 33"
+    texts = [(1, 7, "p.x", 0, at(), f"h\nh\n{position}"), (2, 7, "p.stress", 0, at(), f"h\nh\n{stress}")]
+    archive = make_archive(dumps=texts)
+    dumps = Archive(spark, archive).table("dumps")
+    assert_same_rows(scatter(dumps, "x", "sigma22"), [(7, 0.5, 0.1, 22.0)])
+    assert_same_rows(scatter(dumps, "z", "y"), [(7, 0.5, 0.3, 0.2)])
+    assert_same_rows(paste_extracts(spark, archive, left="p.x", right="p.stress"), [(7, 3, f"{position}\t{stress}")])
