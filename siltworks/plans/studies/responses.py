@@ -30,6 +30,7 @@ from siltworks.sources.specs import (
     first_positive,
     grid_cells,
     load_points,
+    readable_specs,
     with_spec_values,
 )
 
