@@ -46,6 +46,11 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def round_down(value: Column) -> Column:
+    """The floor as a double. Spark's `floor` gives a bigint, which cannot hold every double."""
+    return F.when(F.rint(value) > value, F.rint(value) - 1).otherwise(F.rint(value))
+
+
 def round_exact(value: Column, decimals: int) -> Column:
     """Round the exact binary value of a double, ties to even, as Python's `round` does.
 

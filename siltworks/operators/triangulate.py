@@ -15,13 +15,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siltworks.functions.numbers import is_finite, round_down
 from siltworks.operators.delaunay import delaunay
+from siltworks.operators.lookup import Lookup
 from siltworks.operators.rows import first_per_key, stack
 from siltworks.schema import SNAPSHOT
 from siltworks.session import checkpointed, task_count
 
-TILE = [*SNAPSHOT, "centre_x", "centre_y"]
+TILE = [*SNAPSHOT, "tile_x", "tile_y"]
 POINTS_PER_TILE = 30_000
+OVERFULL = 4
 TILE_GROWTH = 8
 ROUNDING = 2.0**-51
 
@@ -34,7 +37,7 @@ def triangulate(particles: DataFrame, points_per_tile: int = POINTS_PER_TILE) ->
     corners are on one line, but for rounding, are left out.
     """
     points = checkpointed(first_per_key(particles, [*SNAPSHOT, "x", "y"], ["particle_id"]))
-    tilings = _tilings(points, points_per_tile)
+    tilings = plan_tiles(points, points_per_tile)
     tiled_passes = tilings.agg(F.max("passes_left")).first()[0] or 0
 
     # A piece is a single point or a triangle. At the start, each point is a part of its own.
@@ -51,13 +54,28 @@ def triangulate(particles: DataFrame, points_per_tile: int = POINTS_PER_TILE) ->
     for _ in range(tiled_passes):
         merged = checkpointed(_merge_tiles(pieces))
         settled.append(merged.where("settled"))
-        coarser = {"tile_size": F.col("tile_size") * TILE_GROWTH, "passes_left": F.col("passes_left") - 1}
-        pieces = merged.where(~F.col("settled")).withColumns(coarser)
+        pieces = _passes_later(merged.where(~F.col("settled")), 1)
     return stack(*settled, _merge_tiles(pieces)).where(F.col("area") > 0).select(*SNAPSHOT, "vertices", "area")
 
 
-def _tilings(points: DataFrame, points_per_tile: int) -> DataFrame:
-    """The first tile size and the number of tiled passes of the snapshots too large for one tile.
+def plan_tiles(points: DataFrame, points_per_tile: int) -> DataFrame:
+    """The first `tile_size` and the tiled `passes_left` of the snapshots too large for one tile.
+
+    Where points crowd together, a snapshot starts with smaller tiles, until none of them is overfull.
+    """
+    tilings = _even_tilings(points, points_per_tile)
+    while not tilings.isEmpty():
+        tiles = _in_tiles(Lookup(tilings, SNAPSHOT).attach(points)).groupBy(*TILE).count()
+        overfull = tiles.where((F.col("count") > OVERFULL * points_per_tile) & is_finite("tile_x", "tile_y"))
+        crowded = checkpointed(tilings.join(overfull, SNAPSHOT, "semi"))
+        if crowded.isEmpty():
+            break
+        tilings = checkpointed(stack(tilings.join(crowded, SNAPSHOT, "anti"), _passes_later(crowded, -1)))
+    return tilings
+
+
+def _even_tilings(points: DataFrame, points_per_tile: int) -> DataFrame:
+    """The tilings that would do if the points were spread evenly.
 
     The size comes from the spread of the middle half of the points, which particles flung away by a
     blow-up do not disturb. It is a power of two, so that the edges of tiles are exact.
@@ -77,14 +95,25 @@ def _tilings(points: DataFrame, points_per_tile: int) -> DataFrame:
     )
 
 
-def _merge_tiles(pieces: DataFrame) -> DataFrame:
-    """Bring the pieces of each tile together and merge them. The last pass has one tile per snapshot."""
-    size, corner = F.col("tile_size"), F.col("vertices")[0]
+def _passes_later(tiled: DataFrame, passes: int) -> DataFrame:
+    grown = F.col("tile_size") * TILE_GROWTH**passes
+    return tiled.withColumns({"tile_size": grown, "passes_left": F.col("passes_left") - passes})
+
+
+def _in_tiles(placed: DataFrame) -> DataFrame:
+    """Add the lower left corner of the tile that holds `x` and `y`. The last pass has one tile per snapshot."""
+    size, is_tiled = F.col("tile_size"), F.col("passes_left") > 0
     for axis in "xy":
-        centre = (F.floor(corner[axis] / size) + 0.5) * size
-        pieces = pieces.withColumn(f"centre_{axis}", F.when(F.col("passes_left") > 0, centre).otherwise(0.0))
-    by_tile = pieces.repartition(task_count(pieces.sparkSession), *TILE).sortWithinPartitions(*TILE)
-    return by_tile.mapInArrow(lambda batches: map(_merge_batch, _whole_tiles(batches)), pieces.schema)
+        corner = round_down(F.col(axis) / size) * size
+        placed = placed.withColumn(f"tile_{axis}", F.when(is_tiled, corner).otherwise(0.0))
+    return placed
+
+
+def _merge_tiles(pieces: DataFrame) -> DataFrame:
+    """Bring the pieces of each tile together, by their first corner, and merge them."""
+    tiled = _in_tiles(pieces.withColumns({axis: F.col("vertices")[0][axis] for axis in "xy"})).drop("x", "y")
+    by_tile = tiled.repartition(task_count(pieces.sparkSession), *TILE).sortWithinPartitions(*TILE)
+    return by_tile.mapInArrow(lambda batches: map(_merge_batch, _whole_tiles(batches)), tiled.schema)
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,7 +176,8 @@ def _as_records(rows: np.ndarray) -> np.ndarray:
 
 def _circle_inside(corners: np.ndarray, tiles: pa.RecordBatch) -> np.ndarray:
     """Which circumcircles lie safely inside their tile. In doubt the answer is no, which costs only time."""
-    centres, sizes = np.column_stack([tiles["centre_x"], tiles["centre_y"]]), np.asarray(tiles["tile_size"])
+    sizes = np.asarray(tiles["tile_size"])
+    centres = np.column_stack([tiles["tile_x"], tiles["tile_y"]]) + sizes[:, None] / 2
     with np.errstate(all="ignore"):
         (bx, by), (cx, cy) = (corners[:, 1] - corners[:, 0]).T, (corners[:, 2] - corners[:, 0]).T
         bb, cc, cross = bx * bx + by * by, cx * cx + cy * cy, 2 * (bx * cy - by * cx)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from siltworks.operators.delaunay import delaunay
 from siltworks.operators.regions import label_regions
-from siltworks.operators.triangulate import triangulate
+from siltworks.operators.triangulate import OVERFULL, plan_tiles, triangulate
 from siltworks.plans.beams.contours import contour_isolines, contour_triangulation
 from siltworks.plans.beams.raster import high_pressure_zones
 from tests.support import plain
@@ -89,6 +89,18 @@ def test_tiled_triangulation_equals_that_of_the_whole_snapshot(spark):
     assert sorted(tiled) == sorted(whole)
 
 
+def test_a_dense_cluster_is_split_into_smaller_tiles(spark):
+    random = Random(9)
+    spreads = [1.0] * 600 + [0.01] * 300
+    cloud = [(random.uniform(-spread, spread), random.uniform(-spread, spread)) for spread in spreads]
+    rows = [(1, 0.5, index, *place) for index, place in enumerate(cloud)]
+    particles = spark.createDataFrame(rows, "run_id bigint, sim_time double, particle_id bigint, x double, y double")
+    size = plan_tiles(particles, 30).first().tile_size
+    assert max(Counter((x // size, y // size) for x, y in cloud).values()) <= OVERFULL * 30
+    tiled = [ids for (ids,) in rows_of(triangulate(particles, 30).select("vertices.particle_id"))]
+    assert sorted(tiled) == sorted(delaunay(cloud)[0].tolist())
+
+
 def test_every_chosen_beam_snapshot_gets_a_delaunay_mesh(spark, archive):
     meshes = plain.grouped(rows_of(contour_triangulation(spark, archive)), lambda row: row[:2])
     assert meshes
