@@ -5,6 +5,7 @@ import ast
 import inspect
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from siltworks.jobs import all_jobs
@@ -36,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     try:
         arguments.command(build_session(), arguments).show(truncate=60)
-    except (FileNotFoundError, MissingParticleError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, MissingParticleError, ValueError) as error:
         parser.exit(1, f"siltworks: {error}\n")
 
 

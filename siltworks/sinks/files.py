@@ -17,6 +17,7 @@ from siltworks.session import task_count
 from siltworks.sinks.folders import Folder
 
 LONGEST_NAME_BYTES = 255
+LEAST_LINES_PER_TASK = 2000
 
 
 def safe_name(name: Column) -> Column:
@@ -39,10 +40,12 @@ def write_files(files: DataFrame, folder: str) -> None:
 def write_run_texts(rows: DataFrame, line: Column, order: Sequence[str], folder: str, header: str = "") -> None:
     """Write one `line` per row to `run_id=<id>/part-<n>.dat`, each file starting with `header`.
 
-    A run's lines follow `order`. A long run is shared among tasks and continues in its next part.
+    A run's lines follow `order`. A long run is shared among tasks and continues in its next part. The rows
+    are read more than once, so they should be stored ones.
     """
     lines = rows.select("run_id", *order, F.concat(line, F.lit("\n")).alias("content"))
-    ranged = lines.repartitionByRange(task_count(rows.sparkSession), "run_id", *order)
+    n_parts = min(task_count(rows.sparkSession), rows.count() // LEAST_LINES_PER_TASK + 1)
+    ranged = lines.repartitionByRange(n_parts, "run_id", *order)
     part = F.lpad(F.spark_partition_id(), 7, "0")
     path = F.concat(F.lit("run_id="), "run_id", F.lit("/part-"), part, F.lit(".dat"))
     _write_pieces(ranged.sortWithinPartitions("run_id", *order).select(path.alias("path"), "content"), folder, header)

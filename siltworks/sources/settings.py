@@ -31,20 +31,26 @@ from siltworks.schema import SCHEMAS
 def read_settings_files(spark: SparkSession, path: str, spec_id: int) -> DataFrame:
     """One settings file, or the `.yaml` files of a folder, as sweeps over the spec `spec_id`."""
     files = spark.read.load(str(path), "binaryFile", pathGlobFilter="*.{yaml,yml}")
-    sweeps = files.select("path", F.from_json(_as_json("content"), SCHEMAS["sweeps"]).alias("sweep"))
+    sweeps = files.select("path", F.from_json(_as_json("path", "content"), SCHEMAS["sweeps"]).alias("sweep"))
     ids = {"sweep_id": F.xxhash64("path").bitwiseAND(2**63 - 1), "spec_id": F.lit(spec_id).cast("bigint")}
     return sweeps.select("path", "sweep.*").withColumns(ids).drop("path")
 
 
 @F.udf(returnType=StringType(), useArrow=True)
-def _as_json(content: bytes) -> str:
+def _as_json(path: str, content: bytes) -> str:
     try:
         import yaml
     except ImportError as error:
         raise ImportError("Reading settings files needs PyYAML; install siltworks[yaml].") from error
 
-    # The base loader builds only text, lists and maps, whatever tags a file carries.
-    entries = yaml.load(bytes(content), yaml.BaseLoader) or {}
+    try:
+        # The base loader builds only text, lists and maps, whatever tags a file carries.
+        return json.dumps(_as_sweep(yaml.load(bytes(content), yaml.BaseLoader) or {}))
+    except (yaml.YAMLError, AttributeError, KeyError, TypeError) as error:
+        raise ValueError(f"{path} is not a valid settings file: {error}") from error
+
+
+def _as_sweep(entries: dict) -> dict:
     sweep = {"combine_dir": entries.pop("combine", None)}
     if "material_model" in entries:
         model = entries.pop("material_model")
@@ -60,7 +66,7 @@ def _as_json(content: bytes) -> str:
         is_choice = sweep["combine_dir"] is not None and isinstance(entry, list)
         return [_spelt(value) for value in (entry if is_choice else [entry])]
 
-    return json.dumps(sweep | {"settings": [{"tag": tag, "vals": values(entry)} for tag, entry in entries.items()]})
+    return sweep | {"settings": [{"tag": tag, "vals": values(entry)} for tag, entry in entries.items()]}
 
 
 def _spelt(value: str | list) -> str:

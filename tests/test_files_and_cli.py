@@ -3,7 +3,7 @@
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import PythonException
 
 from siltworks.cli import main
 from siltworks.jobs import all_jobs
@@ -101,6 +101,14 @@ def test_generate_writes_a_single_edit_from_yaml(put, output, capsys):
     assert "friction|unknown_tag" in capsys.readouterr().out
 
 
+def test_broken_input_is_named(put, tmp_path, output, capsys):
+    with pytest.raises(PythonException, match="cut.yaml is not a valid settings file"):
+        main(["generate", put("base.ups", SPEC), put("cut.yaml", "density: [1, 2"), "--out", output.folder])
+    with pytest.raises(SystemExit):
+        main(["job", "log_tail", "--data", str(tmp_path / "gone"), "--out", output.folder])
+    assert "gone/log_lines.parquet" in capsys.readouterr().err
+
+
 def test_catalog_reads_a_folder_without_its_subfolders(put, output):
     for name in "a.ups.bak", "sub/b.ups":
         put(name, SPEC)
@@ -147,7 +155,7 @@ def test_particle_writes_all_that_is_stored_of_one_particle(make_archive, output
     assert dict(zip(header, last, strict=True))["pore_pressure"] == ""
 
 
-def test_a_farm_is_imported_and_then_plotted_and_watched(spark, put, tmp_path, output):
+def test_a_farm_is_imported_and_then_plotted_and_watched(spark, put, tmp_path, output, capsys):
     suite = "2025/côte 50%+"
     put(f"{suite}/cote.ups", SPEC.replace(b"<density>", b"<maxTime>2</maxTime><density>"))
     put(f"{suite}/cote.log", "Time=0.25\nTime=0.5\n")
@@ -184,5 +192,6 @@ def test_a_farm_is_imported_and_then_plotted_and_watched(spark, put, tmp_path, o
     )
     assert_same_rows(output.read("points").select("sim_time", "pressure_norm", "depth_norm"), [(0.1, 0.25, 0.75)])
     assert_same_rows(output.read("absent_snapshots").select("sim_time"), [(0.0,), (0.0,)])
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(SystemExit):
         main(command)
+    assert "already exists" in capsys.readouterr().err
