@@ -15,6 +15,7 @@ T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+SINGLE_MACHINE_TASKS = 8
 
 # What the plans rely on to spread a hot run. These can also be set in a running session.
 SKEW_SETTINGS = {
@@ -96,8 +97,10 @@ def task_count(spark: SparkSession) -> int:
     """Partitions for a step whose cost lies in computing or in opening files, not in its bytes.
 
     Adaptive execution sizes partitions by bytes and would fold such a step into too few tasks.
+    A cluster may grow beyond the cores that it has now; a single machine cannot.
     """
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(PARTITIONS_SETTING)))
+    planned = SINGLE_MACHINE_TASKS if _is_single_machine(spark) else int(spark.conf.get(PARTITIONS_SETTING))
+    return max(spark.sparkContext.defaultParallelism, planned)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

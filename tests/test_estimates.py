@@ -101,9 +101,8 @@ def test_surrogate_scores_every_held_out_snapshot(spark, archive):
 def test_surrogate_is_five_times_better_than_any_constant_and_can_be_reused(spark, sample_archives, out_dir):
     scored = consolidation_surrogate(spark, str(sample_archives / "sf0.1"), out_dir).collect()
     best_constant = median(row.actual for row in scored)
-    assert fmean(
-        abs(row.actual - row.predicted) for row in scored
-    ) < fmean(abs(row.actual - best_constant) for row in scored) / 5
+    constant_error = fmean(abs(row.actual - best_constant) for row in scored)
+    assert fmean(abs(row.actual - row.predicted) for row in scored) < constant_error / 5
 
     specs = new_specs(spark, "permeability", [2e-4, 5e-3])
     tight, loose = predict_remaining_pressure(specs, [0.2], Output(spark, out_dir)).orderBy("spec_id").collect()

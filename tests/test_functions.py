@@ -70,9 +70,8 @@ def test_rounding_agrees_with_python_on_and_around_ties(apply, decimals):
     values = [
         *ties, *(math.nextafter(tie, side) for tie in ties for side in (0, math.inf)), 0.0625, 5e-324, 1.7e308, math.inf
     ]
-    assert apply(
-        lambda column: round_exact(column, decimals), values, "double"
-    ) == [round(value, decimals) for value in values]
+    rounded = apply(lambda column: round_exact(column, decimals), values, "double")
+    assert rounded == [round(value, decimals) for value in values]
 
 
 def test_plain_decimals_are_the_shortest_that_read_back(apply):
