@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType, StringType, StructField
+from pyspark.sql.types import BinaryType, BooleanType, NumericType, StringType, StructField
 
 from siltworks.session import checkpointed
 
@@ -33,8 +33,7 @@ class Lookup:
         self.keys = list(keys)
         bounds = [F.array(F.min(key), F.max(key)) for key in keys]
         self.n_rows, n_bytes, *self._bounds = self.rows.agg(F.count("*"), F.sum(row_bytes), *bounds).first()
-        limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        self._build_side = F.broadcast(self.rows) if (n_bytes or 0) <= limit else self.rows.hint("merge")
+        self._build_side = _build_side(self.rows, n_bytes)
         self._scan_filter = self._key_filter()
 
     def attach(self, table: DataFrame) -> DataFrame:
@@ -53,8 +52,26 @@ class Lookup:
         return reduce(and_, (reduce(or_, (_between(key, *span) for span in spans[key])) for key in self.keys))
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """One side of a join, computed once and broadcast only if it is found to fit.
+
+    If it does not, both sides are shuffled afresh, which lets Spark split a hot key of the other side.
+    """
+    stored = checkpointed(rows)
+    return _build_side(stored, stored.agg(F.sum(sum(map(_value_bytes, rows.schema)))).first()[0])
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The most that a job may broadcast at once."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def _build_side(rows: DataFrame, n_bytes: int | None) -> DataFrame:
+    return F.broadcast(rows) if (n_bytes or 0) <= broadcast_bytes(rows.sparkSession) else rows.hint("merge")
+
+
 def _value_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, StringType):
+    if isinstance(field.dataType, StringType | BinaryType):
         return F.zeroifnull(F.octet_length(field.name)) + BYTES_PER_VALUE
     if isinstance(field.dataType, NumericType | BooleanType):
         return F.lit(BYTES_PER_VALUE)

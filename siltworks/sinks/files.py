@@ -1,7 +1,6 @@
 """Writing text files under exact names, for programs that do not read tables."""
 
 import posixpath
-import re
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
@@ -57,8 +56,7 @@ def _write_pieces(pieces: DataFrame, folder: str, header: str = "") -> None:
     Each task writes its own files. A file gets its name only once it is whole, so an attempt that is
     lost or repeated cannot damage what another has written.
     """
-    # Arrow knows Hadoop's S3 connectors under one scheme.
-    uri = re.sub(r"\As3[an]:", "s3:", Folder(pieces.sparkSession, folder).uri)
+    uri = Folder(pieces.sparkSession, folder).arrow_uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = fs.FileSystem.from_uri(uri)

@@ -1,5 +1,7 @@
 """The few folder operations that Spark's readers and writers do not offer."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -16,12 +18,24 @@ class Folder:
         """The folder's full address, scheme included."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    @property
+    def arrow_uri(self) -> str:
+        """The address by which a task opens the folder. Arrow knows Hadoop's S3 connectors under one scheme."""
+        return re.sub(r"\As3[an]:", "s3:", self.uri)
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
         if not self._files.exists(self._path):
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
+    def has_files(self, count: int) -> bool:
+        """True if at least `count` data files lie at or below this path. The listing stops there."""
+        files = self._files.listFiles(self._path, True)
+        while count > 0 and files.hasNext():
+            count -= not files.next().getPath().getName().startswith(("_", "."))
+        return count <= 0
+
     def create_marker(self, name: str) -> None:
         """Create an empty file. Fails if it exists, so two writers cannot both claim a name."""
         self._files.create(self._hadoop_path(self._path, name), False).close()

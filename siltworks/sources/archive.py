@@ -5,6 +5,13 @@ from pyspark.sql import functions as F
 
 from siltworks.schema import SCHEMAS
 from siltworks.session import enable_skew_handling
+from siltworks.sinks.folders import Folder
+
+
+def on_all_cores(rows: DataFrame, path: str) -> DataFrame:
+    """The rows read from `path`, dealt out by their first column if it has fewer files than there are cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if Folder(rows.sparkSession, path).has_files(cores) else rows.repartition(cores, rows.columns[0])
 
 
 class Archive:
@@ -25,9 +32,7 @@ class Archive:
 
     def documents(self, name: str) -> DataFrame:
         """A table whose rows are costly to parse, dealt out to all cores if it has too few files."""
-        rows = self.table(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, rows.columns[0])
+        return on_all_cores(self.table(name), self.path(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that arrive in it."""
