@@ -23,11 +23,6 @@ def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     return offsets
 
 
-def owners(offsets: np.ndarray) -> np.ndarray:
-    """For each item of a ragged array, the number of its piece."""
-    return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-
-
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All indices of the ranges with these starts and lengths, one range after the other."""
     offsets = offsets_of(lengths)
@@ -42,13 +37,6 @@ def sums_between(values: np.ndarray, offsets: np.ndarray, dtype: type = np.int64
     return sums
 
 
-def run_offsets(*columns: np.ndarray) -> np.ndarray:
-    """The offsets of the runs of rows that are equal in all columns."""
-    changes = np.ones(len(columns[0]) + 1, bool)
-    changes[1:-1] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
-    return np.flatnonzero(changes)
-
-
 def distinct_within(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct values of each piece of a ragged array, and their offsets."""
     values = values.copy()

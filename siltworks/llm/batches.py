@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from siltworks.llm.arrays import offsets_of, run_offsets
+from siltworks.functions.arrays import run_offsets
+from siltworks.llm.arrays import offsets_of
 
 CHUNK_BYTES = 2**20
 
@@ -53,21 +54,3 @@ def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTE
         bytes_before = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
         for start, end in pairwise(run_offsets(bytes_before // chunk_bytes)):
             yield batch.slice(start, end - start)
-
-
-def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Recut batches sorted by integer `keys` so that none splits a group. Each comes with its groups' offsets.
-
-    One group is held at a time, so the keys must bound its size.
-    """
-    unfinished = None
-    for batch in filter(len, batches):
-        batch = batch if unfinished is None else pa.concat_batches([unfinished, batch])
-        values = [batch[key].fill_null(0).to_numpy() for key in keys]
-        nulls = [batch[key].is_null().to_numpy(zero_copy_only=False) for key in keys]
-        offsets = run_offsets(*values, *nulls)[:-1]
-        if offsets[-1]:
-            yield batch.slice(0, offsets[-1]), offsets
-        unfinished = batch.slice(offsets[-1])
-    if unfinished is not None:
-        yield unfinished, np.array([0, len(unfinished)])

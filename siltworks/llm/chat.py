@@ -16,9 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from siltworks.functions.arrays import whole_groups
 from siltworks.functions.numbers import quotient
 from siltworks.llm.arrays import offsets_of, ranges
-from siltworks.llm.batches import Columns, map_batches, text_chunks, whole_groups
+from siltworks.llm.batches import Columns, map_batches, text_chunks
 
 OPEN, SAY, CLOSE = "<turn>", "<say>", "</turn>"
 TURN = re.compile(f"{OPEN}(.*?){SAY}(.*?){CLOSE}\n", re.DOTALL)

@@ -43,6 +43,14 @@ class LanguageModel:
 
     entries: DataFrame
 
+    def for_own_texts(self) -> "LanguageModel":
+        """The model by which to score the texts that it was counted from.
+
+        Each n-gram then has the probability that it would have without the occurrence being scored. Noise
+        would otherwise look well predicted, as each of its unique n-grams is the only continuation ever seen.
+        """
+        return LanguageModel(self.entries.withColumn("weight", F.coalesce("weight_left_out", "weight")))
+
 
 def fit_language_model(docs: DataFrame) -> LanguageModel:
     """Count every n-gram of every `text`, by `lang`, and smooth the counts. A null language is one of its own."""
@@ -52,28 +60,41 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
     # A context has at most 256 continuations, and an n-gram at most 256 extensions, so no key here is hot.
     context = F.col("gram").bitwiseOR(CONTEXT_MARK)
     siblings = Window.partitionBy(context)
-    discount = F.element_at(F.array("d1", "d2", "d3"), F.least("n", F.lit(3)).cast("int"))
-    total = F.sum("n").over(siblings)
+    n, total = F.col("n"), F.sum("n").over(siblings)
+    freed = F.sum(_discount(n)).over(siblings)
+    freed_left_out = freed - _discount(n) + _discount(n - 1)
     shares = checkpointed(
         adjusted.join(measured(_discounts(adjusted)), ["language", "order"]).select(
             "gram",
             "order",
-            ((F.col("n") - discount) / total).alias("own"),
-            (F.sum(discount).over(siblings) / total).alias("backoff"),
+            "n",
+            ((n - _discount(n)) / total).alias("own"),
+            (freed / total).alias("backoff"),
+            F.zeroifnull(F.try_divide(n - 1 - _discount(n - 1), total - 1)).alias("own_left_out"),
+            F.coalesce(F.try_divide(freed_left_out, total - 1), F.lit(1.0)).alias("backoff_left_out"),
             (F.col("gram") == F.min("gram").over(siblings)).alias("is_first"),
         )
     )
 
+    probability = F.col("own") + F.col("backoff") * F.col("lower")
+    # A shorter n-gram loses one of its left neighbours only if the longer one is gone altogether.
+    lower = F.when(n == 1, F.col("lower_left_out")).otherwise(F.col("lower"))
+    left_out = F.col("own_left_out") + F.col("backoff_left_out") * lower
     orders = []
     for order in range(1, ORDER + 1):
         grams = shares.where(F.col("order") == order).withColumn("shorter", _shortened(F.col("gram"), order - 1))
         if orders:
-            grams = grams.join(expanded(orders[-1].toDF("shorter", "lower")), "shorter")
-        lower = F.col("lower") if orders else UNIFORM
-        orders.append(grams.select("gram", (F.col("own") + F.col("backoff") * lower).alias("value")))
-    contexts = shares.where("is_first").select(context.alias("gram"), F.col("backoff").alias("value"))
-    entries = stack(*orders, contexts).select("gram", F.log("value").cast("float").alias("weight"))
-    return LanguageModel(checkpointed(entries.hint("rebalance")))
+            grams = grams.join(expanded(orders[-1].toDF("shorter", "lower", "lower_left_out")), "shorter")
+        else:
+            grams = grams.withColumns({"lower": F.lit(UNIFORM), "lower_left_out": F.lit(UNIFORM)})
+        orders.append(grams.select("gram", probability.alias("weight"), left_out.alias("weight_left_out")))
+    contexts = shares.where("is_first").select(context.alias("gram"), F.col("backoff").alias("weight"))
+    logarithms = {name: F.log(name).cast("float") for name in ("weight", "weight_left_out")}
+    return LanguageModel(checkpointed(stack(*orders, contexts).withColumns(logarithms).hint("rebalance")))
+
+
+def _discount(count: Column) -> Column:
+    return F.array(F.lit(0.0), "d1", "d2", "d3")[F.least(count, F.lit(3))]
 
 
 def _shortened(grams: Column, order: int) -> Column:

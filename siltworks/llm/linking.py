@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.llm.arrays import owners
-from siltworks.llm.batches import Columns, map_batches, text_chunks, whole_groups
+from siltworks.functions.arrays import owners, united, whole_groups
+from siltworks.llm.batches import Columns, map_batches, text_chunks
 from siltworks.operators.lookup import measured
 from siltworks.operators.rows import expanded, stack
 from siltworks.session import checkpointed, task_count
@@ -104,15 +104,7 @@ def first_connected(offsets: np.ndarray, roots: np.ndarray, sides: np.ndarray, l
         apart = left[(labels[left] != labels[left + distance]) & (sides[left] != sides[left + distance])]
         joined = apart[linked(apart, apart + distance)]
         if len(joined):
-            labels = _united(labels, joined, joined + distance)
+            labels = united(labels, joined, joined + distance)
             is_split = np.maximum.reduceat(labels, offsets[:-1]) > offsets[:-1]
             left = left[is_split[tiles[left]]]
     return labels
-
-
-def _united(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    while (labels[left] != labels[right]).any():
-        np.minimum.at(labels, np.maximum(labels[left], labels[right]), np.minimum(labels[left], labels[right]))
-        while ((jumped := labels[labels]) != labels).any():
-            labels = jumped
-    return labels

@@ -16,7 +16,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.llm.arrays import binary_array, distinct_within, offsets_of, owners, ranges, sums_between
+from siltworks.functions.arrays import owners
+from siltworks.llm.arrays import binary_array, distinct_within, offsets_of, ranges, sums_between
 from siltworks.llm.batches import Columns, map_texts
 from siltworks.llm.linking import PairTest, spanning_links
 from siltworks.llm.minhash import SKETCH_WORDS, MinHash, odd_sketches

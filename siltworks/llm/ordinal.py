@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-from siltworks.llm.arrays import owners
+from siltworks.functions.arrays import owners
 
 MOST_STEPS = 300
 REMEMBERED_STEPS = 10

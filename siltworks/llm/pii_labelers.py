@@ -169,7 +169,7 @@ KINDS = (
     Kind(
         "name",
         candidates=rf"(?=\p{{Lu}})(?<!\p{{L}})(?!(?iu:{TITLES}) )\p{{Lu}}\p{{Ll}}++(?: \p{{Lu}}\p{{Ll}}++)++",
-        trace=r" (?<=\p{Ll} )\p{Lu}",
+        trace=r" \p{Lu}(?<=\p{Ll}..)",
         usual_form=rf"(?:\p{{L}}+ )?(?iu:{GIVEN_NAMES})(?: \p{{L}}+){{1,2}}",
         impersonal=rf"\b(?:{IMPERSONAL_WORDS})\b",
         cues=f"{TITLES}|author|name|named|nom|nombre|patient|signed",

@@ -44,7 +44,8 @@ def assess_quality(
     """
     is_short = F.col("n_words") < least_words
     is_repetitive = 100 * F.col("n_repeat_words") > most_repeat_percent * F.col("n_words")
-    scores = score_perplexity(docs, model or fit_language_model(docs), ["doc_id", "lang"], (STATISTICS, _statistics))
+    model = model or fit_language_model(docs).for_own_texts()
+    scores = score_perplexity(docs, model, ["doc_id", "lang"], (STATISTICS, _statistics))
     scored = checkpointed(
         scores.withColumns({"base_failed": is_short | is_repetitive, "language": F.coalesce("lang", F.lit(""))})
     )

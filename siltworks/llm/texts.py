@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from siltworks.llm.arrays import GOLDEN, mix, offsets_of, owners, ranges
+from siltworks.functions.arrays import owners
+from siltworks.llm.arrays import GOLDEN, mix, offsets_of, ranges
 
 WHITE_SPACE = b" \t\n\v\f\r"
 # Tables for `bytes.translate` that give 1 for the bytes that words are made of.

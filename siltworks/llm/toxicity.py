@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.llm.arrays import SortedHashes, distinct_within, mix, offsets_of, owners, sums_between
+from siltworks.functions.arrays import owners
+from siltworks.llm.arrays import SortedHashes, distinct_within, mix, offsets_of, sums_between
 from siltworks.llm.batches import CHUNK_BYTES, Columns, map_batches, map_texts, text_chunks
 from siltworks.llm.ordinal import fit_ordinal, sigmoid
 from siltworks.llm.texts import ALPHANUMERIC, LOW_BYTES, loads, split_words, utf8
@@ -97,26 +98,26 @@ def score_severity(docs: DataFrame, model: SeverityModel, keep: Sequence[str] =
 
 
 def _features(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct feature hashes of each text, and their offsets."""
+    """The feature hashes of each text, repeats included, and their offsets."""
     lowered = [text.decode(errors="replace").lower().encode() for text in utf8(batch["text"])]
     words = split_words(lowered, ALPHANUMERIC)
     heads = loads(words.data)[words.starts]
     hashes = np.stack([words.hashes(), *(mix(heads & LOW_BYTES[size]) for size in STEM_BYTES)], axis=1)
     is_long_enough = (words.ends - words.starts)[:, None] >= (0, *STEM_BYTES)
     offsets = offsets_of(sums_between(is_long_enough.ravel(), words.offsets * hashes.shape[1]))
-    return distinct_within(hashes[is_long_enough], offsets)
+    return hashes[is_long_enough], offsets
 
 
 def _known_features(batch: pa.RecordBatch, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     hashes, offsets = _features(batch)
     numbers = SortedHashes(features).find(hashes)
     is_known = numbers < len(features)
-    return numbers[is_known], offsets_of(sums_between(is_known, offsets))
+    return distinct_within(numbers[is_known], offsets_of(sums_between(is_known, offsets)))
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for chunk in text_chunks(batches, 2 * CHUNK_BYTES):
-        hashes, offsets = _features(chunk)
+        hashes, offsets = distinct_within(*_features(chunk))
         in_toxic = hashes[(chunk["grade"].to_numpy() > 0)[owners(offsets)]]
         distinct, counts = np.unique(hashes, return_counts=True)
         yield distinct.view(np.int64), counts, np.bincount(np.searchsorted(distinct, in_toxic), minlength=len(distinct))

@@ -12,6 +12,8 @@ ITERATIONS = 100
 # A labeler's prior accuracy counts as this many votes, plus this share of those that it casts. Without the
 # share, one that mostly votes alone, so that nothing can contradict it, would drift freely on a large corpus.
 PRIOR_VOTES, PRIOR_SHARE = 20, 1.0
+# However often a labeler is outvoted, its vote against a span never turns into one for it.
+LEAST_ACCURACY = 0.55
 
 
 def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
@@ -26,7 +28,7 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, prior: np.ndarray
     for _ in range(ITERATIONS):
         truth = soft_labels(votes, accuracies)
         n_right = (counts * truth) @ (votes > 0) + (counts * (1 - truth)) @ (votes < 0)
-        accuracies = (n_right + n_prior * prior) / (n_cast + n_prior)
+        accuracies = np.maximum((n_right + n_prior * prior) / (n_cast + n_prior), LEAST_ACCURACY)
     return accuracies
 
 
