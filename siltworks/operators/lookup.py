@@ -1,21 +1,24 @@
-"""Joining a particle table to a derived table whose size the optimizer cannot know."""
+"""Joining a large table to a derived one whose size the optimizer cannot know."""
 
+import math
 import sys
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, BooleanType, NumericType, StringType, StructField
+from pyspark.sql.types import BinaryType, BooleanType, DoubleType, IntegralType, NumericType, StringType, StructField
 
 from siltworks.session import checkpointed
 
 BROADCAST_BYTES_SETTING = "spark.siltworks.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 BYTES_PER_VALUE = 8
-# Up to this many keys are spelt out in the filter that reaches the scan.
-LISTED_KEYS = 64
+# The filter that reaches the scan covers the values of a key with at most this many ranges.
+RANGES_PER_KEY = 16
+# The ranges are merged from cells, so many to each doubling of a value between 2**-OCTAVES and 2**OCTAVES.
+CELLS_PER_OCTAVE, OCTAVES = 128, 64
+
+Span = tuple[float, float]
 
 
 class Lookup:
@@ -24,32 +27,30 @@ class Lookup:
     Spark estimates such rows by the tables they came from, and so would shuffle a whole particle
     table to meet a few of them. Here they are computed once and measured. If they fit
     `spark.siltworks.broadcastBytes` they are broadcast; if not, they take an ordinary shuffle join.
-    Either way their keys become a filter, with which the scan skips files and row groups.
+    Either way their numeric keys become a filter, with which the scan skips files, row groups and pages.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         row_bytes = sum(map(_value_bytes, rows.schema))
         self.rows = checkpointed(rows)
         self.keys = list(keys)
-        bounds = [F.array(F.min(key), F.max(key)) for key in keys]
-        self.n_rows, n_bytes, *self._bounds = self.rows.agg(F.count("*"), F.sum(row_bytes), *bounds).first()
+        numeric = [key for key in keys if isinstance(rows.schema[key].dataType, IntegralType | DoubleType)]
+        n_bytes, cells = _survey(self.rows, row_bytes, numeric)
+        self.is_broadcast = n_bytes <= broadcast_bytes(rows.sparkSession)
         self._build_side = _build_side(self.rows, n_bytes)
-        self._scan_filter = self._key_filter()
+        self._scan_filter = " AND ".join(["true", *(_within(key, covering_ranges(cells[key])) for key in numeric)])
+
+    def prune(self, table: DataFrame) -> DataFrame:
+        """The rows of `table` that may have a match, found without a join."""
+        return table.where(self._scan_filter)
 
     def attach(self, table: DataFrame) -> DataFrame:
         """The rows of `table` that have a match, once per match and with its columns."""
-        return table.where(self._scan_filter).join(self._build_side, self.keys)
+        return self.prune(table).join(self._build_side, self.keys)
 
     def restrict(self, table: DataFrame) -> DataFrame:
         """The rows of `table` that have a match."""
-        return table.where(self._scan_filter).join(self._build_side, self.keys, "semi")
-
-    def _key_filter(self) -> Column:
-        spans = {key: [bounds] for key, bounds in zip(self.keys, self._bounds)}
-        if 0 < self.n_rows <= LISTED_KEYS:
-            listed = self.rows.take(self.n_rows)
-            spans = {key: {(row[key], row[key]) for row in listed} for key in self.keys}
-        return reduce(and_, (reduce(or_, (_between(key, *span) for span in spans[key])) for key in self.keys))
+        return self.prune(table).join(self._build_side, self.keys, "semi")
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def measured(rows: DataFrame) -> DataFrame:
     If it does not, both sides are shuffled afresh, which lets Spark split a hot key of the other side.
     """
     stored = checkpointed(rows)
-    return _build_side(stored, stored.agg(F.sum(sum(map(_value_bytes, rows.schema)))).first()[0])
+    return _build_side(stored, stored.agg(F.sum(sum(map(_value_bytes, rows.schema)))).first()[0] or 0)
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -66,8 +67,8 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def _build_side(rows: DataFrame, n_bytes: int | None) -> DataFrame:
-    return F.broadcast(rows) if (n_bytes or 0) <= broadcast_bytes(rows.sparkSession) else rows.hint("merge")
+def _build_side(rows: DataFrame, n_bytes: int) -> DataFrame:
+    return F.broadcast(rows) if n_bytes <= broadcast_bytes(rows.sparkSession) else rows.hint("merge")
 
 
 def _value_bytes(field: StructField) -> Column:
@@ -78,8 +79,38 @@ def _value_bytes(field: StructField) -> Column:
     raise TypeError(f"A lookup measures only text and columns of fixed width, not {field.simpleString()}.")
 
 
-def _between(key: str, low: float | str | None, high: float | str | None) -> Column:
-    if isinstance(low, float):
-        # Parquet, unlike Spark, sorts minus zero below zero.
-        low, high = low - sys.float_info.min, high + sys.float_info.min
-    return F.col(key).between(low, high)
+def _survey(rows: DataFrame, row_bytes: Column, keys: Sequence[str]) -> tuple[int, dict[str, list[Span]]]:
+    """The bytes of the rows, and for each key the least and greatest value in each cell that has any."""
+    cells = ["struct('' AS _key, 0L AS _cell)"]
+    for key in keys:
+        octave = f"least(greatest(log2(abs(double(`{key}`))), {-OCTAVES}), {OCTAVES})"
+        cells.append(f"struct('{key}' AS _key, 2 * floor({octave} * {CELLS_PER_OCTAVE}) + int(`{key}` < 0) AS _cell)")
+    summaries = (
+        rows.select("*", F.expr(f"inline(array({', '.join(cells)}))"))
+        .groupBy("_key", "_cell")
+        .agg(F.sum(row_bytes).alias("_bytes"), *(F.expr(f"array(min(`{key}`), max(`{key}`)) `{key}`") for key in keys))
+        .collect()
+    )
+    filled = [row for row in summaries if row["_cell"] is not None]
+    spans = {key: [tuple(row[key]) for row in filled if row["_key"] == key] for key in keys}
+    return sum(row["_bytes"] for row in filled if not row["_key"]), spans
+
+
+def covering_ranges(spans: Sequence[Span], most: int = RANGES_PER_KEY) -> list[Span] | None:
+    """At most `most` ranges that cover the disjoint spans and leave out the widest gaps; None unless all are finite."""
+    if not all(math.isfinite(end) for span in spans for end in span):
+        return None
+    spans = sorted(spans)
+    by_gap = sorted(range(1, len(spans)), key=lambda place: spans[place - 1][1] - spans[place][0])
+    firsts = [0, *sorted(by_gap[: most - 1])] if spans else []
+    return [(spans[first][0], spans[stop - 1][1]) for first, stop in zip(firsts, [*firsts[1:], len(spans)])]
+
+
+def _within(key: str, ranges: Sequence[Span] | None) -> str:
+    def between(low: float, high: float) -> str:
+        if isinstance(low, float):
+            # Parquet, unlike Spark, sorts minus zero below zero.
+            low, high = f"{low - sys.float_info.min}D", f"{high + sys.float_info.min}D"
+        return f"`{key}` >= {low} AND `{key}` <= {high}"
+
+    return "true" if ranges is None else f"({' OR '.join(['false', *(between(*span) for span in ranges)])})"

@@ -6,6 +6,8 @@ PARTICLE = ["run_id", "particle_id"]
 PARTICLE_STATE = [*SNAPSHOT, "particle_id"]
 # Rows of two particle tables describe the same particle if they agree in these columns.
 PAIR_KEY = [*PARTICLE_STATE, "patch", "matl"]
+# Plots ask for a few times of many runs. In this order, their scans skip all other times.
+STORAGE_ORDER = ["sim_time", "run_id", "particle_id"]
 
 # The laboratory experiments that runs model.
 SETUPS = ("beam", "column", "oedometer")
