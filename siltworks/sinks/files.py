@@ -36,18 +36,17 @@ def write_files(files: DataFrame, folder: str) -> None:
     _write_pieces(dealt.sortWithinPartitions("path"), folder)
 
 
-def write_run_texts(rows: DataFrame, line: Column, order: Sequence[str], folder: str, header: str = "") -> None:
-    """Write one `line` per row to `run_id=<id>/part-<n>.dat`, each file starting with `header`.
+def write_texts(rows: DataFrame, line: Column, by: Column, order: Sequence[str], folder: str, header: str = "") -> None:
+    """Write one `line` per row to `<by>/part-<n>.dat`, each file starting with `header`.
 
-    A run's lines follow `order`. A long run is shared among tasks and continues in its next part. The rows
-    are read more than once, so they should be stored ones.
+    The lines of a subfolder follow `order`. A long text is shared among tasks and continues in its next part.
+    The rows are read more than once, so they should be stored ones.
     """
-    lines = rows.select("run_id", *order, F.concat(line, F.lit("\n")).alias("content"))
+    lines = rows.select(by.alias("_by"), *order, F.concat(line, F.lit("\n")).alias("content"))
     n_parts = min(task_count(rows.sparkSession), rows.count() // LEAST_LINES_PER_TASK + 1)
-    ranged = lines.repartitionByRange(n_parts, "run_id", *order)
-    part = F.lpad(F.spark_partition_id(), 7, "0")
-    path = F.concat(F.lit("run_id="), "run_id", F.lit("/part-"), part, F.lit(".dat"))
-    _write_pieces(ranged.sortWithinPartitions("run_id", *order).select(path.alias("path"), "content"), folder, header)
+    ranged = lines.repartitionByRange(n_parts, "_by", *order)
+    path = F.concat("_by", F.lit("/part-"), F.lpad(F.spark_partition_id(), 7, "0"), F.lit(".dat"))
+    _write_pieces(ranged.sortWithinPartitions("_by", *order).select(path.alias("path"), "content"), folder, header)
 
 
 def _write_pieces(pieces: DataFrame, folder: str, header: str = "") -> None:

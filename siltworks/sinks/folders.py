@@ -13,9 +13,14 @@ class Folder:
         self._path = self._hadoop_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def full_path(self) -> str:
+        """The folder's absolute path, scheme included."""
+        return self._files.makeQualified(self._path).toString()
+
     @property
     def uri(self) -> str:
-        """The folder's full address, scheme included."""
+        """The same with special characters percent-encoded."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
     @property
@@ -23,9 +28,17 @@ class Folder:
         """The address by which a task opens the folder. Arrow knows Hadoop's S3 connectors under one scheme."""
         return re.sub(r"\As3[an]:", "s3:", self.uri)
 
+    def exists(self) -> bool:
+        """True if there is a folder or file at this path."""
+        return self._files.exists(self._path)
+
+    def has(self, name: str) -> bool:
+        """True if the folder has an entry of this name."""
+        return self._files.exists(self._hadoop_path(self._path, name))
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 

@@ -16,10 +16,11 @@ class KeyedTable:
 
     Of the rows of a key, the last in `newest_by` holds; by default that is the one written last.
     Writing the same rows again, as a stream does after a failure, therefore changes nothing.
+    The `schema` is needed only to read a table into which nothing may have been written yet.
     """
 
     def __init__(
-        self, output: Output, schema: StructType, keys: Sequence[str], newest_by: Sequence[str] = ("edition",)
+        self, output: Output, schema: StructType | None, keys: Sequence[str], newest_by: Sequence[str] = ("edition",)
     ):
         self._output = output
         self._schema = schema
@@ -44,6 +45,5 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current row of each key."""
         rows = self._output.read("rows", self._schema)
-        if len(self._output.editions()) > 1:
-            rows = last_per_key(rows, self._keys, self._newest_by)
-        return rows.select(*self._schema.names)
+        current = last_per_key(rows, self._keys, self._newest_by) if len(self._output.editions()) > 1 else rows
+        return current.select(*rows.drop("edition").columns)

@@ -12,7 +12,7 @@ started again, and all tables of an edition appear at once. Nothing is overwritt
 
 import logging
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -21,14 +21,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from siltworks.operators.lookup import measured
 from siltworks.operators.rows import no_rows
 from siltworks.session import shared_folder
-from siltworks.sinks.files import write_files, write_run_texts
+from siltworks.sinks.files import write_files, write_texts
 from siltworks.sinks.folders import Folder
 
 LOGGER = logging.getLogger(__name__)
 
-STARTED, WHOLE, PARTIAL = "started", "whole", "partial"
+STARTED, WHOLE, PARTIAL, REPLACED = "started", "whole", "partial", "replaced"
 
 # Tables kept by run share one folder among 2**RUN_BLOCK_BITS consecutive run ids.
 RUN_BLOCK_BITS = 12
@@ -74,15 +75,18 @@ class Edition:
         """Write a Parquet table of findings, such as rejected input or absent snapshots."""
         self.in_background(lambda: rows.write.parquet(self.path(name)))
 
-    def dat(self, name: str, rows: DataFrame, order: Sequence[str]) -> None:
-        """Write columns of numbers as tab-separated `.dat` text with a header line, in a folder per run."""
-        columns = rows.drop("run_id").columns
+    def dat(self, name: str, rows: DataFrame, order: Sequence[str], by: str = "run_id") -> None:
+        """Write tab-separated `.dat` text with a header line, in a folder per run or in those that `by` names."""
+        columns = rows.drop(by).columns
         line = F.concat_ws("\t", *(F.coalesce(F.col(column).cast("string"), F.lit("")) for column in columns))
-        self.lines(name, rows, line, order, header="\t".join(columns) + "\n")
+        self.lines(name, rows, line, order, "\t".join(columns) + "\n", by)
 
-    def lines(self, name: str, rows: DataFrame, line: Column, order: Sequence[str], header: str = "") -> None:
-        """Write one `line` per row verbatim as `.dat` text, in a folder per run."""
-        self.in_background(lambda: write_run_texts(rows, line, order, self.path(name), header))
+    def lines(
+        self, name: str, rows: DataFrame, line: Column, order: Sequence[str], header: str = "", by: str = "run_id"
+    ) -> None:
+        """Write one `line` per row verbatim as `.dat` text, in folders as by `dat`."""
+        folder = F.concat(F.lit("run_id="), by) if by == "run_id" else F.col(by)
+        self.in_background(lambda: write_texts(rows, line, folder, order, self.path(name), header))
 
     def files(self, name: str, files: DataFrame) -> None:
         """Write the `content` of each row as a file at its relative `path`."""
@@ -102,17 +106,42 @@ def _with_run_block(rows: DataFrame) -> DataFrame:
     return rows.withColumn("run_block", F.shiftright("run_id", RUN_BLOCK_BITS))
 
 
+class _Markers:
+    """The editions that were `started`, and those that are `current`."""
+
+    def __init__(self, names: Iterable[str]):
+        self.started: list[int] = []
+        self.current: set[int] = set()
+        markers = (name.partition(".") for name in names)
+        for number, kind in sorted((int(number), kind) for number, _, kind in markers if number.isdigit()):
+            self.note(number, kind)
+
+    def note(self, number: int, kind: str) -> None:
+        if kind == STARTED:
+            self.started.append(number)
+        elif kind == WHOLE:
+            self.current = {number}
+        elif kind == PARTIAL:
+            self.current.add(number)
+        elif kind == REPLACED:
+            self.current.discard(number)
+
+
 class Output:
-    """Writes and reads the editions under `folder`; by default a new folder in the shared one."""
+    """Writes and reads the editions under `folder`; by default a new folder in the shared one.
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    A `sole_writer`, such as a stream, lists the markers once and from then on keeps track of them itself.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, sole_writer: bool = False):
         self.spark = spark
         self.folder = str(folder or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}").rstrip("/")
         self._markers = Folder(spark, f"{self.folder}/_editions")
+        self._known = _Markers(self._markers.names()) if sole_writer else None
 
     def part(self, name: str) -> "Output":
         """A subfolder whose editions are committed independently."""
-        return Output(self.spark, f"{self.folder}/{name}")
+        return Output(self.spark, f"{self.folder}/{name}", sole_writer=self._known is not None)
 
     def path(self, name: str, edition: int) -> str:
         """The folder of one table of one edition."""
@@ -139,37 +168,50 @@ class Output:
 
     @contextmanager
     def replace_runs(self, runs: DataFrame) -> Iterator[Edition]:
-        """Write an edition that replaces the earlier rows of `runs`, even by none, and keeps the rest."""
+        """Write an edition that replaces the earlier rows of `runs`, even by none, and keeps the rest.
+
+        An earlier edition of this kind is retired once all of its runs have been replaced.
+        """
         with self._edition(PARTIAL) as edition:
-            if self.editions():
-                edition.report(REPLACED_RUNS, runs.select("run_id").distinct())
+            edition.report(REPLACED_RUNS, runs.select("run_id").distinct())
             yield edition
+        if earlier := set(self._having(REPLACED_RUNS)) - {edition.number}:
+            in_use = self._latest_replacements().select("replaced_in").distinct().collect()
+            self.retire(earlier - {row.replaced_in for row in in_use})
+
+    def retire(self, editions: Iterable[int]) -> None:
+        """Take appended editions out of use, because later ones hold all that is left of them."""
+        for number in editions:
+            self._mark(number, REPLACED)
 
     @contextmanager
     def _edition(self, kind: str) -> Iterator[Edition]:
-        number = max(self._marked(STARTED), default=0) + 1
-        self._markers.create_marker(f"{number}.{STARTED}")
+        number = max(self._state().started[-1:], default=0) + 1
+        self._mark(number, STARTED)
         with ThreadPoolExecutor() as pool:
             edition = Edition(self, number, pool)
             yield edition
             edition.wait()
-        self._markers.create_marker(f"{number}.{kind}")
+        self._mark(number, kind)
         LOGGER.info("Committed edition %d in %s", number, self.folder)
 
     def editions(self) -> list[int]:
         """The editions that make up the tables now, oldest first."""
-        first = max(self._marked(WHOLE), default=0)
-        return [number for number in self._marked(WHOLE, PARTIAL) if number >= first]
+        return sorted(self._state().current)
 
     def superseded(self) -> list[int]:
         """The editions that no reader uses any more: replaced ones, and abandoned attempts."""
-        current = self.editions()
-        newest = max(current, default=0)
-        return [number for number in self._marked(STARTED) if number < newest and number not in current]
+        state = self._state()
+        newest = max(state.current, default=0)
+        return [number for number in state.started if number < newest and number not in state.current]
 
-    def _marked(self, *kinds: str) -> list[int]:
-        markers = (name.partition(".") for name in self._markers.names())
-        return sorted(int(number) for number, _, kind in markers if kind in kinds)
+    def _state(self) -> _Markers:
+        return self._known or _Markers(self._markers.names())
+
+    def _mark(self, number: int, kind: str) -> None:
+        self._markers.create_marker(f"{number}.{kind}")
+        if self._known:
+            self._known.note(number, kind)
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """The current rows of a Parquet table, with the `edition` that each came from.
@@ -183,23 +225,27 @@ class Output:
         in_block = self.read(name).where(F.col("run_block") == run_id >> RUN_BLOCK_BITS)
         return in_block.where(F.col("run_id") == run_id).drop("run_block")
 
-    def read_runs(self, name: str, wanted: DataFrame, schema: StructType) -> DataFrame:
-        """The current rows that match `wanted` on all its columns, read from the folders of its runs only."""
-        stored = self.read(name, StructType(schema.fields[:]).add("run_block", "long"))
-        blocks = _with_run_block(wanted).distinct()
-        return stored.join(blocks, blocks.columns, "semi").drop("run_block")
+    def text_folder(self, name: str, run_id: int) -> str:
+        """The folder with the current `.dat` text of one run, as written by the latest `replace_runs` of it."""
+        latest = self._latest_replacements().where(F.col("replaced_id") == run_id).first()
+        folder = f"{self.path(name, latest.replaced_in) if latest else self.latest(name)}/run_id={run_id}"
+        if not Folder(self.spark, folder).exists():
+            raise FileNotFoundError(f"{self.folder} has no {name!r} of run {run_id}.")
+        return folder
 
     def read_dat(self, name: str, schema: StructType | str) -> DataFrame:
         """The current rows of a table of `.dat` text."""
         return self._current(self._load(name, "csv", schema, sep="\t", header="true"))
 
     def _current(self, rows: DataFrame) -> DataFrame:
-        if "run_id" not in rows.columns or not self._paths(REPLACED_RUNS):
+        if "run_id" not in rows.columns or len(self.editions()) < 2 or not self._having(REPLACED_RUNS):
             return rows
-        replaced = self._load(REPLACED_RUNS, "parquet", "run_id bigint")
-        latest = replaced.groupBy(F.col("run_id").alias("replaced_id")).agg(F.max("edition").alias("replaced_in"))
         is_stale = (F.col("run_id") == F.col("replaced_id")) & (F.col("edition") < F.col("replaced_in"))
-        return rows.join(latest, is_stale, "anti")
+        return rows.join(measured(self._latest_replacements()), is_stale, "anti")
+
+    def _latest_replacements(self) -> DataFrame:
+        replaced = self._load(REPLACED_RUNS, "parquet", "run_id bigint")
+        return replaced.groupBy(F.col("run_id").alias("replaced_id")).agg(F.max("edition").alias("replaced_in"))
 
     def _load(self, name: str, file_format: str, schema: StructType | str | None, **options: str) -> DataFrame:
         paths = self._paths(name)
@@ -213,5 +259,8 @@ class Output:
         return rows if "edition" in rows.columns else rows.withColumn("edition", F.lit(0))
 
     def _paths(self, name: str) -> list[str]:
-        written = Folder(self.spark, f"{self.folder}/{name}").names()
-        return [self.path(name, number) for number in self.editions() if f"edition={number}" in written]
+        return [self.path(name, number) for number in self._having(name)]
+
+    def _having(self, name: str) -> list[int]:
+        table = Folder(self.spark, f"{self.folder}/{name}")
+        return [number for number in self.editions() if table.has(f"edition={number}")] if table.exists() else []

@@ -2,10 +2,12 @@
 
 Each stream has a single aggregation whose functions give the same result however often, and in
 whatever order, a line arrives. No stream has to remember individual lines to drop their copies.
+The `read_` functions give a stream's current result from its output folder, also while it runs.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from siltworks.functions.bits import single_bit
 from siltworks.functions.logs import is_warning, percent_done, time_marks
@@ -19,6 +21,11 @@ from siltworks.streaming.runner import CATCH_UP, Pace, run_stream
 
 STALL_SECONDS = 1800
 
+# The keys of the tables that the streams keep current.
+PROGRESS_KEYS = ["run_id"]
+WORD_KEYS = ["run_id", "window", "word"]
+ACTIVITY_KEYS = ["run_id", "window"]
+
 
 def run_progress_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
@@ -32,7 +39,12 @@ def run_progress_stream(
     )
     progress = latest.join(checkpointed(end_times(archive)), "run_id", "left")
     progress = progress.withColumn("percent_done", percent_done(F.col("time_reached"), F.col("max_time")))
-    return _keep_current(progress, ["run_id"], Output(spark, out_dir), pace)
+    return read_progress(_keep_current(progress, PROGRESS_KEYS, out_dir, pace), progress.schema)
+
+
+def read_progress(output: Output, schema: StructType | None = None) -> DataFrame:
+    """The progress that `run_progress_stream` has stored so far."""
+    return KeyedTable(output, schema, PROGRESS_KEYS).read()
 
 
 def log_rate_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
@@ -52,8 +64,14 @@ def log_rate_stream(spark: SparkSession, data_dir: str, out_dir: str | None = No
             F.max(F.array_max("marks")).alias("max_mark"),
         )
     )
+    return read_hourly_rates(_keep_current(words, WORD_KEYS, out_dir, pace), words.schema)
+
+
+def read_hourly_rates(output: Output, schema: StructType | None = None) -> DataFrame:
+    """The hourly rows for what `log_rate_stream` has stored so far."""
     return (
-        _keep_current(words, ["run_id", "window", "word"], Output(spark, out_dir), pace)
+        KeyedTable(output, schema, WORD_KEYS)
+        .read()
         .groupBy("run_id", F.col("window.start").alias("hour_start"))
         .agg(
             F.sum(F.bit_count("lines")).alias("n_lines"),
@@ -78,7 +96,12 @@ def run_stalls_stream(
         .groupBy("run_id", F.window("logged_at", f"{STALL_SECONDS} seconds"))
         .agg(F.min("logged_at").alias("first_at"), F.max("logged_at").alias("last_at"))
     )
-    windows = _keep_current(activity, ["run_id", "window"], Output(spark, out_dir), pace)
+    return read_stalls(_keep_current(activity, ACTIVITY_KEYS, out_dir, pace), activity.schema)
+
+
+def read_stalls(output: Output, schema: StructType | None = None) -> DataFrame:
+    """The stalls in what `run_stalls_stream` has stored so far."""
+    windows = KeyedTable(output, schema, ACTIVITY_KEYS).read()
     slices = id_slices(F.unix_seconds("first_at"))
     return (
         scan_groups(windows, ["run_id"], ["first_at"], slices, silent_from=last_before(F.col("last_at")))
@@ -88,8 +111,8 @@ def run_stalls_stream(
     )
 
 
-def _keep_current(updates: DataFrame, keys: list[str], output: Output, pace: Pace) -> DataFrame:
-    """Upsert the updates of a streaming aggregation into a stored table, and return that table."""
-    table = KeyedTable(output, updates.schema, keys)
-    run_stream(updates, table.upsert, output, pace)
-    return table.read()
+def _keep_current(updates: DataFrame, keys: list[str], out_dir: str | None, pace: Pace) -> Output:
+    """Upsert the updates of a streaming aggregation into a stored table, and return where that is."""
+    output = Output(updates.sparkSession, out_dir, sole_writer=True)
+    run_stream(updates, KeyedTable(output, updates.schema, keys).upsert, output, pace)
+    return output

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.functions.numbers import is_finite
+from siltworks.operators.lookup import Lookup
 from siltworks.operators.pairing import finite_readings
 from siltworks.operators.rows import stack
 from siltworks.schema import AXES, PAIR_KEY, PARTICLE_STATE, SNAPSHOT
@@ -18,6 +19,8 @@ from siltworks.sources.archive import Archive
 from siltworks.sources.dumps import EXTRACTION_ORDER, POSITION, newest_records, parse_dumps, rejected_lines
 from siltworks.streaming.runner import CATCH_UP, Pace, run_stream
 
+MERGE_FACTOR = 8
+
 
 def ingest_positions_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
@@ -26,7 +29,7 @@ def ingest_positions_stream(
 
     The record that was extracted last holds, so an older file that arrives late changes nothing.
     """
-    output = Output(spark, out_dir)
+    output = Output(spark, out_dir, sole_writer=True)
     dumps = Archive(spark, data_dir).stream("dumps", pace.files_per_batch).where(F.col("var_name") == POSITION)
     lines = parse_dumps(dumps.repartition(task_count(spark), "dump_id"))
     record_schema = newest_records(lines, POSITION).schema
@@ -50,9 +53,10 @@ def peak_pressure_stream(
 ) -> DataFrame:
     """Pair positions and pressures however far apart they arrive, and keep each snapshot's peak in `peaks`.
 
-    Both streams are appended to `arrivals`. Each batch then pairs anew just the snapshots it touches.
+    Both streams are appended to `arrivals` in snapshot order. Each batch then reads back and pairs anew
+    just the snapshots that it touches.
     """
-    archive, output = Archive(spark, data_dir), Output(spark, out_dir)
+    archive, output = Archive(spark, data_dir), Output(spark, out_dir, sole_writer=True)
     arrivals = stack(
         archive.stream("positions", pace.files_per_batch).where(is_finite("x", "y")).drop("z"),
         finite_readings(archive.stream("pressures", pace.files_per_batch)),
@@ -60,15 +64,31 @@ def peak_pressure_stream(
     peaks = KeyedTable(output.part("peaks"), _snapshot_peaks(arrivals).schema, SNAPSHOT)
 
     def store(batch: DataFrame) -> None:
-        earlier = output.read_runs("arrivals", batch.select(*SNAPSHOT), batch.schema)
-        with output.append() as edition:
-            edition.in_background(lambda: edition.table_by_run("arrivals", batch, order=[]))
-            peaks.upsert(_snapshot_peaks(stack(batch, earlier)))
+        with cached(batch):
+            touched = Lookup(batch.select(*SNAPSHOT).distinct(), SNAPSHOT)
+            stored = output.read("arrivals", batch.schema)
+            merged = _due_for_merging(output.editions())
+            rewritten = stack(batch, stored.where(F.col("edition").isin(merged)).drop("edition"))
+            with output.append() as edition:
+                edition.in_background(lambda: edition.table("arrivals", rewritten, order=PARTICLE_STATE))
+                peaks.upsert(_snapshot_peaks(stack(batch, touched.restrict(stored))))
+            output.retire(merged)
 
     run_stream(arrivals, store, output, pace)
     return peaks.read()
 
 
+def _due_for_merging(editions: list[int]) -> list[int]:
+    """The editions that the next one takes in: its 7 predecessors at every 8th, its 63 at every 64th, and so on.
+
+    Their number thus grows with the logarithm of the batches, and so does how often a row is rewritten.
+    """
+    number, reach = max(editions, default=0) + 1, 1
+    while number % (reach * MERGE_FACTOR) == 0:
+        reach *= MERGE_FACTOR
+    return [edition for edition in editions if edition > number - reach]
+
+
 def _snapshot_peaks(arrivals: DataFrame) -> DataFrame:
     values = ["x", "y", "pore_pressure"]
     pairs = arrivals.groupBy(*PAIR_KEY).agg(*(F.max(name).alias(name) for name in values)).dropna()

@@ -46,6 +46,18 @@ def test_editions_replace_add_or_replace_some_runs(spark, output):
     assert output.superseded() == [1, 2, 3]
 
 
+def test_an_edition_is_superseded_once_all_its_runs_are_replaced(spark, output):
+    for value, run_ids in enumerate([(1, 2), (1, 3), (2,), (2,)]):
+        points = rows(spark, *((run_id, value) for run_id in run_ids))
+        with output.replace_runs(points) as edition:
+            edition.dat("dat", edition.table("t", points), ["value"])
+    assert (output.superseded(), output.editions()) == ([1, 3], [2, 4])
+    assert_same_rows(current(output), [(1, 1), (2, 3), (3, 1)])
+    assert [path.read_text() for path in Path(output.text_folder("dat", 1)).iterdir()] == ["value\n1\n"]
+    with pytest.raises(FileNotFoundError, match="run 9"):
+        output.text_folder("dat", 9)
+
+
 def test_a_failed_write_commits_none_of_its_tables(spark, output):
     with output.replace() as edition:
         edition.table("t", rows(spark, (1, 10)))

@@ -6,16 +6,24 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from siltworks.sinks.folders import Folder
 from siltworks.sinks.keyed import KeyedTable
 from siltworks.sinks.output import Output
 from siltworks.sources.archive import Archive
 from siltworks.sources.dumps import parse_dumps, rejected_lines
-from siltworks.streaming.logs import log_rate_stream, run_progress_stream, run_stalls_stream
+from siltworks.streaming.logs import (
+    log_rate_stream,
+    read_hourly_rates,
+    read_stalls,
+    run_progress_stream,
+    run_stalls_stream,
+)
 from siltworks.streaming.particles import ingest_positions_stream, peak_pressure_stream
 from siltworks.streaming.runner import Pace
 from tests.support.archives import at, write_archive
 from tests.support.comparison import assert_same_rows, rows_of
 from tests.support.messy import messy_tables
+from tests.support.plans import recorded_scans, records_read
 
 STREAMED_TABLES = {
     run_progress_stream: ["log_lines"],
@@ -68,3 +76,38 @@ def test_streamed_lines_that_are_no_records_are_quarantined(spark, messy_archive
     ingest_positions_stream(spark, messy_archive, out_dir)
     rejected = rejected_lines(parse_dumps(Archive(spark, messy_archive).table("dumps").where("var_name = 'p.x'")))
     assert_same_rows(Output(spark, out_dir).part("quarantine").read("rows").drop("edition"), rows_of(rejected))
+
+
+def test_a_late_batch_costs_no_more_than_an_early_one(spark, make_archive, out_dir, monkeypatch):
+    def arrive(batch):
+        """The positions of a new snapshot, and the pressures of the one before it."""
+        positions = [(1, batch / 10, 0, 0, particle, 0.0, 0.0) for particle in range(100)]
+        return make_archive(positions=positions, pressures=[(1, (batch - 1) / 10, *row[2:5], 1.0) for row in positions])
+
+    def cost(batch):
+        with recorded_scans(spark) as scans:
+            peak_pressure_stream(spark, arrive(batch), out_dir)
+        return sum(records_read(scans, "arrivals"))
+
+    listed, names = [], Folder.names
+    assert [cost(1), cost(2)] == [0, 200]
+    archive = [arrive(batch) for batch in range(3, 20)][-1]
+    monkeypatch.setattr(Folder, "names", lambda folder: listed.append(folder.uri) or names(folder))
+    assert peak_pressure_stream(spark, archive, out_dir, Pace(files_per_batch=1)).count() == 18
+    assert len(listed) == len(set(listed))
+    assert cost(20) <= 400
+    assert Output(spark, out_dir).editions() == [8, 16, 17, 18, 19, 20]
+
+
+@pytest.mark.parametrize(("job", "read"), [(run_stalls_stream, read_stalls), (log_rate_stream, read_hourly_rates)])
+def test_results_can_be_read_while_the_stream_runs(spark, make_archive, out_dir, monkeypatch, job, read):
+    archive = [make_archive(log_lines=[(1, hour, at(3600 * hour))]) for hour in range(3)][-1]
+    sizes, upsert = [], KeyedTable.upsert
+
+    def upsert_then_read(table, rows):
+        upsert(table, rows)
+        sizes.append(read(Output(spark, out_dir)).count())
+
+    monkeypatch.setattr(KeyedTable, "upsert", upsert_then_read)
+    n_rows = job(spark, archive, out_dir, Pace(files_per_batch=1)).count()
+    assert sizes == [n_rows - 2, n_rows - 1, n_rows]
