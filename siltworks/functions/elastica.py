@@ -11,6 +11,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 STATIONS = 20
 NEWTON_STEPS = 7
+# Solving this many beams at once takes about 20 MB.
+LOADS_PER_SOLVE = 512
 # Under a heavier load the beam hangs straight down, and only the bend at the clamp still shrinks.
 HANGING_LOAD = 1e12
 
@@ -21,6 +23,10 @@ SHAPE = pa.list_(pa.struct({"x": pa.float64(), "deflection": pa.float64()}))
 def elastica_shape(load_factors: pa.Array) -> pa.Array:
     """`x` and `deflection` at equally spaced stations, the last at the free end, to about 0.01%."""
     loads = load_factors.to_numpy(zero_copy_only=False)
+    return pa.concat_arrays([_shapes(chunk) for chunk in np.array_split(loads, len(loads) // LOADS_PER_SOLVE + 1)])
+
+
+def _shapes(loads: np.ndarray) -> pa.Array:
     # The bend at the clamp is about 1 / sqrt(L) long, so the cells shrink toward it.
     cells_per_station = 20
     graded = np.geomspace(1e-8, 1 / STATIONS, 480, endpoint=False)

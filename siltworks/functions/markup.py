@@ -27,6 +27,12 @@ ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "\t": "&#9;",
 # Characters that XML 1.0 cannot hold. The first of them is free to mark the gaps of a template.
 FORBIDDEN_CHARACTERS = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 GAP = "\x00"
+# The characters with which XML 1.0 lets a name start, and those that it allows only further on.
+NAME_START = (
+    r":A-Z_a-z\xC0-\xD6\xD8-\xF6\xF8-\u02FF\u0370-\u037D\u037F-\u1FFF\u200C\u200D\u2070-\u218F"
+    r"\u2C00-\u2FEF\u3001-\uD7FF\uF900-\uFDCF\uFDF0-\uFFFD\x{10000}-\x{EFFFF}"
+)
+NAME_REST = r"\-.0-9\xB7\u0300-\u036F\u203F\u2040"
 
 ELEMENT = pa.struct(
     {
@@ -106,7 +112,7 @@ def element_markup(name: Column | str, *content: Column) -> Column:
 
 def is_element_name(name: Column) -> Column:
     """True if the text can stand as the name of an element."""
-    return name.rlike(r"\A[\p{L}_][\p{L}0-9_.-]*\z")
+    return name.rlike(rf"\A[{NAME_START}][{NAME_START}{NAME_REST}]*\z")
 
 
 def _parse(data: bytes) -> Element:

@@ -1,11 +1,14 @@
 """Connected regions of the cells of a small raster, followed through many steps of time."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siltworks.functions.arrays import owners, united, whole_groups
 from siltworks.functions.numbers import quotient
 from siltworks.operators.graphs import connected_components
 from siltworks.session import checkpointed, task_count
@@ -18,15 +21,17 @@ def label_regions(cells: DataFrame, keys: Sequence[str], steps_per_block: int =
     """Add `region`, a struct of the keys and the least cell that each distinct cell is connected to.
 
     Cells of equal keys touch if they differ by one in exactly one of `step`, `cell_x` and `cell_y`.
-    Blocks of steps are flooded in parallel; a task holds one block of the raster at most. Each block
+    Blocks of steps are flooded in parallel; a task holds a batch and one block of the raster. Each block
     also sees the first step of the next, and regions that share such a cell are then merged.
     """
     block = quotient(F.col("step"), steps_per_block)
     on_seam = (F.col("step") % steps_per_block == 0) & (block > 0)
     blocked = cells.withColumn("block", F.explode(F.sequence(block - on_seam.cast("int"), block)))
     flooded_schema = blocked.withColumn("seed", F.struct(*CELL)).schema.toNullable()
-    blocks = blocked.repartition(task_count(cells.sparkSession), *keys, "block").groupBy(*keys, "block")
-    flooded = checkpointed(blocks.applyInArrow(_flood, flooded_schema).withColumn("seed", F.struct(*keys, "seed.*")))
+    dealt = blocked.repartition(task_count(cells.sparkSession), *keys, "block")
+    ordered = dealt.sortWithinPartitions(*keys, "block", *CELL)
+    flooded = ordered.mapInArrow(partial(_flood_blocks, [*keys, "block"]), flooded_schema)
+    flooded = checkpointed(flooded.withColumn("seed", F.struct(*keys, "seed.*")))
 
     seam_links = flooded.where(on_seam).select(F.col("seed").alias("a"), F.struct(*keys, *CELL).alias("b"))
     merged = connected_components(seam_links)
@@ -34,17 +39,14 @@ def label_regions(cells: DataFrame, keys: Sequence[str], steps_per_block: int =
     return own_cells.select(*cells.columns, F.coalesce("component", "seed").alias("region"))
 
 
-def _flood(block: pa.Table) -> pa.Table:
-    """Add `seed`, the least cell of the block that each cell is connected to."""
-    cells = list(zip(*(block[name].to_pylist() for name in CELL)))
-    seeds = dict.fromkeys(sorted(cells))
-    for seed in seeds:
-        front = [seed]
-        while front:
-            step, x, y = cell = front.pop()
-            if seeds.get(cell, seed) is None:
-                seeds[cell] = seed
-                for side in (-1, 1):
-                    front += (step + side, x, y), (step, x + side, y), (step, x, y + side)
-    cell_type = pa.struct({name: block[name].type for name in CELL})
-    return block.append_column("seed", pa.array([seeds[cell] for cell in cells], cell_type))
+def _flood_blocks(keys: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add `seed`, the least cell of its block that each cell is connected to, for all blocks of a batch at once."""
+    for cells, offsets in whole_groups(batches, keys):
+        places = np.stack([owners(offsets), *(cells[name].to_numpy() for name in CELL)])
+        seeds = np.arange(len(cells))
+        for axis in range(1, len(places)):
+            # Sorted with this axis last, cells that touch along it are neighbours.
+            order = np.lexsort([places[axis], *np.delete(places, axis, 0)])
+            touching = np.flatnonzero((np.diff(places[:, order]).T == np.eye(len(places))[axis]).all(axis=1))
+            seeds = united(seeds, order[touching], order[touching + 1])
+        yield cells.append_column("seed", cells.select(CELL).take(seeds).to_struct_array())

@@ -10,6 +10,8 @@ from siltworks.operators.lookup import Lookup
 from siltworks.operators.rows import stack
 from siltworks.session import checkpointed
 
+OVERFLOW_SCALE = 2.0**600
+
 
 def describe(rows: DataFrame, keys: Sequence[str], value: Column, accuracy: int = 10_000) -> DataFrame:
     """Per group: `n_rows`, and `n_values`, `low`, `high`, `mean` and the exact `median` of the values.
@@ -54,8 +56,9 @@ def _medians_within(brackets: Lookup, values: DataFrame) -> DataFrame:
 
 
 def root_mean_square(value: Column) -> Column:
-    """Aggregate: the root mean square."""
-    return F.sqrt(F.avg(value * value))
+    """Aggregate: the root mean square. Where the squares overflow, those of the scaled values are used."""
+    plain, scaled = (F.sqrt(F.avg(term * term)) for term in (value, value / OVERFLOW_SCALE))
+    return F.when(plain < INFINITY, plain).otherwise(scaled * OVERFLOW_SCALE)
 
 
 def error_summary(rows: DataFrame, keys: Sequence[str], error: Column) -> DataFrame:

@@ -1,14 +1,17 @@
 """Column expressions, on hand-picked values and against Python's own arithmetic."""
 
 import math
+import tracemalloc
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from siltworks.functions.elastica import elastica_shape
 from siltworks.functions.logs import last_time_mark, percent_done, progress_bar
-from siltworks.functions.markup import cut_template, escape, fill_template, gap, parse_xml
+from siltworks.functions.markup import cut_template, escape, fill_template, gap, is_element_name, parse_xml
 from siltworks.functions.mechanics import LAB_BEAM, remaining_pressure
 from siltworks.functions.numbers import normalize, round_exact, to_integer, to_number
 from siltworks.functions.paths import figure_path, is_archive_name, log_path
@@ -143,3 +146,19 @@ def test_any_value_survives_a_template(apply):
     assert [plain.parse(document).outline() for document in documents] == [
         ("a", (("x", "1"),), "", (("b", (), value, (("c", (), "", ()),)),)) for value in values
     ]
+
+
+def test_element_names_follow_xml(spark):
+    names = {"m:G": True, "_a.b-1": True, "é·x": True, "1a": False, "-a": False, "a b": False, "µ": False, "": False}
+    rows = spark.createDataFrame([(name,) for name in names], "name string")
+    assert dict(rows.select("name", is_element_name(F.col("name"))).collect()) == names
+
+
+def test_a_full_batch_of_beams_is_solved_in_little_memory():
+    loads = pa.array(np.linspace(0, 50, 10_000))
+    tracemalloc.start()
+    shapes = elastica_shape.func(loads)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak_bytes < 50 * 2**20
+    assert shapes[-1] == elastica_shape.func(loads[-1:])[0]
