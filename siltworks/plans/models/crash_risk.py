@@ -18,7 +18,7 @@ from siltworks.sources.archive import Archive
 from siltworks.sources.specs import input_files
 
 HOLD_OUT_EVERY = 5
-INPUTS = ("log_courant", "log_step", "damping", "load_share")
+INPUTS = ("log_courant", "log_step", "log_damping", "log_load")
 
 
 def crash_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,9 +1,11 @@
 """The physical quantities that the models read from an input file."""
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.functions.mechanics import COLUMN_LOAD, consolidation_coefficient, constrained_modulus
+from siltworks.functions.mechanics import COLUMN_LOAD, WATER_UNIT_WEIGHT, constrained_modulus
 from siltworks.operators.rows import with_columns_once
 from siltworks.sources.specs import first_number, first_positive, grid_cells, peak_load, readable_specs
 
@@ -18,11 +20,6 @@ TYPICAL_SETTINGS = {
 TYPICAL_CELLS = 10
 
 
-def clamp(value: Column, low: float, high: float) -> Column:
-    """The value held within bounds, so that an absurd setting cannot make a feature infinite."""
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
-
-
 def spec_features(specs: DataFrame) -> DataFrame:
     """For each readable spec, finite quantities that govern its drainage and its stability."""
     damping_tag = "artificial_damping_coeff"
@@ -31,16 +28,21 @@ def spec_features(specs: DataFrame) -> DataFrame:
         parsed,
         **{tag: F.coalesce(first_positive(tag), F.lit(typical)) for tag, typical in TYPICAL_SETTINGS.items()},
         cells=F.coalesce(F.array_max(grid_cells()), F.lit(TYPICAL_CELLS)),
-        damping=clamp(F.zeroifnull(first_number(damping_tag)), 0.0, 100.0),
-        load_share=clamp(F.coalesce(peak_load() / abs(COLUMN_LOAD), F.lit(1.0)), 0.0, 100.0),
+        damping=F.zeroifnull(first_number(damping_tag)),
+        load_share=F.coalesce(peak_load() / abs(COLUMN_LOAD), F.lit(1.0)),
     )
-    moduli = F.col("bulk_modulus"), F.col("shear_modulus")
-    wave_speed = F.sqrt(constrained_modulus(*moduli) / F.col("density"))
-    logarithms = {
-        "log_coefficient": consolidation_coefficient(F.col("permeability"), *moduli),
-        "log_step": F.col("delt_max"),
+    # Products are taken as sums of logarithms, which no setting can make overflow.
+    stiffer = F.greatest("bulk_modulus", "shear_modulus")
+    shares = F.col("bulk_modulus") / stiffer, F.col("shear_modulus") / stiffer
+    log_modulus = F.log10(stiffer) + F.log10(constrained_modulus(*shares))
+    log_wave_speed = (log_modulus - F.log10("density")) / 2
+    return settings.select(
+        "spec_id",
+        "load_share",
+        F.log1p("load_share").alias("log_load"),
+        (F.signum("damping") * F.log1p(F.abs("damping"))).alias("log_damping"),
+        (F.log10("permeability") + log_modulus - math.log10(WATER_UNIT_WEIGHT)).alias("log_coefficient"),
+        F.log10("delt_max").alias("log_step"),
         # The cells of a unit body that a pressure wave crosses in one step.
-        "log_courant": F.col("delt_max") * wave_speed * F.col("cells"),
-    }
-    scales = [clamp(F.log10(value), -12.0, 12.0).alias(name) for name, value in logarithms.items()]
-    return settings.select("spec_id", "damping", "load_share", *scales)
+        (F.log10("delt_max") + log_wave_speed + F.log10("cells")).alias("log_courant"),
+    )

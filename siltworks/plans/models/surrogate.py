@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 from siltworks.functions.mechanics import column_pressure
 from siltworks.operators.pairing import distinct_states, finite_readings, rows_of_runs
 from siltworks.operators.statistics import describe
-from siltworks.plans.models.features import clamp, spec_features
+from siltworks.plans.models.features import spec_features
 from siltworks.schema import SNAPSHOT
 from siltworks.session import checkpointed
 from siltworks.sinks.output import Output
 from siltworks.sources.archive import Archive
 
 HOLD_OUT_EVERY = 5
+PLAUSIBLE_SHARE = 2.0
+# Keeps the fit defined where no example is sound.
+TOKEN_WEIGHT = 1e-9
 KNOTS_PER_DECADE = 4
 KNOTS = [knot / KNOTS_PER_DECADE for knot in range(-4 * KNOTS_PER_DECADE, KNOTS_PER_DECADE + 1)]
 
@@ -39,29 +42,35 @@ def consolidation_surrogate(spark: SparkSession, data_dir: str, out_dir: str | N
     examples = _with_inputs(checkpointed(medians.join(runs.join(features, "spec_id"), "run_id")))
 
     held_out = F.col("run_id") % HOLD_OUT_EVERY == 0
-    # The wild pressures of a run that blew up must not drag the fit with them.
-    label = F.least(F.greatest("actual", -0.5 * F.col("load_share")), 1.5 * F.col("load_share"))
-    training = examples.where(~held_out).withColumn("label", label)
+    # Pore water cannot carry twice its load. A snapshot that says so has blown up and must not drag the fit.
+    share = F.try_divide("actual", "load_share")
+    is_sound = F.abs(share) <= PLAUSIBLE_SHARE
+    fitted = {"label": F.when(is_sound, share).otherwise(0.0), "weight": F.when(is_sound, 1.0).otherwise(TOKEN_WEIGHT)}
+    training = examples.where(~held_out).withColumns(fitted)
     if training.isEmpty():
         return examples.select(*SNAPSHOT, "actual", F.lit(None).cast("double").alias("predicted"))
-    model = LinearRegression(solver="normal", regParam=1e-4, predictionCol="predicted").fit(training)
+    model = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight").fit(training)
     with Output(spark, out_dir).replace() as edition:
         model.save(edition.path("model"))
-    return model.transform(examples.where(held_out)).select(*SNAPSHOT, "actual", "predicted")
+    return _with_prediction(examples.where(held_out), model).select(*SNAPSHOT, "actual", "predicted")
 
 
 def predict_remaining_pressure(specs: DataFrame, times: list[float], model_output: Output) -> DataFrame:
     """Apply the saved surrogate to new specs: the `predicted` share of the load at each of the times."""
     model = LinearRegressionModel.load(model_output.latest("model"))
     cases = spec_features(specs).withColumn("sim_time", F.explode(F.lit([float(time) for time in times])))
-    return model.transform(_with_inputs(cases)).select("spec_id", "sim_time", "predicted")
+    return _with_prediction(_with_inputs(cases), model).select("spec_id", "sim_time", "predicted")
+
+
+def _with_prediction(cases: DataFrame, model: LinearRegressionModel) -> DataFrame:
+    return model.transform(cases).withColumn("predicted", F.col("prediction") * F.col("load_share"))
 
 
 def _with_inputs(cases: DataFrame) -> DataFrame:
-    """Each input falls from the load to zero as its knot is approached, so the curve ends level."""
-    log_time_factor = F.col("log_coefficient") + clamp(F.log10("sim_time"), -24.0, 24.0)
+    """Each input falls from one to zero as its knot is approached, so the curve ends level."""
+    log_time_factor = F.col("log_coefficient") + F.log10("sim_time")
 
     def ramp(knot: Column) -> Column:
-        return F.col("load_share") * clamp((knot - log_time_factor) * KNOTS_PER_DECADE, 0.0, 1.0)
+        return F.greatest(F.least((knot - log_time_factor) * KNOTS_PER_DECADE, F.lit(1.0)), F.lit(0.0))
 
     return cases.withColumn("features", array_to_vector(F.transform(F.lit(KNOTS), ramp)))

@@ -7,6 +7,7 @@ import pytest
 
 from siltworks.plans.columns.fitting import fit_consolidation_coefficient
 from siltworks.plans.models.crash_risk import crash_risk_model, predict_crash_risk
+from siltworks.plans.models.features import spec_features
 from siltworks.plans.models.surrogate import consolidation_surrogate, predict_remaining_pressure
 from siltworks.plans.particles.pressures import approx_contour_levels
 from siltworks.plans.particles.states import approx_archive_census
@@ -161,3 +162,13 @@ def test_crash_risk_with_one_outcome_or_none(spark, make_archive, ending, low, h
         log_lines=[(n, 1, at(), ending) for n in (1, 2, 3)],
     )
     assert [low < row.risk < high for row in crash_risk_model(spark, archive).collect()] == [True] * 3
+
+
+def test_features_tell_extreme_settings_apart_and_stay_finite(spark):
+    spec = "<a><load_curve><load>{0}</load></load_curve><bulk_modulus>{0}</bulk_modulus><delt_max>{0}</delt_max></a>"
+    values = ["1e-320", "1e6", "5e6", "1e20", "1.7e308"]
+    specs = [(spec_id, spec.format(value).encode()) for spec_id, value in enumerate(values)]
+    features = sorted(spec_features(spark.createDataFrame(specs, "spec_id bigint, xml_bytes binary")).collect())
+    assert np.isfinite(features).all() and features[2].load_share == 500
+    for name in "log_load", "log_coefficient", "log_step", "log_courant":
+        assert np.all(np.diff([row[name] for row in features]) > 0)
