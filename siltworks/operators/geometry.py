@@ -9,7 +9,7 @@ from siltworks.functions.mechanics import Beam
 from siltworks.functions.numbers import is_finite, quotient, squared_distance
 from siltworks.operators.lookup import Lookup
 from siltworks.operators.rows import first_per_key
-from siltworks.schema import AXES, SNAPSHOT
+from siltworks.schema import AXES, PARTICLE, SNAPSHOT
 from siltworks.session import side_by_side
 from siltworks.sources.archive import Archive
 
@@ -32,8 +32,20 @@ class Picks:
         return self._particles.rows.join(self._sources.rows, "source_id").drop("source_id")
 
     def attach(self, table: DataFrame) -> DataFrame:
-        """The rows of a particle table that belong to picks of their run, with the picks' columns."""
-        return self._particles.attach(self._sources.attach(table)).drop("source_id")
+        """The rows of a particle table that belong to picks of their run, with the picks' columns.
+
+        The rows are shuffled once at most.
+        """
+        if self._sources.is_broadcast:
+            return self._through_sources(table)
+        return self.present_in(table).attach(table)
+
+    def present_in(self, table: DataFrame) -> Lookup:
+        """The picks, by run and particle, of which a particle table has any row."""
+        return Lookup(self._through_sources(self._sources.prune(table).select(*PARTICLE).distinct()), PARTICLE)
+
+    def _through_sources(self, rows: DataFrame) -> DataFrame:
+        return self._particles.attach(self._sources.attach(rows)).drop("source_id")
 
 
 class InitialGeometry:
@@ -46,7 +58,7 @@ class InitialGeometry:
 
     def __init__(self, archive: Archive, runs: DataFrame):
         self._runs = runs.select("run_id", "setup", F.coalesce("init_run_id", "run_id").alias("source_id"))
-        self._positions = starting_positions(archive, self._runs.select(F.col("source_id").alias("run_id")))
+        self._positions = starting_positions(archive, source_runs(runs))
 
     def particles(self, axes: Sequence[str] = AXES) -> Picks:
         """The particles of each run whose place is finite on `axes`."""
@@ -94,7 +106,17 @@ class InitialGeometry:
         return self._positions.where(is_finite(*axes)).select(F.col("run_id").alias("source_id"), "particle_id", *place)
 
 
+def source_runs(runs: DataFrame) -> DataFrame:
+    """The `run_id` of the run from which each of `runs` takes its geometry."""
+    return runs.select(F.coalesce("init_run_id", "run_id").alias("run_id"))
+
+
+def first_snapshots(archive: Archive, runs: DataFrame) -> DataFrame:
+    """The first indexed snapshot of each of `runs`."""
+    starts = archive.table("timesteps").groupBy("run_id").agg(F.min("sim_time").alias("sim_time"))
+    return starts.join(runs, "run_id", "semi")
+
+
 def starting_positions(archive: Archive, runs: DataFrame) -> DataFrame:
     """The stored positions of `runs` at their own first indexed snapshot, copies included."""
-    starts = archive.table("timesteps").groupBy("run_id").agg(F.min("sim_time").alias("sim_time"))
-    return Lookup(starts.join(runs, "run_id", "semi"), SNAPSHOT).restrict(archive.table("positions"))
+    return Lookup(first_snapshots(archive, runs), SNAPSHOT).restrict(archive.table("positions"))

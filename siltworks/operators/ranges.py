@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.functions.bits import highest_bit
+from siltworks.operators.lookup import measured
 
 
 def aggregate_ranges(
@@ -25,7 +26,7 @@ def aggregate_ranges(
     merged = [merge(name).alias(name) for name, merge in merges.items()]
 
     blocks = (
-        series.join(longest, list(keys))
+        series.join(measured(longest), list(keys))
         .withColumn("level", F.explode(_levels(F.col("longest"))))
         .groupBy(*keys, "level", _block_of(F.col("place")).alias("block"))
         .agg(*merged)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from siltworks.functions.bits import highest_bit, lowest_bit, single_bit
 from siltworks.operators.geometry import PLANE, InitialGeometry
+from siltworks.operators.lookup import measured
 from siltworks.operators.pairing import finite_readings
 from siltworks.operators.rows import stack
 from siltworks.operators.snapshots import number_stored_times
@@ -47,7 +48,7 @@ def missing_particles(spark: SparkSession, data_dir: str) -> DataFrame:
         InitialGeometry(archive, archive.table("runs").join(snapshots.rows, "run_id", "semi"))
         .particles(PLANE)
         .per_run()
-        .join(snapshots.rows.groupBy("run_id").agg(F.count("*").alias("n_steps")), "run_id")
+        .join(measured(snapshots.rows.groupBy("run_id").agg(F.count("*").alias("n_steps"))), "run_id")
         .join(attendance, PARTICLE, "left")
         .select(
             "run_id",

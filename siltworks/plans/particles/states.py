@@ -58,9 +58,11 @@ def particle_displacements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each particle got from its initial place, at most and in the end, and its track's length."""
     archive = Archive(spark, data_dir)
     track = Window.partitionBy(*PARTICLE).orderBy("sim_time")
-    points = distinct_states(archive.table("positions").where(is_finite(*AXES)))
+    positions = archive.table("positions")
+    points = distinct_states(positions.where(is_finite(*AXES)))
     steps = points.withColumn("step", _distance_to([F.lag(axis).over(track) for axis in AXES]))
-    origins = InitialGeometry(archive, archive.table("runs")).particles()
+    # The origins are joined on the window's own key, so neither they nor the aggregate shuffle the points again.
+    origins = InitialGeometry(archive, archive.table("runs")).particles().present_in(positions)
     return (
         origins.attach(steps)
         .withColumn("displacement", _distance_to([F.col(f"{axis}0") for axis in AXES]))

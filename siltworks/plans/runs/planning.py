@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from siltworks.functions.paths import figure_path, is_archive_name, is_input_file, join_path, log_path
 from siltworks.operators.graphs import follow_chains
+from siltworks.operators.lookup import measured
 from siltworks.operators.ordered import count_before, scan_groups
 from siltworks.operators.rows import last_per_key
 from siltworks.sinks.output import Output
@@ -31,7 +32,7 @@ def discover_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return (
-        found.join(found.groupBy("figure_path").agg(F.count("*").alias("n_sharing")), "figure_path")
+        found.join(measured(found.groupBy("figure_path").agg(F.count("*").alias("n_sharing"))), "figure_path")
         .select(*found.columns, "n_sharing")
         .join(extents, "run_id", "left")
         .fillna(0, "n_timesteps")

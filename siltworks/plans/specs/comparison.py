@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siltworks.operators.lookup import measured
 from siltworks.operators.rows import expanded, first_per_key
 from siltworks.plans.specs.contents import spec_nodes
 from siltworks.session import checkpointed
@@ -30,9 +31,10 @@ def suite_spec_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = F.filter(F.map_values(aligned), lambda node: ~node.base_value.eqNullSafe(node.new_value))
     is_new, is_gone = F.col("base_value").isNull(), F.col("new_value").isNull()
     kind = F.when(is_new, "added").when(is_gone, "removed").otherwise("changed")
+    # Stored, the bases are no longer partitioned by folder, and so the join can split a large one.
     return (
         expanded(files)
-        .join(bases, "folder")
+        .join(checkpointed(bases), "folder")
         .select("spec_id", "base_spec_id", F.inline(changes))
         .select("spec_id", "node_path", "base_spec_id", kind.alias("change_kind"), "base_value", "new_value")
     )
@@ -56,7 +58,7 @@ def redundant_specs(spark: SparkSession, data_dir: str) -> DataFrame:
             F.zeroifnull(F.sum("n_runs")).alias("group_runs"),
         )
     )
-    return files.join(groups.where(F.col("group_size") > 1), "digest").drop("digest")
+    return files.join(measured(groups.where(F.col("group_size") > 1)), "digest").drop("digest")
 
 
 def _content_digest() -> Column:
