@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.operators.ordered import count_before, scan_groups
-from siltworks.operators.rows import stack_labelled
+from siltworks.operators.rows import expanded, stack_labelled
 from siltworks.operators.snapshots import number_snapshots
 from siltworks.schema import SNAPSHOT
 from siltworks.sources.archive import Archive
-from siltworks.sources.dumps import VARIABLE_TABLES
+from siltworks.sources.dumps import VARIABLE_TABLES, is_record, parse_dumps
 
 PLOTTED_TABLES = ("positions", "pressures")
 
@@ -16,18 +16,20 @@ PLOTTED_TABLES = ("positions", "pressures")
 def extraction_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest ranges of snapshots that still have to be extracted, per run and plotted variable.
 
-    An indexed snapshot is due unless its table has it or a dump of it waits to be loaded. The archive
-    tool takes a range of snapshot numbers, so neighbours that are due go into one call.
+    An indexed snapshot is due unless its table has it or a sound dump of it waits to be loaded: one
+    with records and no rejected line. The archive tool takes a range of snapshot numbers, so neighbours
+    that are due go into one call.
     """
     archive = Archive(spark, data_dir)
     tables = {VARIABLE_TABLES[name]: archive.table(name).select(*SNAPSHOT) for name in PLOTTED_TABLES}
     stored = stack_labelled("var_name", **tables).distinct()
-    waiting = archive.table("dumps").where(F.col("body").isNotNull())
+    lines = parse_dumps(archive.documents("dumps").where(F.col("var_name").isin(*tables)))
+    sound = lines.groupBy("dump_id", "run_id", "timestep", "var_name").agg(F.every(is_record()).alias("is_sound"))
     due = (
         number_snapshots(archive.table("timesteps"))
         .withColumn("var_name", F.explode(F.lit(list(tables))))
         .join(stored, [*SNAPSHOT, "var_name"], "anti")
-        .join(waiting, ["run_id", "timestep", "var_name"], "anti")
+        .join(expanded(sound.where("is_sound")), ["run_id", "timestep", "var_name"], "anti")
     )
     return (
         scan_groups(due, ["run_id", "var_name"], ["snapshot_no"], n_due_before=count_before())

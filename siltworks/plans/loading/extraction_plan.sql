@@ -1,11 +1,15 @@
--- uses: numbered_snapshots
-WITH due AS (
+-- uses: numbered_snapshots, dump_records
+WITH rejected AS (
+    SELECT dump_id FROM dump_lines ANTI JOIN dump_records USING (dump_id, line_no)
+    WHERE line_no > 2 AND regexp_matches(line, '[^ \t\r\n]')
+),
+due AS (
     SELECT * FROM (
         SELECT *, 'p.x' AS var_name FROM numbered_snapshots ANTI JOIN positions USING (run_id, sim_time)
         UNION ALL
         SELECT *, 'p.porepressure' FROM numbered_snapshots ANTI JOIN pressures USING (run_id, sim_time)
     )
-    ANTI JOIN (SELECT * FROM dumps WHERE body IS NOT NULL) USING (run_id, timestep, var_name)
+    ANTI JOIN (SELECT * FROM dump_records ANTI JOIN rejected USING (dump_id)) USING (run_id, timestep, var_name)
 ),
 marked AS (
     SELECT *, snapshot_no - 1 IS DISTINCT FROM lag(snapshot_no) OVER along AS opens_range
