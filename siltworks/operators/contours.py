@@ -1,5 +1,6 @@
 """Contour lines and filled bands of a field that is linear on each triangle of a mesh."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from siltworks.functions.numbers import interpolate
 from siltworks.functions.structs import named_struct
+from siltworks.operators.graphs import rank_paths
+from siltworks.session import checkpointed
 
 ROUND_STEPS = (1.0, 2.0, 2.5, 5.0, 10.0)
 # The corners of a triangle by their value. A cut starts on the edge from the lowest to the highest.
@@ -83,6 +86,50 @@ def contour_pieces(triangles: DataFrame, field: str) -> DataFrame:
     )
 
 
+def joined_lines(triangles: DataFrame, field: str, keys: Sequence[str]) -> DataFrame:
+    """Chain the line pieces of the mesh of each group of `keys`, whose triangles also say if they are `masked`.
+
+    A point of a line is where a level crosses an edge. Every piece runs so that the higher values are on its
+    left. A point is thus entered from one triangle at most and left through another, and the points form paths.
+    """
+    a, b, c = (F.col("vertices")[corner] for corner in range(3))
+    is_counter_clockwise = (b.x - a.x) * (c.y - a.y) > (b.y - a.y) * (c.x - a.x)
+    turned = F.when(is_counter_clockwise, F.col("vertices")).otherwise(F.reverse("vertices"))
+    least, greatest = F.array_min(F.col("vertices")[field]), F.array_max(F.col("vertices")[field])
+    step, level = F.col("step"), F.col("level")
+
+    def crossing(rising: bool) -> Column:
+        """The edge along which the field, going round the triangle, rises or falls through the level."""
+        edges = [(start, end) if rising else (end, start) for start, end in ((a, b), (b, c), (c, a))]
+        return F.coalesce(*(if_crossed(*edge) for edge in edges))
+
+    def if_crossed(low: Column, high: Column) -> Column:
+        return F.when((low[field] < level) & (level <= high[field]), named_struct(low=low, high=high))
+
+    def node(edge: Column) -> Column:
+        return F.unhex(F.md5(F.concat_ws(" ", *keys, "level", edge.low.particle_id, edge.high.particle_id)))
+
+    entry, leaving, edge = F.col("entry"), F.col("leaving"), F.col("edge")
+    ends = F.array(
+        named_struct(edge=entry, parent=F.lit(None).cast("binary"), masked=False),
+        named_struct(edge=leaving, parent=node(entry), masked=F.col("masked")),
+    )
+    place = (interpolate(level, edge.low[field], edge.low[axis], edge.high[field], edge.high[axis]) for axis in "xy")
+    points = checkpointed(
+        triangles.withColumn("vertices", turned)
+        .withColumn("band", F.explode(F.sequence(F.floor(least / step), F.floor(greatest / step))))
+        .withColumn("level", F.col("band") * step)
+        .where((least < level) & (level <= greatest))
+        .withColumns({"entry": crossing(rising=False), "leaving": crossing(rising=True)})
+        .select(*keys, "level", F.inline(ends))
+        .groupBy(*keys, "level", node(edge).alias("node"), *(value.alias(axis) for value, axis in zip(place, "xy")))
+        .agg(F.max("parent").alias("parent"), F.max("masked").alias("masked"))
+    )
+    ranked = points.join(rank_paths(points.select("node", "parent")).hint("merge"), "node")
+    line_id, point_no = F.xxhash64("head").alias("line_id"), (F.col("place") + 1).alias("point_no")
+    return ranked.select(*keys, "level", line_id, point_no, "x", "y", "closed", "masked")
+
+
 def _bands(triangles: DataFrame, field: str) -> DataFrame:
     """Each triangle once per band that it touches, with its corners and the ends of the band's two cuts."""
     vertices = [F.col("vertices")[corner] for corner in range(3)]

@@ -51,6 +51,42 @@ def follow_chains(links: DataFrame) -> DataFrame:
     )
 
 
+def rank_paths(links: DataFrame) -> DataFrame:
+    """Number the nodes of disjoint paths and rings, in which each `node` names the `parent` before it, if any.
+
+    Returns each node's `head`, its `place` after that, from 0, and whether it lies on a `closed` ring. A path's
+    head is its node without a parent, and a ring's its least node.
+
+    Every pass doubles the stretch behind a node in which it knows the best head. Once the stretch before that
+    has the same one, nothing better can come: the path has ended, or the two have met round the ring.
+    """
+    has_parent = F.col("parent").isNotNull()
+    unfinished = links.select(
+        "node",
+        F.struct(has_parent.alias("closed"), F.col("node").alias("head")).alias("best"),
+        F.lit(0).cast("bigint").alias("place"),
+        F.coalesce("parent", "node").alias("target"),
+        has_parent.cast("bigint").alias("hops"),
+    )
+    finished = []
+    while not finished or not unfinished.isEmpty():
+        states = stack(unfinished, *finished).select(F.col("node").alias("target"), F.struct("*").alias("ahead"))
+        is_better = F.col("ahead.best") < F.col("best")
+        jumped = checkpointed(
+            unfinished.join(states.hint("merge"), "target").select(
+                "node",
+                F.least("best", "ahead.best").alias("best"),
+                F.when(is_better, F.col("hops") + F.col("ahead.place")).otherwise(F.col("place")).alias("place"),
+                "ahead.target",
+                (F.col("hops") + F.col("ahead.hops")).alias("hops"),
+                ((F.col("ahead.best") == F.col("best")) | ~F.col("ahead.best.closed")).alias("is_final"),
+            )
+        )
+        finished.append(jumped.where("is_final").drop("is_final"))
+        unfinished = jumped.where(~F.col("is_final")).drop("is_final")
+    return stack(*finished).select("node", "best.*", "place")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges between `a` and `b`, map each `node` to the least node of its `component`.
 

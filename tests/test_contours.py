@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from siltworks.operators.delaunay import delaunay
 from siltworks.operators.regions import label_regions
 from siltworks.operators.triangulate import OVERFULL, plan_tiles, triangulate
-from siltworks.plans.beams.contours import contour_isolines, contour_triangulation
+from siltworks.plans.beams.contours import contour_isolines, contour_lines, contour_triangulation
 from siltworks.plans.beams.raster import high_pressure_zones
 from tests.support import plain
 from tests.support.comparison import assert_same_rows, rows_of
@@ -168,6 +168,41 @@ def test_bands_tile_each_triangle_and_there_are_about_six_levels(spark, archive)
     assert 4 <= np.median(list(levels.values())) <= 8
 
 
+def test_every_deformed_snapshot_gets_contours_and_long_triangles_are_flagged(spark, make_archive):
+    times, corners = (0.0, 0.06, 0.07, 5.0), [(0.0, 0.0), (0.0, 0.1), (0.1, 0.05), (2.0, 0.05)]
+    archive = make_archive(
+        runs=[(1, "/f", "a.uda", "beam")],
+        timesteps=[(1, step, time) for step, time in enumerate(times[:3])],
+        positions=[(1, time, 0, 0, index, x, y) for time in times for index, (x, y) in enumerate(corners)],
+        pressures=[(1, time, 0, 0, index, 42.0) for time in times for index in range(4)],
+    )
+    triangles = contour_isolines(spark, archive).groupBy("sim_time", "masked").count()
+    assert_same_rows(triangles, [(time, *kind) for time in times[1:] for kind in ((False, 1), (True, 2))])
+    assert_same_rows(contour_isolines(spark, archive, times=[0, 0.05]).select("sim_time").distinct(), [(0.06,)])
+
+
+def test_joined_lines_are_rings_round_a_peak_and_as_long_as_their_pieces(spark, make_archive):
+    random = Random(4)
+    places = [(x / 40 + random.random() / 200, y / 40 + random.random() / 200) for x in range(21) for y in range(21)]
+    peaks = [(0.15, 0.15), (0.36, 0.36)]
+    values = [1000 * max(1 - 4 * math.dist(place, peak) for peak in peaks) for place in places]
+    archive = make_archive(
+        runs=[(1, "/f", "a.uda", "beam")],
+        positions=[(1, time, 0, 0, index, *place) for time in (0.0, 1.0) for index, place in enumerate(places)],
+        pressures=[(1, time, 0, 0, index, value) for time in (0.0, 1.0) for index, value in enumerate(values)],
+    )
+    lengths, n_rings = Counter(), Counter()
+    lines = plain.grouped(sorted(contour_lines(spark, archive).collect()), lambda row: (row.level, row.line_id))
+    for (level, _), points in lines.items():
+        assert [point.point_no for point in points] == list(range(1, len(points) + 1))
+        path = [(point.x, point.y) for point in points + points[: points[0].closed]]
+        lengths[level] += sum(map(math.dist, path, path[1:]))
+        n_rings[level] += points[0].closed
+    pieces = contour_isolines(spark, archive).where("kind = 'line'")
+    assert_same_rows(pieces.groupBy("level").agg(F.sum("size")), lengths.items())
+    assert (n_rings[750.0], n_rings[0.0]) == (2, 0)
+
+
 def flood(cells):
     """The connected groups among cells (key, step, x, y)."""
     cells = set(cells)
