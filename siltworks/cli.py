@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from siltworks.jobs import all_jobs
 from siltworks.operators.snapshots import Selector
 from siltworks.plans.loading.dumps import ingest_dumps
-from siltworks.plans.loading.farm import import_farm
+from siltworks.plans.loading.farm import import_farm, with_farm
+from siltworks.plans.loading.refresh import refresh
+from siltworks.plans.particles.histories import variable_history
 from siltworks.plans.particles.states import particle_history
-from siltworks.plans.requests.serving import RECIPES, plot
+from siltworks.plans.requests.figures import plot
+from siltworks.plans.requests.recipes import RECIPES
 from siltworks.plans.series import MissingParticleError
 from siltworks.plans.specs.contents import catalog_specs
 from siltworks.plans.sweeps.generation import generate
@@ -21,7 +24,7 @@ from siltworks.plans.sweeps.variants import EXPANSIONS
 from siltworks.schema import SETUPS
 from siltworks.session import build_session
 from siltworks.sinks.output import Output
-from siltworks.sources.archive import Archive
+from siltworks.sources.archive import UPDATED_PART, Archive
 from siltworks.sources.farm import Farm
 from siltworks.sources.files import read_dump_files, read_spec_files
 from siltworks.sources.settings import read_settings_files
@@ -66,16 +69,24 @@ def _parser() -> argparse.ArgumentParser:
     series.add_argument("--samples", type=int, metavar="N", help="about N snapshots; goes before both")
     series.add_argument("--init", help="path of the run that holds the undeformed geometry")
     series.add_argument("--strict", action="store_true", help="stop if a particle is missing")
+    series.add_argument("--compare", action="store_true", help="put all runs into one figure")
+    series.add_argument("--output", metavar="NAME", help="name of the figure; by default, or as `std`, that of the run")
 
     particle = add("particle", _particle)
     particle.add_argument("run_id", type=int)
     particle.add_argument("particle_id", type=int)
     particle.add_argument("--data", required=True, help="folder of the archive's tables")
+    particle.add_argument("--variable", help="only this variable, which may be one that is extracted but not loaded")
 
     farm = add("import", _import)
     farm.add_argument("folder", help="holds the suite folders, at any depth")
     farm.add_argument("--setup", choices=SETUPS, help="the laboratory setup that all these runs model")
 
+    update = add("refresh", _refresh)
+    update.add_argument("--data", required=True, help="folder of the archive's tables")
+    update.add_argument("--farm", help="take listings, dumps and new runs from this farm folder")
+    update.add_argument("--setup", choices=SETUPS, help="the laboratory setup that the farm's new runs model")
+
     suite = add("generate", _generate)
     suite.add_argument("spec", help="the base input file")
     suite.add_argument("settings", help="a YAML settings file, or a folder of them")
@@ -108,9 +119,10 @@ def _job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _plot(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    """Write the series of one figure as .dat text."""
+    """Write the series of a figure as .dat text, and the figure with its labels and closed-form curves."""
     archive, output = Archive(spark, arguments.data), Output(spark, arguments.out)
     options = {"init_path": arguments.init, "strict": arguments.strict}
+    options |= {"compare": arguments.compare, "out_name": arguments.output}
     if (selector := Selector(arguments.times, arguments.every, arguments.samples)) != Selector():
         options["selector"] = selector
     return plot(archive, arguments.recipe, arguments.paths, output, **options)
@@ -118,10 +130,11 @@ def _plot(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _particle(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Write the history of one particle as .dat text."""
-    history = particle_history(Archive(spark, arguments.data), arguments.run_id, arguments.particle_id)
+    particle = Archive(spark, arguments.data), arguments.run_id, arguments.particle_id
+    history = variable_history(*particle, arguments.variable) if arguments.variable else particle_history(*particle)
     with Output(spark, arguments.out).replace() as edition:
         stored = edition.table("history", history)
-        edition.dat("dat", stored, order=["sim_time"])
+        edition.dat("dat", stored, order=["sim_time", "component"] if arguments.variable else ["sim_time"])
     return stored
 
 
@@ -130,6 +143,15 @@ def _import(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return import_farm(Farm(spark, arguments.folder), Archive(spark, arguments.out), arguments.setup)
 
 
+def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Load new listings and dumps and update the plots. The output folder then serves as `--data` of other commands."""
+    archive, output = Archive(spark, arguments.data), Output(spark, arguments.out)
+    if arguments.farm:
+        latest = Archive(spark, output.folder) if output.part(UPDATED_PART).editions() else archive
+        archive = with_farm(archive, Farm(spark, arguments.farm), latest.table("runs"), arguments.setup)
+    return refresh(archive, output)
+
+
 def _generate(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Generate a suite, or one edited input file, from a base file and its settings."""
     specs = read_spec_files(spark, arguments.spec)

@@ -92,6 +92,17 @@ class Selector:
         return Lookup(kept.select("run_id", F.col("sim_time").alias("wanted_time"), "sim_time").distinct(), SNAPSHOT)
 
 
+@dataclass(frozen=True)
+class Chosen:
+    """Stands in for a `Selector` whose choice has been made already."""
+
+    snapshots: Lookup
+
+    def choose(self, runs: DataFrame, index: DataFrame) -> Lookup:
+        """That choice, whatever the runs."""
+        return self.snapshots
+
+
 def at_requested_times(requests: DataFrame, index: DataFrame) -> DataFrame:
     """As-of join: give each row the first snapshot of its `run_id` at or after its `wanted_time`.
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siltworks.operators.rows import no_rows
-from siltworks.schema import PARTICLE_STATE, SCHEMAS
-from siltworks.session import side_by_side
+from siltworks.operators.rows import no_rows, stack
+from siltworks.schema import SCHEMAS, STORAGE_ORDER
+from siltworks.session import checkpointed, side_by_side
 from siltworks.sources.archive import Archive
 from siltworks.sources.dumps import VARIABLE_TABLES, newest_records, parse_dumps
 from siltworks.sources.farm import Farm
@@ -19,7 +19,7 @@ def import_farm(farm: Farm, archive: Archive, setup: str | None = None) -> DataF
     """Create all tables of `archive` and return its runs. It fails rather than overwrite a table.
 
     Files do not tell which laboratory `setup` they model, so all runs get the one given. Particles
-    are stored in run and time order, which lets later jobs skip the snapshots they do not need.
+    are stored in time and run order, which lets later jobs skip the snapshots they do not need.
     """
     _create(archive, specs=farm.specs(), listings=farm.listings(), dumps=farm.dumps())
 
@@ -28,7 +28,7 @@ def import_farm(farm: Farm, archive: Archive, setup: str | None = None) -> DataF
         archive,
         runs=farm.runs(archive.documents("specs")).withColumn("setup", F.lit(setup)),
         timesteps=index_entries(timestep_lines(archive.table("listings"))),
-        **{name: newest_records(lines, variable).orderBy(PARTICLE_STATE) for name, variable in VARIABLE_TABLES.items()},
+        **{name: newest_records(lines, variable).orderBy(STORAGE_ORDER) for name, variable in VARIABLE_TABLES.items()},
     )
 
     filled_by_users = {name: no_rows(archive.spark, SCHEMAS[name]) for name in ("sweeps", "plot_requests", "gauges")}
@@ -36,6 +36,13 @@ def import_farm(farm: Farm, archive: Archive, setup: str | None = None) -> DataF
     return archive.table("runs")
 
 
+def with_farm(archive: Archive, farm: Farm, known_runs: DataFrame, setup: str | None = None) -> Archive:
+    """The archive with the listings and dumps that are on the farm now. Its runs that are not known get `setup`."""
+    found = farm.runs(farm.specs()).withColumn("setup", F.lit(setup)).to(StructType.fromDDL(SCHEMAS["runs"]))
+    runs = checkpointed(stack(known_runs, found.join(known_runs, "run_id", "anti")))
+    return archive.with_tables(runs=runs, listings=farm.listings(), dumps=farm.dumps())
+
+
 def _create(archive: Archive, **tables: DataFrame) -> None:
     def write(name: str) -> None:
         tables[name].to(StructType.fromDDL(SCHEMAS[name])).write.parquet(archive.path(name))

@@ -1,4 +1,10 @@
-"""The archive: a folder with one Parquet table per kind of record, named `<table>.parquet`."""
+"""The archive: a folder with one Parquet table per kind of record, named `<table>.parquet`.
+
+The folder in which `refresh_archive_plots` keeps its updated tables opens as an archive too. Any table
+that it does not hold is read from the archive that it was made from.
+"""
+
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +12,10 @@ from pyspark.sql import functions as F
 from siltworks.schema import SCHEMAS
 from siltworks.session import enable_skew_handling
 from siltworks.sinks.folders import Folder
+from siltworks.sinks.output import Output
+
+UPDATED_PART = "archive"
+UPDATED_TABLES = ("runs", "timesteps", "positions", "pressures", "stresses")
 
 
 def on_all_cores(rows: DataFrame, path: str) -> DataFrame:
@@ -21,6 +31,16 @@ class Archive:
         enable_skew_handling(spark)
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._substitutes: dict[str, DataFrame] = {}
+        if (updated := Output(spark, self.folder).part(UPDATED_PART)).editions():
+            self._substitutes = {name: updated.read(name, SCHEMAS[name]).drop("edition") for name in UPDATED_TABLES}
+            self.folder = spark.read.parquet(updated.latest("origin")).first().folder
+
+    def with_tables(self, **tables: DataFrame) -> "Archive":
+        """The same archive with other rows in place of some of its tables."""
+        changed = copy(self)
+        changed._substitutes = self._substitutes | tables
+        return changed
 
     def path(self, name: str) -> str:
         """Where the table lies."""
@@ -28,11 +48,13 @@ class Archive:
 
     def table(self, name: str) -> DataFrame:
         """The table as stored, repeated rows included."""
+        if name in self._substitutes:
+            return self._substitutes[name]
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def documents(self, name: str) -> DataFrame:
         """A table whose rows are costly to parse, dealt out to all cores if it has too few files."""
-        return on_all_cores(self.table(name), self.path(name))
+        return self.table(name) if name in self._substitutes else on_all_cores(self.table(name), self.path(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that arrive in it."""

@@ -7,51 +7,52 @@
     suite/clay.uda.000/p.x.120.dat        a particle variable, extracted at timestep 120
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.functions.numbers import to_integer
-from siltworks.functions.paths import INPUT_SUFFIX, LOG_SUFFIX, is_archive_name, last_name, parent_folder
+from siltworks.functions.paths import INPUT_SUFFIX, LOG_SUFFIX, is_archive_name, is_input_file, last_name, parent_folder
 from siltworks.functions.text import without_suffix
 from siltworks.operators.rows import last_per_key
-from siltworks.sources.files import as_dumps, as_listings, as_log_lines, as_specs, place_in_files
+from siltworks.sources.files import as_dumps, as_listings, as_log_lines, as_specs
 from siltworks.sources.specs import first_value, readable_specs
+from siltworks.sources.tree import FileTree
 
-LISTING_FILES = "timesteps.txt,variables.txt"
-DUMP_FILES = "p.*.dat"
-DUMP_NAME = r"(.*)\.(\d+)\.dat"
+LISTING_NAME = r"(timesteps|variables)\.txt"
+DUMP_NAME = r"(p\..*)\.(\d+)\.dat"
 LAUNCH_NUMBER = r"\.\d+\z"
 
 
 class Farm:
-    """Opens the files under `folder` as DataFrames shaped like the archive's tables."""
+    """Opens the files that are under `folder` now as DataFrames shaped like the archive's tables."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = str(folder)
+        self._tree = FileTree(spark, folder)
+        self._files = self._tree.files()
 
     def specs(self) -> DataFrame:
         """All input files."""
-        return as_specs(self._files(f"*{INPUT_SUFFIX}"))
+        return as_specs(self._tree.with_content(self._files.where(is_input_file(F.col("path")))))
 
     def listings(self) -> DataFrame:
         """The listings of all runs."""
         kind = without_suffix(last_name(F.col("path")), ".txt")
-        return as_listings(self._files_of_runs(LISTING_FILES).withColumn("kind", kind))
+        return as_listings(self._tree.with_content(self._files_of_runs(LISTING_NAME).withColumn("kind", kind)))
 
     def dumps(self) -> DataFrame:
         """The extracted variables of all runs."""
         var_name, timestep = (F.regexp_extract(last_name(F.col("path")), DUMP_NAME, group) for group in (1, 2))
         named = {"var_name": var_name, "timestep": to_integer(timestep, "int")}
-        return as_dumps(self._files_of_runs(DUMP_FILES).withColumns(named).dropna(subset=["timestep"]))
+        files = self._files_of_runs(DUMP_NAME).withColumns(named).dropna(subset=["timestep"])
+        return as_dumps(self._tree.with_content(files))
 
     def runs(self, specs: DataFrame) -> DataFrame:
         """The result archives, each with the newest spec beside it that names it as its filebase."""
         run_path = parent_folder(F.col("path"))
         runs = (
-            self._files_of_runs(f"index.xml,{LISTING_FILES},{DUMP_FILES}")
+            self._files_of_runs(rf"index\.xml|{LISTING_NAME}|{DUMP_NAME}")
             .groupBy("run_id", parent_folder(run_path).alias("folder"), last_name(run_path).alias("dir_name"))
-            .agg(F.min("modificationTime").alias("started_at"))
+            .agg(F.min("modified_at").alias("started_at"))
             .withColumn("filebase", F.regexp_replace("dir_name", LAUNCH_NUMBER, ""))
         )
         name, age = ["folder", "filebase"], ["modified_at", "spec_id"]
@@ -61,23 +62,11 @@ class Farm:
     def log_lines(self, runs: DataFrame) -> DataFrame:
         """The lines of the logs. Each launch starts its log anew, so it belongs to its spec's latest run."""
         latest = last_per_key(runs.select("spec_id", "dir_name", "run_id"), ["spec_id"], ["dir_name"])
-        input_path = F.concat(without_suffix(_file_path(), LOG_SUFFIX), F.lit(INPUT_SUFFIX))
-        lines = self._files(f"*{LOG_SUFFIX}", "text").select(
-            F.xxhash64(input_path).alias("spec_id"), place_in_files().alias("place"), "value"
-        )
-        return as_log_lines(lines.join(latest, "spec_id").select("run_id", "place", "value"))
-
-    def _files(self, patterns: str, source: str = "binaryFile") -> DataFrame:
-        files = self.spark.read.load(self.folder, source, recursiveFileLookup=True, pathGlobFilter=f"{{{patterns}}}")
-        return files.withColumn("path", _file_path())
+        input_path = F.concat(without_suffix(F.col("path"), LOG_SUFFIX), F.lit(INPUT_SUFFIX))
+        logs = self._files.where(F.col("path").endswith(LOG_SUFFIX)).withColumn("spec_id", F.xxhash64(input_path))
+        return as_log_lines(self._tree.lines(logs.join(latest, "spec_id").select("run_id", "location", "length")))
 
-    def _files_of_runs(self, patterns: str) -> DataFrame:
+    def _files_of_runs(self, name_pattern: str) -> DataFrame:
         run_path = parent_folder(F.col("path"))
-        in_archives = self._files(patterns).where(is_archive_name(last_name(run_path)))
-        return in_archives.withColumn("run_id", F.xxhash64(run_path).bitwiseAND(2**63 - 1))
-
-
-def _file_path() -> Column:
-    """The path of the file being read, as a user would type it."""
-    decoded = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(decoded, r"\Afile:(//)?", "")
+        is_wanted = last_name(F.col("path")).rlike(rf"\A(?:{name_pattern})\z") & is_archive_name(last_name(run_path))
+        return self._files.where(is_wanted).withColumn("run_id", F.xxhash64(run_path).bitwiseAND(2**63 - 1))

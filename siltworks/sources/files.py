@@ -1,92 +1,101 @@
 """Reading loose files into DataFrames shaped like the archive's tables.
 
-Ids are hashes of paths, so a file keeps its id from one read to the next. Like all of Spark's
-readers, these pass over files of zero bytes and over names that start with `.` or `_`.
+Ids are hashes of paths, so a file keeps its id from one read to the next. Empty and hidden files
+are read like any other. Only the checksum files that Hadoop puts beside its own are left out.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltworks.functions.paths import INPUT_SUFFIX, last_name, parent_folder
+from siltworks.functions.paths import is_input_file, last_name, parent_folder
 from siltworks.operators.ordered import count_before, scan_groups
+from siltworks.sources.tree import BLOCK_BYTES, FileTree
 
-FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+CHECKSUM_FILE = r"/\.[^/]*\.crc\z"
 
 
 def read_spec_files(spark: SparkSession, path: str) -> DataFrame:
     """One input file, or those directly in a folder, as `specs`. A subfolder is a suite of its own."""
-    return as_specs(spark.read.load(str(path), "binaryFile", pathGlobFilter=f"*{INPUT_SUFFIX}"))
+    tree = FileTree(spark, path)
+    return as_specs(tree.with_content(tree.files(recursive=False).where(is_input_file(F.col("path")))))
 
 
 def read_dump_files(spark: SparkSession, folder: str) -> DataFrame:
     """Extracted text under `run_id=<id>/var_name=<name>/timestep=<step>/` as `dumps`."""
-    columns = f"{FILE_COLUMNS}, run_id bigint, var_name string, timestep int"
-    return as_dumps(spark.read.load(str(folder), "binaryFile", columns))
+    tree = FileTree(spark, folder)
+    return as_dumps(tree.with_content(_in_named_folders(tree, run_id="bigint", var_name="string", timestep="int")))
 
 
 def read_listing_files(spark: SparkSession, folder: str) -> DataFrame:
     """The archive tool's output under `run_id=<id>/kind=<timesteps or variables>/` as `listings`."""
-    return as_listings(spark.read.load(str(folder), "binaryFile", f"{FILE_COLUMNS}, run_id bigint, kind string"))
+    tree = FileTree(spark, folder)
+    return as_listings(tree.with_content(_in_named_folders(tree, run_id="bigint", kind="string")))
 
 
-def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_log_files(spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Logs under `run_id=<id>/` as `log_lines`."""
-    lines = spark.read.load(str(folder), "text", "value string, run_id bigint")
-    return as_log_lines(lines.withColumn("place", place_in_files()))
+    tree = FileTree(spark, folder)
+    return as_log_lines(tree.lines(_in_named_folders(tree, run_id="bigint"), block_bytes))
+
+
+def _in_named_folders(tree: FileTree, **types: str) -> DataFrame:
+    """The files below a folder `<name>=<value>` for each of the names, with those values as columns."""
+    values = {
+        name: F.regexp_substr("location", F.lit(f"(?<=/{name}=)[^/]+(?=/)")).try_cast(value_type)
+        for name, value_type in types.items()
+    }
+    return tree.files().where(~F.col("path").rlike(CHECKSUM_FILE)).withColumns(values).dropna(subset=list(types))
 
 
 def as_specs(files: DataFrame) -> DataFrame:
-    """Binary files as `specs`."""
+    """Files with their content as `specs`."""
     return files.select(
         F.xxhash64("path").alias("spec_id"),
         parent_folder(F.col("path")).alias("folder"),
         last_name(F.col("path")).alias("file_name"),
-        F.col("modificationTime").alias("modified_at"),
+        "modified_at",
         F.col("content").alias("xml_bytes"),
     )
 
 
 def as_dumps(files: DataFrame) -> DataFrame:
-    """Binary files with a `run_id`, `var_name` and `timestep` as `dumps`.
+    """Files with their content, `run_id`, `var_name` and `timestep` as `dumps`.
 
-    A file that is extracted again under the same name counts as a new dump.
+    A file that is extracted again under the same name counts as a new dump. An empty file is what a
+    failed extraction leaves behind, and so has a null body.
     """
     return files.select(
-        F.xxhash64("path", "modificationTime").alias("dump_id"),
+        F.xxhash64("path", "modified_at").alias("dump_id"),
         "run_id",
         "var_name",
         "timestep",
-        F.col("modificationTime").alias("extracted_at"),
-        _as_text("content").alias("body"),
+        F.col("modified_at").alias("extracted_at"),
+        F.when(F.length("content") > 0, _as_text("content")).alias("body"),
     )
 
 
 def as_listings(files: DataFrame) -> DataFrame:
-    """Binary files with a `run_id` and a `kind` as `listings`."""
+    """Files with their content, `run_id` and `kind` as `listings`."""
     return files.select(
-        F.xxhash64("path", "modificationTime").alias("listing_id"),
+        F.xxhash64("path", "modified_at").alias("listing_id"),
         "run_id",
         "kind",
-        F.col("modificationTime").alias("listed_at"),
+        F.col("modified_at").alias("listed_at"),
         _as_text("content").alias("body"),
     )
 
 
-def place_in_files() -> Column:
-    """For lines that were just read as text, a value that follows the files' names and the lines' order."""
-    return F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-
-
 def as_log_lines(lines: DataFrame) -> DataFrame:
-    """Lines of text with a `run_id` as `log_lines`, numbered by their `place`.
+    """Lines of files with a `run_id` as `log_lines`, numbered along the files' names.
 
-    A long log is read in blocks by many tasks. Plain logs have no clock, so `logged_at` is null.
+    Plain logs have no clock, so `logged_at` is null.
     """
-    return scan_groups(lines, ["run_id"], ["place"], n_before=count_before()).select(
+    placed = lines.select("run_id", "location", "offset", "line")
+    return scan_groups(placed, ["run_id"], ["location", "offset"], n_before=count_before()).select(
         "run_id",
         (F.col("n_before") + 1).alias("line_no"),
         F.lit(None).cast("timestamp").alias("logged_at"),
-        _as_text("value").alias("message"),
+        _as_text("line").alias("message"),
     )
 
 

@@ -26,11 +26,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from siltworks.schema import SCHEMAS
+from siltworks.sources.tree import FileTree
 
 
 def read_settings_files(spark: SparkSession, path: str, spec_id: int) -> DataFrame:
     """One settings file, or the `.yaml` files of a folder, as sweeps over the spec `spec_id`."""
-    files = spark.read.load(str(path), "binaryFile", pathGlobFilter="*.{yaml,yml}")
+    tree = FileTree(spark, path)
+    files = tree.with_content(tree.files(recursive=False).where(F.col("path").rlike(r"\.ya?ml\z")))
     sweeps = files.select("path", F.from_json(_as_json("path", "content"), SCHEMAS["sweeps"]).alias("sweep"))
     ids = {"sweep_id": F.xxhash64("path").bitwiseAND(2**63 - 1), "spec_id": F.lit(spec_id).cast("bigint")}
     return sweeps.select("path", "sweep.*").withColumns(ids).drop("path")

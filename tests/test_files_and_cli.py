@@ -13,7 +13,7 @@ from siltworks.sources.archive import Archive
 from siltworks.sources.files import read_listing_files, read_log_files
 from siltworks.sources.listings import variable_lines
 from tests.support import plain
-from tests.support.archives import small_run
+from tests.support.archives import at, small_run
 from tests.support.comparison import assert_same_rows
 
 SPEC = """<?xml version="1.0" encoding="ISO-8859-1"?>
@@ -111,9 +111,24 @@ def test_broken_input_is_named(put, tmp_path, output, capsys):
 def test_catalog_reads_a_folder_without_its_subfolders(put, output):
     for name in "a.ups.bak", "sub/b.ups":
         put(name, SPEC)
-    put("cut.ups", SPEC[:90])
+    for name, content in {"cut.ups": SPEC[:90], "empty.ups": b"", "_base.ups": SPEC, ".draft.ups": SPEC}.items():
+        put(name, content)
     main(["catalog", str(Path(put("a.ups", SPEC)).parent), "--out", output.folder])
-    assert_same_rows(output.read("catalog").select("file_name", "title"), [("a.ups", "Côte"), ("cut.ups", None)])
+    assert_same_rows(
+        output.read("catalog").select("file_name", "title"),
+        [("a.ups", "Côte"), ("_base.ups", "Côte"), (".draft.ups", "Côte"), ("cut.ups", None), ("empty.ups", None)],
+    )
+    assert_same_rows(output.read("quarantine").select("file_name"), [("cut.ups",), ("empty.ups",)])
+
+
+def test_ingest_reports_an_empty_file_and_loads_a_hidden_one(put, tmp_path, output):
+    put("run_id=7/var_name=p.porepressure/timestep=1/all.txt", b"")
+    put("run_id=7/var_name=p.porepressure/timestep=2/_part.txt", b"h\nh\n0.2 0 0 5 -80\n")
+    put("run_id=7/var_name=p.porepressure/timestep=2/._part.txt.crc", b"crc")
+    put("_SUCCESS", b"")
+    main(["ingest", str(tmp_path / "in"), "--out", output.folder])
+    assert_same_rows(output.read("loaded").select("timestep", "notice"), [(1, "failed_extraction"), (2, None)])
+    assert_same_rows(output.read("pressures").select("pore_pressure"), [(-80.0,)])
 
 
 def test_ingest_reads_only_new_files_of_a_folder(put, tmp_path, output):
@@ -137,9 +152,8 @@ def test_log_lines_are_numbered_across_blocks_and_files(spark, put, tmp_path):
     put("run_id=7/a.log", "".join(f"Time={n}\n" for n in range(1, 2001)))
     put("run_id=7/b.log", "Time=2001")
     put("run_id=8/a.log", "Time=1\r\n")
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    lines = read_log_files(session, tmp_path / "in").drop("logged_at")
+    put("run_id=9/_empty.log", "")
+    lines = read_log_files(spark, tmp_path / "in", block_bytes=63).drop("logged_at")
     assert_same_rows(lines, [(8, 1, "Time=1"), *((7, n, f"Time={n}") for n in range(1, 2002))])
 
 
@@ -154,6 +168,30 @@ def test_particle_writes_all_that_is_stored_of_one_particle(make_archive, output
     assert dict(zip(header, last, strict=True))["pore_pressure"] == ""
 
 
+def test_a_farm_that_has_grown_is_loaded_again_and_plotted(spark, put, tmp_path, output):
+    put("_clay/a.uda/timesteps.txt", "0: 1.0\n")
+    put("_clay/a.uda/p.x.0.dat", "h\nh\n1.0 0 0 7 0.5 -0.25 0\n")
+    farm, archive = str(tmp_path / "in"), str(tmp_path / "archive")
+    main(["import", farm, "--setup", "column", "--out", archive])
+
+    put("_clay/a.uda/p.porepressure.0.dat", "h\nh\n1.0 0 0 7 -2500\n")
+    put("beams/b.uda/timesteps.txt", "0: 0.0\n9: 0.1\n")
+    put("beams/b.uda/p.x.9.dat", "h\nh\n0.0 0 0 7 0.5 -0.15 0\n0.1 0 0 7 0.5 -0.4 0\n")
+    main(["refresh", "--data", archive, "--farm", farm, "--setup", "beam", "--out", output.folder])
+    runs = Archive(spark, output.folder).table("runs")
+    assert_same_rows(runs.select("dir_name", "setup"), [("a.uda", "column"), ("b.uda", "beam")])
+    assert_same_rows(output.part("consolidation").read("points").select("pressure_norm", "depth_norm"), [(0.25, 0.75)])
+    plotted = Output(spark, str(tmp_path / "plotted"))
+    main(["plot", "beam.deflection", f"{farm}/beams", "--data", output.folder, "--out", plotted.folder])
+    assert_same_rows(plotted.read("points").select("sim_time", "deflection"), [(0.1, -0.25)])
+
+
+def test_particle_follows_a_variable_that_is_only_extracted(make_archive, output):
+    archive = make_archive(dumps=[(1, 1, "p.mass", 0, at(), "h\nh\n0.2 0 0 10 3\n0.1 0 0 10 2\n0.1 0 0 11 9")])
+    main(["particle", "1", "10", "--variable", "p.mass", "--data", archive, "--out", output.folder])
+    assert_same_rows(output.read("history").select("sim_time", "point_no", "reading"), [(0.1, 1, 2.0), (0.2, 2, 3.0)])
+
+
 def test_a_farm_is_imported_and_then_plotted_and_watched(spark, put, tmp_path, output, capsys):
     suite = "2025/côte 50%+"
     put(f"{suite}/cote.ups", SPEC.replace(b"<density>", b"<maxTime>2</maxTime><density>"))

@@ -1,25 +1,32 @@
 """What keeps jobs working on large archives: bounded broadcasts, pruned scans and hot keys."""
 
+import re
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from siltworks.operators.lookup import BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES, Lookup
+from siltworks.operators.lookup import BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES, Lookup, covering_ranges
 from siltworks.operators.ordered import count_before, scan_groups
 from siltworks.plans.audits.completeness import missing_particles
-from siltworks.plans.beams.sections import pore_pressure_momentum
+from siltworks.plans.beams.deflection import beam_deflection
+from siltworks.plans.beams.sections import momentum_series, pore_pressure_momentum, section_pressure_force
 from siltworks.plans.columns.drainage import degree_of_consolidation
 from siltworks.plans.columns.isochrones import consolidation_overlay
 from siltworks.plans.gauges.sensors import gauge_misfit
-from siltworks.plans.particles.states import particle_history
+from siltworks.plans.particles.states import particle_displacements, particle_history
 from siltworks.plans.requests.comparison import compare_runs
-from siltworks.plans.runs.progress import log_tail
+from siltworks.plans.requests.recipes import RECIPES
+from siltworks.plans.requests.serving import serve_plot_requests
+from siltworks.plans.runs.planning import discover_runs
+from siltworks.plans.runs.progress import log_tail, run_finish_forecast
+from siltworks.plans.specs.comparison import redundant_specs, suite_spec_diff
 from siltworks.schema import SNAPSHOT
 from siltworks.session import SKEW_SETTINGS
 from siltworks.sources.archive import Archive
-from tests.support.archives import small_run
+from tests.support.archives import at, small_run
 from tests.support.comparison import assert_matches_statement, assert_same_rows
+from tests.support.plans import final_plan, recorded_scans, records_read, shuffles_above
 
 
 @pytest.fixture
@@ -123,3 +130,68 @@ def test_opening_an_archive_enables_skew_handling_unless_told_otherwise(spark, m
     session.conf.set(overruled, "true")
     Archive(session, make_archive())
     assert [session.conf.get(unset), session.conf.get(overruled)] == [SKEW_SETTINGS[unset], "true"]
+
+
+def test_ranges_leave_out_the_widest_gaps():
+    spans = [(50, 50), (1, 2), (4, 4), (20, 21), (53, 60)]
+    assert covering_ranges(spans, 3) == [(1, 4), (20, 21), (50, 60)]
+    assert covering_ranges(spans, 9) == sorted(spans)
+    assert covering_ranges([]) == [] and covering_ranges([(0.0, float("nan"))]) is None
+
+
+def test_a_plot_of_many_runs_reads_little_more_than_its_snapshots(as_if_large, make_archive):
+    random = Random(5)
+    runs = [small_run(run, "beam", [step / 40 + random.random() / 1000 for step in range(60)]) for run in range(150)]
+    for step in range(60):
+        make_archive(positions=[row for tables in runs for row in tables["positions"][6 * step : 6 * step + 6]])
+    archive = make_archive(**{name: [row for tables in runs for row in tables[name]] for name in ("runs", "timesteps")})
+    with recorded_scans(as_if_large) as scans:
+        assert beam_deflection(as_if_large, archive).count() == 150 * 4 * 2
+    # Of sixty snapshots, the geometry needs one and the figure five.
+    assert sorted(records_read(scans, "positions.parquet")) == [150 * 6, 150 * 6 * 5]
+
+
+def test_all_recipes_share_one_scan_of_the_positions(spark, make_archive):
+    requests = [(number, recipe, ["/farm"]) for number, recipe in enumerate(RECIPES)]
+    with recorded_scans(spark) as scans:
+        serve_plot_requests(spark, make_archive(**small_run(1, "beam"), plot_requests=requests))
+    assert [len(records_read(scans, f"{table}.parquet")) for table in ("positions", "pressures")] == [1, 2]
+
+
+@pytest.mark.parametrize(
+    ("job", "key"),
+    [
+        (suite_spec_diff, "folder"),
+        (redundant_specs, "digest"),
+        (discover_runs, "figure_path"),
+        (missing_particles, "run_id"),
+    ],
+)
+def test_a_join_splits_its_hot_key(as_if_large, make_archive, job, key):
+    for setting, value in {"skewJoin.skewedPartitionThresholdInBytes": 1, "advisoryPartitionSizeInBytes": 1}.items():
+        as_if_large.conf.set(f"spark.sql.adaptive.{setting}", value)
+    for ids in (range(start, 400, 8) for start in range(8)):
+        archive = make_archive(
+            specs=[(number, "/hot", f"{number}.ups", at(), b"<a><b>1</b></a>") for number in ids],
+            runs=[(number, "/hot.folder", f"{number}.uda") for number in ids],
+            timesteps=[(1, 0, 0.0)],
+            positions=[(1, 0.0, 0, 0, number, 0.0, 0.0) for number in ids],
+            pressures=[(1, float(number % 2), 0, 0, number, 1.0) for number in ids],
+        )
+    assert re.search(rf"SortMergeJoin\(skew=true\) \[{key}#\d+L?\],", final_plan(job(as_if_large, archive)))
+
+
+def test_a_forecast_reads_the_log_once_and_joins_only_its_summaries(as_if_large, messy_archive):
+    as_if_large.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    plan = final_plan(run_finish_forecast(as_if_large, messy_archive))
+    assert plan.count("log_lines.parquet") == 1
+    assert "Join" not in plan[plan.index("regr_slope") : plan.index("log_lines.parquet")]
+
+
+def test_particle_rows_are_shuffled_few_times(as_if_large, messy_archive):
+    archive = Archive(as_if_large, messy_archive)
+    assert shuffles_above(final_plan(particle_displacements(as_if_large, messy_archive)), "FileScan") == 2
+    moments = momentum_series(archive, archive.runs("beam")).points
+    for plan in final_plan(section_pressure_force(as_if_large, messy_archive)), final_plan(moments):
+        # Above the filter, only one summary of each section is left.
+        assert shuffles_above(plan[plan.index("\n", plan.index("Filter is_last")) + 1 :], "Scan ") == 3

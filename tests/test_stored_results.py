@@ -1,5 +1,6 @@
 """What jobs leave in their output folder: findings, text, and the state that restarts rely on."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ from siltworks.plans.loading.dumps import ingest_particle_dumps, merge_pressure_
 from siltworks.plans.loading.listings import load_timestep_index
 from siltworks.plans.particles.pressures import sample_pressure_snapshots
 from siltworks.plans.particles.states import particle_state_table
-from siltworks.plans.requests import serving
+from siltworks.plans.requests.recipes import RECIPES
 from siltworks.plans.requests.selection import resolve_snapshot_selectors, select_snapshots_by_time
 from siltworks.plans.requests.serving import serve_plot_requests
 from siltworks.plans.series import MissingParticleError
@@ -169,11 +170,11 @@ def test_serving_resumes_after_a_failed_recipe_without_doubling_anything(spark,
     ]
     archive = make_archive(**small_run(2, "beam"), plot_requests=requests)
 
-    def failing_recipe(archive, runs):
+    def failing_series(*arguments):
         raise OSError("storage is down")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="storage is down"):
-        patch.setitem(serving.RECIPES, "beam.deflection", failing_recipe)
+        patch.setitem(RECIPES, "beam.deflection", replace(RECIPES["beam.deflection"], series=failing_series))
         serve_plot_requests(spark, archive, output.folder)
 
     make_archive(plot_requests=[(4, "consolidation", ["/farm"])])
@@ -183,9 +184,9 @@ def test_serving_resumes_after_a_failed_recipe_without_doubling_anything(spark,
         ) == 5
     isochrones = output.part("consolidation")
     assert_same_rows(
-        isochrones.read("manifest").select("request_id", "run_id", "edition"), [(1, 1, 1), (4, 1, 2), (4, 2, 2)]
+        isochrones.read("manifest").select("request_id", "run_id", "edition"), [(1, 1, 2), (4, 1, 2), (4, 2, 2)]
     )
-    assert_same_rows(isochrones.read("points").groupBy("run_id", "edition").count(), [(1, 1, 3), (2, 2, 3)])
+    assert_same_rows(isochrones.read("points").groupBy("run_id", "edition").count(), [(1, 2, 3), (2, 2, 3)])
     deflections = beam_deflection(spark, archive)
     assert_same_rows(output.part("beam.deflection").read("points").select(*deflections.columns), rows_of(deflections))
     assert_same_rows(
