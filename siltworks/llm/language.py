@@ -17,7 +17,6 @@ from siltworks.llm.batches import CHUNK_BYTES, Columns, map_batches, map_texts
 from siltworks.llm.suffix_automaton import FILLER, build_automaton, count_phrases
 from siltworks.llm.texts import WHITE_SPACE, utf8
 from siltworks.operators.lookup import measured
-from siltworks.session import task_count
 
 UNDETERMINED = "und"
 PASSAGE_CHARS = 256
@@ -48,7 +47,8 @@ def fit_languages(labelled: DataFrame, passages: int = 256, most_languages: int
     texts = labelled.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     hashed = texts.withColumn("draw", F.xxhash64("text"))
     drawn = measured(_least_per_language(hashed.select("lang", "draw").distinct(), F.col("draw"), passages))
-    if drawn.select("lang").distinct().count() > most_languages:
+    n_languages = drawn.select("lang").distinct().count()
+    if n_languages > most_languages:
         raise ValueError(f"There are more than {most_languages} language labels.")
 
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), 0)
@@ -57,7 +57,7 @@ def fit_languages(labelled: DataFrame, passages: int = 256, most_languages: int
         _least_per_language(pool, F.xxhash64("text"), passages)
         .groupBy("lang")
         .agg(F.array_join(F.sort_array(F.collect_list("text")), " ").alias("text"))
-        .repartition(min(task_count(labelled.sparkSession), labelled.sparkSession.sparkContext.defaultParallelism))
+        .repartition(max(n_languages, 1))
     )
     built = sorted(map_batches(samples, "lang string, length bigint, edges binary", _build).collect())
     automata = [np.frombuffer(row["edges"], np.int32).reshape(-1, 3) for row in built]

@@ -15,13 +15,14 @@ NOTHING = r"\A(?!)"
 
 # Common given names in English, German, French and Spanish.
 GIVEN_NAMES = (
-    "alice|ana|andreas|anna|anne|antonio|barbara|camille|carlos|carmen|charles|claire|daniel|david|elizabeth|emily|emma|"
-    "hans|isabel|james|jane|javier|jean|jennifer|john|jose|josé|juan|julia|klaus|laura|linda|louis|lucia|lukas|manuel|"
-    "maria|maría|marie|mary|michael|michel|monika|nicolas|olivia|patricia|paul|pedro|peter|pierre|richard|robert|"
-    "sabine|sarah|sophie|stefan|susan|thomas|ursula|william"
+    "alice|ana|andreas|anna|anne|antonio|barbara|camille|carlos|carmen|charles|claire|daniel|david|elizabeth|emily|"
+    "emma|hans|isabel|james|jane|javier|jean|jennifer|john|jose|josé|juan|julia|klaus|laura|linda|louis|lucia|lukas|"
+    "manuel|maria|maría|marie|mary|michael|michel|monika|nicolas|olivia|patricia|paul|pedro|peter|pierre|richard|"
+    "robert|sabine|sarah|sophie|stefan|susan|thomas|ursula|william"
 )
 # Forms of address.
 TITLES = "mr|mrs|ms|mx|dr|prof|dear|herr|frau|monsieur|madame|mme|señor|señora|sr|sra"
+NAME_WORD = rf"(?!(?iu:{TITLES})\b)\p{{Lu}}\p{{Ll}}++"
 # Words that make a capitalised phrase a place, a body or a document.
 IMPERSONAL_WORDS = "avenue|bank|city|college|company|county|hospital|inc|institute|license|ltd|road|street|university"
 # Words that announce a number or code that belongs to no person.
@@ -168,7 +169,7 @@ KINDS = (
     ),
     Kind(
         "name",
-        candidates=rf"(?=\p{{Lu}})(?<!\p{{L}})(?!(?iu:{TITLES}) )\p{{Lu}}\p{{Ll}}++(?: \p{{Lu}}\p{{Ll}}++)++",
+        candidates=rf"(?=\p{{Lu}})(?<!\p{{L}}){NAME_WORD}(?: {NAME_WORD})++",
         trace=r" \p{Lu}(?<=\p{Ll}..)",
         usual_form=rf"(?:\p{{L}}+ )?(?iu:{GIVEN_NAMES})(?: \p{{L}}+){{1,2}}",
         impersonal=rf"\b(?:{IMPERSONAL_WORDS})\b",

@@ -3,6 +3,7 @@
 Offsets count code points from 0, end exclusive. Nothing here takes time quadratic in the number of spans.
 """
 
+import codecs
 from collections.abc import Callable
 from operator import add
 
@@ -12,7 +13,6 @@ from pyspark.sql import functions as F
 from siltworks.functions.structs import let
 
 BYTES_PER_CODE_POINT = 4
-BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
@@ -58,7 +58,7 @@ def replace_spans(text: Column, spans: Column, marker: Callable[[Column], Column
     def rebuilt(wide: Column, reach: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             piece = F.substring(wide, start * BYTES_PER_CODE_POINT + 1, (end - start) * BYTES_PER_CODE_POINT)
-            return F.decode(F.concat(F.lit(BYTE_ORDER_MARK), piece), "UTF-32")
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
 
         def up_to_marker(span: Column, i: Column) -> Column:
             return F.when(span["start"] >= reach[i], F.concat(between(reach[i], span["start"]), marker(span)))

@@ -35,7 +35,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """
     enable_skew_handling(spark)
     docs = docs.select(*DOCUMENT_COLUMNS)
-    verdicts = near_duplicate_classes(docs).groupBy("doc_id").agg(F.every("kept").alias("kept"), F.count("*").alias("n"))
+    classes = near_duplicate_classes(docs)
+    verdicts = classes.groupBy("doc_id").agg(F.every("kept").alias("kept"), F.count("*").alias("n"))
     exceptions = measured(verdicts.where(~F.col("kept") | (F.col("n") > 1)).drop("n"))
     single, repeated_ids = docs.join(exceptions, "doc_id", "anti"), exceptions.where("kept")
     if repeated_ids.isEmpty():

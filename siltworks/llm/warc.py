@@ -31,6 +31,7 @@ from siltworks.sinks.folders import Folder
 from siltworks.sinks.output import Output
 
 HEADER_BYTES = 512
+HTML_TYPE = "text/html; charset=utf-8"
 PAGE_ID_FIELD, ORIGINAL_ID_FIELD = "Page-ID", "Refers-To-Page-ID"
 
 MANIFEST = "file string, n_records bigint, n_bytes bigint, sha256 string, first_page_id bigint, last_page_id bigint"
@@ -107,7 +108,7 @@ def _page_records(rows: Iterator[dict], date: str) -> Iterator[tuple[int | None,
 
 def _page_record(page: dict, copy: int, notice: dict | None, date: str) -> bytes:
     payload = page["text"]
-    http = records.head(records.HTTP_STATUS, {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
+    http = records.head(records.HTTP_STATUS, {"Content-Type": HTML_TYPE, "Content-Length": len(payload)})
     fields = {
         "WARC-Type": "revisit" if notice else "response",
         "WARC-Record-ID": records.record_id(page["key"], copy),

@@ -45,7 +45,8 @@ def test_every_conversation_survives_the_round_trip(spark, corpus, random, part_
         turns = expected[row.conv_id]
         said = "".join(text for role, text in turns if role == "assistant")
         listed = "".join(f"{role}\n{text}\n" for role, text in turns)
-        assert row[1:5] == (len(turns), sha256(listed.encode()).hexdigest(), len(said), sha256(said.encode()).hexdigest())
+        assert (row.n_turns, row.turns_sha256) == (len(turns), sha256(listed.encode()).hexdigest())
+        assert (row.loss_chars, row.loss_sha256) == (len(said), sha256(said.encode()).hexdigest())
 
 
 def test_a_long_conversation_comes_in_bounded_parts(spark):

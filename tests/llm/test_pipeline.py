@@ -39,7 +39,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, random, item, tmp
 
     tokenizer = Tokenizer.from_file(default_tokenizer())
     stream = np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4").tolist()
-    assert stream == [token for row in expected for token in (*tokenizer.encode(row[1], add_special_tokens=False).ids, 2)]
+    encodings = tokenizer.encode_batch([row[1] for row in expected], add_special_tokens=False)
+    assert stream == [token for encoding in encodings for token in (*encoding.ids, 2)]
 
 
 @pytest.mark.parametrize(

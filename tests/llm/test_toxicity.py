@@ -51,7 +51,8 @@ def test_held_out_labels_are_met(spark, sample_archives):
     docs, held_out = documents(spark, folder), F.col("doc_id") % 5 == 0
     graded = table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("grade")).dropna()
     model = fit_severity(docs, graded.where(~held_out), levels=SEVERITY_LEVELS)
-    rows = score_severity(docs.join(graded.where(held_out).toDF("doc_id", "truth"), "doc_id"), model, ["truth"]).collect()
+    unseen = docs.join(graded.where(held_out).toDF("doc_id", "truth"), "doc_id")
+    rows = score_severity(unseen, model, ["truth"]).collect()
     assert np.mean([row.toxic for row in rows if row.truth]) > 0.85
     assert np.mean([row.toxic for row in rows if not row.truth]) < 0.01
 
