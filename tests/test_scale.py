@@ -194,4 +194,4 @@ def test_particle_rows_are_shuffled_few_times(as_if_large, messy_archive):
     moments = momentum_series(archive, archive.runs("beam")).points
     for plan in final_plan(section_pressure_force(as_if_large, messy_archive)), final_plan(moments):
         # Above the filter, only one summary of each section is left.
-        assert shuffles_above(plan[plan.index("\n", plan.index("Filter is_last")) + 1 :], "Scan ") == 3
+        assert shuffles_above(plan[plan.index("\n", plan.index("Filter is_last")) + 1 :], "Scan ") == 2
