@@ -43,8 +43,11 @@ class MinHash:
         starts, values = offsets[filled], shingles.astype(np.uint32)
         permuted = np.empty_like(values)
         least = np.zeros((len(offsets) - 1, self.n_samples), np.uint64)
-        for sample, factor in enumerate(seeds.astype(np.uint32) | 1):
-            least[filled, sample] = np.minimum.reduceat(np.multiply(values, factor, out=permuted), starts)
+        for sample, (factor, flips) in enumerate(seeds.view(np.uint32).reshape(-1, 2)):
+            # Without the flips, a shingle that hashes to 0 would be the least under every permutation.
+            np.bitwise_xor(values, flips, out=permuted)
+            permuted *= factor | 1
+            least[filled, sample] = np.minimum.reduceat(permuted, starts)
         return mix(least + seeds)
 
     def band_keys(self, samples: np.ndarray) -> np.ndarray:
