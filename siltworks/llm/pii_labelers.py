@@ -172,6 +172,7 @@ KINDS = (
         candidates=rf"(?=\p{{Lu}})(?<!\p{{L}}){NAME_WORD}(?: {NAME_WORD})++",
         trace=r" \p{Lu}(?<=\p{Ll}..)",
         usual_form=rf"(?:\p{{L}}+ )?(?iu:{GIVEN_NAMES})(?: \p{{L}}+){{1,2}}",
+        known=rf"\b(?:{GIVEN_NAMES}) ",
         impersonal=rf"\b(?:{IMPERSONAL_WORDS})\b",
         cues=f"{TITLES}|author|name|named|nom|nombre|patient|signed",
     ),
