@@ -61,7 +61,8 @@ class SortedHashes:
         bits = max(16, len(hashes).bit_length() + 1)
         self._shift = np.uint64(64 - bits)
         slots = (hashes >> self._shift).view(np.int64)
-        self._directory = offsets_of(np.bincount(slots, minlength=1 << bits)).astype(np.int32)
+        n_slots = np.diff(slots, prepend=-1, append=2**bits - 1)
+        self._directory = np.repeat(np.arange(len(n_slots), dtype=np.int32), n_slots)
         # The greatest value ends every search, so none runs off the array.
         self._hashes = np.append(hashes, ~np.uint64(0))
 

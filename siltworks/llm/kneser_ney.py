@@ -34,6 +34,8 @@ UNIFORM = 1 / 256
 # Where the counts of counts are too few to estimate discounts, those for counts of 1, 2 and more are these.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 ENTRY_BYTES = 12
+# The broadcast limit allows for a join's hash table, which is several times its rows. Packed arrays need less room.
+PACKED_ALLOWANCE = 2
 BLOCK_BYTES = 32 * 2**20
 
 
@@ -189,7 +191,7 @@ def score_perplexity(
         for chunk in text_chunks([batch], CHUNK_BYTES // 4):
             yield *(chunk[name] for name in keep), *more(chunk), table.perplexities(chunk)
 
-    if model.entries.count() * ENTRY_BYTES <= broadcast_bytes(docs.sparkSession):
+    if model.entries.count() * ENTRY_BYTES <= PACKED_ALLOWANCE * broadcast_bytes(docs.sparkSession):
         arrays = docs.sparkSession.sparkContext.broadcast(_sorted_arrays(model.entries.toArrow()))
 
         def with_whole_model(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
