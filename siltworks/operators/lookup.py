@@ -35,7 +35,7 @@ class Lookup:
         self.rows = checkpointed(rows)
         self.keys = list(keys)
         numeric = [key for key in keys if isinstance(rows.schema[key].dataType, IntegralType | DoubleType)]
-        n_bytes, cells = _survey(self.rows, row_bytes, numeric)
+        n_bytes, cells = _bytes_and_cells(self.rows, row_bytes, numeric)
         self.is_broadcast = n_bytes <= broadcast_bytes(rows.sparkSession)
         self._build_side = _build_side(self.rows, n_bytes)
         self._scan_filter = " AND ".join(["true", *(_within(key, covering_ranges(cells[key])) for key in numeric)])
@@ -79,7 +79,7 @@ def _value_bytes(field: StructField) -> Column:
     raise TypeError(f"A lookup measures only text and columns of fixed width, not {field.simpleString()}.")
 
 
-def _survey(rows: DataFrame, row_bytes: Column, keys: Sequence[str]) -> tuple[int, dict[str, list[Span]]]:
+def _bytes_and_cells(rows: DataFrame, row_bytes: Column, keys: Sequence[str]) -> tuple[int, dict[str, list[Span]]]:
     """The bytes of the rows, and for each key the least and greatest value in each cell that has any."""
     cells = ["struct('' AS _key, 0L AS _cell)"]
     for key in keys:

@@ -3,7 +3,7 @@
 Each execution of a job writes one numbered edition of its tables and commits it with a marker:
 
     <folder>/<table>/edition=3/...
-    <folder>/_editions/3.whole
+    <folder>/_editions/3.whole          or 3.partial, and 3.replaced once nothing of it is left
 
 Readers see committed editions only. A job that stops midway thus changes nothing and can simply be
 started again, and all tables of an edition appear at once. Nothing is overwritten or deleted;
