@@ -14,7 +14,7 @@ from siltworks.functions.numbers import quotient
 from siltworks.functions.structs import let, named_struct
 from siltworks.llm.simhash import N_BLOCKS, block_flips, block_keys, with_fingerprint
 from siltworks.operators.lookup import measured
-from siltworks.operators.rows import stack
+from siltworks.operators.rows import expanded, stack
 from siltworks.session import checkpointed
 
 WORD = r"[a-zA-Z\p{L}\p{M}\p{N}]+"
@@ -69,16 +69,20 @@ def quoted_items(
     """
     texts = docs.select(_text_key().alias("text_key"), "text")
     items = checkpointed(_distinct_items(benchmark))
-    candidates = measured(_candidates(texts, items, radius, index_rows))
+    candidates = _candidates(texts, items, radius, index_rows)
+    suspects = (
+        texts.join(measured(candidates.select("text_key").distinct()), "text_key", "semi")
+        .dropDuplicates(["text_key"])
+        .select("text_key", _words().alias("words"))
+    )
 
-    suspects = texts.join(candidates, "text_key", "semi").distinct().select("text_key", _words().alias("words"))
     # Edits shift the rest of a quote, so the passage reaches a little further than the item would.
     slack = quotient(F.col("n_words"), 8) + 3
     first = F.greatest(F.col("at") - slack, F.lit(0))
     passage = F.slice("words", (first + 1).cast("int"), (F.col("n_words") + 2 * slack).cast("int"))
     shingles = let(passage, lambda words: _shingles(words, shingle_words))
     return (
-        suspects.join(candidates, "text_key")
+        suspects.join(expanded(candidates), "text_key")
         .select("text_key", "item", "at", F.explode(shingles).alias("shingle"))
         .join(measured(_shingle_shares(items, shingle_words)), ["item", "shingle"])
         .groupBy("text_key", "item", "item_id", "at")
