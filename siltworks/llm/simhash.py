@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 N_BLOCKS = 4
 BLOCK_BITS = 16
+ZEROS, ONES = "0L", "-1L"
 
 
 def with_fingerprint(windows: DataFrame, widest: int) -> DataFrame:
@@ -26,34 +27,27 @@ def with_fingerprint(windows: DataFrame, widest: int) -> DataFrame:
     head_start = 2**n_digits - (widest + 1) // 2
     columns, pile = windows.columns, [_vote(place) for place in range(widest)]
     for digit in range(n_digits):
-        pile += [_all_bits(1)] * (head_start >> digit & 1)
-        pile += [_all_bits(0)] * (1 - len(pile) % 2)
+        pile += [ONES] * (head_start >> digit & 1)
+        pile += [ZEROS] * (1 - len(pile) % 2)
         windows, pile = _carries(windows, pile, f"_digit{digit}")
-    return windows.select(*columns, pile[0].alias("fingerprint"))
+    return windows.selectExpr(*columns, f"{pile[0]} AS fingerprint")
 
 
-def _all_bits(bit: int) -> Column:
-    return F.lit(-bit).cast("bigint")
-
-
-def _vote(place: int) -> Column:
+def _vote(place: int) -> str:
     """A window's word. Places beyond its size vote for and against in turn, and so cancel out."""
-    word = F.coalesce(F.get("words", F.col("start") + place), _all_bits(0))
-    return F.when(F.col("size") > place, word).otherwise(_all_bits(place % 2))
+    return f"if(size > {place}, coalesce(get(words, start + {place}), {ZEROS}), {ONES if place % 2 else ZEROS})"
 
 
-def _carries(rows: DataFrame, pile: list[Column], prefix: str) -> tuple[DataFrame, list[Column]]:
+def _carries(rows: DataFrame, pile: list[str], prefix: str) -> tuple[DataFrame, list[str]]:
     """Add up an odd number of words bit by bit, and return what carries over into the next digit."""
     carries = []
     while len(pile) > 1:
-        layer, sums = {}, []
+        layer, sums = [], []
         for a, b, c in zip(pile[0::3], pile[1::3], pile[2::3]):
-            total, carry = f"{prefix}_sum{len(carries)}", f"{prefix}_carry{len(carries)}"
-            layer[total] = a.bitwiseXOR(b).bitwiseXOR(c)
-            layer[carry] = a.bitwiseAND(b).bitwiseOR(a.bitwiseXOR(b).bitwiseAND(c))
-            sums.append(F.col(total))
-            carries.append(F.col(carry))
-        rows, pile = rows.withColumns(layer), pile[3 * len(sums) :] + sums
+            sums.append(f"{prefix}_sum{len(carries)}")
+            carries.append(f"{prefix}_carry{len(carries)}")
+            layer += f"({a} ^ {b}) ^ {c} AS {sums[-1]}", f"({a} & {b}) | (({a} ^ {b}) & {c}) AS {carries[-1]}"
+        rows, pile = rows.selectExpr("*", *layer), pile[3 * len(sums) :] + sums
     return rows, carries
 
 
