@@ -1,7 +1,7 @@
 """Token ids of many texts, with the places where their sentences end."""
 
 import re
-from itertools import chain, pairwise
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -11,12 +11,13 @@ from siltworks.llm.arrays import offsets_of, ranges
 from siltworks.llm.texts import Words, split_words
 
 STOPS, LINE_BREAKS = b".!?", b"\r\n"
+IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 SENTENCE_END = re.compile(r"[.!?](?=\s)|\S(?=[\r\n])")
-# A tokenizer that gives this text the ids of its words, one after the other, is taken to ignore white space.
-PROBE = "One  word,\tthen it's\n\n42 more. Élan vital !\r\nend"
+# The word cache is used only with a tokenizer for which it gets this text right.
+PROBE = "One  word,\tthen it's\n\n42 more. Élan (vital)... No !\r\nEnd.".encode()
 CACHE_SLOT_BITS = 22
 CACHE_IDS = 2**24
-WORDS_PER_CALL = 4096
+WORDS_PER_CALL = 256
 
 
 class Tokens(NamedTuple):
@@ -29,34 +30,32 @@ class Tokens(NamedTuple):
 class Encoder:
     """Encodes texts with the tokenizer that the JSON text `definition` describes, adding no special tokens.
 
-    Tokenizers take about a second per megabyte. Where one ignores white space, the ids of a text are those of
-    its words, so a word is sent to it only if it is not in a cache of fixed size, addressed by the word's hash.
+    Tokenizers take about a second per megabyte. Where one ignores white space and case, the ids of a text are
+    those of its words. A word then goes to it only if it is not in a cache of fixed size, addressed by hash.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, *words = self._ids_of([PROBE, *PROBE.split()])
-        self._ignores_space = whole == list(chain.from_iterable(words))
         self._slots = np.zeros(2**CACHE_SLOT_BITS, [("hash", np.uint64), ("start", np.int32), ("length", np.int32)])
         self._ids = np.empty(CACHE_IDS, np.min_scalar_type(max(self._tokenizer.get_vocab().values())))
         self._n_ids = 0
+        self._can_cache = np.array_equal(self._by_word([PROBE])[0].ids, self._whole(PROBE).ids)
 
     def encode(self, texts: list[bytes]) -> list[Tokens]:
         """A sentence ends at `.`, `!` or `?` before white space, and at the end of a line."""
-        return self._by_word(split_words(texts)) if self._ignores_space else list(map(self._whole, texts))
-
-    def _ids_of(self, texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return self._by_word(texts) if self._can_cache else list(map(self._whole, texts))
 
     def _whole(self, data: bytes) -> Tokens:
         text = data.decode(errors="replace")
         encoding = self._tokenizer.encode(text, add_special_tokens=False)
         ends = [match.end() for match in SENTENCE_END.finditer(text)]
-        return Tokens(np.array(encoding.ids, np.uint32), np.searchsorted([start for start, _ in encoding.offsets], ends))
+        token_starts = [start for start, _ in encoding.offsets]
+        return Tokens(np.array(encoding.ids, np.uint32), np.searchsorted(token_starts, ends))
 
-    def _by_word(self, words: Words) -> list[Tokens]:
+    def _by_word(self, texts: list[bytes]) -> list[Tokens]:
+        words = _bare_words(split_words(texts))
         starts, lengths = self._cached(words)
         ids, ids_before = self._ids[ranges(starts, lengths)], offsets_of(lengths)
         data = np.frombuffer(words.data, np.uint8)
@@ -83,11 +82,28 @@ class Encoder:
         return entries["start"], entries["length"]
 
     def _store(self, words: list[str]) -> np.ndarray:
-        calls = (self._ids_of(words[first : first + WORDS_PER_CALL]) for first in range(0, len(words), WORDS_PER_CALL))
-        encoded = list(chain.from_iterable(calls))
-        offsets = self._n_ids + offsets_of([len(ids) for ids in encoded])
+        ids, lengths = [], []
+        for first in range(0, len(words), WORDS_PER_CALL):
+            some = words[first : first + WORDS_PER_CALL]
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids += encoding.ids
+            lengths += np.bincount(np.array(encoding.word_ids, int), minlength=len(some)).tolist()
+        offsets = self._n_ids + offsets_of(lengths)
         if offsets[-1] > len(self._ids):
             self._ids = np.resize(self._ids, offsets[-1])
-        self._ids[offsets[0] : offsets[-1]] = list(chain.from_iterable(encoded))
-        self._n_ids = offsets[-1]
+        self._ids[offsets[0] : offsets[-1]], self._n_ids = ids, offsets[-1]
         return offsets
+
+
+def _bare_words(words: Words) -> Words:
+    """Lower an initial capital and split off a final full stop or comma, so that a word is cached in one form.
+
+    Both are done only beside an ASCII letter, where neither an accent nor other punctuation is affected.
+    """
+    data = np.frombuffer(words.data, np.uint8).copy()
+    capitals = words.starts[IS_LETTER[data[words.starts]] & IS_LETTER[data[words.starts + 1]]]
+    data[capitals] |= ord("a") - ord("A")
+    marked = np.flatnonzero(np.isin(data[words.ends - 1], list(b".,")) & IS_LETTER[data[words.ends - 2]])
+    cuts = words.ends[marked] - 1
+    starts, ends = np.insert(words.starts, marked + 1, cuts), np.insert(words.ends, marked, cuts)
+    return Words(data.tobytes(), words.text_starts, starts, ends, np.searchsorted(starts, words.text_starts))
