@@ -14,6 +14,9 @@ from siltworks.functions.arrays import run_offsets
 from siltworks.llm.arrays import offsets_of
 
 CHUNK_BYTES = 2**20
+# Both the JVM and the worker hold a batch several times over, outside the heap. Spark's default is 64 MiB.
+BATCH_BYTES = 8 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
@@ -21,7 +24,12 @@ Columns = Sequence[pa.Array | np.ndarray | Sequence]
 def map_batches(
     rows: DataFrame, schema: StructType | str, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
 ) -> DataFrame:
-    """Like `mapInArrow`, but `compute` yields plain columns, which get the names and types of `schema`."""
+    """Like `mapInArrow`, but `compute` yields plain columns, which get the names and types of `schema`.
+
+    Unless the session sets the size of Arrow batches itself, it is set to `BATCH_BYTES`.
+    """
+    if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = to_arrow_schema(schema)
 
