@@ -9,11 +9,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.llm.arrays import offsets_of, sums_between
-from siltworks.llm.batches import CHUNK_BYTES, Columns, map_batches, map_texts
+from siltworks.llm.batches import BATCH_BYTES, Columns, map_batches, map_texts
 from siltworks.llm.suffix_automaton import FILLER, build_automaton, count_phrases
 from siltworks.llm.texts import WHITE_SPACE, utf8
 from siltworks.operators.lookup import measured
@@ -46,15 +46,15 @@ def fit_languages(labelled: DataFrame, passages: int = 256, most_languages: int
     """
     texts = labelled.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     hashed = texts.withColumn("draw", F.xxhash64("text"))
-    drawn = measured(_least_per_language(hashed.select("lang", "draw").distinct(), F.col("draw"), passages))
+    drawn = measured(_draw(hashed, passages, "draw"))
     n_languages = drawn.select("lang").distinct().count()
     if n_languages > most_languages:
         raise ValueError(f"There are more than {most_languages} language labels.")
 
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), 0)
-    pool = hashed.join(drawn, ["lang", "draw"]).select("lang", F.explode(cut).alias("text")).distinct()
+    pool = hashed.join(drawn, ["lang", "draw"]).select("lang", F.explode(cut).alias("text"))
     samples = (
-        _least_per_language(pool, F.xxhash64("text"), passages)
+        _draw(pool.withColumn("draw", F.xxhash64("text")), passages, "text")
         .groupBy("lang")
         .agg(F.array_join(F.sort_array(F.collect_list("text")), " ").alias("text"))
         .repartition(max(n_languages, 1))
@@ -64,10 +64,10 @@ def fit_languages(labelled: DataFrame, passages: int = 256, most_languages: int
     return LanguageSamples([row["lang"] for row in built], [row["length"] for row in built], automata)
 
 
-def _least_per_language(rows: DataFrame, draw: Column, count: int) -> DataFrame:
-    # Spark applies this limit in each task before the shuffle, so a dominant language crowds no task.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(draw))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
+def _draw(rows: DataFrame, n_slots: int, column: str) -> DataFrame:
+    """Hash each language's rows into slots by their `draw`, and keep the `column` of the least in each slot."""
+    slots = rows.groupBy("lang", F.pmod("draw", F.lit(n_slots)))
+    return slots.agg(F.min_by(column, "draw").alias(column)).select("lang", column)
 
 
 def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -115,7 +115,7 @@ def identify_languages(docs: DataFrame, samples: LanguageSamples, keep: Sequence
         )
 
     verdict = "lang_pred string, score double, bits_per_byte double, accepted boolean"
-    return map_texts(docs.select(*dict.fromkeys([*keep, "text"])), keep, verdict, identify, 6 * CHUNK_BYTES)
+    return map_texts(docs.select(*dict.fromkeys([*keep, "text"])), keep, verdict, identify, BATCH_BYTES)
 
 
 def _phrases_per_byte(texts: list[bytes], automata: list[np.ndarray]) -> np.ndarray:
