@@ -6,7 +6,7 @@ corpus show how reliable each labeler is, and the labels that follow from that t
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from itertools import groupby
 
 import numpy as np
@@ -33,7 +33,7 @@ def fit_span_classifier(docs: DataFrame) -> SpanClassifier:
 
     Spark counts the candidates by kind, votes and traits. However large the corpus, that is a few thousand rows.
     """
-    candidates = docs.select(F.inline(_candidates(F.col("text"))))
+    candidates = docs.select(F.inline(_candidates()))
     names = candidates.schema["evidence"].dataType.names
     patterns = sorted(candidates.groupBy("kind", "evidence").count().collect())
     evidence = np.array([row["evidence"] for row in patterns], float).reshape(-1, len(names))
@@ -77,7 +77,7 @@ def find_personal_data(
         kind = F.lit([kind.name for kind in KINDS])[span["kind"]]
         return named_struct(kind=kind, start=span["start"], end=span["end"], probability=span["probability"])
 
-    accepted = F.sort_array(F.filter(F.transform(_candidates(F.col("text")), judged), is_accepted))
+    accepted = F.sort_array(F.filter(F.transform(_candidates(), judged), is_accepted))
     return docs.select(*keep, F.transform(let(accepted, outermost), listed).alias("spans"))
 
 
@@ -86,8 +86,10 @@ def masked(text: Column, spans: Column) -> Column:
     return replace_spans(text, spans, lambda span: F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
 
 
-def _candidates(text: Column) -> Column:
-    found = []
+@cache
+def _candidates() -> Column:
+    """The candidates in the column `text`. The expression is large, so it is put together only once."""
+    text, found = F.col("text"), []
     for trace, kinds in groupby(KINDS, lambda kind: kind.trace):
         matches = [map_matches(text, kind.candidates, partial(_candidate, kind)) for kind in kinds]
         found.append(F.when(text.rlike(trace), _joined(matches)))
