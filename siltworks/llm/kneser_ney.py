@@ -1,6 +1,6 @@
 """An interpolated, modified Kneser-Ney model of byte 5-grams for each language of a corpus.
 
-Bytes need no vocabulary and no word boundaries, and their n-grams recur so much that a model of the whole
+Bytes need no word list and no word boundaries, and their n-grams recur so much that a model of the whole
 corpus stays far smaller than it, without pruning. See Chen and Goodman, "An Empirical Study of Smoothing
 Techniques for Language Modeling" (1998).
 
@@ -31,6 +31,8 @@ ORDER = 5
 START, END = b"\xfe", b"\xfd"
 CONTEXT_MARK = 0xFF << 8 * (ORDER - 1)
 UNIFORM = 1 / 256
+# A byte outside the vocabulary costs as much as two raw ones: an escape, and then itself.
+UNKNOWN = UNIFORM**2
 # Where the counts of counts are too few to estimate discounts, those for counts of 1, 2 and more are these.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 ENTRY_BYTES = 12
@@ -144,13 +146,16 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 class _Table:
     """A model, or the part of it that some texts need, as a sorted array of hashes and one of their weights."""
 
-    def __init__(self, hashes: np.ndarray, weights: np.ndarray):
+    def __init__(self, hashes: np.ndarray, weights: np.ndarray, unknown: bytes):
         self._hashes = SortedHashes(hashes)
+        self._is_unknown = np.isin(np.arange(256), list(unknown))
         self._weights = np.append(weights, np.float32("nan"))
 
     def perplexities(self, batch: pa.RecordBatch) -> np.ndarray:
         grams, offsets = _grams(batch)
-        return np.exp(-sums_between(self._log_probabilities(grams, ORDER), offsets, float) / np.diff(offsets))
+        weights, predicted = self._log_probabilities(grams, ORDER), grams.view(np.uint8)[ORDER - 1 :: LOAD_BYTES]
+        weights[self._is_unknown[predicted]] = math.log(UNKNOWN)
+        return np.exp(-sums_between(weights, offsets, float) / np.diff(offsets))
 
     def _log_probabilities(self, grams: np.ndarray, order: int) -> np.ndarray | float:
         if order == 0 or not len(grams):
@@ -174,11 +179,13 @@ def score_perplexity(
     keep: Sequence[str] = ("doc_id",),
     also: tuple[str, Callable[[pa.RecordBatch], Columns]] | None = None,
     block_bytes: int = BLOCK_BYTES,
+    unknown: bytes = b"",
 ) -> DataFrame:
     """For each row, its `keep` columns and the `perplexity` per byte of its `text` under the model of its `lang`.
 
     The end of a text is predicted too, so a null or empty one has a perplexity. In a language that the model
     lacks it is 256. `also` is the schema and the function of more columns to compute in the same pass.
+    The `unknown` bytes are out of the vocabulary: each has one fixed, low probability, however often it was seen.
 
     A model that fits is broadcast. Otherwise the texts are dealt into blocks of `block_bytes`, and a join brings
     each block the entries that it needs. Both ways give the same result.
@@ -197,7 +204,7 @@ def score_perplexity(
         def with_whole_model(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             table = None
             for batch in batches:
-                table = table or _Table(*arrays.value)
+                table = table or _Table(*arrays.value, unknown)
                 yield from scored(table, batch)
 
         return map_batches(texts, schema, with_whole_model)
@@ -209,7 +216,7 @@ def score_perplexity(
             if table is None:
                 entries.append(pa.RecordBatch.from_struct_array(batch["_entry"].slice(0, n_entries)))
             if n_entries < len(batch):
-                table = table or _Table(*_sorted_arrays(pa.Table.from_batches(entries)))
+                table = table or _Table(*_sorted_arrays(pa.Table.from_batches(entries)), unknown)
                 yield from scored(table, batch.slice(n_entries))
 
     return map_batches(_blocks_with_entries(texts, model, block_bytes), schema, with_own_entries)

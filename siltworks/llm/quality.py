@@ -29,6 +29,7 @@ def assess_quality(
     most_repeat_percent: int = 20,
     fence: float = 3.0,
     least_factor: float = 1.25,
+    unknown: bytes = SYMBOLS,
 ) -> DataFrame:
     """For each row: `doc_id`, `lang`, five counts, `perplexity`, its band, `base_failed` and `kept`.
 
@@ -39,13 +40,14 @@ def assess_quality(
     Any other is kept if its perplexity lies from `least_perplexity` to `most_perplexity`: below is boilerplate,
     above is noise. A language's band reaches `fence` interquartile ranges of log-perplexity beyond the quartiles
     of those texts, and at least `least_factor`. The model is by default counted from `docs` themselves.
+    It would learn symbol spam and menus as readily as prose, so the `unknown` bytes are out of its vocabulary.
 
     A null text is empty, and so fails. A null language is one of its own. Repeated rows count each time.
     """
     is_short = F.col("n_words") < least_words
     is_repetitive = 100 * F.col("n_repeat_words") > most_repeat_percent * F.col("n_words")
     model = model or fit_language_model(docs).for_own_texts()
-    scores = score_perplexity(docs, model, ["doc_id", "lang"], (STATISTICS, _statistics))
+    scores = score_perplexity(docs, model, ["doc_id", "lang"], (STATISTICS, _statistics), unknown=unknown)
     scored = checkpointed(
         scores.withColumns({"base_failed": is_short | is_repetitive, "language": F.coalesce("lang", F.lit(""))})
     )
