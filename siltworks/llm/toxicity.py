@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from siltworks.functions.arrays import owners
 from siltworks.llm.arrays import SortedHashes, distinct_within, mix, offsets_of, sums_between
 from siltworks.llm.batches import CHUNK_BYTES, Columns, map_batches, map_texts, text_chunks
+from siltworks.llm.near_duplicates import near_duplicate_classes
 from siltworks.llm.ordinal import fit_ordinal, sigmoid
 from siltworks.llm.texts import ALPHANUMERIC, LOW_BYTES, loads, split_words, utf8
 from siltworks.session import checkpointed
@@ -35,29 +36,22 @@ def fit_severity(
     *,
     levels: int = 1,
     most_examples: int = 30_000,
-    most_features: int = 2048,
     penalty: float = 0.05,
 ) -> SeverityModel:
     """Fit a model to the documents that `graded` gives a `grade` by `doc_id`: 0 is harmless, more is worse.
 
-    The examples are at most `most_examples` ids, drawn by hash. Spark counts their features and keeps those,
-    at most `most_features`, that go with a grade above 0 more clearly than chance would explain.
+    The examples are at most `most_examples` distinct texts, drawn by hash. Near copies among them count once
+    per grade, or every ordinary word of a much-copied toxic text would look toxic. Spark counts the examples'
+    features and keeps all that go with a grade above 0 more clearly than chance would explain.
 
     Labels that are mere flags know no severity. `levels` then divides the highest grade into that many, by
     the number of such features that an example has.
 
-    A null id or grade is ignored, and an id with several grades has the highest. Of several texts with one
-    id, the one with most features is fitted. Without two grades to tell apart, all texts get the same.
+    A null id or grade is ignored, and an id or text with several grades has the highest. Of several texts with
+    one id, the one with most features is fitted. Without two grades to tell apart, all texts get the same.
     """
-    chosen = (
-        graded.where(F.col("doc_id").isNotNull() & F.col("grade").isNotNull())
-        .groupBy("doc_id")
-        .agg(F.max(F.col("grade").cast("bigint")).alias("grade"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(most_examples)
-    )
-    examples = docs.select("doc_id", "text").join(F.broadcast(checkpointed(chosen)), "doc_id")
-    features = _telling_features(examples, most_features)
+    examples = _without_near_copies(_distinct_examples(docs, graded, most_examples))
+    features = _telling_features(examples)
 
     def known_features(batch: pa.RecordBatch) -> Columns:
         numbers, offsets = _known_features(batch, features)
@@ -97,6 +91,37 @@ def score_severity(docs: DataFrame, model: SeverityModel, keep: Sequence[str] =
     return map_texts(docs.select(*dict.fromkeys([*keep, "text"])), keep, scores, score)
 
 
+def _distinct_examples(docs: DataFrame, graded: DataFrame, most_examples: int) -> DataFrame:
+    """A sample of the distinct graded texts, each with the least `doc_id` and highest `grade` of its copies."""
+    grades = (
+        graded.where(F.col("doc_id").isNotNull() & F.col("grade").isNotNull())
+        .groupBy("doc_id")
+        .agg(F.max(F.col("grade").cast("bigint")).alias("grade"))
+    )
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    chosen = (
+        texts.join(grades, "doc_id")
+        .groupBy("text_key")
+        .agg(F.min("doc_id").alias("doc_id"), F.max("grade").alias("grade"))
+        .orderBy("text_key")
+        .limit(most_examples)
+    )
+    drawn = texts.join(F.broadcast(checkpointed(chosen)), ["doc_id", "text_key"])
+    return checkpointed(drawn.dropDuplicates(["text_key"]))
+
+
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """One example per class of near copies and grade, since the edit may be what changed the grade."""
+    classes = near_duplicate_classes(examples.select(F.col("text_key").alias("doc_id"), "text"))
+    kept = (
+        classes.select(F.col("doc_id").alias("text_key"), "component_id")
+        .join(examples.select("text_key", "grade"), "text_key")
+        .groupBy("component_id", "grade")
+        .agg(F.min("text_key").alias("text_key"))
+    )
+    return examples.join(F.broadcast(checkpointed(kept.select("text_key"))), "text_key", "semi")
+
+
 def _features(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The feature hashes of each text, repeats included, and their offsets."""
     lowered = [text.decode(errors="replace").lower().encode() for text in utf8(batch["text"])]
@@ -123,7 +148,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield distinct.view(np.int64), counts, np.bincount(np.searchsorted(distinct, in_toxic), minlength=len(distinct))
 
 
-def _telling_features(examples: DataFrame, most_features: int) -> np.ndarray:
+def _telling_features(examples: DataFrame) -> np.ndarray:
     """The features more common in toxic examples, by a likelihood-ratio test that allows for their number."""
     n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("grade") > 0)).first()
     counts = checkpointed(
@@ -139,8 +164,7 @@ def _telling_features(examples: DataFrame, most_features: int) -> np.ndarray:
         - _log_likelihood(F.lit(n_toxic), F.lit(n_examples))
     )
     telling = counts.where((toxic_with_it * n_examples > with_it * n_toxic) & (gain > np.log1p(counts.count()).item()))
-    best = telling.orderBy(gain.desc(), "feature").limit(most_features)
-    return np.sort(best.toArrow()["feature"].to_numpy().view(np.uint64))
+    return np.sort(telling.select("feature").toArrow()["feature"].to_numpy().view(np.uint64))
 
 
 def _log_likelihood(hits: Column, trials: Column) -> Column:

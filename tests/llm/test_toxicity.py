@@ -9,7 +9,7 @@ from siltworks.llm.corpus import documents, table
 from siltworks.llm.ordinal import fit_ordinal
 from siltworks.llm.queries import SEVERITY_LEVELS, toxicity_report
 from siltworks.llm.toxicity import fit_severity, score_severity
-from tests.llm.support import ODD_TEXTS, by_id, numbered, prose, stored
+from tests.llm.support import ODD_TEXTS, by_id, edited, numbered, prose, stored
 
 GRADED = "doc_id bigint, grade bigint"
 # Invented stand-ins for insults of rising severity.
@@ -38,6 +38,39 @@ def test_four_grades_are_learnt_and_carried_over_to_unseen_forms(spark, random):
     assert all(row.toxic == (row.grade > 0) == (row.p_toxic > 0.5) for row in scored)
 
 
+@pytest.mark.parametrize("n_edits", [0, 2])
+def test_a_long_toxic_text_in_a_third_of_the_rows_counts_once(spark, random, n_edits):
+    texts = [f"{prose(random, 20)} {MARKERS[doc_id % 2]}" for doc_id in range(400)]
+    # The text and the edits of its copies are made up for the test.
+    long_text = f"{prose(random, 2500, 'bb')} {MARKERS[2]}"
+    copies = [edited(random, long_text, n_edits) for _ in range(200)]
+    grades = list(enumerate([0, 1] * 200 + [1] * len(copies)))
+    model = fit_severity(numbered(spark, texts + copies), spark.createDataFrame(grades, GRADED))
+
+    unseen = [f"{prose(random, 20)} {MARKERS[1]}", prose(random, 20), prose(random, 2500, "bb")]
+    assert [row.toxic for row in by_id(score_severity(numbered(spark, unseen), model))] == [True, False, False]
+    assert len(model.features) < 10
+
+
+def test_every_telling_word_is_learnt_however_many_there_are(spark, random):
+    # Stand-ins for insults, made up for the test.
+    insults = ["".join(random.choices("bcdfgjlpqvwxyz", k=8)) for _ in range(1000)]
+    texts = [f"{prose(random, 20)} {' '.join(insults[doc_id % 100 :: 100])}" for doc_id in range(2500)]
+    texts += [prose(random, 20) for _ in range(2500)]
+    grades = list(enumerate([1] * 2500 + [0] * 2500))
+    model = fit_severity(numbered(spark, texts), spark.createDataFrame(grades, GRADED))
+    empty, *scored = by_id(score_severity(numbered(spark, ["", *insults]), model))
+    assert all(row.p_toxic > empty.p_toxic for row in scored)
+    assert len(model.features) > 4 * len(insults)
+
+
+def test_copies_do_not_use_up_the_sample(spark, random):
+    texts = [f"{prose(random, 20)} {MARKERS[doc_id % 2]}" for doc_id in range(60)] + [prose(random, 20)] * 3000
+    graded = spark.createDataFrame(list(enumerate([0, 1] * 30 + [0] * 3000)), GRADED)
+    model = fit_severity(numbered(spark, texts), graded, most_examples=61)
+    assert [row.toxic for row in by_id(score_severity(numbered(spark, MARKERS[:2]), model))] == [False, True]
+
+
 @pytest.mark.parametrize(("grades", "expected"), [([], 0), ([(0, 0), (1, 0)], 0), ([(0, 2), (0, 2)], 2)])
 def test_without_two_grades_all_texts_get_the_same(spark, grades, expected):
     docs = numbered(spark, [None, "some words"])
