@@ -1,7 +1,8 @@
 """Finding the documents that quote an item of a benchmark, with Spark expressions only.
 
-Windows about as long as the items slide over every document. Those whose SimHash lies within a Hamming
-radius of an item's window are candidates, and the passage around each is then compared with the whole item.
+Windows about as long as the items slide word by word over every document that shares a shingle with one.
+Those whose SimHash lies within a Hamming radius of an item's window are candidates, and the passage around
+each is then compared with the whole item.
 """
 
 import math
@@ -11,16 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.functions.numbers import quotient
-from siltworks.functions.structs import let, named_struct
+from siltworks.functions.structs import let
 from siltworks.llm.simhash import N_BLOCKS, block_flips, block_keys, with_fingerprint
 from siltworks.operators.lookup import measured
 from siltworks.operators.rows import expanded, stack
 from siltworks.session import checkpointed
 
 WORD = r"[a-zA-Z\p{L}\p{M}\p{N}]+"
-# Window sizes in words, with the step by which each moves over a document. An item gets the largest
-# size of which a window must fall inside it, wherever it stands in a document.
-WINDOW_STEPS = {1: 1, 3: 1, 5: 1, 7: 2, 11: 3, 15: 4, 23: 6, 31: 8, 47: 12}
+# Windows grow in steps with the item: each size in words, with the fewest words of an item that gets it.
+# That leaves an item several windows, and so an edited quote several chances to stay within the radius.
+WINDOW_STEPS = {1: 1, 3: 3, 5: 5, 7: 8, 11: 13, 15: 18, 23: 28, 31: 38, 47: 58}
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, keep: Sequence[str] = ("doc_id",), **search) -> DataFrame:
@@ -63,18 +64,14 @@ def quoted_items(
     template counts for little. Items with the same words are one item, with the least id; an item without
     words matches nothing, and one shorter than a shingle must be quoted in full.
 
-    A word-for-word quote is always found, and so is an edited one with a window within `radius` bits.
-    About `index_rows` rows of the benchmark's index are broadcast at once. A larger benchmark is searched
-    part by part, with one pass over the documents for each.
+    A word-for-word quote is always found, and so is an edited one with a window within `radius` bits,
+    at whatever word it starts. About `index_rows` rows of the benchmark's index are broadcast at once.
+    A larger benchmark is searched part by part, with one pass over the documents for each.
     """
     texts = docs.select(_text_key().alias("text_key"), "text")
     items = checkpointed(_distinct_items(benchmark))
-    candidates = _candidates(texts, items, radius, index_rows)
-    suspects = (
-        texts.join(measured(candidates.select("text_key").distinct()), "text_key", "semi")
-        .dropDuplicates(["text_key"])
-        .select("text_key", _words().alias("words"))
-    )
+    suspects = _sharing_a_shingle(texts, items, shingle_words, index_rows)
+    candidates = _candidates(suspects, items, radius, index_rows)
 
     # Edits shift the rest of a quote, so the passage reaches a little further than the item would.
     slack = quotient(F.col("n_words"), 8) + 3
@@ -82,7 +79,8 @@ def quoted_items(
     passage = F.slice("words", (first + 1).cast("int"), (F.col("n_words") + 2 * slack).cast("int"))
     shingles = let(passage, lambda words: _shingles(words, shingle_words))
     return (
-        suspects.join(expanded(candidates), "text_key")
+        suspects.select("text_key", _words().alias("words"))
+        .join(expanded(candidates), "text_key")
         .select("text_key", "item", "at", F.explode(shingles).alias("shingle"))
         .join(measured(_shingle_shares(items, shingle_words)), ["item", "shingle"])
         .groupBy("text_key", "item", "item_id", "at")
@@ -111,7 +109,7 @@ def _shingles(words: Column, shingle_words: int) -> Column:
 
 def _distinct_items(benchmark: DataFrame) -> DataFrame:
     n_words = F.size("words")
-    size = F.greatest(*(F.when(n_words >= size + step - 1, size) for size, step in WINDOW_STEPS.items()))
+    size = F.greatest(*(F.when(n_words >= fewest, size) for size, fewest in WINDOW_STEPS.items()))
     return (
         benchmark.groupBy(_words().alias("words"))
         .agg(F.min("item_id").alias("item_id"))
@@ -129,6 +127,26 @@ def _shingle_shares(items: DataFrame, shingle_words: int) -> DataFrame:
     return weighted.join(totals, "item").select("item", "item_id", "shingle", share.alias("share"))
 
 
+def _sharing_a_shingle(texts: DataFrame, items: DataFrame, shingle_words: int, index_rows: int) -> DataFrame:
+    """The distinct texts that hold any shingle of an item. Every passage of the others has similarity 0."""
+    wanted = items.select(
+        F.least(F.lit(shingle_words), "n_words").alias("width"),
+        F.explode(_shingles(F.col("words"), shingle_words)).alias("shingle"),
+    )
+    per_width = dict(wanted.groupBy("width").count().collect()) or {1: 0}
+    n_parts = max(1, math.ceil(sum(per_width.values()) / index_rows))
+    held = _windows(texts, sorted(per_width)).select(
+        "text_key", F.xxhash64(F.slice("words", F.col("start") + 1, F.col("size"))).alias("shingle")
+    )
+
+    def search(part: int) -> DataFrame:
+        in_part = wanted.where(F.pmod("shingle", F.lit(n_parts)) == part)
+        return checkpointed(held.join(F.broadcast(in_part), "shingle", "semi").select("text_key").distinct())
+
+    sharing = measured(stack(*map(search, range(n_parts))))
+    return checkpointed(texts.join(sharing, "text_key", "semi").dropDuplicates(["text_key"]))
+
+
 def _candidates(texts: DataFrame, items: DataFrame, radius: int, index_rows: int) -> DataFrame:
     """The word `at` which an `item` of `n_words` would start in a text, for all windows within the radius."""
     starts = F.explode(F.sequence(F.lit(0), F.col("n_words") - F.col("size")))
@@ -146,7 +164,8 @@ def _candidates(texts: DataFrame, items: DataFrame, radius: int, index_rows: int
             "n_words",
         )
     )
-    probes = _text_windows(texts, sorted(per_size)).withColumn("key", F.explode(block_keys("fingerprint", "size")))
+    text_windows = with_fingerprint(_windows(texts, sorted(per_size)), max(per_size)).drop("words")
+    probes = text_windows.withColumn("key", F.explode(block_keys("fingerprint", "size")))
     n_parts = max(1, math.ceil(sum(per_size.values()) * N_BLOCKS * len(flips) / index_rows))
 
     def search(part: int) -> DataFrame:
@@ -161,12 +180,11 @@ def _candidates(texts: DataFrame, items: DataFrame, radius: int, index_rows: int
     return stack(*map(search, range(n_parts))).distinct()
 
 
-def _text_windows(texts: DataFrame, sizes: list[int]) -> DataFrame:
-    shapes = F.array(*(named_struct(size=size, step=WINDOW_STEPS[size]) for size in sizes))
-    windows = (
+def _windows(texts: DataFrame, sizes: list[int]) -> DataFrame:
+    """Each text's `words`, once for every `size` and every `start` at which so many fit."""
+    return (
         texts.select("text_key", _words().alias("words"))
-        .select("*", F.inline(shapes))
+        .withColumn("size", F.explode(F.lit(sizes)))
         .where(F.size("words") >= F.col("size"))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("size"), "step")))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("size"))))
     )
-    return with_fingerprint(windows, max(sizes)).select("text_key", "size", "start", "fingerprint")

@@ -67,6 +67,23 @@ def test_edits_case_and_templates_with_the_index_in_several_parts(spark, random)
     assert sum(row.contaminated for row in found[8:]) >= 38
 
 
+def test_an_edited_quote_is_found_at_whatever_word_it_starts(spark, random):
+    items = [prose(random, n_words, "bb") for n_words in (29, 30, 38, 39, 58) * 20]
+    # The quotes and their edits are made up for the test.
+    quotes = [edited(random, item, 1) for item in items]
+    texts = [f"{prose(random, offset)} {quote}" for quote in quotes for offset in range(12)]
+    found = by_id(flag_contamination(numbered(spark, texts), as_benchmark(spark, items)))
+    assert len(found) == len(texts)
+    assert [row.doc_id for row in found if row.item_id != row.doc_id // 12] == []
+
+
+def test_short_items_with_their_shingles_in_several_parts(spark, random):
+    items = [prose(random, n_words, "bb") for n_words in range(1, 7)]
+    docs = numbered(spark, [f"{prose(random, 3)} {item}" for item in items])
+    found = by_id(flag_contamination(docs, as_benchmark(spark, items), radius=0, index_rows=6))
+    assert [row.item_id for row in found] == list(range(len(items)))
+
+
 def test_repeated_rows_missing_ids_and_empty_tables(spark, random):
     item = prose(random, 6)
     docs = spark.createDataFrame([(1, item), (1, item), (1, "other"), (None, item)], "doc_id bigint, text string")
