@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from siltworks.functions.numbers import interpolate
 from siltworks.functions.structs import named_struct
-from siltworks.operators.graphs import rank_paths
-from siltworks.session import checkpointed
+from siltworks.operators.polylines import join_segments
 
 ROUND_STEPS = (1.0, 2.0, 2.5, 5.0, 10.0)
 # The corners of a triangle by their value. A cut starts on the edge from the lowest to the highest.
@@ -96,7 +95,7 @@ def joined_lines(triangles: DataFrame, field: str, keys: Sequence[str]) -> DataF
     is_counter_clockwise = (b.x - a.x) * (c.y - a.y) > (b.y - a.y) * (c.x - a.x)
     turned = F.when(is_counter_clockwise, F.col("vertices")).otherwise(F.reverse("vertices"))
     least, greatest = F.array_min(F.col("vertices")[field]), F.array_max(F.col("vertices")[field])
-    step, level = F.col("step"), F.col("level")
+    step, band, level = F.col("step"), F.col("band"), F.col("level")
 
     def crossing(rising: bool) -> Column:
         """The edge along which the field, going round the triangle, rises or falls through the level."""
@@ -109,25 +108,31 @@ def joined_lines(triangles: DataFrame, field: str, keys: Sequence[str]) -> DataF
     def node(edge: Column) -> Column:
         return F.unhex(F.md5(F.concat_ws(" ", *keys, "level", edge.low.particle_id, edge.high.particle_id)))
 
-    entry, leaving, edge = F.col("entry"), F.col("leaving"), F.col("edge")
-    ends = F.array(
-        named_struct(edge=entry, parent=F.lit(None).cast("binary"), masked=False),
-        named_struct(edge=leaving, parent=node(entry), masked=F.col("masked")),
-    )
-    place = (interpolate(level, edge.low[field], edge.low[axis], edge.high[field], edge.high[axis]) for axis in "xy")
-    points = checkpointed(
+    def point(edge: Column, masked: Column | bool) -> Column:
+        low, high = edge.low, edge.high
+        x, y = (interpolate(level, low[field], low[axis], high[field], high[axis]) + 0.0 for axis in "xy")
+        return named_struct(x=x, y=y, masked=masked)
+
+    entry, leaving, first_band = F.col("entry"), F.col("leaving"), F.floor(least / step)
+    ends = {
+        "start": node(entry),
+        "end": node(leaving),
+        "start_point": point(entry, False),
+        "end_point": point(leaving, F.col("masked")),
+    }
+    # In a field that is flat but for rounding, several multiples of the step are one number.
+    is_new_level = (band == first_band) | (level > (band - 1) * step)
+    segments = (
         triangles.withColumn("vertices", turned)
-        .withColumn("band", F.explode(F.sequence(F.floor(least / step), F.floor(greatest / step))))
-        .withColumn("level", F.col("band") * step)
-        .where((least < level) & (level <= greatest))
+        .withColumn("band", F.explode(F.sequence(first_band, F.floor(greatest / step))))
+        .withColumn("level", band * step)
+        .where((least < level) & (level <= greatest) & is_new_level)
         .withColumns({"entry": crossing(rising=False), "leaving": crossing(rising=True)})
-        .select(*keys, "level", F.inline(ends))
-        .groupBy(*keys, "level", node(edge).alias("node"), *(value.alias(axis) for value, axis in zip(place, "xy")))
-        .agg(F.max("parent").alias("parent"), F.max("masked").alias("masked"))
+        .select(*keys, "level", *(value.alias(name) for name, value in ends.items()))
     )
-    ranked = points.join(rank_paths(points.select("node", "parent")).hint("merge"), "node")
+    points = join_segments(segments, [*keys, "level"])
     line_id, point_no = F.xxhash64("head").alias("line_id"), (F.col("place") + 1).alias("point_no")
-    return ranked.select(*keys, "level", line_id, point_no, "x", "y", "closed", "masked")
+    return points.select(*keys, "level", line_id, point_no, "point.x", "point.y", "closed", "point.masked")
 
 
 def _bands(triangles: DataFrame, field: str) -> DataFrame:

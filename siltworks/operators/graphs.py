@@ -1,6 +1,6 @@
 """Iterative graph steps that finish in logarithmically many passes, each one checkpointed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.operators.rows import stack
@@ -51,11 +51,11 @@ def follow_chains(links: DataFrame) -> DataFrame:
     )
 
 
-def rank_paths(links: DataFrame) -> DataFrame:
+def rank_paths(links: DataFrame, distance: Column | int = 1) -> DataFrame:
     """Number the nodes of disjoint paths and rings, in which each `node` names the `parent` before it, if any.
 
     Returns each node's `head`, its `place` after that, from 0, and whether it lies on a `closed` ring. A path's
-    head is its node without a parent, and a ring's its least node.
+    head is its node without a parent, and a ring's its least node. A node lies `distance` places after its parent.
 
     Every pass doubles the stretch behind a node in which it knows the best head. Once the stretch before that
     has the same one, nothing better can come: the path has ended, or the two have met round the ring.
@@ -66,7 +66,7 @@ def rank_paths(links: DataFrame) -> DataFrame:
         F.struct(has_parent.alias("closed"), F.col("node").alias("head")).alias("best"),
         F.lit(0).cast("bigint").alias("place"),
         F.coalesce("parent", "node").alias("target"),
-        has_parent.cast("bigint").alias("hops"),
+        F.when(has_parent, distance).otherwise(0).cast("bigint").alias("hops"),
     )
     finished = []
     while not finished or not unfinished.isEmpty():

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from siltworks.functions.numbers import is_finite, round_down
 from siltworks.operators.delaunay import delaunay
-from siltworks.operators.lookup import Lookup
+from siltworks.operators.lookup import Lookup, measured
 from siltworks.operators.rows import first_per_key, stack
 from siltworks.schema import SNAPSHOT
-from siltworks.session import checkpointed, task_count
+from siltworks.session import checkpointed, task_count, tasks_for
 
 TILE = [*SNAPSHOT, "tile_x", "tile_y"]
 POINTS_PER_TILE = 30_000
@@ -34,35 +34,47 @@ def triangulate(particles: DataFrame, points_per_tile: int = POINTS_PER_TILE) ->
 
     `particles` has the snapshot, `particle_id`, finite `x` and `y`, and any values that the vertices
     should carry. Of particles at one place, the least id stands for all. Slivers along the hull whose
-    corners are on one line, but for rounding, are left out.
+    corners are on one line, but for rounding, are left out. The particles are read more than once, so they
+    should be stored ones.
     """
-    points = checkpointed(first_per_key(particles, [*SNAPSHOT, "x", "y"], ["particle_id"]))
-    tilings = plan_tiles(points, points_per_tile)
+    tilings = plan_tiles(particles, points_per_tile)
     tiled_passes = tilings.agg(F.max("passes_left")).first()[0] or 0
-
-    # A piece is a single point or a triangle. At the start, each point is a part of its own.
-    pieces = points.join(tilings, SNAPSHOT, "left").select(
-        *SNAPSHOT,
-        F.array(F.struct(*points.drop(*SNAPSHOT).columns)).alias("vertices"),
+    untiled = {"tile_size": F.lit(None).cast("double"), "passes_left": F.lit(0).cast("bigint")}
+    large, n_tasks = measured(tilings.select(*SNAPSHOT, *untiled)), tasks_for(particles)
+
+    # A snapshot of a single tile is done at once, so its triangles are not stored between the passes.
+    settled = [_merge_tiles(_single_points(particles.join(large, SNAPSHOT, "anti").withColumns(untiled), n_tasks))]
+    if tiled_passes:
+        pieces = _single_points(particles.join(large, SNAPSHOT), n_tasks)
+        for _ in range(tiled_passes):
+            merged = checkpointed(_merge_tiles(pieces))
+            settled.append(merged.where("settled"))
+            pieces = _by_tile(_passes_later(merged.where(~F.col("settled")), 1))
+        settled.append(_merge_tiles(pieces))
+    return stack(*settled).where(F.col("area") > 0).select(*SNAPSHOT, "vertices", "area")
+
+
+def _single_points(particles: DataFrame, n_tasks: int) -> DataFrame:
+    """The first pieces, by tile. A piece is a point or a triangle. At the start, each point is a part of its own."""
+    # Particles at one place share a tile, so merging them takes no shuffle of its own.
+    points = first_per_key(_in_tiles(particles).repartition(n_tasks, *TILE), [*TILE, "x", "y"], ["particle_id"])
+    tiling = *TILE, "tile_size", "passes_left"
+    return points.select(
+        *tiling,
+        F.array(F.struct(*points.drop(*tiling).columns)).alias("vertices"),
         F.col("particle_id").alias("part"),
         F.lit(0.0).alias("area"),
         F.lit(False).alias("settled"),
-        "tile_size",
-        F.zeroifnull("passes_left").alias("passes_left"),
     )
-    settled = []
-    for _ in range(tiled_passes):
-        merged = checkpointed(_merge_tiles(pieces))
-        settled.append(merged.where("settled"))
-        pieces = _passes_later(merged.where(~F.col("settled")), 1)
-    return stack(*settled, _merge_tiles(pieces)).where(F.col("area") > 0).select(*SNAPSHOT, "vertices", "area")
 
 
-def plan_tiles(points: DataFrame, points_per_tile: int) -> DataFrame:
+def plan_tiles(particles: DataFrame, points_per_tile: int) -> DataFrame:
     """The first `tile_size` and the tiled `passes_left` of the snapshots too large for one tile.
 
     Where points crowd together, a snapshot starts with smaller tiles, until none of them is overfull.
     """
+    large = Lookup(particles.groupBy(*SNAPSHOT).count().where(F.col("count") > points_per_tile), SNAPSHOT)
+    points = checkpointed(large.restrict(particles).select(*SNAPSHOT, "x", "y").distinct())
     tilings = _even_tilings(points, points_per_tile)
     while not tilings.isEmpty():
         tiles = _in_tiles(Lookup(tilings, SNAPSHOT).attach(points)).groupBy(*TILE).count()
@@ -86,7 +98,7 @@ def _even_tilings(points: DataFrame, points_per_tile: int) -> DataFrame:
     width, height = (2 * (quartile[1] - quartile[0]) for quartile in quartiles)
     size = F.greatest(F.sqrt(width * height / n_tiles), width / n_tiles, height / n_tiles, F.lit(ROUNDING))
     return checkpointed(
-        points.join(large, SNAPSHOT)
+        points.join(measured(large), SNAPSHOT)
         .groupBy(*SNAPSHOT, n_tiles)
         .agg(
             F.pow(2.0, F.floor(F.log2(size))).alias("tile_size"),
@@ -109,11 +121,16 @@ def _in_tiles(placed: DataFrame) -> DataFrame:
     return placed
 
 
-def _merge_tiles(pieces: DataFrame) -> DataFrame:
-    """Bring the pieces of each tile together, by their first corner, and merge them."""
+def _by_tile(pieces: DataFrame) -> DataFrame:
+    """Bring the pieces of each tile together, by their first corner."""
     tiled = _in_tiles(pieces.withColumns({axis: F.col("vertices")[0][axis] for axis in "xy"})).drop("x", "y")
-    by_tile = tiled.repartition(task_count(pieces.sparkSession), *TILE).sortWithinPartitions(*TILE)
-    return by_tile.mapInArrow(lambda batches: map(_merge_batch, _whole_tiles(batches)), tiled.schema)
+    return tiled.repartition(task_count(pieces.sparkSession), *TILE)
+
+
+def _merge_tiles(pieces: DataFrame) -> DataFrame:
+    """Merge the pieces of each tile, which lie in one partition."""
+    in_order = pieces.sortWithinPartitions(*TILE)
+    return in_order.mapInArrow(lambda batches: map(_merge_batch, _whole_tiles(batches)), pieces.schema)
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.operators.lookup import Lookup
-from siltworks.operators.rows import last_per_key, stack, stack_labelled
+from siltworks.operators.rows import in_ranges, last_per_key, stack, stack_labelled
 from siltworks.plans.columns.isochrones import isochrone_series
 from siltworks.plans.requests.recipes import RECIPES, share_scans
 from siltworks.schema import PARTICLE_STATE, STORAGE_ORDER
 from siltworks.session import cached, checkpointed, side_by_side
 from siltworks.sinks.folders import Folder
-from siltworks.sinks.output import Output
+from siltworks.sinks.output import Edition, Output
 from siltworks.sources.archive import UPDATED_PART, UPDATED_TABLES, Archive
 from siltworks.sources.dumps import EXTRACTION_ORDER, VARIABLE_TABLES, is_record, parse_dumps, variable_records
 from siltworks.sources.listings import LISTING_ORDER, timestep_lines
@@ -102,16 +102,20 @@ def _load(archive: Archive, changed: Lookup, stored: Output) -> None:
         loaded = loaded.select(*given.columns, *origin)
         earlier = changed.restrict(stored.read(name, loaded.schema)).drop("edition")
         candidates = stack(earlier, given.withColumn("is_given", F.lit(True)), loaded)
-        return last_per_key(candidates, keys, [*origin, "is_given"]).drop("is_given")
+        return last_per_key(in_ranges(candidates, keys), keys, [*origin, "is_given"]).drop("is_given")
+
+    def store_particles(edition: Edition, name: str, lines: DataFrame) -> None:
+        particles = merged(name, variable_records(lines, VARIABLE_TABLES[name]), STORAGE_ORDER, EXTRACTION_ORDER)
+        values = particles.drop(*PARTICLE_STATE).columns
+        edition.table(name, particles.select(*PARTICLE_STATE, *values), STORAGE_ORDER, ranged=True)
 
     with cached(parse_dumps(dumps)) as lines, stored.replace_runs(changed.rows) as edition:
         folder = F.lit(Folder(archive.spark, archive.folder).full_path).alias("folder")
         edition.report("origin", archive.spark.range(1, numPartitions=1).select(folder))
         edition.report("runs", changed.restrict(archive.table("runs")))
+        for name in VARIABLE_TABLES:
+            edition.in_background(partial(store_particles, edition, name, lines))
         edition.report("timesteps", merged("timesteps", entries.where(is_entry), ["run_id", "timestep"], LISTING_ORDER))
-        for name, variable in VARIABLE_TABLES.items():
-            particles = merged(name, variable_records(lines, variable), PARTICLE_STATE, EXTRACTION_ORDER)
-            edition.in_background(partial(edition.table, name, particles, STORAGE_ORDER))
         edition.report("failed_extractions", dumps.where(F.col("body").isNull()).drop("body"))
         rejected = stack(lines.where(~is_record()), entries.where(~is_entry).withColumn("reason", F.lit("bad_entry")))
         edition.report("rejected_lines", rejected.select(*REJECTED_LINE))

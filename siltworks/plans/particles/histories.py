@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from siltworks.operators.rows import last_per_key, stack
+from siltworks.operators.rows import in_ranges, last_per_key, stack
 from siltworks.schema import PARTICLE, PARTICLE_STATE
 from siltworks.session import cached
 from siltworks.sinks.output import Output
@@ -34,7 +34,8 @@ def particle_variable_histories(spark: SparkSession, data_dir: str, out_dir: str
         edition.report("unknown_variables", unknown.groupBy("run_id", "var_name").agg(F.count("*").alias("n_dumps")))
         edition.report("barren_dumps", files.join(records.select("dump_id").distinct(), "dump_id", "anti"))
         order = ["particle_id", "var_name", "sim_time", "component"]
-        return edition.table_by_run("histories", _histories(stack(_stored_readings(archive), records)), order)
+        readings = in_ranges(stack(_stored_readings(archive), records), HISTORY)
+        return edition.table_by_run("histories", _histories(readings), order, ranged=True)
 
 
 def read_history(output: Output, run_id: int, particle_id: int, var_name: str) -> DataFrame:

@@ -27,12 +27,12 @@ def particle_state_table(spark: SparkSession, data_dir: str, out_dir: str | None
     archive = Archive(spark, data_dir)
     positions, pressures = archive.table("positions"), archive.table("pressures")
     states = (
-        align_variables(position=positions, pressure=pressures, stress=archive.table("stresses"))
+        align_variables(ranged=True, position=positions, pressure=pressures, stress=archive.table("stresses"))
         .where(F.col("has_position") & F.col("has_pressure"))
         .select(*PAIR_KEY, *AXES, "pore_pressure", "has_stress", *STRESS_COMPONENTS)
     )
     with Output(spark, out_dir).replace_runs(stack(positions, pressures)) as edition:
-        return edition.table_by_run("states", states, order=["sim_time", "particle_id"])
+        return edition.table_by_run("states", states, order=["sim_time", "particle_id"], ranged=True)
 
 
 def particle_history(archive: Archive, run_id: int, particle_id: int) -> DataFrame:
