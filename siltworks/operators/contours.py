@@ -91,43 +91,53 @@ def joined_lines(triangles: DataFrame, field: str, keys: Sequence[str]) -> DataF
     A point of a line is where a level crosses an edge. Every piece runs so that the higher values are on its
     left. A point is thus entered from one triangle at most and left through another, and the points form paths.
     """
-    a, b, c = (F.col("vertices")[corner] for corner in range(3))
-    is_counter_clockwise = (b.x - a.x) * (c.y - a.y) > (b.y - a.y) * (c.x - a.x)
-    turned = F.when(is_counter_clockwise, F.col("vertices")).otherwise(F.reverse("vertices"))
-    least, greatest = F.array_min(F.col("vertices")[field]), F.array_max(F.col("vertices")[field])
+    parts = {"id": "particle_id", "value": field, "x": "x", "y": "y"}
+    a, b, c = map(Point.named, "abc")
+    least, greatest = F.least(a.value, b.value, c.value), F.greatest(a.value, b.value, c.value)
     step, band, level = F.col("step"), F.col("band"), F.col("level")
 
-    def crossing(rising: bool) -> Column:
-        """The edge along which the field, going round the triangle, rises or falls through the level."""
-        edges = [(start, end) if rising else (end, start) for start, end in ((a, b), (b, c), (c, a))]
-        return F.coalesce(*(if_crossed(*edge) for edge in edges))
-
-    def if_crossed(low: Column, high: Column) -> Column:
-        return F.when((low[field] < level) & (level <= high[field]), named_struct(low=low, high=high))
+    def either(name: str, otherwise: str, **cases: Column) -> dict[str, Column]:
+        """Under `name`, the columns of the first corner whose case holds."""
+        columns = {part: F.col(f"{otherwise}_{part}") for part in parts}
+        for corner, holds in reversed(cases.items()):
+            columns = {part: F.when(holds, F.col(f"{corner}_{part}")).otherwise(rest) for part, rest in columns.items()}
+        return {f"{name}_{part}": column for part, column in columns.items()}
+
+    def crossing(edge: str, first: str, second: str, third: str) -> dict[str, Column]:
+        """The ends of the edge along which the field rises through the level, going round in this order."""
+        on_first, on_second = (
+            (Point.named(low).value < level) & (level <= Point.named(high).value)
+            for low, high in ((first, second), (second, third))
+        )
+        low_end = either(f"{edge}_low", third, **{first: on_first, second: on_second})
+        return low_end | either(f"{edge}_high", first, **{second: on_first, third: on_second})
 
-    def node(edge: Column) -> Column:
-        return F.unhex(F.md5(F.concat_ws(" ", *keys, "level", edge.low.particle_id, edge.high.particle_id)))
+    def node(edge: str) -> Column:
+        return F.unhex(F.md5(F.concat_ws(" ", *keys, "level", f"{edge}_low_id", f"{edge}_high_id")))
 
-    def point(edge: Column, masked: Column | bool) -> Column:
-        low, high = edge.low, edge.high
-        x, y = (interpolate(level, low[field], low[axis], high[field], high[axis]) + 0.0 for axis in "xy")
-        return named_struct(x=x, y=y, masked=masked)
+    def point(edge: str, masked: Column | bool) -> Column:
+        crossed = _on_edge(Point.named(f"{edge}_low"), Point.named(f"{edge}_high"), level)
+        return named_struct(x=crossed.x + 0.0, y=crossed.y + 0.0, masked=masked)
 
-    entry, leaving, first_band = F.col("entry"), F.col("leaving"), F.floor(least / step)
+    vertices = {corner: F.col("vertices")[place] for place, corner in enumerate("abc")}
+    corners = {f"{corner}_{part}": at[source] for corner, at in vertices.items() for part, source in parts.items()}
+    turns_left, first_band = F.col("turns_left"), F.floor(least / step)
     ends = {
-        "start": node(entry),
-        "end": node(leaving),
-        "start_point": point(entry, False),
-        "end_point": point(leaving, F.col("masked")),
+        "start": node("entry"),
+        "end": node("leaving"),
+        "start_point": point("entry", False),
+        "end_point": point("leaving", F.col("masked")),
     }
     # In a field that is flat but for rounding, several multiples of the step are one number.
     is_new_level = (band == first_band) | (level > (band - 1) * step)
     segments = (
-        triangles.withColumn("vertices", turned)
+        triangles.withColumns(corners)
+        .withColumn("turns_left", (b.x - a.x) * (c.y - a.y) > (b.y - a.y) * (c.x - a.x))
+        .withColumns(either("b", "c", b=turns_left) | either("c", "b", c=turns_left))
         .withColumn("band", F.explode(F.sequence(first_band, F.floor(greatest / step))))
         .withColumn("level", band * step)
         .where((least < level) & (level <= greatest) & is_new_level)
-        .withColumns({"entry": crossing(rising=False), "leaving": crossing(rising=True)})
+        .withColumns(crossing("entry", *"cba") | crossing("leaving", *"abc"))
         .select(*keys, "level", *(value.alias(name) for name, value in ends.items()))
     )
     points = join_segments(segments, [*keys, "level"])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from siltworks.functions.numbers import is_finite, round_down
 from siltworks.operators.delaunay import delaunay
 from siltworks.operators.lookup import Lookup, measured
-from siltworks.operators.rows import first_per_key, stack
+from siltworks.operators.rows import stack
 from siltworks.schema import SNAPSHOT
 from siltworks.session import checkpointed, task_count, tasks_for
 
@@ -56,8 +56,8 @@ def triangulate(particles: DataFrame, points_per_tile: int = POINTS_PER_TILE) ->
 
 def _single_points(particles: DataFrame, n_tasks: int) -> DataFrame:
     """The first pieces, by tile. A piece is a point or a triangle. At the start, each point is a part of its own."""
-    # Particles at one place share a tile, so merging them takes no shuffle of its own.
-    points = first_per_key(_in_tiles(particles).repartition(n_tasks, *TILE), [*TILE, "x", "y"], ["particle_id"])
+    without_minus_zero = particles.withColumns({name: F.col(name) + 0.0 for name in ("sim_time", "x", "y")})
+    points = _in_tiles(without_minus_zero).repartition(n_tasks, *TILE)
     tiling = *TILE, "tile_size", "passes_left"
     return points.select(
         *tiling,
@@ -161,7 +161,8 @@ def _merge_batch(pieces: pa.RecordBatch) -> pa.RecordBatch:
     vertices, tiles, ids = corners.take(firsts), tiles[firsts], ids[firsts]
     homes = pieces.drop_columns("vertices").take(owners[firsts])
     places = np.column_stack([vertices.field("x"), vertices.field("y")])
-    triangles, hull = delaunay(places, tiles)
+    distinct = _first_at_each_place(places, tiles)
+    triangles, hull = (distinct[found] for found in delaunay(places[distinct], tiles[distinct]))
 
     # A triangle within one part is real only if that part left it open; any other spans settled ground.
     parts = homes["part"].to_numpy()[triangles]
@@ -185,6 +186,14 @@ def _merge_batch(pieces: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(merged, schema=pieces.schema)
 
 
+def _first_at_each_place(places: np.ndarray, tiles: np.ndarray) -> np.ndarray:
+    """The ascending indexes of the places that no earlier one of their tile equals."""
+    keys = np.vstack([places.T, tiles])
+    order = np.lexsort(keys)
+    is_first = np.append(True, (keys[:, order[1:]] != keys[:, order[:-1]]).any(axis=0))
+    return np.sort(order[is_first])
+
+
 def _as_records(rows: np.ndarray) -> np.ndarray:
     """Each row of integers as one value that sorts and compares like the row."""
     # With the sign bit turned over, big-endian bytes are in the order of the numbers.

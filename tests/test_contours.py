@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from siltworks.operators.delaunay import delaunay
+from siltworks.operators.polylines import join_segments
 from siltworks.operators.regions import label_regions
 from siltworks.operators.triangulate import OVERFULL, plan_tiles, triangulate
 from siltworks.plans.beams.contours import contour_isolines, contour_lines, contour_triangulation
@@ -89,6 +90,26 @@ def test_tiled_triangulation_equals_that_of_the_whole_snapshot(spark):
     assert sorted(tiled) == sorted(whole)
 
 
+@pytest.mark.parametrize("points_per_tile", [10_000, 40])
+def test_a_snapshot_keeps_its_whole_mesh_when_partitions_are_not_merged(as_if_large, points_per_tile):
+    random = Random(6)
+    cloud = [(0.0, 0.5), *((random.random(), random.random()) for _ in range(150))]
+    rows = [(1, 0.5, index, *place) for index, place in enumerate([*cloud, (-0.0, 0.5), *cloud[:30]])] * 2
+    schema = "run_id bigint, sim_time double, particle_id bigint, x double, y double"
+    mesh = triangulate(as_if_large.createDataFrame(rows, schema), points_per_tile)
+    assert sorted(ids for (ids,) in rows_of(mesh.select("vertices.particle_id"))) == sorted(delaunay(cloud)[0].tolist())
+
+
+@pytest.mark.parametrize("n_tasks", [1, 3])
+def test_segments_give_the_same_lines_however_they_are_dealt_out(spark, n_tasks):
+    path, ring = [4, 2, 6, 1, 5, 3], [10, 13, 11, 14, 12]
+    links = [*zip(path, path[1:]), *zip(ring, ring[1:] + ring[:1])]
+    schema = "level int, start bigint, end bigint, start_point bigint, end_point bigint"
+    segments = spark.createDataFrame([(7, *link, *link) for link in links], schema).repartition(n_tasks)
+    expected = [(7, line[0], place, line is ring, node) for line in (path, ring) for place, node in enumerate(line)]
+    assert_same_rows(join_segments(segments, ["level"]), expected)
+
+
 def test_a_dense_cluster_is_split_into_smaller_tiles(spark):
     random = Random(9)
     spreads = [1.0] * 600 + [0.01] * 300
