@@ -98,3 +98,15 @@ def test_the_times_of_a_recipe_can_be_set(spark, make_archive, output):
     serve_plot_requests(spark, archive, output.folder, times={"beam.deflection": [3.5]})
     for points in beam_deflection(spark, archive, times=[3.5]), output.part("beam.deflection").read("points"):
         assert_same_rows(points.select("sim_time", "deflection"), [(4.0, -0.4)] * 2)
+
+
+def test_a_curve_of_many_blocks_is_written_whole_and_in_order(spark, make_archive, output, monkeypatch):
+    monkeypatch.setattr("siltworks.plans.requests.figures.POINTS_PER_BLOCK", 4)
+    requests = [(number, "consolidation", ["/farm"], False, "shown", "0.9") for number in (1, 2)]
+    archive = make_archive(**small_run(1, "column", times=[1.0]), plot_requests=requests)
+    points = compose_requested_figures(spark, archive, output.folder)
+    assert figure_sizes(output) == {"shown/1-1": 44, "shown/2-1": 44}
+    drawn = sorted((row.series, row.along) for row in points.where("request_id = 1").collect())
+    for path in Path(output.latest("figures")).rglob("*.dat"):
+        lines = [line.split("\t") for line in path.read_text().splitlines()[1:]]
+        assert [(line[1], float(line[4])) for line in lines] == drawn
