@@ -162,3 +162,20 @@ def test_a_full_batch_of_beams_is_solved_in_little_memory():
     tracemalloc.stop()
     assert peak_bytes < 50 * 2**20
     assert shapes[-1] == elastica_shape.func(loads[-1:])[0]
+
+
+def test_parsing_a_larger_batch_of_documents_takes_no_more_memory(monkeypatch):
+    monkeypatch.setattr(F, "arrow_udf", lambda kind: lambda function: function)
+    document = b"<a>" + b"<parameter>0.123456789</parameter>" * 100 + b"</a>"
+
+    def peak_bytes(n_documents):
+        batch = pa.array([document] * n_documents)
+        tracemalloc.start()
+        try:
+            assert sum(map(len, parse_xml(iter([batch])))) == n_documents
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    peak_bytes(1)
+    assert 2 * peak_bytes(150) > peak_bytes(1500)
