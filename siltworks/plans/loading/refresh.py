@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siltworks.functions.numbers import wide_sum
 from siltworks.operators.lookup import Lookup
 from siltworks.operators.rows import in_ranges, last_per_key, stack, stack_labelled
 from siltworks.plans.columns.isochrones import isochrone_series
@@ -80,8 +81,8 @@ def _inputs(archive: Archive) -> DataFrame:
     """What each run is made from: the ids of its files, and a hash of its rows in each table."""
 
     def hashed(table: DataFrame) -> DataFrame:
-        total = F.sum(F.xxhash64(*table.columns).cast("decimal(28)"))
-        return table.groupBy("run_id").agg(F.xxhash64(total).alias("mark"))
+        hashes = table.select("run_id", F.xxhash64(*table.columns).alias("hash"))
+        return hashes.groupBy("run_id").agg(F.xxhash64(wide_sum(F.col("hash"))).alias("mark"))
 
     return stack_labelled(
         "source",

@@ -13,7 +13,7 @@ from siltworks.functions.elastica import elastica_shape
 from siltworks.functions.logs import last_time_mark, percent_done, progress_bar
 from siltworks.functions.markup import cut_template, escape, fill_template, gap, is_element_name, parse_xml
 from siltworks.functions.mechanics import LAB_BEAM, remaining_pressure
-from siltworks.functions.numbers import normalize, round_exact, to_integer, to_number
+from siltworks.functions.numbers import normalize, round_exact, to_integer, to_number, wide_sum
 from siltworks.functions.paths import figure_path, is_archive_name, log_path
 from siltworks.functions.text import initials, number_list, plain_decimal, raw_lines, slug
 from siltworks.sinks.files import safe_name
@@ -179,3 +179,10 @@ def test_parsing_a_larger_batch_of_documents_takes_no_more_memory(monkeypatch):
 
     peak_bytes(1)
     assert 2 * peak_bytes(150) > peak_bytes(1500)
+
+
+@pytest.mark.parametrize("values", [[2**63 - 1] * 5, [-(2**63)] * 5, [-1, 2**21, -(2**42) - 7, 3**39]])
+def test_a_wide_sum_is_exact_and_hashes_like_a_sum_of_decimals(apply, values):
+    assert apply(wide_sum, values, "bigint") == [sum(values)]
+    as_decimals = apply(lambda value: F.xxhash64(F.sum(value.cast("decimal(28)"))), values, "bigint")
+    assert apply(lambda value: F.xxhash64(wide_sum(value)), values, "bigint") == as_decimals
