@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from siltworks.operators.lookup import BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES, Lookup, covering_ranges
 from siltworks.operators.ordered import count_before, scan_groups
 from siltworks.plans.audits.completeness import missing_particles
+from siltworks.plans.beams.contours import _deformed_field
 from siltworks.plans.beams.deflection import beam_deflection
 from siltworks.plans.beams.sections import momentum_series, pore_pressure_momentum, section_pressure_force
 from siltworks.plans.columns.drainage import degree_of_consolidation
@@ -218,3 +219,11 @@ def test_histories_are_shuffled_once_before_they_are_spread_over_components(as_i
     assert shuffles_above(plan, "FileScan") == 0
     assert plan.count("Exchange rangepartitioning") == 1
     assert plan.index("Generate posexplode") < plan.index("Exchange rangepartitioning")
+
+
+def test_the_particles_of_a_contoured_snapshot_lie_together(as_if_large, make_archive):
+    as_if_large.conf.unset(BROADCAST_BYTES_SETTING)
+    archive = Archive(as_if_large, make_archive(**small_run(1, "beam", [step / 10 for step in range(101)])))
+    field = _deformed_field(archive, None).withColumn("task", F.spark_partition_id()).collect()
+    assert len(field) == 600
+    assert len({(row.sim_time, row.task) for row in field}) < 100 + len({row.task for row in field})
