@@ -17,7 +17,7 @@ from siltworks.plans.columns.drainage import degree_of_consolidation
 from siltworks.plans.columns.isochrones import consolidation_overlay
 from siltworks.plans.gauges.sensors import gauge_misfit
 from siltworks.plans.particles.histories import particle_variable_histories
-from siltworks.plans.particles.states import particle_displacements, particle_history
+from siltworks.plans.particles.states import particle_displacements, particle_history, particle_state_table
 from siltworks.plans.requests.comparison import compare_runs
 from siltworks.plans.requests.recipes import RECIPES
 from siltworks.plans.requests.serving import serve_plot_requests
@@ -25,7 +25,7 @@ from siltworks.plans.runs.planning import discover_runs
 from siltworks.plans.runs.progress import log_tail, run_finish_forecast
 from siltworks.plans.specs.comparison import redundant_specs, suite_spec_diff
 from siltworks.schema import SNAPSHOT
-from siltworks.session import SKEW_SETTINGS
+from siltworks.session import ROWS_PER_TASK_SETTING, SKEW_SETTINGS
 from siltworks.sources.archive import Archive
 from tests.support.archives import at, small_run
 from tests.support.comparison import assert_matches_statement, assert_same_rows
@@ -227,3 +227,12 @@ def test_the_particles_of_a_contoured_snapshot_lie_together(as_if_large, make_ar
     field = _deformed_field(archive, None).withColumn("task", F.spark_partition_id()).collect()
     assert len(field) == 600
     assert len({(row.sim_time, row.task) for row in field}) < 100 + len({row.task for row in field})
+
+
+@pytest.mark.parametrize("n_snapshots", [100, 200])
+def test_a_task_matches_no_more_states_when_a_run_grows(as_if_large, make_archive, n_snapshots):
+    as_if_large.conf.set(ROWS_PER_TASK_SETTING, "50")
+    archive = make_archive(**small_run(1, "beam", [step / 10 for step in range(n_snapshots)]))
+    states = particle_state_table(as_if_large, archive).withColumn("file", F.input_file_name())
+    shares = [row["count"] for row in states.groupBy("file").count().collect()]
+    assert sum(shares) == 6 * n_snapshots and max(shares) <= 50
