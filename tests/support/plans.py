@@ -1,5 +1,6 @@
 """Looking into the plans that Spark really ran."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -14,6 +15,13 @@ class Scan(NamedTuple):
     n_records: int
 
 
+class ShuffleWrite(NamedTuple):
+    """What one task handed to a shuffle."""
+
+    n_records: int
+    n_bytes: int
+
+
 def _items(sequence) -> list:
     return [sequence.apply(place) for place in range(sequence.size())]
 
@@ -48,6 +56,24 @@ def records_read(scans: list[Scan], table: str) -> list[int]:
     return [scan.n_records for scan in scans if f"/{table}" in scan.description]
 
 
+@contextmanager
+def recorded_shuffles(spark: SparkSession) -> Iterator[list[ShuffleWrite]]:
+    """Gives a list that, after the block, holds what each of its tasks shuffled."""
+    context, group, writes = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield writes
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        for task in _items(store.taskList(stage, 0, 2**31 - 1)):
+            if task.status() == "SUCCESS":
+                written = task.taskMetrics().get().shuffleWriteMetrics()
+                writes.append(ShuffleWrite(written.recordsWritten(), written.bytesWritten()))
+
+
 def final_plan(rows: DataFrame) -> str:
     """Compute the rows and return the plan as adaptive execution left it."""
     rows.collect()

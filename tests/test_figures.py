@@ -1,6 +1,7 @@
 """Whole figures: selected curves, labels, closed forms, comparisons and output names."""
 
 from pathlib import Path
+from random import Random
 
 import pytest
 
@@ -11,6 +12,7 @@ from siltworks.plans.requests.serving import serve_plot_requests
 from siltworks.sinks.output import Output
 from tests.support.archives import small_run
 from tests.support.comparison import assert_same_rows
+from tests.support.plans import recorded_shuffles
 
 
 @pytest.fixture
@@ -23,6 +25,11 @@ def figure_sizes(output):
     return {str(path.parent.relative_to(folder)): path.read_text().count("\n") - 1 for path in folder.rglob("*.dat")}
 
 
+def figure_parts(output):
+    folders = Path(output.latest("figures")).glob("*/*")
+    return {folder.name: [path.read_text().splitlines() for path in sorted(folder.iterdir())] for folder in folders}
+
+
 def test_each_request_gets_its_own_snapshots_and_figure(spark, make_archive, output):
     both, times = ["/farm/run1.uda", "/farm/run2.uda"], (0.0, 0.25, 0.5, 0.75)
     requests = [
@@ -110,3 +117,34 @@ def test_a_curve_of_many_blocks_is_written_whole_and_in_order(spark, make_archiv
     for path in Path(output.latest("figures")).rglob("*.dat"):
         lines = [line.split("\t") for line in path.read_text().splitlines()[1:]]
         assert [(line[1], float(line[4])) for line in lines] == drawn
+
+
+def test_the_text_of_a_popular_curve_is_not_shuffled_once_per_request(spark, make_archive, output):
+    tables, random = small_run(1, "beam", times=(0.0, 1.0)), Random(1).random
+    states = [(1, time, 0, 0, number) for time in (0.0, 1.0) for number in range(1000)]
+    tables["positions"] = [(*state, random(), random(), 0.0) for state in states]
+    tables["pressures"] = [(*state, random()) for state in states]
+    requests = [(number, "beam.contour", ["/farm"], False, "shown", "0 1") for number in range(200)]
+    with recorded_shuffles(spark) as shuffles:
+        compose_requested_figures(spark, make_archive(**tables, plot_requests=requests), output.folder)
+    n_written = sum(path.stat().st_size for path in Path(output.latest("figures")).rglob("*.dat"))
+    assert 0 < sum(shuffle.n_bytes for shuffle in shuffles) < n_written / 10
+    assert [sum(len(part) - 1 for part in parts) for parts in figure_parts(output).values()] == [1000] * 200
+
+
+def test_a_figure_written_by_many_tasks_reads_like_one_written_whole(spark, make_archive, output, monkeypatch):
+    both = ["/farm/run1.uda", "/farm/run2.uda"]
+    requests = [(number, "consolidation", both, number < 2, "shown", "0.9") for number in range(4)]
+    make_archive(**small_run(1, "column", times=[1.0]))
+    archive = make_archive(**small_run(2, "column", times=[1.0]), plot_requests=requests)
+    compose_requested_figures(spark, archive, output.folder)
+    whole = figure_parts(output)
+    monkeypatch.setattr("siltworks.plans.requests.figures.POINTS_PER_BLOCK", 4)
+    monkeypatch.setattr("siltworks.plans.requests.figures.POINTS_PER_BUNDLE", 8)
+    monkeypatch.setattr("siltworks.sinks.files.COPIES_PER_SHARE", 2)
+    compose_requested_figures(spark, archive, output.folder)
+    in_parts = figure_parts(output)
+    assert sorted(in_parts) == sorted(whole) == ["0-1", "1-1", "2-1", "2-2", "3-1", "3-2"]
+    for name, [[header, *lines]] in whole.items():
+        assert len(in_parts[name]) > 5 and {part[0] for part in in_parts[name]} == {header}
+        assert [line for part in in_parts[name] for line in part[1:]] == lines
