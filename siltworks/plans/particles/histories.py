@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from siltworks.operators.rows import in_ranges, last_per_key, stack
 from siltworks.schema import PARTICLE, PARTICLE_STATE
-from siltworks.session import cached
+from siltworks.session import cached, short_scans
 from siltworks.sinks.output import Output
 from siltworks.sources.archive import Archive
 from siltworks.sources.dumps import (
@@ -30,7 +30,11 @@ def particle_variable_histories(spark: SparkSession, data_dir: str, out_dir: str
     archive = Archive(spark, data_dir)
     files = archive.table("dumps").select("dump_id", "run_id", "var_name", "timestep")
     unknown = files.where(~F.col("var_name").isin(*VARIABLE_COLUMNS))
-    with cached(_records(archive.documents("dumps"))) as records, Output(spark, out_dir).replace() as edition:
+    with (
+        short_scans(*map(archive.table, VARIABLE_TABLES)),
+        cached(_records(archive.documents("dumps"))) as records,
+        Output(spark, out_dir).replace() as edition,
+    ):
         edition.report("unknown_variables", unknown.groupBy("run_id", "var_name").agg(F.count("*").alias("n_dumps")))
         edition.report("barren_dumps", files.join(records.select("dump_id").distinct(), "dump_id", "anti"))
         order = ["particle_id", "var_name", "sim_time", "component"]

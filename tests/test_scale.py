@@ -25,11 +25,11 @@ from siltworks.plans.runs.planning import discover_runs
 from siltworks.plans.runs.progress import log_tail, run_finish_forecast
 from siltworks.plans.specs.comparison import redundant_specs, suite_spec_diff
 from siltworks.schema import SNAPSHOT
-from siltworks.session import ROWS_PER_TASK_SETTING, SKEW_SETTINGS
+from siltworks.session import ROWS_PER_TASK_SETTING, SCAN_TASKS_SETTING, SKEW_SETTINGS, short_scans
 from siltworks.sources.archive import Archive
 from tests.support.archives import at, small_run
 from tests.support.comparison import assert_matches_statement, assert_same_rows
-from tests.support.plans import final_plan, recorded_scans, records_read, shuffles_above
+from tests.support.plans import final_plan, recorded_scans, recorded_shuffles, records_read, shuffles_above
 
 
 @pytest.fixture
@@ -236,3 +236,30 @@ def test_a_task_matches_no_more_states_when_a_run_grows(as_if_large, make_archiv
     states = particle_state_table(as_if_large, archive).withColumn("file", F.input_file_name())
     shares = [row["count"] for row in states.groupBy("file").count().collect()]
     assert sum(shares) == 6 * n_snapshots and max(shares) <= 50
+
+
+@pytest.fixture
+def many_files(as_if_large, make_archive):
+    """An archive with four files of 60 rows per core in each particle table, and tasks that should hold 60 rows."""
+    as_if_large.conf.set(ROWS_PER_TASK_SETTING, "60")
+    for run_id in range(4 * as_if_large.sparkContext.defaultParallelism):
+        archive = make_archive(**small_run(run_id, "beam", [step / 10 for step in range(10)]))
+    return archive
+
+
+def test_a_task_shuffles_no_more_readings_when_the_archive_grows(as_if_large, many_files):
+    with recorded_shuffles(as_if_large) as shuffles:
+        histories = particle_variable_histories(as_if_large, many_files)
+    assert max(shuffle.n_records for shuffle in shuffles) == 60
+    assert histories.count() == 4 * Archive(as_if_large, many_files).table("positions").count()
+
+
+@pytest.mark.parametrize(("earlier", "within"), [(None, "1000"), ("3", "1000"), ("5000", "5000")])
+def test_short_scans_only_add_tasks_and_leave_the_session_as_it_was(as_if_large, earlier, within):
+    as_if_large.conf.set(ROWS_PER_TASK_SETTING, "2")
+    if earlier:
+        as_if_large.conf.set(SCAN_TASKS_SETTING, earlier)
+    with pytest.raises(OSError), short_scans(as_if_large.range(10), as_if_large.range(2000)):
+        assert as_if_large.conf.get(SCAN_TASKS_SETTING) == within
+        raise OSError("The write failed.")
+    assert as_if_large.conf.get(SCAN_TASKS_SETTING, None) == earlier
