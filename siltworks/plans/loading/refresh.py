@@ -19,7 +19,7 @@ from siltworks.operators.rows import in_ranges, last_per_key, stack, stack_label
 from siltworks.plans.columns.isochrones import isochrone_series
 from siltworks.plans.requests.recipes import RECIPES, share_scans
 from siltworks.schema import PARTICLE_STATE, STORAGE_ORDER
-from siltworks.session import cached, checkpointed, side_by_side
+from siltworks.session import cached, checkpointed, short_scans, side_by_side
 from siltworks.sinks.folders import Folder
 from siltworks.sinks.output import Edition, Output
 from siltworks.sources.archive import UPDATED_PART, UPDATED_TABLES, Archive
@@ -60,7 +60,8 @@ def refresh(archive: Archive, output: Output) -> DataFrame:
     if changed.rows.isEmpty():
         return changed.rows
 
-    _load(archive, changed, output.part(UPDATED_PART))
+    with short_scans(*map(archive.table, VARIABLE_TABLES)):
+        _load(archive, changed, output.part(UPDATED_PART))
     updated = Archive(archive.spark, output.folder)
     followers = updated.table("runs").join(changed.rows.toDF("init_run_id"), "init_run_id", "semi")
     affected = checkpointed(stack(changed.rows, followers.select("run_id")).distinct())

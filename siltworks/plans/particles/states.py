@@ -12,6 +12,7 @@ from siltworks.operators.pairing import align_variables, distinct_states, finite
 from siltworks.operators.rows import stack
 from siltworks.operators.snapshots import every_nth, number_snapshots, rows_of_snapshots
 from siltworks.schema import AXES, PAIR_KEY, PARTICLE, PARTICLE_STATE, SNAPSHOT, STRESS_COMPONENTS
+from siltworks.session import short_scans
 from siltworks.sinks.output import Output
 from siltworks.sources.archive import Archive
 
@@ -25,13 +26,16 @@ def particle_state_table(spark: SparkSession, data_dir: str, out_dir: str | None
     A rerun replaces the rows of the runs that it reads and leaves those of other runs.
     """
     archive = Archive(spark, data_dir)
-    positions, pressures = archive.table("positions"), archive.table("pressures")
+    positions, pressures, stresses = archive.table("positions"), archive.table("pressures"), archive.table("stresses")
     states = (
-        align_variables(ranged=True, position=positions, pressure=pressures, stress=archive.table("stresses"))
+        align_variables(ranged=True, position=positions, pressure=pressures, stress=stresses)
         .where(F.col("has_position") & F.col("has_pressure"))
         .select(*PAIR_KEY, *AXES, "pore_pressure", "has_stress", *STRESS_COMPONENTS)
     )
-    with Output(spark, out_dir).replace_runs(stack(positions, pressures)) as edition:
+    with (
+        short_scans(positions, pressures, stresses),
+        Output(spark, out_dir).replace_runs(stack(positions, pressures)) as edition,
+    ):
         return edition.table_by_run("states", states, order=["sim_time", "particle_id"], ranged=True)
 
 

@@ -263,3 +263,10 @@ def test_short_scans_only_add_tasks_and_leave_the_session_as_it_was(as_if_large,
         assert as_if_large.conf.get(SCAN_TASKS_SETTING) == within
         raise OSError("The write failed.")
     assert as_if_large.conf.get(SCAN_TASKS_SETTING, None) == earlier
+
+
+def test_a_task_shuffles_no_more_states_when_the_archive_grows(as_if_large, many_files):
+    with recorded_shuffles(as_if_large) as shuffles:
+        states = particle_state_table(as_if_large, many_files)
+    assert max(shuffle.n_records for shuffle in shuffles) == 60
+    assert states.count() == Archive(as_if_large, many_files).table("positions").count()
