@@ -8,6 +8,7 @@ Each part is committed on its own, and `done` last. Loading an input twice chang
 that stops midway is simply started again.
 """
 
+from collections import Counter
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,19 +55,21 @@ def refresh(archive: Archive, output: Output) -> DataFrame:
     `archive/rejected_lines`, and in the `absent_snapshots` of each recipe.
     """
     done = output.part("done")
-    inputs = checkpointed(_inputs(archive))
+    counted = checkpointed(_inputs(archive))
+    inputs = counted.drop("n_rows")
     fresh = inputs.join(done.read("inputs", INPUTS), inputs.columns, "anti")
     changed = Lookup(fresh.select("run_id").distinct(), ["run_id"])
     if changed.rows.isEmpty():
         return changed.rows
 
-    with short_scans(*map(archive.table, VARIABLE_TABLES)):
-        _load(archive, changed, output.part(UPDATED_PART))
+    sizes = _table_sizes(counted)
+    with short_scans(*map(archive.table, VARIABLE_TABLES), most_rows=max(sizes[name] for name in VARIABLE_TABLES)):
+        _load(archive, changed, _table_sizes(changed.restrict(counted)), output.part(UPDATED_PART))
     updated = Archive(archive.spark, output.folder)
     followers = updated.table("runs").join(changed.rows.toDF("init_run_id"), "init_run_id", "semi")
     affected = checkpointed(stack(changed.rows, followers.select("run_id")).distinct())
-    runs = {name: updated.runs(recipe.setup).join(affected, "run_id", "semi") for name, recipe in RECIPES.items()}
-    computations = share_scans(updated, runs)
+    replotted = updated.with_tables(runs=checkpointed(updated.table("runs").join(affected, "run_id", "semi")))
+    computations = share_scans(updated, {name: replotted.runs(recipe.setup) for name, recipe in RECIPES.items()})
 
     def replot(name: str) -> None:
         with output.part(name).replace_runs(affected) as edition:
@@ -79,11 +82,12 @@ def refresh(archive: Archive, output: Output) -> DataFrame:
 
 
 def _inputs(archive: Archive) -> DataFrame:
-    """What each run is made from: the ids of its files, and a hash of its rows in each table."""
+    """What each run is made from: the ids of its files, and the hash and number of its rows in each table."""
 
     def hashed(table: DataFrame) -> DataFrame:
         hashes = table.select("run_id", F.xxhash64(*table.columns).alias("hash"))
-        return hashes.groupBy("run_id").agg(F.xxhash64(wide_sum(F.col("hash"))).alias("mark"))
+        mark = F.xxhash64(wide_sum(F.col("hash")))
+        return hashes.groupBy("run_id").agg(mark.alias("mark"), F.count("*").alias("n_rows"))
 
     return stack_labelled(
         "source",
@@ -93,31 +97,48 @@ def _inputs(archive: Archive) -> DataFrame:
     )
 
 
-def _load(archive: Archive, changed: Lookup, stored: Output) -> None:
+def _table_sizes(inputs: DataFrame) -> Counter[str]:
+    """How many rows each table holds of the runs in `inputs`."""
+    return Counter(dict(inputs.dropna(subset="n_rows").groupBy("source").sum("n_rows").collect()))
+
+
+def _record_counts(lines: DataFrame) -> Counter[str]:
+    """How many records the parsed lines bring to each particle table."""
+    tables = {variable: name for name, variable in VARIABLE_TABLES.items()}
+    counts = lines.where(is_record() & F.col("var_name").isin(*tables)).groupBy("var_name").count()
+    return Counter({tables[variable]: count for variable, count in counts.collect()})
+
+
+def _load(archive: Archive, changed: Lookup, n_given: Counter[str], stored: Output) -> None:
     dumps = changed.restrict(archive.documents("dumps"))
     entries = timestep_lines(changed.restrict(archive.table("listings")))
     is_entry = F.col("timestep").isNotNull() & F.col("sim_time").isNotNull()
 
-    def merged(name: str, loaded: DataFrame, keys: list[str], origin: tuple[str, ...]) -> DataFrame:
+    def merged(name: str, loaded: DataFrame, n_loaded: int, keys: list[str], origin: tuple[str, ...]) -> DataFrame:
         """Of a key's rows, the last loaded. One that no file gave is taken from the archive as it is now."""
         given = changed.restrict(archive.table(name))
         loaded = loaded.select(*given.columns, *origin)
         earlier = changed.restrict(stored.read(name, loaded.schema)).drop("edition")
         candidates = stack(earlier, given.withColumn("is_given", F.lit(True)), loaded)
-        return last_per_key(in_ranges(candidates, keys), keys, [*origin, "is_given"]).drop("is_given")
+        n_rows = (earlier.count() if stored.editions() else 0) + n_given[name] + n_loaded
+        return last_per_key(in_ranges(candidates, keys, n_rows), keys, [*origin, "is_given"]).drop("is_given")
 
-    def store_particles(edition: Edition, name: str, lines: DataFrame) -> None:
-        particles = merged(name, variable_records(lines, VARIABLE_TABLES[name]), STORAGE_ORDER, EXTRACTION_ORDER)
+    def store_particles(edition: Edition, name: str, lines: DataFrame, n_records: int) -> None:
+        records = variable_records(lines, VARIABLE_TABLES[name])
+        particles = merged(name, records, n_records, STORAGE_ORDER, EXTRACTION_ORDER)
         values = particles.drop(*PARTICLE_STATE).columns
         edition.table(name, particles.select(*PARTICLE_STATE, *values), STORAGE_ORDER, ranged=True)
 
-    with cached(parse_dumps(dumps)) as lines, stored.replace_runs(changed.rows) as edition:
+    with cached(parse_dumps(dumps)) as lines, cached(entries), stored.replace_runs(changed.rows) as edition:
         folder = F.lit(Folder(archive.spark, archive.folder).full_path).alias("folder")
         edition.report("origin", archive.spark.range(1, numPartitions=1).select(folder))
         edition.report("runs", changed.restrict(archive.table("runs")))
+        # Counting fills the cache. Writes that start together on an empty one would each parse the dumps.
+        n_records = _record_counts(lines)
         for name in VARIABLE_TABLES:
-            edition.in_background(partial(store_particles, edition, name, lines))
-        edition.report("timesteps", merged("timesteps", entries.where(is_entry), ["run_id", "timestep"], LISTING_ORDER))
+            edition.in_background(partial(store_particles, edition, name, lines, n_records[name]))
+        listed = entries.where(is_entry)
+        edition.report("timesteps", merged("timesteps", listed, listed.count(), ["run_id", "timestep"], LISTING_ORDER))
         edition.report("failed_extractions", dumps.where(F.col("body").isNull()).drop("body"))
         rejected = stack(lines.where(~is_record()), entries.where(~is_entry).withColumn("reason", F.lit("bad_entry")))
         edition.report("rejected_lines", rejected.select(*REJECTED_LINE))

@@ -8,10 +8,12 @@ from siltworks.plans.beams.deflection import beam_deflection
 from siltworks.plans.loading.refresh import refresh, refresh_archive_plots
 from siltworks.plans.particles.histories import particle_variable_histories, read_history, variable_history
 from siltworks.plans.requests.recipes import RECIPES
+from siltworks.session import ROWS_PER_TASK_SETTING
 from siltworks.sinks.output import Output
 from siltworks.sources.archive import Archive
 from tests.support.archives import at, small_run
 from tests.support.comparison import assert_same_rows, rows_of
+from tests.support.plans import recorded_scans, records_read
 
 
 def dump(dump_id, seconds, var_name, *lines, run_id=1):
@@ -63,6 +65,42 @@ def test_later_loads_and_a_stopped_refresh_lose_and_double_nothing(spark, make_a
     assert_same_rows(output.part("beam.deflection").read("points").select(*from_updated.columns), rows_of(from_updated))
 
 
+def test_a_refresh_of_odd_rows_scans_no_table_just_to_count_it(spark, make_archive, out_dir):
+    # The repeated rows, null keys and broken lines are made up for this test.
+    archive = make_archive(
+        runs=[(1, "/farm", "a.uda", "column")],
+        timesteps=[(1, 0, 0.5)] * 2,
+        positions=[(1, 0.5, 0, 0, 1, 0.0, -0.25, 0.0)] * 2 + [(None, 0.5, 0, 0, 1, 0.0, -0.5, 0.0)],
+        pressures=[(1, 0.5, 0, 0, 1, -5000.0), (1, None, 0, 0, None, None)] * 2,
+        listings=[(1, 1, "timesteps", at(), "0: 0.5\n8: soon"), (2, 1, "timesteps", at(), None)],
+        dumps=[dump(1, 0, "p.porepressure", "0.5 0 0 1 -2500"), dump(2, 0, None, "0.5 0 0 1 3"), dump(3, 0, "p.x")],
+    )
+    with recorded_scans(spark) as scans:
+        changes = refresh_archive_plots(spark, archive, out_dir)
+    assert_same_rows(changes.select("pore_pressure", "change"), [(-5000.0, "removed"), (-2500.0, "added")])
+    updated = Archive(spark, out_dir)
+    assert_same_rows(updated.table("pressures").select("particle_id", "pore_pressure"), [(1, -2500.0), (None, None)])
+    assert [updated.table(name).count() for name in ("timesteps", "positions", "stresses")] == [1, 1, 0]
+
+    # To hash it, to merge it, and for the isochrones as they were.
+    assert [len(records_read(scans, f"{name}.parquet")) for name in ("timesteps", "positions", "pressures")] == [3] * 3
+    assert len(records_read(scans, "listings.parquet")) == 2
+    assert len(records_read(scans, "archive/runs/")) <= 2
+
+
+def test_merges_are_sized_by_the_given_loaded_and_earlier_rows_of_changed_runs(spark, make_archive, out_dir):
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set(ROWS_PER_TASK_SETTING, "10")
+    output = Output(session, out_dir)
+
+    def n_files(**tables):
+        refresh(Archive(session, make_archive(**tables)), output)
+        return len(session.read.parquet(output.part("archive").latest("pressures")).inputFiles())
+
+    assert n_files(pressures=[(run, 0.0, 0, 0, n, 1.0) for run in (1, 2) for n in range(10 * cores)]) == 2 * cores
+    assert n_files(dumps=[dump(1, 0, "p.porepressure", *(f"0.1 0 0 {n} 2" for n in range(10 * cores)))]) == 3 * cores
+
+
 def test_one_history_is_read_alone_and_odd_dumps_are_reported(spark, make_archive, out_dir):
     dumps = [
         dump(1, 20, "p.porepressure", "0.1 0 0 10 7", "0.1 3 1 10 8", "0.05 0 0 10 inf"),
