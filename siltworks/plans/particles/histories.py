@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from siltworks.operators.rows import in_ranges, last_per_key, stack
 from siltworks.schema import PARTICLE, PARTICLE_STATE
-from siltworks.session import cached, short_scans
+from siltworks.session import cached, footer_counts, short_scans
 from siltworks.sinks.output import Output
 from siltworks.sources.archive import Archive
 from siltworks.sources.dumps import (
@@ -30,15 +30,19 @@ def particle_variable_histories(spark: SparkSession, data_dir: str, out_dir: str
     archive = Archive(spark, data_dir)
     files = archive.table("dumps").select("dump_id", "run_id", "var_name", "timestep")
     unknown = files.where(~F.col("var_name").isin(*VARIABLE_COLUMNS))
+    with footer_counts(spark):
+        sizes = [archive.table(name).count() for name in VARIABLE_TABLES]
     with (
-        short_scans(*map(archive.table, VARIABLE_TABLES)),
+        short_scans(*map(archive.table, VARIABLE_TABLES), most_rows=max(sizes)),
         cached(_records(archive.documents("dumps"))) as records,
         Output(spark, out_dir).replace() as edition,
     ):
         edition.report("unknown_variables", unknown.groupBy("run_id", "var_name").agg(F.count("*").alias("n_dumps")))
+        # Counting fills the cache. Writes that start together on an empty one would each parse the dumps.
+        n_readings = sum(sizes) + records.count()
         edition.report("barren_dumps", files.join(records.select("dump_id").distinct(), "dump_id", "anti"))
         order = ["particle_id", "var_name", "sim_time", "component"]
-        readings = in_ranges(stack(_stored_readings(archive), records), HISTORY)
+        readings = in_ranges(stack(_stored_readings(archive), records), HISTORY, n_readings)
         return edition.table_by_run("histories", _histories(readings), order, ranged=True)
 
 

@@ -8,7 +8,7 @@ from siltworks.plans.beams.deflection import beam_deflection
 from siltworks.plans.loading.refresh import refresh, refresh_archive_plots
 from siltworks.plans.particles.histories import particle_variable_histories, read_history, variable_history
 from siltworks.plans.requests.recipes import RECIPES
-from siltworks.session import ROWS_PER_TASK_SETTING
+from siltworks.session import FOOTER_COUNT_SETTINGS, ROWS_PER_TASK_SETTING
 from siltworks.sinks.output import Output
 from siltworks.sources.archive import Archive
 from tests.support.archives import at, small_run
@@ -117,3 +117,35 @@ def test_one_history_is_read_alone_and_odd_dumps_are_reported(spark, make_archiv
     assert_same_rows(read_history(output, 1, 10, "p.mass").select("component", "reading"), [("p.mass", 2.5)])
     assert_same_rows(output.read("unknown_variables").select("var_name"), [("p.mass",), ("p.velocity",)])
     assert_same_rows(output.read("barren_dumps").select("dump_id"), [(4,)])
+
+
+def test_histories_of_odd_rows_scan_no_table_just_to_count_it(spark, make_archive):
+    # The repeated rows, null keys and broken lines are made up for this test.
+    archive = make_archive(
+        positions=[(None, 0.5, 0, 0, 1, 1.0, None, 3.0)] * 2,
+        pressures=[(1, 0.5, 0, 0, 1, 4.0), (1, None, 0, 0, 1, None)] * 2,
+        dumps=[dump(1, 0, "p.porepressure", "0.5 0 0 1 5", "cut"), (2, 1, "p.x", 0, at(), None)],
+    )
+    with recorded_scans(spark) as scans:
+        histories = particle_variable_histories(spark, archive)
+    assert_same_rows(
+        histories.select("run_id", "component", "sim_time", "point_no", "reading", "dump_id"),
+        [
+            *((None, axis, 0.5, 1, reading, None) for axis, reading in zip("xyz", [1.0, None, 3.0])),
+            (1, "p.porepressure", None, 1, None, None),
+            (1, "p.porepressure", 0.5, 2, 5.0, 1),
+        ],
+    )
+    # A row is read once to find the ranges, and once to be dealt out.
+    assert [sum(records_read(scans, f"{name}.parquet")) for name in ("positions", "pressures")] == [2 * 2, 2 * 4]
+    assert all(spark.conf.get(name, None) is None for name in FOOTER_COUNT_SETTINGS)
+
+
+def test_histories_are_sized_by_stored_rows_and_records(spark, make_archive):
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set(ROWS_PER_TASK_SETTING, "10")
+    assert particle_variable_histories(session, make_archive()).count() == 0
+    rows = [(1, 0.0, 0, 0, n, 1.0) for n in range(10 * cores)]
+    masses = dump(1, 0, "p.mass", *(f"0.1 0 0 {n} 2" for n in range(10 * cores)))
+    histories = particle_variable_histories(session, make_archive(positions=rows, pressures=rows, dumps=[masses]))
+    assert len(histories.inputFiles()) == 3 * cores
