peak_pressure_stream: size tasks by the rows of each batch

Symptom: A large batch spilled to disk while it was paired and while it was sorted into the stored arrivals.
Evidence: The number of tasks did not follow the batch. At ten times sf0.1, 12 tasks sorted 11.4 million rows, and grouping before the shuffle held up to 134 MB a task to remove 1% of the rows.
Fix: Give each task a bounded share: read the streams in short splits, then sort and pair in ranges whose number follows the batch's rows. Small batches are stored as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 761 -> 764 s, shuffle 6.14 -> 3.68 GB, spill 1.69 -> 0.00 GB, read 13.01 -> 22.49 GB, longest task 10 -> 2 s, peak JVM execution memory of a task 570 -> 143 MB; at 6 GB of input CPU 4129 -> 3834 s, shuffle 41.37 -> 22.53 GB, spill 10.87 -> 0.00 GB, read 66.25 -> 102.06 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 906 -> 143 MB; with hot keys, at 1 GB of input CPU 773 -> 674 s, shuffle 6.14 -> 3.68 GB, spill 1.69 -> 0.00 GB, read 13.01 -> 22.49 GB, longest task 9 -> 2 s, peak JVM execution memory of a task 570 -> 143 MB.

@@ -17,9 +17,12 @@ T = TypeVar("T")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 SCAN_TASKS_SETTING = "spark.sql.files.minPartitionNum"
+SCAN_BYTES_SETTING = "spark.sql.files.maxPartitionBytes"
 SINGLE_MACHINE_TASKS = 8
 ROWS_PER_TASK_SETTING = "spark.siltworks.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
+# A stored particle row holds at least one computed double, which hardly compresses.
+STORED_ROW_BYTES = 8
 
 # What the plans rely on to spread a hot run. These can also be set in a running session.
 SKEW_SETTINGS = {
@@ -125,6 +128,11 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, planned)
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """About how many particle rows one task should sort or group."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
 def tasks_for(rows: DataFrame, n_rows: int | None = None) -> int:
     """Partitions for a step that sorts or groups all of `rows`, so that a task's share stays the same as they grow.
 
@@ -132,9 +140,8 @@ def tasks_for(rows: DataFrame, n_rows: int | None = None) -> int:
     unless their number is given as `n_rows`.
     """
     spark = rows.sparkSession
-    share = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
     n_rows = rows.count() if n_rows is None else n_rows
-    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / share))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / rows_per_task(spark)))
 
 
 @contextmanager
@@ -158,6 +165,14 @@ def short_scans(*tables: DataFrame, most_rows: int | None = None) -> Iterator[No
         yield
 
 
+@contextmanager
+def short_stream_scans(spark: SparkSession) -> Iterator[None]:
+    """`short_scans` for streams of particle rows. It goes by bytes, as a batch is split before it can be counted."""
+    configured = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    with _with_settings(spark, {SCAN_BYTES_SETTING: min(configured, rows_per_task(spark) * STORED_ROW_BYTES)}):
+        yield
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(actions) or 1) as pool:

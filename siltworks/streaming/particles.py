@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from siltworks.functions.numbers import is_finite
 from siltworks.operators.lookup import Lookup
 from siltworks.operators.pairing import finite_readings
-from siltworks.operators.rows import stack
+from siltworks.operators.rows import in_ranges, stack
 from siltworks.schema import AXES, PAIR_KEY, PARTICLE_STATE, SNAPSHOT
-from siltworks.session import cached, side_by_side, task_count
+from siltworks.session import cached, rows_per_task, short_stream_scans, side_by_side, task_count
 from siltworks.sinks.keyed import KeyedTable
-from siltworks.sinks.output import Output
+from siltworks.sinks.output import Edition, Output
 from siltworks.sources.archive import Archive
 from siltworks.sources.dumps import EXTRACTION_ORDER, POSITION, newest_records, parse_dumps, rejected_lines
 from siltworks.streaming.runner import CATCH_UP, Pace, run_stream
@@ -54,7 +54,7 @@ def peak_pressure_stream(
     """Pair positions and pressures however far apart they arrive, and keep each snapshot's peak in `peaks`.
 
     Both streams are appended to `arrivals` in snapshot order. Each batch then reads back and pairs anew
-    just the snapshots that it touches.
+    just the snapshots that it touches. A larger batch is read, sorted and paired by more tasks, not larger ones.
     """
     archive, output = Archive(spark, data_dir), Output(spark, out_dir, sole_writer=True)
     arrivals = stack(
@@ -68,16 +68,29 @@ def peak_pressure_stream(
             touched = Lookup(batch.select(*SNAPSHOT).distinct(), SNAPSHOT)
             stored = output.read("arrivals", batch.schema)
             merged = _due_for_merging(output.editions())
-            rewritten = stack(batch, stored.where(F.col("edition").isin(merged)).drop("edition"))
-            with output.append() as edition:
-                edition.in_background(lambda: edition.table("arrivals", rewritten, order=PARTICLE_STATE))
-                peaks.upsert(_snapshot_peaks(stack(batch, touched.restrict(stored))))
+            taken_in, n_new = stored.where(F.col("edition").isin(merged)).drop("edition"), batch.count()
+            with cached(touched.restrict(stored)) as earlier, output.append() as edition:
+                n_written = n_new + (taken_in.count() if merged else 0)
+                edition.in_background(lambda: _write_arrivals(edition, stack(batch, taken_in), n_written))
+                # Partners come from different files, so grouping before the shuffle would hold every row in vain.
+                peaks.upsert(_snapshot_peaks(in_ranges(stack(batch, earlier), PARTICLE_STATE, n_new + earlier.count())))
             output.retire(merged)
 
-    run_stream(arrivals, store, output, pace)
+    with short_stream_scans(spark):
+        run_stream(arrivals, store, output, pace)
     return peaks.read()
 
 
+def _write_arrivals(edition: Edition, rows: DataFrame, n_rows: int) -> None:
+    """Store rows in snapshot order. As few as fit one task are left to Spark, which makes fewer files of them."""
+    is_large = n_rows > rows_per_task(rows.sparkSession)
+    if is_large:
+        # The task that read a row breaks ties, so that no task has to sort all the copies of one row.
+        labelled = rows.withColumn("read_by", F.spark_partition_id())
+        rows = in_ranges(labelled, [*PARTICLE_STATE, "read_by"], n_rows).drop("read_by")
+    edition.table("arrivals", rows, order=PARTICLE_STATE, ranged=is_large)
+
+
 def _due_for_merging(editions: list[int]) -> list[int]:
     """The editions that the next one takes in: its 7 predecessors at every 8th, its 63 at every 64th, and so on.
 

@@ -5,7 +5,9 @@ from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from siltworks.session import ROWS_PER_TASK_SETTING, SCAN_BYTES_SETTING
 from siltworks.sinks.folders import Folder
 from siltworks.sinks.keyed import KeyedTable
 from siltworks.sinks.output import Output
@@ -23,7 +25,7 @@ from siltworks.streaming.runner import Pace
 from tests.support.archives import at, write_archive
 from tests.support.comparison import assert_same_rows, rows_of
 from tests.support.messy import messy_tables
-from tests.support.plans import recorded_scans, records_read
+from tests.support.plans import recorded_scans, recorded_shuffles, records_read
 
 STREAMED_TABLES = {
     run_progress_stream: ["log_lines"],
@@ -99,6 +101,52 @@ def test_a_late_batch_costs_no_more_than_an_early_one(spark, make_archive, out_d
     assert Output(spark, out_dir).editions() == [8, 16, 17, 18, 19, 20]
 
 
+def arrivals_per_file(output):
+    return [row["count"] for row in output.read("arrivals").groupBy(F.input_file_name()).count().collect()]
+
+
+@pytest.mark.parametrize("n_copied_files", [0, 10])
+def test_a_large_batch_of_one_snapshot_is_held_in_small_shares(
+    spark, make_archive, out_dir, monkeypatch, n_copied_files
+):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK_SETTING, "100")
+    for start in range(0, 1000, 50):
+        keys = [(1, 0.5, 0, 0, particle) for particle in range(start, start + 50)]
+        positions, pressures = [(*key, 0.0, 0.0) for key in keys], [(*key, -key[4]) for key in keys]
+        archive = make_archive(positions=positions, pressures=pressures)
+    for _ in range(n_copied_files):
+        make_archive(pressures=[(1, 0.5, 0, 0, 7, -7.0)] * 50)
+    shuffled, upsert = [], KeyedTable.upsert
+
+    def recorded_upsert(table, rows):
+        with recorded_shuffles(session) as writes:
+            upsert(table, rows)
+        shuffled.extend(write.n_records for write in writes)
+
+    monkeypatch.setattr(KeyedTable, "upsert", recorded_upsert)
+    assert_same_rows(peak_pressure_stream(session, archive, out_dir), [(1, 0.5, 1000, 999, 0.0, 0.0, -999.0)])
+    # A task that reads passes on one file, and a task that pairs passes on one peak.
+    assert max(shuffled) == 50 and shuffled.count(1) >= 20
+    shares = arrivals_per_file(Output(session, out_dir))
+    assert sum(shares) == 2000 + 50 * n_copied_files and max(shares) <= 150
+    assert session.conf.get(SCAN_BYTES_SETTING, None) is None
+
+
+def test_odd_rows_give_no_pairs_and_a_small_batch_is_one_file(spark, make_archive, out_dir):
+    assert_same_rows(peak_pressure_stream(spark, make_archive(), out_dir), [])
+    # The repeated rows, null keys and blown-up values are made up for this test.
+    keys = [(1, 0.5, 0, 0, 1), (1, 0.5, 0, 0, 2), (None, 0.5, 0, 0, 1), (1, None, 0, 0, 1), (1, 0.5, None, 0, 3)]
+    positions = [(*key, 1.0, 2.0) for key in [*keys, (1, 0.5, 0, 0, 4), (1, 0.5, 0, 0, 5), (2, -0.0, 0, 0, 1)]]
+    assert_same_rows(peak_pressure_stream(spark, make_archive(positions=positions * 2), out_dir), [])
+    odd = [(1, 0.5, 0, 0, 4, float("nan")), (1, 0.5, 1, 0, 5, 9.0), (2, 0.0, 0, 0, 1, 4.0)]
+    archive = make_archive(pressures=[(*key, -3.0) for key in keys] * 2 + odd)
+    assert_same_rows(
+        peak_pressure_stream(spark, archive, out_dir), [(1, 0.5, 2, 1, 1.0, 2.0, -3.0), (2, 0.0, 1, 1, 1.0, 2.0, 4.0)]
+    )
+    assert sorted(arrivals_per_file(Output(spark, out_dir))) == [12, 16]
+
+
 @pytest.mark.parametrize(("job", "read"), [(run_stalls_stream, read_stalls), (log_rate_stream, read_hourly_rates)])
 def test_results_can_be_read_while_the_stream_runs(spark, make_archive, out_dir, monkeypatch, job, read):
     archive = [make_archive(log_lines=[(1, hour, at(3600 * hour))]) for hour in range(3)][-1]
